@@ -1,0 +1,71 @@
+"""Keyed JSON messages: typed events out of them, and into them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, TOPICS
+from parceltide.functions.expressions import named, one_of, quoted
+from parceltide.functions.json_fields import typed_field, with_json_object
+from parceltide.functions.times import WIRE_FORMAT
+from parceltide.operators.events import row_time, time_column
+from parceltide.sources.schemas import EVENT_SCHEMAS, TEXT
+
+# The key that sends related events to the same partition.
+MESSAGE_KEYS = {
+    ORDERS: "coalesce(order_id, event_id)",
+    SHIPMENTS: "coalesce(shipment_id, event_id)",
+    SCANS: "concat(coalesce(shipment_id, ''), '_', string(coalesce(sequence_number, 0)))",
+    ACTIVITY: "coalesce(seller_id, event_id)",
+}
+
+_WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": WIRE_FORMAT}
+
+
+def decode(messages: DataFrame, topics: Sequence[str] = TOPICS, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add the typed fields of each message's ``payload``, and a ``reason`` if it is unusable.
+
+    The reason is the first that applies of ``unknown_topic``, ``not_json_object`` and
+    ``no_time``. Any other field that is absent or unreadable is just null. ``fields`` narrows
+    what is decoded; the time always is. Works on streams and tables alike.
+    """
+    times = {time_column(topic) for topic in topics}
+    types = {
+        field.name: field.dataType
+        for topic in topics
+        for field in EVENT_SCHEMAS[topic]
+        if fields is None or field.name in fields or field.name in times
+    }
+
+    def variant(name: str) -> str:
+        owners = [topic for topic in topics if name in EVENT_SCHEMAS[topic].names]
+        return f"IF({one_of('topic', owners)}, _object.{name}, NULL)"
+
+    parsed = with_json_object(messages, "payload", types, "_object")
+    typed = parsed.withColumns({name: typed_field(variant(name), kind) for name, kind in types.items()})
+    reason = f"""CASE WHEN NOT {one_of("topic", topics)} THEN 'unknown_topic'
+                      WHEN _object IS NULL THEN 'not_json_object'
+                      WHEN {row_time(typed)} IS NULL THEN 'no_time' END"""
+    return typed.withColumn("reason", F.expr(reason)).drop("_object")
+
+
+def event_ids(messages: DataFrame) -> DataFrame:
+    """The ``event_id`` of every message that is a JSON object, whatever its topic or other fields."""
+    parsed = with_json_object(messages, "payload", ["event_id"], "_object")
+    return parsed.select(*named(event_id=typed_field("_object.event_id", TEXT)))
+
+
+def encode(events: DataFrame, topic: str, keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Events as ``topic``, the columns to ``keep``, ``message_key`` and a ``payload`` of all others.
+
+    Nulls are written out, and times go to whole seconds in UTC. A topic that is not one of the
+    four is keyed by ``event_id``.
+    """
+    fields = ", ".join(name for name in events.columns if name not in keep)
+    payload = F.to_json(F.expr(f"struct({fields})"), _WIRE_JSON)
+    return events.select(
+        *named(topic=quoted(topic)),
+        *(name for name in keep if name in events.columns),
+        *named(message_key=MESSAGE_KEYS.get(topic, "event_id"), payload=payload),
+    )

@@ -1,0 +1,117 @@
+"""Declared schemas of the event topics and the stored tables. Nothing is inferred."""
+
+from pyspark.sql import types as T
+
+from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS
+
+TEXT = T.StringType()
+TIME = T.TimestampType()
+FLAG = T.BooleanType()
+INT = T.IntegerType()
+LONG = T.LongType()
+REAL = T.DoubleType()
+MONEY = T.DecimalType(18, 2)
+
+
+def struct(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
+    """The fields of ``parts`` followed by ``columns``, all nullable."""
+    inherited = [field for part in parts for field in part]
+    return T.StructType(inherited + [T.StructField(*column) for column in columns.items()])
+
+
+ENVELOPE = struct(
+    event_id=TEXT,
+    event_type=TEXT,
+    event_version=TEXT,
+    produced_at=TIME,
+    event_time=TIME,
+    is_injected_fault=FLAG,
+    fault_type=TEXT,
+)
+
+# The fields of each topic's JSON messages.
+EVENT_SCHEMAS = {
+    ORDERS: struct(
+        ENVELOPE,
+        order_id=TEXT,
+        customer_id=TEXT,
+        seller_id=TEXT,
+        product_category=TEXT,
+        payment_type=TEXT,
+        order_item_count=INT,
+        freight_value_brl=MONEY,
+        payment_value_brl=MONEY,
+        sla_deadline_at=TIME,
+        state_code=TEXT,
+        city=TEXT,
+    ),
+    SHIPMENTS: struct(
+        ENVELOPE,
+        shipment_id=TEXT,
+        order_id=TEXT,
+        seller_id=TEXT,
+        carrier_code=TEXT,
+        estimated_delivery_at=TIME,
+        actual_pickup_at=TIME,
+        days_to_pickup=INT,
+    ),
+    SCANS: struct(
+        ENVELOPE,
+        scanned_at=TIME,
+        update_id=TEXT,
+        shipment_id=TEXT,
+        order_id=TEXT,
+        status=TEXT,
+        location_state=TEXT,
+        delivery_zone=TEXT,
+        sequence_number=INT,
+        is_final=FLAG,
+    ),
+    ACTIVITY: struct(
+        ENVELOPE,
+        activity_id=TEXT,
+        seller_id=TEXT,
+        activity_type=TEXT,
+        review_score=REAL,
+        product_category=TEXT,
+        state_code=TEXT,
+    ),
+}
+
+MESSAGES = struct(
+    message_id=LONG, topic=TEXT, partition_no=INT, appended_at=TIME, message_key=TEXT, payload=TEXT
+)
+
+_SLA_WINDOW = struct(
+    window_start=TIME, window_end=TIME, seller_id=TEXT, product_category=TEXT, state_code=TEXT
+)
+
+STORED_SLA = struct(
+    _SLA_WINDOW,
+    orders_placed_count=LONG,
+    within_sla_count=LONG,
+    breached_sla_count=LONG,
+    sla_compliance_pct=REAL,
+)
+
+# Unmerged inserts into the streamed and the recomputed SLA table.
+SLA_WRITE_TABLES = ("sla_stream_writes", "sla_batch_writes")
+
+AUDIT = struct(
+    struct(checked_at=TIME),
+    _SLA_WINDOW,
+    streaming_value=LONG,
+    batch_value=LONG,
+    abs_delta=LONG,
+    late_event_ids=T.ArrayType(TEXT),
+    status=TEXT,
+)
+
+TABLE_SCHEMAS = {
+    **{topic: struct(struct(record_id=LONG), fields) for topic, fields in EVENT_SCHEMAS.items()},
+    "topic_messages": MESSAGES,
+    "sent_events": struct(event_id=TEXT, topic=TEXT, sent_at=TIME),
+    "fault_settings": struct(setting_id=LONG, loaded_at=TIME, settings_json=TEXT),
+    **dict.fromkeys(SLA_WRITE_TABLES, struct(struct(insert_id=LONG, written_at=TIME), STORED_SLA)),
+    "reconciliation_audit": AUDIT,
+}

@@ -1,0 +1,129 @@
+"""The result store: views copied into keyed tables, the batch recompute, and the audit of both."""
+
+import logging
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parceltide.domain import SLA_KEY
+from parceltide.functions.times import instant, to_micros
+from parceltide.operators.catalog import View
+from parceltide.operators.events import time_column
+from parceltide.operators.recompute import recompute_sla
+from parceltide.operators.reconcile import SLA_CHECK, Check, as_audit_rows, diverged_keys, gate, reconcile
+from parceltide.session import cached
+from parceltide.sources.schemas import STORED_SLA
+from parceltide.sources.tables import AppendTable, Commit, KeyedTable
+
+log = logging.getLogger(__name__)
+
+# How long after its end a window counts as finished.
+SYNC_GRACE = timedelta(seconds=60)
+
+
+def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None) -> int:
+    """Upsert all of a view and return how many rows that was. An empty view writes nothing."""
+    done = None if write_id is None else table.committed(write_id)
+    if done:
+        return done.row_count
+    with cached(rows):
+        row_count = rows.count()
+        if row_count:
+            table.upsert(rows, write_id)
+    log.info("Wrote %d rows to %s.", row_count, table.folder.path)
+    return row_count
+
+
+def sync_finished_windows(
+    view: View, events: Mapping[str, DataFrame], table: KeyedTable, polled_at: datetime, grace: timedelta = SYNC_GRACE
+) -> Commit:
+    """Copy the view's windows that finished after the table's cursor, as they stood at ``polled_at``.
+
+    The cursor is committed with the rows, and the poll's time is the write id, so a repeated
+    poll does nothing. Only the events that can fall into those windows are read.
+    """
+    done = table.committed(to_micros(polled_at))
+    if done:
+        return done
+    cursor, finished_by = table.marks().get("cursor"), instant(polled_at - grace)
+    windowed, *others = (events[topic].where(F.col("produced_at") <= instant(polled_at)) for topic in view.reads)
+    time, end = F.col(time_column(next(iter(view.reads)))), F.col(view.end)
+    in_reach, is_new = time < finished_by, end <= finished_by
+    if cursor:
+        in_reach &= time >= instant(cursor - view.span)
+        is_new &= end > instant(cursor)
+    rows = view.compute(windowed.where(in_reach), *others).where(is_new)
+    return table.upsert(rows, to_micros(polled_at), {"cursor": view.end})
+
+
+def as_stored_sla(view: DataFrame) -> DataFrame:
+    """SLA rows as the store keeps them: without ``delivered_count``, and 0 for a missing percentage."""
+    return view.selectExpr(*STORED_SLA.names).fillna({"sla_compliance_pct": 0.0})
+
+
+class AuditLog:
+    """The append-only record of every check, one write per check."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AppendTable(spark, path, time="checked_at")
+
+    def last_diverged(self) -> DataFrame | None:
+        """The keys that the last check left diverged, or ``None`` before the first."""
+        commits = self.table.commits()
+        return diverged_keys(self._verdicts(commits[-1].write_id)) if commits else None
+
+    def record(self, verdicts: DataFrame, checked_at: datetime, write_id: int | None = None) -> DataFrame:
+        """Append a check, unless it is already in, and return its rows as stored."""
+        write_id = to_micros(checked_at) if write_id is None else write_id
+        self.table.append(as_audit_rows(verdicts, checked_at).sortWithinPartitions(*SLA_KEY), write_id)
+        return self._verdicts(write_id)
+
+    def _verdicts(self, write_id: int) -> DataFrame:
+        return self.table.history(write_id, write_id).drop("write_id")
+
+
+def report(verdicts: DataFrame, tolerance: int = 0) -> bool:
+    """Log what a check found, as an error if it fails the gate, and return whether it passed."""
+    outcome = gate(verdicts, tolerance).first()
+    log.log(
+        logging.INFO if outcome.passed else logging.ERROR,
+        "Reconciliation gate %s: audit_rows=%d diverged_windows=%d max_abs_delta=%d",
+        "passed" if outcome.passed else "failed",
+        outcome.windows_checked,
+        outcome.diverged_windows,
+        outcome.max_abs_delta,
+    )
+    return outcome.passed
+
+
+def sla_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A keyed SLA table, versioned by ``window_end``."""
+    return KeyedTable(spark, path, SLA_KEY, version="window_end", time="window_start", schema=STORED_SLA)
+
+
+class ResultStore:
+    """The streamed SLA table, its recomputed twin and their audit, under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, check: Check = SLA_CHECK):
+        self.streamed = sla_table(spark, f"{folder}/fulfillment_sla")
+        self.recomputed = sla_table(spark, f"{folder}/batch_recompute_fulfillment_sla")
+        self.audit = AuditLog(spark, f"{folder}/reconciliation_audit")
+        self.check = check
+
+    def sync(self, view: DataFrame, write_id: int | None = None) -> int:
+        """Upsert rows of the SLA view into the streamed table."""
+        return sync_view(as_stored_sla(view), self.streamed, write_id)
+
+    def recompute(self, orders: DataFrame, scans: DataFrame, write_id: int | None = None) -> int:
+        """Upsert the recompute of raw events into its own table."""
+        return sync_view(recompute_sla(orders, scans), self.recomputed, write_id)
+
+    def reconcile(self, checked_at: datetime, write_id: int | None = None) -> DataFrame:
+        """Compare the tables as stored, up to ``write_id``; append the verdicts, report and return them."""
+        streamed, recomputed = self.streamed.read(write_id), self.recomputed.read(write_id)
+        verdicts = reconcile(streamed, recomputed, self.check, self.audit.last_diverged())
+        recorded = self.audit.record(verdicts, checked_at, write_id)
+        report(recorded, self.check.tolerance)
+        return recorded

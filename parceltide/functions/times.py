@@ -112,8 +112,9 @@ def as_instant(column: str, type_name: str) -> Column:
     if type_name == "timestamp":
         return F.expr(column)
     if type_name in ("timestamp_ntz", "date"):
-        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', CAST({column} AS TIMESTAMP_NTZ))"
-        return F.expr(f"timestamp_micros({micros})")
+        units = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+        fields = ", ".join(f"extract({unit} FROM CAST({column} AS TIMESTAMP_NTZ))" for unit in units)
+        return F.expr(f"make_timestamp_ltz({fields}, 'UTC')")
     if type_name == "string":
         return parse_iso_time(column)
     raise TypeError(f"Column {column} of type {type_name} does not hold times.")

@@ -7,8 +7,10 @@ pairs are only counted, by ranking each deadline among the deliveries.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled, named
 from parceltide.operators.events import union_all
@@ -18,28 +20,44 @@ from parceltide.operators.running import running
 # Whether a scan is a hand-over at the door.
 IS_DELIVERY = "is_final AND status = 'delivered'"
 
-# The most pairs that one id may form in a join.
+# The most pairs that one order id may form in a join.
 MAX_JOINED_PAIRS = 10_000
 
 
-def first_deliveries(scans: DataFrame, key: str) -> DataFrame:
-    """``delivered_at``, the earliest hand-over, for each order or shipment id in ``key``."""
-    deliveries = scans.where(f"{IS_DELIVERY} AND {filled(key)}")
-    return deliveries.groupBy(key).agg(*named(delivered_at="min(scanned_at)"))
+@dataclass(frozen=True)
+class CrowdedIds:
+    """Hashes of the order ids that would form too many pairs; ``None`` if there are no such ids.
+
+    What holds for two tables holds for any subsets of them, so one count can serve many matches.
+    """
+
+    hashes: DataFrame | None
+
+
+def find_crowded(orders: DataFrame, scans: DataFrame, max_pairs: int = MAX_JOINED_PAIRS) -> CrowdedIds:
+    """Count both sides by order id, right away. Only a hash of the id and two counts are shuffled."""
+    hashed = "xxhash64(order_id) AS _hash"
+    crowded = (
+        orders.where(filled("order_id"))
+        .selectExpr(hashed, "true AS is_order")
+        .union(scans.where(f"{IS_DELIVERY} AND {filled('order_id')}").selectExpr(hashed, "false"))
+        .groupBy("_hash")
+        .agg(*named(orders="count_if(is_order)", deliveries="count_if(NOT is_order)"))
+        .where(f"greatest(orders, 1D) * greatest(deliveries, 1D) > {max_pairs}")
+        .select("_hash")
+    )
+    found = fetch_if_small(crowded)
+    return CrowdedIds(None if found is not None and not found.num_rows else broadcast_fetched(crowded, found))
 
 
 def joined_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -> DataFrame:
     """:func:`match_deliveries` for ordinary ids: one row per pair."""
-    return (
-        orders.join(deliveries, list(on), "left")
-        .selectExpr(
-            "*",
-            "1L AS pairs",
-            "IF(scanned_at IS NOT NULL, 1L, 0L) AS timed",
-            "IF(scanned_at <= sla_deadline_at, 1L, 0L) AS on_time",
-            "IF(scanned_at > sla_deadline_at, 1L, 0L) AS overdue",
-        )
-        .drop("scanned_at")
+    return orders.join(deliveries, list(on), "left").selectExpr(
+        "* EXCEPT (scanned_at)",
+        "1L AS pairs",
+        "IF(scanned_at IS NOT NULL, 1L, 0L) AS timed",
+        "IF(scanned_at <= sla_deadline_at, 1L, 0L) AS on_time",
+        "IF(scanned_at > sla_deadline_at, 1L, 0L) AS overdue",
     )
 
 
@@ -47,12 +65,14 @@ def counted_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -
     """:func:`match_deliveries` for crowded ids: one row per distinct order row, and no pair is formed."""
     group = [name for name in deliveries.columns if name != "scanned_at"]
     instants = deliveries.groupBy(*group, "scanned_at").agg(*named(_scans="count(*)"))
-    totals = deliveries.groupBy(*group).agg(*named(_deliveries="count(*)", _timed="count(scanned_at)"))
+    totals = instants.groupBy(*group).agg(
+        *named(_deliveries="sum(_scans)", _timed="sum(IF(scanned_at IS NULL, 0, _scans))")
+    )
     variants = orders.groupBy(*orders.columns).agg(*named(_copies="count(*)"))
     deadlines = lookup(variants, totals, on).selectExpr("*", "sla_deadline_at AS scanned_at")
-    timeline = union_all([deadlines, instants.where(filled("scanned_at"))])
+    timed_scans = "IF(scanned_at IS NULL, 0, _scans)"
     return (
-        running(timeline, group, "scanned_at", "sum", "_scans", "_met")
+        running(union_all([deadlines, instants]), group, "scanned_at", "sum", timed_scans, "_met")
         .where(filled("_copies"))
         .selectExpr(
             *dict.fromkeys([*orders.columns, *group]),
@@ -67,38 +87,36 @@ def counted_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -
 def match_deliveries(
     orders: DataFrame,
     scans: DataFrame,
-    on: Sequence[str] = ("order_id",),
+    crowded: CrowdedIds | None = None,
+    within: Sequence[str] = (),
     cohort: Sequence[str] = (),
-    max_pairs: int = MAX_JOINED_PAIRS,
     match_ordinary: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = joined_pairs,
 ) -> DataFrame:
     """Pair order rows with the deliveries among ``scans``, as weighted rows to be summed.
 
-    ``orders`` needs ``on`` and ``sla_deadline_at``, and should hold little else. The result has
-    its columns, the ``cohort`` columns (features of a scan that take few values), and:
+    Rows match on ``order_id`` and on any columns in ``within``. ``orders`` also needs
+    ``sla_deadline_at``, and should hold little else. The result has its columns, the ``cohort``
+    columns (features of a scan that take few values), and:
 
     - ``pairs``: the pairs that the row stands for, where an undelivered order is one pair;
     - ``timed``: those with a ``scanned_at``;
     - ``on_time`` and ``overdue``: those scanned up to the deadline, and after it.
 
-    The count of ids runs right away, so the plan pays for crowded ids only if there are any.
+    Unless ``crowded`` is given, ids are counted now. The plan pays for crowded ids only if there are any.
     """
+    on = ["order_id", *within]
     deliveries = scans.where(f"{IS_DELIVERY} AND {filled(*on)}").selectExpr(*on, *cohort, "scanned_at")
-    crowded = (
-        orders.where(filled(*on))
-        .selectExpr(*on, "true AS _is_order")
-        .union(deliveries.selectExpr(*on, "false"))
-        .groupBy(*on)
-        .agg(*named(_orders="count_if(_is_order)", _deliveries="count_if(NOT _is_order)"))
-        .where(f"greatest(_orders, 1D) * greatest(_deliveries, 1D) > {max_pairs}")
-        .selectExpr(*on)
-    )
-    found = fetch_if_small(crowded)
-    if found is not None and not found.num_rows:
+    hashes = (crowded or find_crowded(orders, scans)).hashes
+    if hashes is None:
         return match_ordinary(orders, deliveries, on)
-
-    crowded = broadcast_fetched(crowded, found)
     ordinary, busy = (
-        [lookup(side, crowded, on, how) for side in (orders, deliveries)] for how in ("left_anti", "left_semi")
+        [side.join(hashes, F.expr("xxhash64(order_id) = _hash"), how) for side in (orders, deliveries)]
+        for how in ("left_anti", "left_semi")
     )
     return match_ordinary(*ordinary, on).unionByName(counted_pairs(*busy, on))
+
+
+def first_deliveries(scans: DataFrame, key: str) -> DataFrame:
+    """``delivered_at``, the earliest hand-over, for each order or shipment id in ``key``."""
+    deliveries = scans.where(f"{IS_DELIVERY} AND {filled(key)}")
+    return deliveries.groupBy(key).agg(*named(delivered_at="min(scanned_at)"))

@@ -1,18 +1,17 @@
 """Forecasts for new orders and shipments, learned from what was known at a cut in time.
 
-Both are regularised linear models from MLlib over hashed features. Hashing needs no vocabulary,
-so null and unseen values are safe and the model's size is bounded however many sellers there are.
+Both are generalised linear models from MLlib, which are fitted in a few passes. Their codes are
+hashed, so no vocabulary is needed and null or unseen values are safe. Sellers are too many for
+a model that has to fit into memory, so their effects are a table that is joined in.
 """
 
+import math
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import named
@@ -20,19 +19,19 @@ from parceltide.functions.times import HOUR, elapsed, instant
 from parceltide.operators.dedup import distinct_orders, distinct_shipments
 from parceltide.operators.deliveries import first_deliveries
 from parceltide.operators.joins import lookup
-from parceltide.session import cached
+from parceltide.session import durable
 
 # Amounts and durations enter as the logarithm of their ratio to a typical value.
-_TYPICAL_FREIGHT = 20
-_TYPICAL_PROMISE = timedelta(days=6) / HOUR
-_TYPICAL_TRANSIT = timedelta(days=3) / HOUR
+_TYPICAL_FREIGHT_BRL = 20
+_TYPICAL_PROMISED_HOURS = 144
+_TYPICAL_TRANSIT_HOURS = 72
 # Ratios beyond this factor come from broken clocks and typing errors, and are clipped.
 _MAX_RATIO = 20
 
-# How strongly weights are pulled to 0, as the number of examples that it takes to move one.
-_PRIOR_WEIGHT = 5.0
+# How strongly effects are pulled to 0, in examples' worth of evidence.
+_PRIOR_WEIGHT = 10.0
 _MIN_EXAMPLES = 20
-_MIN_HASH_BITS, _MAX_HASH_BITS = 9, 20
+_HASH_SLOTS = 512
 
 
 def _log_ratio(value: str, typical: float) -> str:
@@ -40,65 +39,65 @@ def _log_ratio(value: str, typical: float) -> str:
     return f"IF({value} > 0, ln({clipped}), 0D)"
 
 
+_SHARED_FEATURES = {
+    "product_category": "product_category",
+    "state_code": "state_code",
+    "freight": _log_ratio("freight_value_brl", _TYPICAL_FREIGHT_BRL),
+    "promise": _log_ratio("promised_hours", _TYPICAL_PROMISED_HOURS),
+}
+
+
 def _known_before(events: DataFrame, cut: datetime) -> DataFrame:
     return events.where(F.col("produced_at") < instant(cut))
 
 
-def _predict(
-    examples: DataFrame,
-    cases: DataFrame,
-    key: str,
-    estimator: Callable[..., Estimator],
-    prediction: Column,
-    prior: float,
-) -> DataFrame:
-    """Fit ``label`` on all other columns of the examples, and give each case its ``prediction``.
+def _fit(examples: DataFrame, features: list[str], family: str) -> Callable[[DataFrame], DataFrame]:
+    """Learn ``label``, and return the function that adds the linear predictor as ``score``.
 
-    With too little to learn from, every case gets the mean label, counting ``prior`` as one.
+    With too little to learn from, the score is that of the smoothed mean label.
     """
-    features = [name for name in cases.columns if name != key]
-    categories = [name for name, kind in cases.dtypes if kind == "string" and name != key]
-    with cached(examples.select("label", *features)) as examples:
-        size, total, varied, levels = examples.selectExpr(
-            "count(*)",
-            "coalesce(sum(label), 0D)",
-            "min(label) < max(label)",
-            " + ".join(f"approx_count_distinct({name})" for name in categories),
-        ).first()
-        if size < _MIN_EXAMPLES or not varied:
-            return cases.select(key, F.lit((total + prior) / (size + 1)).alias("prediction"))
-        bits = min(max((8 * levels).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**bits)
-        model = estimator(regParam=_PRIOR_WEIGHT / size, standardization=False, tol=1e-4).fit(hasher.transform(examples))
-    return model.transform(hasher.transform(cases)).select(key, prediction.alias("prediction"))
+    size, total, varied = examples.selectExpr("count(*)", "coalesce(sum(label), 0D)", "min(label) < max(label)").first()
+    if size < _MIN_EXAMPLES or not varied:
+        score = math.log((total + 1) / (size - total + 1)) if family == "binomial" else total / (size + 1)
+        return lambda rows: rows.withColumn("score", F.lit(score))
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_SLOTS)
+    estimator = GeneralizedLinearRegression(
+        family=family, linkPredictionCol="score", regParam=_PRIOR_WEIGHT / size, tol=1e-2
+    )
+    model = estimator.fit(hasher.transform(examples))
+    return lambda rows: model.transform(hasher.transform(rows))
 
 
 def sla_breach_risk(orders: DataFrame, scans: DataFrame, cut: datetime) -> DataFrame:
     """The chance that each order placed from ``cut`` on is not delivered by its deadline.
 
     The examples are the orders whose deadline had passed at the cut, as they were known then.
+    A seller's effect is one damped Newton step on what the model leaves unexplained of its orders.
     """
 
     def described(order_events: DataFrame) -> DataFrame:
         columns = ("seller_id", "product_category", "state_code", "freight_value_brl", "sla_deadline_at")
-        return distinct_orders(order_events, *columns).withColumn("hours", elapsed("event_time", "sla_deadline_at", HOUR))
-
-    features = (
-        "seller_id",
-        "product_category",
-        "state_code",
-        f"{_log_ratio('freight_value_brl', _TYPICAL_FREIGHT)} AS freight",
-        f"{_log_ratio('hours', _TYPICAL_PROMISE)} AS promise",
-    )
-    examples = (
+        promised = elapsed("event_time", "sla_deadline_at", HOUR)
+        return distinct_orders(order_events, *columns).withColumn("promised_hours", promised)
+
+    features = named(seller_id="seller_id", **_SHARED_FEATURES)
+    examples = durable(
         described(_known_before(orders, cut))
         .where(F.col("sla_deadline_at") < instant(cut))
         .join(first_deliveries(_known_before(scans, cut), "order_id"), "order_id", "left")
-        .selectExpr("IF(delivered_at <= sla_deadline_at, 0D, 1D) AS label", *features)
+        .select(*named(label="IF(delivered_at <= sla_deadline_at, 0D, 1D)"), *features)
+    )
+    scored = _fit(examples, list(_SHARED_FEATURES), "binomial")
+    sellers = (
+        scored(examples)
+        .selectExpr("seller_id", "label", "1 / (1 + exp(-score)) AS risk")
+        .groupBy("seller_id")
+        .agg(*named(effect=f"sum(label - risk) / (sum(risk * (1 - risk)) + {_PRIOR_WEIGHT})"))
+    )
+    new = described(orders).where(F.col("event_time") >= instant(cut)).select("order_id", *features)
+    return lookup(scored(new).select("order_id", "seller_id", "score"), sellers, ["seller_id"]).selectExpr(
+        "order_id", "1 / (1 + exp(-score - coalesce(effect, 0))) AS miss_probability"
     )
-    cases = described(orders).where(F.col("event_time") >= instant(cut)).selectExpr("order_id", *features)
-    risks = _predict(examples, cases, "order_id", LogisticRegression, vector_to_array(F.col("probability"))[1], 0.5)
-    return risks.withColumnRenamed("prediction", "miss_probability")
 
 
 def transit_times(orders: DataFrame, shipments: DataFrame, scans: DataFrame, cut: datetime) -> DataFrame:
@@ -108,28 +107,23 @@ def transit_times(orders: DataFrame, shipments: DataFrame, scans: DataFrame, cut
     the guess with the least absolute error.
     """
 
-    def described(order_events: DataFrame, parcels: DataFrame) -> DataFrame:
+    def described(parcels: DataFrame, order_events: DataFrame) -> DataFrame:
         ordered = distinct_orders(order_events, "product_category", "state_code", "freight_value_brl")
-        promised = parcels.withColumn("hours", elapsed("actual_pickup_at", "estimated_delivery_at", HOUR))
-        return lookup(promised, ordered.drop("event_time"), ["order_id"])
+        promised = elapsed("actual_pickup_at", "estimated_delivery_at", HOUR)
+        return lookup(parcels.withColumn("promised_hours", promised), ordered.drop("event_time"), ["order_id"])
 
     booking = ("order_id", "event_time", "carrier_code", "actual_pickup_at", "estimated_delivery_at")
-    features = (
-        "carrier_code",
-        "product_category",
-        "state_code",
-        f"{_log_ratio('freight_value_brl', _TYPICAL_FREIGHT)} AS freight",
-        f"{_log_ratio('hours', _TYPICAL_PROMISE)} AS promise",
-    )
+    features = {"carrier_code": "carrier_code", **_SHARED_FEATURES}
     delivered = (
         distinct_shipments(_known_before(shipments, cut), *booking)
         .join(first_deliveries(_known_before(scans, cut), "shipment_id"), "shipment_id")
-        .withColumn("transit", elapsed("actual_pickup_at", "delivered_at", HOUR))
-        .where("transit > 0")
+        .withColumn("transit_hours", elapsed("actual_pickup_at", "delivered_at", HOUR))
+        .where("transit_hours > 0")
     )
-    label = f"{_log_ratio('transit', _TYPICAL_TRANSIT)} AS label"
-    examples = described(_known_before(orders, cut), delivered).selectExpr(label, *features)
+    label = _log_ratio("transit_hours", _TYPICAL_TRANSIT_HOURS)
+    examples = durable(described(delivered, _known_before(orders, cut)).select(*named(label=label, **features)))
+    scored = _fit(examples, list(features), "gaussian")
     new = distinct_shipments(shipments, *booking).where(F.col("event_time") >= instant(cut))
-    cases = described(orders, new).selectExpr("shipment_id", *features)
-    fitted = _predict(examples, cases, "shipment_id", LinearRegression, F.col("prediction"), 0.0)
-    return fitted.selectExpr("shipment_id", f"{_TYPICAL_TRANSIT}D * exp(prediction) AS predicted_hours")
+    return scored(described(new, orders).select("shipment_id", *named(**features))).selectExpr(
+        "shipment_id", f"{_TYPICAL_TRANSIT_HOURS} * exp(score) AS predicted_hours"
+    )

@@ -15,7 +15,7 @@ from parceltide.domain import SLA_WINDOW
 from parceltide.functions.expressions import named
 from parceltide.functions.measures import percent
 from parceltide.functions.times import interval_text
-from parceltide.operators.deliveries import match_deliveries
+from parceltide.operators.deliveries import CrowdedIds, match_deliveries
 from parceltide.operators.joins import lookup
 
 _DIMENSIONS = ("seller_id", "product_category", "state_code")
@@ -34,7 +34,9 @@ def _by_delivery_list(orders: DataFrame, deliveries: DataFrame, on: Sequence[str
     )
 
 
-def recompute_sla(orders: DataFrame, scans: DataFrame, window: timedelta = SLA_WINDOW) -> DataFrame:
+def recompute_sla(
+    orders: DataFrame, scans: DataFrame, window: timedelta = SLA_WINDOW, crowded: CrowdedIds | None = None
+) -> DataFrame:
     """Rows of the stored SLA table, straight from raw events however late they came.
 
     The percentage is of the deliveries that could be judged, and 0 without any.
@@ -50,7 +52,7 @@ def recompute_sla(orders: DataFrame, scans: DataFrame, window: timedelta = SLA_W
     counts = named(orders_placed_count="sum(pairs)", within_sla_count="sum(on_time)", breached_sla_count="sum(overdue)")
     compliance = percent("within_sla_count", "within_sla_count + breached_sla_count")
     return (
-        match_deliveries(placed, scans, match_ordinary=_by_delivery_list)
+        match_deliveries(placed, scans, crowded, match_ordinary=_by_delivery_list)
         .groupBy("window_start", "window_end", *_DIMENSIONS)
         .agg(*counts)
         .withColumn("sla_compliance_pct", F.coalesce(compliance, F.lit(0.0)))

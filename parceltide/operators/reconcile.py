@@ -7,13 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parceltide.domain import ORDERS, SCANS, SLA_KEY, SLA_WINDOW, ZONE_WINDOW
+from parceltide.domain import HEALTH_WINDOW, ORDERS, SCANS, SHIPMENTS, SLA_KEY, SLA_WINDOW, ZONE_WINDOW
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import instant, shift, to_micros
 from parceltide.operators.deliveries import IS_DELIVERY, match_deliveries
 from parceltide.operators.events import of_topic, union_all
 from parceltide.operators.joins import join_null_safe, lookup
-from parceltide.operators.views import ZONE_KEY, eligible_orders, with_window_end
+from parceltide.operators.lateness import admitted
+from parceltide.operators.views import HEALTH_KEY, ZONE_KEY, distinct_shipment_alerts, eligible_orders, with_window_end
 from parceltide.sources.schemas import AUDIT
 
 WITHIN_TOLERANCE = "within_tolerance"
@@ -32,6 +33,7 @@ class Check:
 
 
 SLA_CHECK = Check()
+HEALTH_CHECK = Check(HEALTH_KEY, "activity_event_count", HEALTH_WINDOW)
 ZONE_CHECK = Check(ZONE_KEY, "delivered_count", ZONE_WINDOW)
 
 
@@ -149,6 +151,21 @@ def attribute_late_events(marked_log: DataFrame) -> DataFrame:
     )
 
 
+def wrong_shipment_alerts(marked_log: DataFrame) -> DataFrame:
+    """Alerts that only the stream raises, ``false_alert``, or that only the whole log raises, ``missed_alert``.
+
+    ``marked_log`` holds orders and shipments as ``mark_late`` returns them.
+    """
+
+    def alerts(log: DataFrame, verdict: str) -> DataFrame:
+        raised = distinct_shipment_alerts(of_topic(log, ORDERS), of_topic(log, SHIPMENTS))
+        return raised.selectExpr("*", f"'{verdict}' AS verdict")
+
+    both = alerts(admitted(marked_log), "false_alert").union(alerts(marked_log, "missed_alert"))
+    alert = both.drop("verdict").columns
+    return both.groupBy(*alert).agg(*named(verdict="IF(count(*) = 1, max(verdict), NULL)")).where(filled("verdict"))
+
+
 def replay_checks(orders: DataFrame, scans: DataFrame, first: datetime, last: datetime, every: timedelta) -> DataFrame:
     """What regular checks would have found while the stream was catching up with events.
 

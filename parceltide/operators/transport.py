@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from parceltide.functions.expressions import named
+from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import HOUR, SECOND, floor_to
 from parceltide.operators.dedup import first_per_key
 from parceltide.operators.events import of_topic, union_all
-from parceltide.sources.messages import decode, event_ids
+from parceltide.sources.messages import MESSAGE_KEYS, decode, event_ids
 from parceltide.sources.schemas import EVENT_SCHEMAS
 
 DEAD_LETTER = ("message_id", "topic", "message_key", "payload", "reason")
@@ -45,6 +45,26 @@ def missing_events(sent: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def misrouted_messages(messages: DataFrame) -> DataFrame:
+    """Usable messages that travel under the wrong topic or key, each once.
+
+    The readers accept them, but only the right key keeps an order's or a seller's events in sequence.
+    """
+    key_fields = ["event_id", "event_type", "order_id", "shipment_id", "sequence_number", "seller_id"]
+    expected = " ".join(f"WHEN '{topic}' THEN {key}" for topic, key in MESSAGE_KEYS.items())
+    problem = """CASE WHEN event_type <> topic THEN 'wrong_topic'
+                      WHEN message_key IS NULL THEN 'missing_key'
+                      WHEN message_key <> expected_key THEN 'wrong_key' END"""
+    return (
+        decode(messages, fields=key_fields)
+        .where("reason IS NULL")
+        .selectExpr("message_id", "topic", "event_type", "message_key", f"CASE topic {expected} END AS expected_key")
+        .selectExpr("*", f"{problem} AS problem")
+        .where(filled("problem"))
+        .distinct()
+    )
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Each message that no topic reader can use, once, with the reason."""
     return decode(messages, fields=[]).where("reason IS NOT NULL").selectExpr(*DEAD_LETTER).distinct()

@@ -26,7 +26,7 @@ from parceltide.domain import (
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.measures import is_low_score, percent
 from parceltide.functions.times import floor_to, interval_text, shift
-from parceltide.operators.deliveries import match_deliveries
+from parceltide.operators.deliveries import CrowdedIds, match_deliveries
 from parceltide.operators.joins import lookup
 
 HEALTH_KEY = ("window_start", "seller_id", "state_code")
@@ -91,9 +91,11 @@ def sla_sums(weight: str = "1") -> list[Column]:
     return named(**{count: f"sum({weight} * {pairs})" for count, pairs in SLA_COUNTS.items()})
 
 
-def sla_totals(eligible: DataFrame, scans: DataFrame, by: Sequence[str] = SLA_KEY) -> DataFrame:
+def sla_totals(
+    eligible: DataFrame, scans: DataFrame, by: Sequence[str] = SLA_KEY, crowded: CrowdedIds | None = None
+) -> DataFrame:
     """Count order-delivery pairs by columns of the eligible orders. An undelivered order is one pair."""
-    matched = match_deliveries(eligible.selectExpr("order_id", "sla_deadline_at", *by), scans)
+    matched = match_deliveries(eligible.selectExpr("order_id", "sla_deadline_at", *by), scans, crowded)
     return matched.groupBy(*by).agg(*sla_sums())
 
 
@@ -107,12 +109,14 @@ def sla_from_totals(totals: DataFrame, window: timedelta = SLA_WINDOW) -> DataFr
     return with_compliance(with_window_end(totals, window))
 
 
-def fulfillment_sla(orders: DataFrame, scans: DataFrame, window: timedelta = SLA_WINDOW) -> DataFrame:
+def fulfillment_sla(
+    orders: DataFrame, scans: DataFrame, window: timedelta = SLA_WINDOW, crowded: CrowdedIds | None = None
+) -> DataFrame:
     """SLA compliance per window of the order's time, seller, category and state.
 
     A delivery exactly at the deadline is on time. An undelivered order never breaches.
     """
-    return sla_from_totals(sla_totals(eligible_orders(orders, window), scans), window)
+    return sla_from_totals(sla_totals(eligible_orders(orders, window), scans, crowded=crowded), window)
 
 
 def health_totals(activity: DataFrame, window: timedelta = HEALTH_WINDOW) -> DataFrame:
@@ -205,6 +209,14 @@ def shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: timedelta =
     return missing_shipment_alerts(unshipped).unionByName(booked_shipment_alerts(orders, shipments, limit))
 
 
+def distinct_shipment_alerts(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each of the :func:`shipment_alerts` once. Copies are removed before they can multiply."""
+    order_columns, shipment_columns = ALERT_INPUTS
+    return shipment_alerts(
+        orders.selectExpr(*order_columns).distinct(), shipments.selectExpr(*shipment_columns).distinct()
+    )
+
+
 def in_alert_windows(
     alerts: DataFrame, window: timedelta = ALERT_WINDOW, slide: timedelta = ALERT_SLIDE
 ) -> DataFrame:
@@ -229,9 +241,8 @@ def late_shipments(
 
 
 def distinct_late_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each row of :func:`late_shipments` once. Copies are removed before they can multiply."""
-    order_columns, shipment_columns = ALERT_INPUTS
-    return late_shipments(orders.selectExpr(*order_columns).distinct(), shipments.selectExpr(*shipment_columns).distinct())
+    """Each row of :func:`late_shipments` once, as a keyed table holds them."""
+    return in_alert_windows(distinct_shipment_alerts(orders, shipments))
 
 
 def zone_totals(scans: DataFrame, window: timedelta = ZONE_WINDOW) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The streaming jobs, run over a replay of stored tables.
+"""The streaming jobs, run over stored tables.
 
-Each job is stopped after every slice of the replay and resumed from its checkpoint for the
-next. To run one on a live feed instead, give its class in :mod:`parceltide.streaming` a stream.
+Where the order of arrival matters the tables are replayed in slices, and the job is stopped
+after each and resumed from its checkpoint for the next. To run a job on a live feed instead,
+give its class in :mod:`parceltide.streaming` a stream.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,11 +22,13 @@ from parceltide.sources.datasets import read_columns, read_table
 from parceltide.sources.files import Folder
 from parceltide.sources.replay import DEFAULT_SLICES, Replay
 from parceltide.sources.schemas import LONG, TIME, struct
+from parceltide.sources.streams import stored_table_stream
 from parceltide.streaming.closed_windows import ClosedSlaWindows
+from parceltide.streaming.faults import StreamingBlackout
 from parceltide.streaming.latency import view_latency
 from parceltide.streaming.live_views import LiveViews, LiveViewsFromMessages, read_view
 from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneView
-from parceltide.streaming.scans import EventDeduplication, ShipmentTracking, StreamingBlackout
+from parceltide.streaming.scans import EventDeduplication, ShipmentTracking
 from parceltide.streaming.scheduled import ScheduledReconciliation
 from parceltide.streaming.unshipped import UnshippedAlerts
 
@@ -46,12 +49,6 @@ def _stream_view(spark: SparkSession, data_dir: str, view: View, out_dir: str |
     return live.read(view)
 
 
-def _stream_scans(job: EventDeduplication | ShipmentTracking | StreamingBlackout, data_dir: str) -> DataFrame:
-    replay = Replay(job.spark, f"{job.folder}/replay", {SCANS: read_table(job.spark, data_dir, SCANS)})
-    job.play(replay, replay.stream(SCANS))
-    return job.read()
-
-
 def stream_fulfillment_sla(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The SLA table kept live: a window is revised whenever one of its orders is delivered, even days later."""
     return _stream_view(spark, data_dir, catalog.FULFILLMENT_SLA, out_dir)
@@ -113,20 +110,23 @@ def replay_with_wide_lag(
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on each carrier scan once, while its duplicates and requeued copies keep coming."""
     job = EventDeduplication(spark, work_folder(spark, "stream_dedup_events", out_dir))
-    return _stream_scans(job, data_dir).selectExpr(
-        "event_id", "record_id", "scanned_at", "shipment_id", "order_id", "status", "fault_type"
-    )
+    job.start(stored_table_stream(spark, data_dir, SCANS)).awaitTermination()
+    return job.read().select("event_id", "record_id", "scanned_at", "shipment_id", "order_id", "status", "fault_type")
 
 
 def stream_shipment_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A live tracking table with the latest scan of every shipment."""
-    return _stream_scans(ShipmentTracking(spark, work_folder(spark, "stream_shipment_status", out_dir)), data_dir)
+    job = ShipmentTracking(spark, work_folder(spark, "stream_shipment_status", out_dir))
+    job.start(stored_table_stream(spark, data_dir, SCANS)).awaitTermination()
+    return job.read()
 
 
 def stream_zone_blackout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Black out a zone on the running scan stream, with a timer that outlives restarts."""
     job = StreamingBlackout(spark, work_folder(spark, "stream_zone_blackout", out_dir))
-    return _stream_scans(job, data_dir).selectExpr("record_id", "event_id", "produced_at", "delivery_zone", "masked")
+    replay = Replay(spark, f"{job.folder}/replay", {SCANS: read_table(spark, data_dir, SCANS)})
+    job.play(replay, replay.stream(SCANS))
+    return job.read().selectExpr("record_id", "event_id", "produced_at", "delivery_zone", "masked")
 
 
 def stream_unshipped_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,15 +160,16 @@ def stream_views_moving_watermark(
     replay = _replay_events(spark, data_dir, folder, columns_read(tables))
     streams = {topic: replay.stream(topic) for topic in jobs}
     for _ in replay.releases():
-        for query in [job.start(streams[topic]) for topic, job in jobs.items()]:
-            query.awaitTermination()
+        queries = [job.start(streams[topic]) for topic, job in jobs.items()]
+        concurrently(spark, lambda query: query.awaitTermination(), queries)
     return daily_totals({view: read_view(table) for view, table in tables.items()})
 
 
 def scheduled_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync and reconcile beside the live SLA stream, and return one row per check.
 
-    A replay does not wait for the wall clock: both scheduled jobs fire once after every slice.
+    A replay does not wait for the wall clock: it syncs after every slice, and checks that
+    slice while the stream works on the next.
     """
     folder = work_folder(spark, "scheduled_reconciliation", out_dir)
     replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]))
@@ -176,8 +177,9 @@ def scheduled_reconciliation(spark: SparkSession, data_dir: str, out_dir: str |
     live = LiveViews(spark, f"{folder}/live", [catalog.FULFILLMENT_SLA])
     schedule = ScheduledReconciliation(spark, f"{folder}/store", live)
     for _ in replay.releases():
-        live.start(log).awaitTermination()
-        schedule.catch_up()
+        concurrently(spark, lambda query: query.awaitTermination(), [live.start(log), schedule.check_now()])
+        schedule.sync_now().awaitTermination()
+    schedule.check_now().awaitTermination()
     findings = named(
         keys_checked="count(*)",
         keys_diverged=f"count_if(status = '{DIVERGED}')",
@@ -187,9 +189,7 @@ def scheduled_reconciliation(spark: SparkSession, data_dir: str, out_dir: str |
     return schedule.store.audit.table.history().groupBy("write_id", "checked_at").agg(*findings).drop("write_id")
 
 
-def event_to_view_latency(
-    spark: SparkSession, data_dir: str, slices: int = DEFAULT_SLICES
-) -> DataFrame:
+def event_to_view_latency(spark: SparkSession, data_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Measure events per second, and the delay from an event's arrival to its row, for each live view.
 
     The query runs without a stop, and each slice is released as soon as the last is in all

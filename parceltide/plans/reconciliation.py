@@ -1,25 +1,27 @@
 """Jobs that hold the stream to account: recompute, compare, audit, gate and drill."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parceltide.domain import LAGS, ORDERS, SCANS, STANDARD_LAG
+from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, STANDARD_LAG
 from parceltide.functions.expressions import named
 from parceltide.functions.times import DAY, SECOND, shift, to_micros, utc
 from parceltide.operators import audit, faults, reconcile, views
 from parceltide.operators.dedup import current_sla_rows
-from parceltide.operators.events import of_topic, stack_topics, union_all
+from parceltide.operators.deliveries import find_crowded
+from parceltide.operators.events import of_topic, stack_topics, time_column, union_all
 from parceltide.operators.lateness import admitted, mark_late
-from parceltide.operators.reconcile import CONVERGED, DIVERGED, SLA_CHECK, ZONE_CHECK, Check
+from parceltide.operators.reconcile import CONVERGED, DIVERGED, HEALTH_CHECK, SLA_CHECK, ZONE_CHECK, Check
 from parceltide.session import concurrently, work_folder
 from parceltide.sources.datasets import read_log, read_table, read_tables
 from parceltide.sources.schemas import SLA_WRITE_TABLES
 from parceltide.store import AuditLog, ResultStore, report
 from parceltide.streaming.scheduled import RECONCILE_EVERY
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 STORE_CHECKED_AT = utc(2025, 3, 4, 12, 5)
 FIRST_DAILY_CHECK = utc(2025, 3, 4)
@@ -84,13 +86,15 @@ def reconciliation_run(
     """
     store = ResultStore(spark, work_folder(spark, "reconciliation_run", out_dir), Check(tolerance=tolerance))
     run_id = to_micros(checked_at)
+    orders, scans = read_tables(spark, data_dir, ORDERS, SCANS)
+    crowded = find_crowded(orders, scans)
 
     def sync() -> int:
-        kept = admitted(mark_late(read_log(spark, data_dir, [ORDERS, SCANS]), lag))
-        return store.sync(views.fulfillment_sla(of_topic(kept, ORDERS), of_topic(kept, SCANS)), run_id)
+        kept = admitted(mark_late(stack_topics({ORDERS: orders, SCANS: scans}), lag))
+        return store.sync(views.fulfillment_sla(of_topic(kept, ORDERS), of_topic(kept, SCANS), crowded=crowded), run_id)
 
     def recompute() -> int:
-        return store.recompute(*read_tables(spark, data_dir, ORDERS, SCANS), run_id)
+        return store.recompute(orders, scans, run_id, crowded)
 
     concurrently(spark, lambda step: step(), [sync, recompute])
     return store.reconcile(checked_at, run_id).drop("late_event_ids")
@@ -112,7 +116,8 @@ def fault_drill(
     store = ResultStore(spark, work_folder(spark, "fault_drill", out_dir))
     orders, scans = read_tables(spark, data_dir, ORDERS, SCANS)
     delayed = faults.inject_late(orders.selectExpr("*", "event_time AS true_time"), rate, max_delay, seed)
-    store.recompute(delayed, scans, to_micros(started_at))
+    crowded = find_crowded(orders, scans)
+    store.recompute(delayed, scans, to_micros(started_at), crowded)
 
     order_counts = named(orders_delayed="count_if(event_time < true_time)", orders_dropped="count(drop_reason)")
     key_counts = named(
@@ -124,12 +129,12 @@ def fault_drill(
     checks = []
     for number, lag in enumerate(LAGS.values()):
         marked = mark_late(stack_topics({ORDERS: delayed}), lag)
-        rebuilt = views.fulfillment_sla(admitted(marked), scans)
+        rebuilt = views.fulfillment_sla(admitted(marked), scans, crowded=crowded)
         verdicts = reconcile.reconcile(rebuilt, store.recomputed.read(), previously_diverged=store.audit.last_diverged())
         recorded = store.audit.record(verdicts, started_at + number * RECONCILE_EVERY)
         evidence = union_all([marked.select("event_time", "true_time", "drop_reason"), recorded])
         checks.append(evidence.agg(*named(lag_seconds=f"{lag // SECOND}"), *order_counts, *key_counts))
-    log.info("The drill ended %s.", "clean" if report(recorded) else "with keys still diverged")
+    logger.info("The drill ended %s.", "clean" if report(recorded) else "with keys still diverged")
     return union_all(checks)
 
 
@@ -138,12 +143,27 @@ def attribute_late_events(spark: SparkSession, data_dir: str, lag: timedelta = S
     return reconcile.attribute_late_events(mark_late(read_log(spark, data_dir, [ORDERS, SCANS]), lag))
 
 
+def _reconcile_closed_windows(
+    log: DataFrame, topic: str, totals: Callable[[DataFrame], DataFrame], check: Check, lag: timedelta
+) -> DataFrame:
+    watermark = log.select(shift(f"max({time_column(topic)})", -lag)).scalar()
+    return reconcile.reconcile(totals(admitted(mark_late(log, lag))), totals(log), check, closed_by=watermark)
+
+
 def reconcile_zone_status(spark: SparkSession, data_dir: str, lag: timedelta = STANDARD_LAG) -> DataFrame:
     """Check the zone view's closed windows against all scans, to see where queued scans were lost."""
-    scans = read_log(spark, data_dir, [SCANS])
-    streamed = views.zone_totals(admitted(mark_late(scans, lag)))
-    watermark = scans.select(shift("max(scanned_at)", -lag)).scalar()
-    return reconcile.reconcile(streamed, views.zone_totals(scans), ZONE_CHECK, closed_by=watermark)
+    return _reconcile_closed_windows(read_log(spark, data_dir, [SCANS]), SCANS, views.zone_totals, ZONE_CHECK, lag)
+
+
+def reconcile_seller_health(spark: SparkSession, data_dir: str, lag: timedelta = STANDARD_LAG) -> DataFrame:
+    """Check the health view's closed hours against all activity, to see whose scores rest on too few events."""
+    activity = read_log(spark, data_dir, [ACTIVITY])
+    return _reconcile_closed_windows(activity, ACTIVITY, views.health_totals, HEALTH_CHECK, lag)
+
+
+def reconcile_shipment_alerts(spark: SparkSession, data_dir: str, lag: timedelta = STANDARD_LAG) -> DataFrame:
+    """Shipment alerts that the stream raised wrongly or missed, because it dropped an order or a shipment."""
+    return reconcile.wrong_shipment_alerts(mark_late(read_log(spark, data_dir, [ORDERS, SHIPMENTS]), lag))
 
 
 def reconcile_catch_up(

@@ -1,6 +1,6 @@
 """The results of :mod:`parceltide.plans.reconciliation` in DuckDB SQL."""
 
-from parceltide.domain import ORDERS, SCANS
+from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS
 from parceltide.plans import views_sql
 from parceltide.plans.common_sql import KEY, current, deliveries, eligible, hit, judged, kept, percent, same
 from parceltide.plans.faults_sql import delayed
@@ -8,11 +8,18 @@ from parceltide.plans.faults_sql import delayed
 _STATUS = "CASE WHEN abs_delta > 0 THEN 'diverged' ELSE 'within_tolerance' END AS status"
 
 
-def _deltas(streamed: str, recomputed: str, join: str = "FULL", key: str = KEY, metric: str = "within_sla_count") -> str:
+def _deltas(
+    streamed: str,
+    recomputed: str,
+    join: str = "FULL",
+    key: str = KEY,
+    metric: str = "within_sla_count",
+    width: str = "5 MINUTE",
+) -> str:
     start, *rest = (f"coalesce(s.{name}, b.{name})" for name in key.split(", "))
     dimensions = ", ".join(f"{value} AS {name}" for value, name in zip(rest, key.split(", ")[1:]))
     return f"""(
-        SELECT {start} AS window_start, {start} + INTERVAL 5 MINUTE AS window_end, {dimensions},
+        SELECT {start} AS window_start, {start} + INTERVAL {width} AS window_end, {dimensions},
                coalesce(s.{metric}, 0) AS streaming_value, coalesce(b.{metric}, 0) AS batch_value,
                abs(streaming_value - batch_value) AS abs_delta
         FROM ({streamed}) s {join} JOIN ({recomputed}) b ON {same("s", "b", key)})"""
@@ -79,11 +86,31 @@ LATE_EVENT_ATTRIBUTION = f"""
     WHERE scanned_at <= sla_deadline_at AND (o.reason IS NOT NULL OR d.reason IS NOT NULL)
     GROUP BY {KEY}"""
 
+_ZONE_DELTAS = _deltas(
+    views_sql.zone_status(kept(SCANS)), views_sql.ZONE_STATUS, key="window_start, delivery_zone", metric="delivered_count"
+)
 ZONE_VERDICTS = f"""
-    SELECT *, {_STATUS}
-    FROM {_deltas(views_sql.zone_status(kept(SCANS)), views_sql.ZONE_STATUS, "FULL", "window_start, delivery_zone", "delivered_count")}
+    SELECT *, {_STATUS} FROM {_ZONE_DELTAS}
     WHERE window_end <= (SELECT max(scanned_at) - INTERVAL 5 MINUTE FROM delivery_update)"""
 
+_HEALTH_DELTAS = _deltas(
+    views_sql.seller_health(kept(ACTIVITY)),
+    views_sql.SELLER_HEALTH,
+    key="window_start, seller_id, state_code",
+    metric="activity_event_count",
+    width="1 HOUR",
+)
+HEALTH_VERDICTS = f"""
+    SELECT *, {_STATUS} FROM {_HEALTH_DELTAS}
+    WHERE window_end <= (SELECT max(event_time) - INTERVAL 5 MINUTE FROM seller_activity)"""
+
+WRONG_SHIPMENT_ALERTS = f"""
+    WITH streamed AS (
+        SELECT * EXCLUDE (window_start, window_end) FROM ({views_sql.late_shipments(kept(ORDERS), kept(SHIPMENTS))})),
+    whole AS (SELECT * EXCLUDE (window_start, window_end) FROM ({views_sql.LATE_SHIPMENTS}))
+    SELECT *, 'false_alert' AS verdict FROM (FROM streamed EXCEPT FROM whole)
+    UNION ALL SELECT *, 'missed_alert' FROM (FROM whole EXCEPT FROM streamed)"""
+
 DAILY_CHECKS = f"""
     WITH checks AS (SELECT TIMESTAMPTZ '2025-03-04 00:00:00+00' + to_hours(24 * range) AS checked_at FROM range(28)),
     deltas AS (

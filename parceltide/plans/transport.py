@@ -7,51 +7,50 @@ from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, SLA_HOURS
 from parceltide.functions.expressions import quoted
 from parceltide.functions.times import as_instant
 from parceltide.operators import dedup, transport
-from parceltide.operators.events import of_topic, sla_deadline, stack_topics, union_all, with_envelope
+from parceltide.operators.events import sla_deadline, stack_topics, union_all, with_envelope
 from parceltide.session import work_folder
 from parceltide.sources.datasets import read_table, read_tables, read_topics, write_tables
 from parceltide.sources.messages import encode
-from parceltide.sources.replay import Replay
-from parceltide.sources.streams import send_to_kafka
+from parceltide.sources.streams import send_to_kafka, stored_table_stream
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.ingest import TopicIngest
 
 
-def ingest_topic(spark: SparkSession, data_dir: str, topic: str, out_dir: str | None = None) -> DataFrame:
-    """Stream one topic of the broker log into a typed table, with a quarantine for bad messages."""
-    folder = work_folder(spark, f"ingest_{topic}", out_dir)
-    messages = of_topic(read_table(spark, data_dir, "topic_messages"), topic)
-    replay = Replay(spark, f"{folder}/replay", {"topic_messages": messages}, "appended_at")
-    job = TopicIngest(spark, folder, topic)
-    job.play(replay, replay.stream("topic_messages"))
+def _ingest_topic(spark: SparkSession, data_dir: str, topic: str, out_dir: str | None = None) -> DataFrame:
+    """Stream one topic of the broker log into a typed table, with a quarantine for bad messages.
+
+    Run again on the same ``out_dir``, it reads only the log files that it has not finished.
+    """
+    job = TopicIngest(spark, work_folder(spark, f"ingest_{topic}", out_dir), topic)
+    job.start(stored_table_stream(spark, data_dir, "topic_messages")).awaitTermination()
     return job.read()
 
 
 def ingest_order_placed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream order messages into a typed table, setting unusable ones aside."""
-    return ingest_topic(spark, data_dir, ORDERS, out_dir)
+    return _ingest_topic(spark, data_dir, ORDERS, out_dir)
 
 
 def ingest_shipment_created(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream shipment messages into a typed table, setting unusable ones aside."""
-    return ingest_topic(spark, data_dir, SHIPMENTS, out_dir)
+    return _ingest_topic(spark, data_dir, SHIPMENTS, out_dir)
 
 
 def ingest_delivery_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream carrier scan messages into a typed table, setting unusable ones aside."""
-    return ingest_topic(spark, data_dir, SCANS, out_dir)
+    return _ingest_topic(spark, data_dir, SCANS, out_dir)
 
 
 def ingest_seller_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream seller activity messages into a typed table, setting unusable ones aside."""
-    return ingest_topic(spark, data_dir, ACTIVITY, out_dir)
+    return _ingest_topic(spark, data_dir, ACTIVITY, out_dir)
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the messages that no reader can use to a dead-letter table, unless they are already in it."""
     table = AppendTable(spark, f"{work_folder(spark, 'dead_letter_messages', out_dir)}/dead_letters")
     letters = transport.dead_letters(read_table(spark, data_dir, "topic_messages"))
-    if table.commits():
+    if table.latest():
         letters = letters.join(table.read().select("message_id"), "message_id", "left_anti")
     table.append(letters)
     return table.read()
@@ -99,6 +98,11 @@ def missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.missing_events(*read_tables(spark, data_dir, "sent_events", "topic_messages"))
 
 
+def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable messages whose topic or key does not fit their payload, which breaks ordering per key."""
+    return transport.misrouted_messages(read_table(spark, data_dir, "topic_messages"))
+
+
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts, redeliveries, bytes and peak rate per topic, partition and hour."""
     return transport.topic_throughput(read_table(spark, data_dir, "topic_messages"))

@@ -58,6 +58,26 @@ MISSING_EVENTS = f"""
     FROM sent_events ANTI JOIN (SELECT {_field("event_id", "string")} AS event_id FROM {_OBJECTS}) USING (event_id)
     GROUP BY event_id"""
 
+_EXPECTED_KEYS = {
+    ORDERS: "coalesce(order_id, event_id)",
+    SHIPMENTS: "coalesce(shipment_id, event_id)",
+    SCANS: "concat(shipment_id, '_', coalesce(sequence_number, 0))",
+    ACTIVITY: "coalesce(seller_id, event_id)",
+}
+
+# The keys of the published messages. Their payloads are checked by decoding them again.
+PUBLISHED_KEYS = "SELECT * FROM " + stacked(
+    f"SELECT '{topic}' AS topic, record_id, {key} AS message_key FROM {topic}" for topic, key in _EXPECTED_KEYS.items()
+)
+
+MISROUTED_MESSAGES = "SELECT * FROM " + stacked(
+    f"""SELECT message_id, topic, event_type, message_key, {key} AS expected_key,
+               CASE WHEN event_type <> topic THEN 'wrong_topic' WHEN message_key IS NULL THEN 'missing_key'
+                    WHEN message_key <> expected_key THEN 'wrong_key' END AS problem
+        FROM ({accepted_messages(topic, "topic", "message_key")}) WHERE problem IS NOT NULL"""
+    for topic, key in _EXPECTED_KEYS.items()
+)
+
 TOPIC_THROUGHPUT = f"""
     SELECT topic, partition_no, {bucket("appended_at")} AS hour_start,
            count(*) AS message_count,

@@ -8,6 +8,7 @@ from parceltide.functions.times import utc_day
 from parceltide.operators import views
 from parceltide.operators.catalog import FULFILLMENT_SLA, columns_read
 from parceltide.operators.dedup import dedup_events
+from parceltide.operators.deliveries import CrowdedIds, find_crowded
 from parceltide.sources.datasets import read_columns, read_table, read_tables
 
 
@@ -36,9 +37,9 @@ def zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.zone_status(read_table(spark, data_dir, SCANS))
 
 
-def _daily_sla(orders: DataFrame, scans: DataFrame, *dimensions: str) -> DataFrame:
+def _daily_sla(orders: DataFrame, scans: DataFrame, *dimensions: str, crowded: CrowdedIds | None = None) -> DataFrame:
     dated = views.eligible_orders(orders).withColumn("day", utc_day("event_time"))
-    return views.sla_totals(dated, scans, ["day", *dimensions])
+    return views.sla_totals(dated, scans, ["day", *dimensions], crowded)
 
 
 def sla_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,11 @@ def sla_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily SLA counts with and without duplicate events, to show how far copies inflate the view."""
     raw = read_columns(spark, data_dir, columns_read([FULFILLMENT_SLA]), "record_id", "event_id", "fault_type")
-    variants = {"raw": raw.values(), "dedup": map(dedup_events, raw.values())}
-    with_copies, without = (
-        _daily_sla(*tables).selectExpr("day", f"orders_placed_count AS {name}_placed", f"within_sla_count AS {name}_within")
-        for name, tables in variants.items()
-    )
-    return with_copies.join(without, "day", "full").fillna(0)
+    crowded = find_crowded(*raw.values())
+
+    def counts(name: str, orders: DataFrame, scans: DataFrame) -> DataFrame:
+        days = _daily_sla(orders, scans, crowded=crowded)
+        return days.selectExpr("day", f"orders_placed_count AS {name}_placed", f"within_sla_count AS {name}_within")
+
+    without_copies = counts("dedup", *map(dedup_events, raw.values()))
+    return counts("raw", *raw.values()).join(without_copies, "day", "full").fillna(0)

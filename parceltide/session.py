@@ -14,14 +14,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "parceltide") -> SparkSession:
-    """A session for the command line. Master, memory and parallelism are left to the launcher."""
+def session_builder() -> SparkSession.Builder:
+    """The settings that suit these jobs. Master, memory and parallelism are left to the caller."""
     return (
-        SparkSession.builder.appName(app_name)
+        SparkSession.builder.appName("parceltide")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
+        # Spark's legacy timestamp encoding has no statistics, so time filters could not skip row groups.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # A micro-batch of the live views compiles more classes than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

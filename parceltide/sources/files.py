@@ -10,8 +10,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_type = hadoop.Path
+        self._paths_of = hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._storage = self._path_type(self.path).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
@@ -31,14 +33,16 @@ class Folder:
         """The sorted names of the entries that Spark would read, so none starting with ``_`` or ``.``."""
         if not self.has(inside):
             return []
-        entries = (status.getPath().getName() for status in self._storage.listStatus(self._entry(inside)))
+        # The listing crosses over from the JVM as one text, not with several calls per entry.
+        paths = self._paths_of(self._storage.listStatus(self._entry(inside)))
+        entries = (path.rpartition("/")[2] for path in self._as_sequence(paths).mkString("\0").split("\0") if path)
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         source = self._storage.open(self._entry(name))
         try:
-            return bytes(source.readAllBytes()).decode()
+            return bytes(source.readAllBytes()).decode(errors="replace")
         finally:
             source.close()
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, TOPICS
 from parceltide.functions.expressions import named, one_of, quoted
-from parceltide.functions.json_fields import typed_field, with_json_object
+from parceltide.functions.json_fields import is_quoted, typed_field, with_json_object
 from parceltide.functions.times import WIRE_FORMAT
 from parceltide.operators.events import row_time, time_column
 from parceltide.sources.schemas import EVENT_SCHEMAS, TEXT
@@ -38,12 +38,12 @@ def decode(messages: DataFrame, topics: Sequence[str] = TOPICS, fields: Sequence
         if fields is None or field.name in fields or field.name in times
     }
 
-    def variant(name: str) -> str:
+    def value(name: str) -> Column:
         owners = [topic for topic in topics if name in EVENT_SCHEMAS[topic].names]
-        return f"IF({one_of('topic', owners)}, _object.{name}, NULL)"
+        field = typed_field(f"_object.{name}", types[name], is_quoted("payload", name))
+        return field if len(owners) == len(topics) else F.when(F.expr(one_of("topic", owners)), field)
 
-    parsed = with_json_object(messages, "payload", types, "_object")
-    typed = parsed.withColumns({name: typed_field(variant(name), kind) for name, kind in types.items()})
+    typed = with_json_object(messages, "payload", types, "_object").withColumns({name: value(name) for name in types})
     reason = f"""CASE WHEN NOT {one_of("topic", topics)} THEN 'unknown_topic'
                       WHEN _object IS NULL THEN 'not_json_object'
                       WHEN {row_time(typed)} IS NULL THEN 'no_time' END"""
@@ -52,8 +52,8 @@ def decode(messages: DataFrame, topics: Sequence[str] = TOPICS, fields: Sequence
 
 def event_ids(messages: DataFrame) -> DataFrame:
     """The ``event_id`` of every message that is a JSON object, whatever its topic or other fields."""
-    parsed = with_json_object(messages, "payload", ["event_id"], "_object")
-    return parsed.select(*named(event_id=typed_field("_object.event_id", TEXT)))
+    parsed = with_json_object(messages, "payload", {"event_id": TEXT}, "_object")
+    return parsed.select(*named(event_id=typed_field("_object.event_id", TEXT, is_quoted("payload", "event_id"))))
 
 
 def encode(events: DataFrame, topic: str, keep: Sequence[str] = ("record_id",)) -> DataFrame:

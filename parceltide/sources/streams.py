@@ -18,13 +18,26 @@ KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 44
 _PARTITION_BITS = 16
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
-def table_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``path``, in the declared schema of table ``name``."""
+
+def table_stream(spark: SparkSession, path: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere under ``path``, in the declared schema of table ``name``.
+
+    ``max_bytes`` limits a micro-batch. Files are then taken in the order in which they were written.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(str(path))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(str(path))
+
+
+def stored_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``data_dir`` streamed where it lies, for jobs to which the order of rows is nothing."""
+    max_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    # Written as a pattern, the path may be a single file as well as a folder.
+    return table_stream(spark, f"{data_dir}/{{{name}.parquet}}", name, max_bytes)
 
 
 def log_stream(spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:

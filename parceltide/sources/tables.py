@@ -11,12 +11,13 @@ nothing is ever overwritten or deleted. A table has one writer at a time, and id
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import takewhile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,9 @@ from parceltide.operators.joins import join_null_safe, literal_rows
 from parceltide.sources.files import Folder
 from parceltide.sources.schemas import FLAG, LONG, TEXT, struct
 
+# Streaming jobs compact a table once a read of it has to open this many writes.
+MAX_SCATTERED_WRITES = 64
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -44,6 +48,23 @@ class Commit:
     committed_at: datetime
     is_snapshot: bool
 
+    @classmethod
+    def from_json(cls, text: str) -> "Commit":
+        """Read a commit file."""
+        record = json.loads(text)
+        record["schema"] = StructType.fromJson(record["schema"])
+        record["marks"] = {name: from_micros(micros) for name, micros in record["marks"].items()}
+        record["committed_at"] = from_micros(record["committed_at"])
+        return cls(**record)
+
+    def to_json(self) -> str:
+        """The content of the commit file, with times in epoch microseconds."""
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, default=to_micros)
+
+    def reaches(self, moment: datetime) -> bool:
+        """Whether the table's ``time`` had come this far by the end of this write."""
+        return "time" in self.marks and to_micros(self.marks["time"]) >= to_micros(moment)
+
 
 class AppendTable:
     """An append-only table.
@@ -65,35 +86,38 @@ class AppendTable:
         self.time = time
         self.partition_by = list(partition_by)
         self._first_schema = schema
-        self._commits: dict[str, Commit] = {}
+        self._parsed: dict[str, Commit] = {}
 
-    def commits(self) -> list[Commit]:
-        """Every commit, oldest first, as they are on storage now."""
-        for name in self.folder.names("commits"):
-            if name not in self._commits:
-                self._commits[name] = _parse_commit(self.folder.read_text(f"commits/{name}"))
-        return sorted(self._commits.values(), key=lambda commit: (commit.write_id, commit.is_snapshot))
+    def commits(self, last: int | None = None) -> Iterator[Commit]:
+        """The commits that are on storage now, from write ``last`` backwards. Each is opened when reached."""
+        numbered = ((int(name.partition(".")[0]), name) for name in self.folder.names("commits"))
+        for write_id, name in sorted(numbered, reverse=True):
+            if last is None or write_id <= last:
+                yield self._commit(name)
+
+    def latest(self, last: int | None = None) -> Commit | None:
+        """The newest commit, or the newest up to write ``last``."""
+        return next(self.commits(last), None)
 
     def committed(self, write_id: int) -> Commit | None:
         """The commit of that write, if it has finished."""
-        return next((commit for commit in self.commits() if commit.write_id == write_id), None)
+        return self._commit(f"{write_id}.json") if self.folder.has(f"commits/{write_id}.json") else None
 
-    def marks(self, before: int | None = None) -> Mapping[str, datetime]:
-        """The high-water marks now, or as they stood before a given write."""
-        earlier = [commit for commit in self.commits() if before is None or commit.write_id < before]
-        return earlier[-1].marks if earlier else {}
+    def marks(self, last: int | None = None) -> Mapping[str, datetime]:
+        """The high-water marks now, or as of write ``last``."""
+        latest = self.latest(last)
+        return latest.marks if latest else {}
 
-    def append(
-        self, rows: DataFrame, write_id: int | None = None, marks: Mapping[str, Column | str] | None = None
-    ) -> Commit:
+    def append(self, rows: DataFrame, write_id: int | None = None, marks: Mapping[str, str] | None = None) -> Commit:
         """Add rows under ``write_id``, by default the next one, unless that write is already in.
 
         ``marks`` names timestamp expressions whose greatest value is to be remembered.
         """
-        commits = self.commits()
-        next_id = commits[-1].write_id + 1 if commits else 0
-        if write_id is None or write_id >= next_id or not commits:
-            return self._write(rows, next_id if write_id is None else write_id, marks or {}, is_snapshot=False)
+        latest = self.latest()
+        if write_id is None:
+            write_id = latest.write_id + 1 if latest else 0
+        if latest is None or write_id > latest.write_id:
+            return self._write(rows, write_id, marks or {}, latest, is_snapshot=False)
         done = self.committed(write_id)
         if done is None:
             raise ValueError(f"Write {write_id} is older than the last write to {self.folder.path}.")
@@ -104,76 +128,86 @@ class AppendTable:
 
         ``since`` leaves out the writes from before ``time`` first reached it.
         """
-        commits = self.commits()
-        if not commits and not self._first_schema:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
-        schema = struct(commits[-1].schema if commits else self._first_schema, write_id=LONG)
-        folders = [
-            f"{self.folder.path}/{commit.folder}"
-            for commit in _covering(commits, first, last)
-            if commit.row_count and (since is None or _reaches(commit, since))
-        ]
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(struct(schema, attempt=TEXT)).option("basePath", f"{self.folder.path}/data")
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        return self._scan(self._folders(first, last, since))
 
     def read(self, last: int | None = None, since: datetime | None = None) -> DataFrame:
         """The table now, or as of write ``last``; with ``since``, only rows timed from then on."""
-        return self._from(self.history(last=last, since=since).drop("write_id"), since)
+        return self._timed_from(self.history(last=last, since=since).drop("write_id"), since)
 
-    def compact(self) -> None:
-        """Rewrite the table as one snapshot, from which later reads start."""
-        commits = self.commits()
-        if commits and not commits[-1].is_snapshot:
-            self._write(self._snapshot_rows(commits[-1].write_id), commits[-1].write_id, {}, is_snapshot=True)
+    def compact(self, min_writes: int = 1) -> None:
+        """Rewrite the table as one snapshot for later reads to start from, if they open ``min_writes`` now."""
+        covering = list(self._covering(None, None))
+        if covering and not covering[0].is_snapshot and len(covering) >= min_writes:
+            latest = covering[0]
+            self._write(self._snapshot_rows(latest.write_id), latest.write_id, {}, latest, is_snapshot=True)
 
-    def compact_if_scattered(self, max_writes: int) -> None:
-        """Compact once a full read has to open more than ``max_writes`` writes."""
-        if sum(bool(commit.row_count) for commit in _covering(self.commits(), None, None)) > max_writes:
-            self.compact()
+    def unused_folders(self, since: datetime | None = None) -> list[str]:
+        """The data folders that ``read(since=since)`` no longer opens, for a retention job to expire."""
+        written = {f"{self.folder.path}/{commit.folder}" for commit in self.commits()}
+        return sorted(written - set(self._folders(None, None, since)))
 
     def commit_stream(self) -> DataFrame:
         """A stream with the ``write_id`` of each new commit, for jobs that follow this table."""
         self.folder.create("commits")
         return self.spark.readStream.schema(struct(write_id=LONG)).json(f"{self.folder.path}/commits")
 
+    def _commit(self, name: str) -> Commit:
+        if name not in self._parsed:
+            self._parsed[name] = Commit.from_json(self.folder.read_text(f"commits/{name}"))
+        return self._parsed[name]
+
+    def _covering(self, first: int | None, last: int | None) -> Iterator[Commit]:
+        """The commits that hold a range of writes, newest first. A read from the start stops at a snapshot."""
+        for commit in self.commits(last):
+            if first is not None and commit.write_id < first:
+                return
+            if first is None or not commit.is_snapshot:
+                yield commit
+            if first is None and commit.is_snapshot:
+                return
+
+    def _folders(self, first: int | None, last: int | None, since: datetime | None) -> list[str]:
+        recent = takewhile(lambda commit: since is None or commit.reaches(since), self._covering(first, last))
+        return [f"{self.folder.path}/{commit.folder}" for commit in recent if commit.row_count]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        latest = self.latest()
+        if not latest and not self._first_schema:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
+        schema = struct(latest.schema if latest else self._first_schema, write_id=LONG)
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(struct(schema, attempt=TEXT)).option("basePath", f"{self.folder.path}/data")
+        return reader.parquet(*folders).selectExpr(*schema.names)
+
     def _snapshot_rows(self, last: int) -> DataFrame:
-        return self.read(last).hint("rebalance")
+        return self.read(last).hint("rebalance", *self.partition_by)
 
-    def _from(self, rows: DataFrame, since: datetime | None) -> DataFrame:
+    def _timed_from(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         return rows if since is None else rows.where(F.expr(self.time) >= instant(since))
 
-    def _write(self, rows: DataFrame, write_id: int, marks: Mapping[str, Column | str], is_snapshot: bool) -> Commit:
+    def _write(
+        self, rows: DataFrame, write_id: int, marks: Mapping[str, str], previous: Commit | None, is_snapshot: bool
+    ) -> Commit:
         watched = {**marks, "time": self.time} if self.time else marks
-        highest = {
-            name: F.unix_micros(F.max(F.expr(value) if isinstance(value, str) else value))
-            for name, value in watched.items()
-        }
+        highest = {name: f"unix_micros(max({value}))" for name, value in watched.items()}
         folder = f"data/write_id={write_id}/attempt={uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(row_count="count(*)", **highest))
         observed.write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{folder}")
 
         seen = observation.get
-        reached = {name: to_micros(moment) for name, moment in self.marks().items()}
+        reached = dict(previous.marks) if previous else {}
         for name in highest:
-            if seen[name] is not None:
-                reached[name] = max(seen[name], reached.get(name, seen[name]))
-        record = {
-            "write_id": write_id,
-            "folder": folder,
-            "row_count": seen["row_count"],
-            "schema": struct(**{field.name: field.dataType for field in rows.schema}).jsonValue(),
-            "marks": reached,
-            "committed_at": to_micros(datetime.now(timezone.utc)),
-            "is_snapshot": is_snapshot,
-        }
-        name, text = f"{write_id}{'-snapshot' * is_snapshot}.json", json.dumps(record)
+            if seen[name] is not None and (name not in reached or seen[name] > to_micros(reached[name])):
+                reached[name] = from_micros(seen[name])
+        schema = struct(**{field.name: field.dataType for field in rows.schema})
+        commit = Commit(write_id, folder, seen["row_count"], schema, reached, datetime.now(timezone.utc), is_snapshot)
+        name = f"{write_id}.snapshot.json" if is_snapshot else f"{write_id}.json"
         self.folder.create("commits")
-        self.folder.publish_text(f"commits/{name}", text)
-        self._commits[name] = _parse_commit(text)
-        return self._commits[name]
+        self.folder.publish_text(f"commits/{name}", commit.to_json())
+        self._parsed[name] = commit
+        return commit
 
 
 class KeyedTable(AppendTable):
@@ -195,9 +229,7 @@ class KeyedTable(AppendTable):
         self.keys = list(keys)
         self.version = version
 
-    def upsert(
-        self, rows: DataFrame, write_id: int | None = None, marks: Mapping[str, Column | str] | None = None
-    ) -> Commit:
+    def upsert(self, rows: DataFrame, write_id: int | None = None, marks: Mapping[str, str] | None = None) -> Commit:
         """Store at most one row per key. A row whose ``_deleted`` is true removes its key."""
         if "_deleted" not in rows.columns:
             rows = rows.selectExpr("*", "false AS _deleted")
@@ -205,7 +237,7 @@ class KeyedTable(AppendTable):
 
     def changes(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """What writes ``first`` to ``last`` did, as rows for another table's :meth:`upsert`."""
-        return self._resolve(self.history(first, last))
+        return self._resolve(self._folders(first, last, None))
 
     def read(
         self, last: int | None = None, since: datetime | None = None, matching: DataFrame | None = None
@@ -215,35 +247,18 @@ class KeyedTable(AppendTable):
         ``since`` keeps rows timed from then on, and ``matching`` those whose key is among its
         rows. Filters on key columns need neither: Spark pushes them down to the files.
         """
-        versions = self.history(last=last, since=since)
+        current = self._resolve(self._folders(None, last, since), matching)
+        return self._timed_from(current.where("NOT _deleted").drop("_deleted"), since)
+
+    def _resolve(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        versions = self._scan(folders)
         if matching is not None:
             versions = join_null_safe(versions, matching.selectExpr(*self.keys), self.keys, "left_semi")
-        return self._from(self._resolve(versions).where("NOT _deleted").drop("_deleted"), since)
-
-    def _resolve(self, versions: DataFrame) -> DataFrame:
+        if len(folders) < 2:
+            # A single write or snapshot has each key once, so it is read without a shuffle.
+            return versions.drop("write_id")
         order = [self.version, "write_id"] if self.version else ["write_id"]
         return last_per_key(versions, self.keys, order).drop("write_id")
 
     def _snapshot_rows(self, last: int) -> DataFrame:
         return self.read(last).selectExpr("*", "false AS _deleted").orderBy(*self.keys)
-
-
-def _parse_commit(text: str) -> Commit:
-    record = json.loads(text)
-    record["schema"] = StructType.fromJson(record["schema"])
-    record["marks"] = {name: from_micros(micros) for name, micros in record["marks"].items()}
-    record["committed_at"] = from_micros(record["committed_at"])
-    return Commit(**record)
-
-
-def _reaches(commit: Commit, moment: datetime) -> bool:
-    return "time" in commit.marks and to_micros(commit.marks["time"]) >= to_micros(moment)
-
-
-def _covering(commits: Sequence[Commit], first: int | None, last: int | None) -> list[Commit]:
-    """The commits to read for a range of writes. A read from the start may begin at a snapshot."""
-    chosen = [commit for commit in commits if last is None or commit.write_id <= last]
-    if first is not None:
-        return [commit for commit in chosen if commit.write_id >= first and not commit.is_snapshot]
-    snapshots = [position for position, commit in enumerate(chosen) if commit.is_snapshot]
-    return chosen[max(snapshots, default=0) :]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parceltide.domain import SLA_KEY
 from parceltide.functions.times import instant, to_micros
 from parceltide.operators.catalog import View
+from parceltide.operators.deliveries import CrowdedIds
 from parceltide.operators.events import time_column
 from parceltide.operators.recompute import recompute_sla
 from parceltide.operators.reconcile import SLA_CHECK, Check, as_audit_rows, diverged_keys, gate, reconcile
@@ -17,7 +18,7 @@ from parceltide.session import cached
 from parceltide.sources.schemas import STORED_SLA
 from parceltide.sources.tables import AppendTable, Commit, KeyedTable
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # How long after its end a window counts as finished.
 SYNC_GRACE = timedelta(seconds=60)
@@ -32,7 +33,7 @@ def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None) -
         row_count = rows.count()
         if row_count:
             table.upsert(rows, write_id)
-    log.info("Wrote %d rows to %s.", row_count, table.folder.path)
+    logger.info("Wrote %d rows to %s.", row_count, table.folder.path)
     return row_count
 
 
@@ -71,8 +72,8 @@ class AuditLog:
 
     def last_diverged(self) -> DataFrame | None:
         """The keys that the last check left diverged, or ``None`` before the first."""
-        commits = self.table.commits()
-        return diverged_keys(self._verdicts(commits[-1].write_id)) if commits else None
+        latest = self.table.latest()
+        return latest and diverged_keys(self._verdicts(latest.write_id))
 
     def record(self, verdicts: DataFrame, checked_at: datetime, write_id: int | None = None) -> DataFrame:
         """Append a check, unless it is already in, and return its rows as stored."""
@@ -87,7 +88,7 @@ class AuditLog:
 def report(verdicts: DataFrame, tolerance: int = 0) -> bool:
     """Log what a check found, as an error if it fails the gate, and return whether it passed."""
     outcome = gate(verdicts, tolerance).first()
-    log.log(
+    logger.log(
         logging.INFO if outcome.passed else logging.ERROR,
         "Reconciliation gate %s: audit_rows=%d diverged_windows=%d max_abs_delta=%d",
         "passed" if outcome.passed else "failed",
@@ -116,9 +117,11 @@ class ResultStore:
         """Upsert rows of the SLA view into the streamed table."""
         return sync_view(as_stored_sla(view), self.streamed, write_id)
 
-    def recompute(self, orders: DataFrame, scans: DataFrame, write_id: int | None = None) -> int:
+    def recompute(
+        self, orders: DataFrame, scans: DataFrame, write_id: int | None = None, crowded: CrowdedIds | None = None
+    ) -> int:
         """Upsert the recompute of raw events into its own table."""
-        return sync_view(recompute_sla(orders, scans), self.recomputed, write_id)
+        return sync_view(recompute_sla(orders, scans, crowded=crowded), self.recomputed, write_id)
 
     def reconcile(self, checked_at: datetime, write_id: int | None = None) -> DataFrame:
         """Compare the tables as stored, up to ``write_id``; append the verdicts, report and return them."""

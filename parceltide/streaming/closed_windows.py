@@ -77,7 +77,7 @@ class ClosedSlaWindows(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.pending.append(batch, batch_id)
-        remembered = admitted(self.pending.table.read(since=self.windows.marks(batch_id).get("time")))
+        remembered = admitted(self.pending.table.read(since=self.windows.marks(batch_id - 1).get("time")))
         is_closed = shift("window_start", SLA_WINDOW + self.horizon) <= instant(self._watermark())
         closing = eligible_orders(of_topic(remembered, ORDERS)).where(is_closed)
         self.windows.append(sla_within_horizon(closing, of_topic(remembered, SCANS), self.horizon), batch_id)
@@ -94,3 +94,7 @@ class ClosedSlaWindows(StreamingJob):
     def read(self) -> DataFrame:
         """The windows closed so far."""
         return self.windows.read()
+
+    def forgotten_folders(self) -> list[str]:
+        """The folders of orders and scans that the job will not read again, for a retention job to expire."""
+        return self.pending.table.unused_folders(self.windows.marks().get("time"))

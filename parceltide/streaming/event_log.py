@@ -52,9 +52,9 @@ class EventLog:
                 hours.append((topic, floor_moment(marks[f"{topic}_arrival"], HOUR), marks[f"{topic}_time"]))
         return literal_rows(self.table.spark, hours, _HOURS) if hours else None
 
-    def watermark(self, topic: str, before: int | None = None) -> datetime | None:
-        """The time before which no later row is admitted: now, or as it stood before a batch."""
-        return self.table.marks(before).get(f"{topic}_watermark")
+    def watermark(self, topic: str, last: int | None = None) -> datetime | None:
+        """The time before which no further row is admitted: now, or as of batch ``last``."""
+        return self.table.marks(last).get(f"{topic}_watermark")
 
     def greatest_time(self, topic: str) -> datetime | None:
         """The greatest time that the topic has shown."""

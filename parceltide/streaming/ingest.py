@@ -1,7 +1,11 @@
 """From raw broker messages to typed tables, with each message stored once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parceltide.domain import TOPICS
 from parceltide.functions.times import from_micros
 from parceltide.operators.events import of_topic
 from parceltide.operators.transport import DEAD_LETTER
@@ -33,6 +37,11 @@ def unseen(messages: DataFrame, table: AppendTable) -> DataFrame:
     return fresh.join(stored, "message_id", "left_anti").selectExpr(*messages.columns)
 
 
+def decoded_stream(messages: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
+    """Decoded messages that keep their payload only if they are unusable, so that a batch is cheap to cache."""
+    return decode(messages, topics).withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The unusable messages as they came, with the reason."""
     return decoded.where("reason IS NOT NULL").selectExpr(*DEAD_LETTER, "appended_at")
@@ -53,7 +62,7 @@ class TopicIngest(StreamingJob):
         self.quarantine = message_table(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode(of_topic(stream, self.topic), [self.topic])
+        return decoded_stream(of_topic(stream, self.topic), [self.topic])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

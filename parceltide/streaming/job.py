@@ -11,15 +11,13 @@ from parceltide.functions.times import interval_text
 from parceltide.sources.replay import Replay
 from parceltide.sources.tables import AppendTable, Commit, KeyedTable
 
-# A result table is compacted once a read of it has to open this many writes.
-MAX_SCATTERED_WRITES = 64
-
 # Spark's default state store holds every key on the heap; this one spills to disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

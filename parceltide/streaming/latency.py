@@ -16,7 +16,7 @@ def view_latency(live: LiveViews, arrivals: DataFrame | None = None) -> DataFram
     An event's wait starts at the arrival time in its row. Replayed rows arrived long ago, so for
     a replay ``arrivals`` gives the ``arrived_at`` of each ``write_id`` instead.
     """
-    events = live.log.table.history()
+    events = live.log.table.history(first=0)
     if arrivals is None:
         events = events.withColumnRenamed(live.arrival, "arrived_at")
     else:

@@ -17,12 +17,11 @@ from parceltide.operators.catalog import (
 )
 from parceltide.operators.views import HEALTH_HELPERS
 from parceltide.session import cached, concurrently
-from parceltide.sources.messages import decode
-from parceltide.sources.tables import KeyedTable
+from parceltide.sources.tables import MAX_SCATTERED_WRITES, KeyedTable
 from parceltide.streaming import revisions
 from parceltide.streaming.event_log import EventLog
-from parceltide.streaming.ingest import accepted, message_table, rejected, unseen
-from parceltide.streaming.job import MAX_SCATTERED_WRITES, StreamingJob
+from parceltide.streaming.ingest import accepted, decoded_stream, message_table, rejected, unseen
+from parceltide.streaming.job import StreamingJob
 
 _REVISIONS = {
     FULFILLMENT_SLA: revisions.revise_sla,
@@ -62,7 +61,10 @@ class LiveViews(StreamingJob):
         self.store_events(batch, batch_id)
         concurrently(self.spark, lambda view: self._revise(view, batch_id), _REVISIONS.keys() & self.tables.keys())
         for table in self.tables.values():
-            table.compact_if_scattered(MAX_SCATTERED_WRITES)
+            table.compact(MAX_SCATTERED_WRITES)
+        if any(len(view.reads) > 1 for view in self.tables):
+            # Only the views that join topics read old events.
+            self.log.table.compact(MAX_SCATTERED_WRITES)
 
     def store_events(self, batch: DataFrame, batch_id: int) -> None:
         """Put a batch into the event log."""
@@ -97,7 +99,7 @@ class LiveViewsFromMessages(LiveViews):
         self.quarantine = message_table(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode(stream)
+        return decoded_stream(stream)
 
     def store_events(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

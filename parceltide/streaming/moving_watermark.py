@@ -3,6 +3,7 @@
 These jobs keep no event log. The watermark moves with every micro-batch, a row counts for as
 long as its window is open, and closed windows leave the state store. The price is that what is
 dropped depends on where batches were cut, and is only counted, in the query's progress reports.
+Spark's watermark starts at the epoch, so rows timed before 1970 never count.
 """
 
 from datetime import timedelta
@@ -15,7 +16,8 @@ from parceltide.functions.expressions import named
 from parceltide.functions.times import from_micros, interval_text
 from parceltide.operators import views
 from parceltide.operators.catalog import SELLER_ALERTS, SELLER_HEALTH, ZONE_STATUS
-from parceltide.streaming.job import MAX_SCATTERED_WRITES, StreamingJob
+from parceltide.sources.tables import MAX_SCATTERED_WRITES
+from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.live_views import view_table
 from parceltide.streaming.revisions import revise_alerts
 
@@ -52,10 +54,10 @@ class MovingSellerViews(StreamingJob):
         if self.store_stateful(batch, batch_id, health).row_count:
             earliest = health.history(batch_id, batch_id).selectExpr("unix_micros(min(window_start))").first()[0]
             revise_alerts(health, alerts, batch_id, from_micros(earliest))
-        elif not alerts.commits():
+        elif not alerts.latest():
             revise_alerts(health, alerts, batch_id, None)
         for table in self.tables.values():
-            table.compact_if_scattered(MAX_SCATTERED_WRITES)
+            table.compact(MAX_SCATTERED_WRITES)
 
 
 class MovingZoneView(StreamingJob):
@@ -78,4 +80,4 @@ class MovingZoneView(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.tables[ZONE_STATUS])
-        self.tables[ZONE_STATUS].compact_if_scattered(MAX_SCATTERED_WRITES)
+        self.tables[ZONE_STATUS].compact(MAX_SCATTERED_WRITES)

@@ -55,7 +55,7 @@ def _or_deleted(holding: DataFrame, doubtful: DataFrame, keys: Sequence[str]) ->
 
 def first_open_window(log: EventLog, topic: str, batch_id: int, window: timedelta) -> datetime | None:
     """The start of the earliest window that a batch can change; ``None`` while any can."""
-    watermark = log.watermark(topic, before=batch_id)
+    watermark = log.watermark(topic, batch_id - 1)
     return watermark and floor_moment(watermark, window)
 
 
@@ -63,7 +63,7 @@ def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
     """Add what the touched orders count for now, and take away what they counted for before."""
     new_orders = views.eligible_orders(log.admitted_in(ORDERS, batch_id))
     new_deliveries = log.admitted_in(SCANS, batch_id).where(IS_DELIVERY)
-    if not table.commits():
+    if not table.latest():
         table.upsert(views.sla_from_totals(views.sla_totals(new_orders, new_deliveries)), batch_id)
         return
 
@@ -76,7 +76,7 @@ def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
         cached(now_and_before(new_orders, old_orders, "order_id", "sla_deadline_at", *SLA_KEY)) as orders,
         cached(now_and_before(new_deliveries, old_deliveries, "order_id", "scanned_at", "is_final", "status")) as scans,
     ):
-        matched = match_deliveries(orders, scans, on=["order_id", "sign"])
+        matched = match_deliveries(orders, scans, within=["sign"])
         with cached(matched.groupBy(*SLA_KEY).agg(*views.sla_sums("sign"))) as increments:
             # Once they are counted Spark knows their size, and broadcasts their keys if they are few.
             increments.count()
@@ -87,7 +87,7 @@ def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
 def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int) -> None:
     """Judge the touched orders afresh, and withdraw the no-shipment alerts that no longer hold."""
     new_orders, new_shipments = log.admitted_in(ORDERS, batch_id), log.admitted_in(SHIPMENTS, batch_id)
-    if not table.commits():
+    if not table.latest():
         table.upsert(views.distinct_late_shipments(new_orders, new_shipments), batch_id)
         return
     order_columns, shipment_columns = views.ALERT_INPUTS
@@ -103,7 +103,7 @@ def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int) -> No
 def revise_health(log: EventLog, table: KeyedTable, batch_id: int) -> None:
     """Add the batch's activity to the hours that are still open."""
     totals = views.health_totals(log.admitted_in(ACTIVITY, batch_id))
-    if table.commits():
+    if table.latest():
         stored = table.read(since=first_open_window(log, ACTIVITY, batch_id, HEALTH_WINDOW))
         totals = _added(totals, stored, table.keys)
     table.upsert(views.health_from_totals(totals), batch_id)
@@ -112,7 +112,7 @@ def revise_health(log: EventLog, table: KeyedTable, batch_id: int) -> None:
 def revise_zones(log: EventLog, table: KeyedTable, batch_id: int) -> None:
     """Add the batch's final scans to the windows that are still open."""
     totals = views.zone_totals(log.admitted_in(SCANS, batch_id))
-    if table.commits():
+    if table.latest():
         stored = table.read(since=first_open_window(log, SCANS, batch_id, ZONE_WINDOW))
         totals = _added(totals, stored, table.keys)
     table.upsert(views.zone_from_totals(totals), batch_id)
@@ -121,6 +121,6 @@ def revise_zones(log: EventLog, table: KeyedTable, batch_id: int) -> None:
 def revise_alerts(health: KeyedTable, table: KeyedTable, batch_id: int, changed_from: datetime | None) -> None:
     """Redo the alerts for the hours that start at ``changed_from`` or later, and delete those that are gone."""
     alerts = views.seller_alerts(health.read(since=changed_from and changed_from - HEALTH_WINDOW))
-    if table.commits():
+    if table.latest():
         alerts = _or_deleted(alerts, table.read(since=changed_from and changed_from + HEALTH_WINDOW), table.keys)
     table.upsert(alerts, batch_id)

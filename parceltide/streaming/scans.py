@@ -1,18 +1,12 @@
-"""Jobs on the stream of carrier scans that remember something per event, parcel or zone."""
+"""Jobs on the stream of carrier scans that remember something per event or per parcel."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled
-from parceltide.functions.times import instant
-from parceltide.operators.blackout import Blackout, last_turn
 from parceltide.operators.dedup import EVENT_IDENTITY, last_per_key, with_event_identity
-from parceltide.session import cached
-from parceltide.sources.tables import AppendTable, KeyedTable
-from parceltide.streaming.job import MAX_SCATTERED_WRITES, StreamingJob
-
-# On a stream the timer runs in the order of arrival.
-ARRIVAL_BLACKOUT = Blackout(time="produced_at", ties=("record_id",))
+from parceltide.sources.tables import MAX_SCATTERED_WRITES, AppendTable, KeyedTable
+from parceltide.streaming.job import StreamingJob
 
 
 class EventDeduplication(StreamingJob):
@@ -65,33 +59,8 @@ class ShipmentTracking(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.shipments)
-        self.shipments.compact_if_scattered(MAX_SCATTERED_WRITES)
+        self.shipments.compact(MAX_SCATTERED_WRITES)
 
     def read(self) -> DataFrame:
         """Every shipment as last seen."""
         return self.shipments.read()
-
-
-class StreamingBlackout(StreamingJob):
-    """Appends every scan once, masked while its zone is dark. The timer is committed with the rows."""
-
-    def __init__(self, spark: SparkSession, folder: str, blackout: Blackout = ARRIVAL_BLACKOUT):
-        super().__init__(spark, folder)
-        self.blackout = blackout
-        self.scans = AppendTable(spark, f"{folder}/faulted_scans")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        timer = self.scans.marks(batch_id)
-        started, ended = timer.get("started"), timer.get("ended")
-        is_running = started is not None and (ended is None or started >= ended)
-        with cached(batch):
-            turns = self.blackout.turns(batch, started if is_running else None)
-            marks = {}
-            if last := last_turn(turns):
-                turned_at, starts = last
-                marks["started" if starts else "ended"] = instant(turned_at)
-            self.scans.append(self.blackout.mask(batch, turns), batch_id, marks)
-
-    def read(self) -> DataFrame:
-        """The scans passed on so far, with ``masked``."""
-        return self.scans.read()

@@ -13,12 +13,14 @@ from parceltide.domain import ORDERS, SCANS
 from parceltide.functions.times import EPOCH
 from parceltide.operators.catalog import FULFILLMENT_SLA
 from parceltide.operators.events import of_topic
+from parceltide.sources.tables import MAX_SCATTERED_WRITES
 from parceltide.store import ResultStore, as_stored_sla
-from parceltide.streaming.job import MAX_SCATTERED_WRITES, StreamingJob
+from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.live_views import LiveViews
 
 SYNC_EVERY = timedelta(seconds=30)
 RECONCILE_EVERY = timedelta(minutes=5)
+_MAX_RECOMPUTES = 4
 
 
 class _StoreJob(StreamingJob):
@@ -33,10 +35,9 @@ class SlaSync(_StoreJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         view, target = self.live.tables[FULFILLMENT_SLA], self.store.streamed
-        synced = target.commits()
-        newest = view.commits()[-1].write_id
-        target.upsert(as_stored_sla(view.changes(synced[-1].write_id + 1 if synced else None, newest)), newest)
-        target.compact_if_scattered(MAX_SCATTERED_WRITES)
+        synced, newest = target.latest(), view.latest().write_id
+        target.upsert(as_stored_sla(view.changes(synced and synced.write_id + 1, newest)), newest)
+        target.compact(MAX_SCATTERED_WRITES)
 
 
 class SlaCheck(_StoreJob):
@@ -51,7 +52,9 @@ class SlaCheck(_StoreJob):
         events = self.live.log.table
         raw = events.read(last=covered)
         self.store.recompute(of_topic(raw, ORDERS), of_topic(raw, SCANS), covered)
-        self.store.reconcile(events.marks(covered + 1).get("time", EPOCH), covered)
+        self.store.reconcile(events.marks(covered).get("time", EPOCH), covered)
+        # Each recompute repeats every key, so this table is worth compacting much sooner than others.
+        self.store.recomputed.compact(_MAX_RECOMPUTES)
 
 
 class ScheduledReconciliation:
@@ -72,7 +75,10 @@ class ScheduledReconciliation:
             self._check.start(self.store.streamed.commit_stream(), reconcile_every),
         ]
 
-    def catch_up(self) -> None:
-        """Sync and then check, once and right now."""
-        self._sync.start(self._live_sla.commit_stream()).awaitTermination()
-        self._check.start(self.store.streamed.commit_stream()).awaitTermination()
+    def sync_now(self) -> StreamingQuery:
+        """Start one sync, out of turn."""
+        return self._sync.start(self._live_sla.commit_stream())
+
+    def check_now(self) -> StreamingQuery:
+        """Start one check of what has been synced, out of turn."""
+        return self._check.start(self.store.streamed.commit_stream())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from parceltide.domain import ORDERS, SHIPMENTS, SHIPPING_LIMIT
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import MICROSECOND, instant, shift
-from parceltide.sources.tables import KeyedTable
-from parceltide.streaming.job import MAX_SCATTERED_WRITES, StreamingJob
+from parceltide.sources.tables import MAX_SCATTERED_WRITES, KeyedTable
+from parceltide.streaming.job import StreamingJob
 
 
 class UnshippedAlerts(StreamingJob):
@@ -41,7 +41,7 @@ class UnshippedAlerts(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.orders, {"clock": "last_event_at"})
-        before, now = (self.orders.marks(write_id).get("clock") for write_id in (batch_id, batch_id + 1))
+        before, now = (self.orders.marks(write_id).get("clock") for write_id in (batch_id - 1, batch_id))
         is_late = "shipped_at IS NULL OR shipped_at > due_at"
         due_at = F.col("due_at")
         fell_due = self.orders.read(since=before and before + MICROSECOND).where(due_at <= instant(now)).where(is_late)
@@ -52,7 +52,7 @@ class UnshippedAlerts(StreamingJob):
             f"NOT ({is_late}) AS _deleted",
         )
         self.alerts.upsert(alerts, batch_id)
-        self.alerts.compact_if_scattered(MAX_SCATTERED_WRITES)
+        self.alerts.compact(MAX_SCATTERED_WRITES)
 
     def read(self) -> DataFrame:
         """The alerts that hold now."""

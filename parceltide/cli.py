@@ -14,7 +14,7 @@ from parceltide.operators.catalog import register_views
 from parceltide.operators.reconcile import GateFailed
 from parceltide.plans import analytics, faults, lateness, live, quality, reconciliation, store, transport, views
 from parceltide.session import session_builder
-from parceltide.sources.datasets import read_topics
+from parceltide.sources.datasets import read_by_name
 from parceltide.sources.streams import message_stream
 from parceltide.streaming.live_views import LiveViewsFromMessages
 from parceltide.streaming.scheduled import ScheduledReconciliation
@@ -74,7 +74,7 @@ def run_gate(spark: SparkSession, data_dir: str, tolerance: int = 0) -> None:
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over the four event tables and the five views."""
-    register_views(read_topics(spark, data_dir))
+    register_views(read_by_name(spark, data_dir))
     return spark.sql(statement)
 
 
@@ -100,12 +100,13 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 def build_parser() -> argparse.ArgumentParser:
     """A command for each function, with its parameters as arguments and its docstring as help."""
-    parser = argparse.ArgumentParser("parceltide", epilog="Durations are in seconds. Times are ISO 8601, UTC by default.")
+    units = "Durations are in seconds. Times are ISO 8601, and UTC unless they have an offset."
+    parser = argparse.ArgumentParser("parceltide", epilog=units)
     commands = parser.add_subparsers(required=True, metavar="command")
     functions: dict[str, Callable] = {"live": run_live, "gate": run_gate, "sql": run_sql, **JOBS}
     for name, function in functions.items():
         text, signature = inspect.getdoc(function), inspect.signature(function)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text, epilog=units)
         command.set_defaults(function=function, save=None, show=0)
         for parameter in list(signature.parameters.values())[1:]:
             _add_parameter(command, parameter)

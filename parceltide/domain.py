@@ -51,5 +51,9 @@ SHIPPING_LIMIT = timedelta(hours=2)
 LAGS = {"standard": timedelta(minutes=5), "fault": timedelta(hours=6)}
 STANDARD_LAG = LAGS["standard"]
 
+# How often the SLA view is copied to the result store, and how often it is checked there.
+SYNC_EVERY = timedelta(seconds=30)
+RECONCILE_EVERY = timedelta(minutes=5)
+
 # What identifies a row of an SLA table.
 SLA_KEY = ("window_start", "seller_id", "product_category", "state_code")

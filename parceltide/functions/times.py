@@ -38,8 +38,12 @@ def to_micros(value: datetime | timedelta) -> int:
 
 
 def from_micros(micros: int) -> datetime:
-    """The UTC instant that many microseconds after the epoch."""
-    return EPOCH + micros * MICROSECOND
+    """The UTC instant that many microseconds after the epoch.
+
+    Spark's calendar is wider than Python's. Instants are clipped to the years 2 to 9998, so that
+    one event with an absurd time cannot stop a stream for good.
+    """
+    return EPOCH + min(max(micros, to_micros(utc(2, 1, 1))), to_micros(utc(9998, 12, 31))) * MICROSECOND
 
 
 def floor_moment(moment: datetime, width: timedelta) -> datetime:

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read and write nothing themselves."""
+"""Transformations from DataFrames to DataFrames. They know no paths."""

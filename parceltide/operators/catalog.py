@@ -21,7 +21,7 @@ from parceltide.domain import (
 from parceltide.functions.expressions import named
 from parceltide.functions.times import utc_day
 from parceltide.operators import views
-from parceltide.operators.events import stack_topics, time_column
+from parceltide.operators.events import stack_tables, time_column
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,7 +108,7 @@ def daily_totals(tables: Mapping[View, DataFrame]) -> DataFrame:
         view.name: rows.groupBy(utc_day(view.end).alias("day")).agg(*named(row_count="count(*)", total=view.total))
         for view, rows in tables.items()
     }
-    return stack_topics(days, "view_name")
+    return stack_tables(days, "view_name")
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled, named
+from parceltide.operators.broadcast import broadcast_fetched, fetch_if_small
 from parceltide.operators.events import union_all
-from parceltide.operators.joins import broadcast_fetched, fetch_if_small, lookup
+from parceltide.operators.joins import lookup
 from parceltide.operators.running import running
 
 # Whether a scan is a hand-over at the door.
@@ -34,8 +35,9 @@ class CrowdedIds:
     hashes: DataFrame | None
 
 
-def find_crowded(orders: DataFrame, scans: DataFrame, max_pairs: int = MAX_JOINED_PAIRS) -> CrowdedIds:
+def find_crowded(orders: DataFrame, scans: DataFrame, max_pairs: int | None = None) -> CrowdedIds:
     """Count both sides by order id, right away. Only a hash of the id and two counts are shuffled."""
+    max_pairs = MAX_JOINED_PAIRS if max_pairs is None else max_pairs
     hashed = "xxhash64(order_id) AS _hash"
     crowded = (
         orders.where(filled("order_id"))

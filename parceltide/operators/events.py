@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField
 from parceltide.domain import EVENT_VERSION, FINAL_STATUSES, SCANS, SLA_HOURS
 from parceltide.functions.expressions import named, one_of, quoted
 from parceltide.functions.times import HOUR, as_instant, shift
-from parceltide.sources.schemas import EVENT_SCHEMAS, TIME
+from parceltide.schemas import EVENT_SCHEMAS, TIME
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -23,7 +23,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def stack_topics(tables: Mapping[str, DataFrame], label: str = "topic") -> DataFrame:
+def stack_tables(tables: Mapping[str, DataFrame], label: str = "topic") -> DataFrame:
     """Stack tables into a log, with each one's name in the ``label`` column."""
     return union_all(rows.selectExpr(f"{quoted(name)} AS {label}", "*") for name, rows in tables.items())
 

@@ -16,11 +16,12 @@ from parceltide.domain import STANDARD_LAG
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.measures import QUANTILE_ACCURACY
 from parceltide.functions.times import HOUR, SECOND, elapsed, floor_to, shift, to_micros, utc_day
+from parceltide.operators.broadcast import broadcast_if_small, literal_rows
 from parceltide.operators.events import row_time
-from parceltide.operators.joins import broadcast_if_small, literal_rows
-from parceltide.sources.schemas import TEXT, struct
+from parceltide.schemas import TEXT, struct
 
-_EARLIER_HOURS = "PARTITION BY topic ORDER BY arrival_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_HOURS = """PARTITION BY topic ORDER BY unix_seconds(arrival_hour)
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
 
 
 def mark_late(
@@ -36,14 +37,14 @@ def mark_late(
     """
     time = row_time(log)
     arrived = log.withColumn("arrival_hour", floor_to(arrival, HOUR))
-    sightings = arrived.where(filled(arrival)).selectExpr("topic", "arrival_hour", f"{time} AS max_time")
+    hours = arrived.where(filled(arrival)).groupBy("topic", "arrival_hour").agg(*named(max_time=f"max({time})"))
+    hours = hours.selectExpr("*", "true AS is_new")
     if already_read is not None:
-        sightings = sightings.unionByName(already_read)
+        hours = hours.unionByName(already_read, allowMissingColumns=True)
     watermarks = (
-        sightings.groupBy("topic", "arrival_hour")
-        .agg(*named(max_time="max(max_time)"))
-        .withColumn("watermark_at", shift(f"max(max_time) OVER ({_EARLIER_HOURS})", -lag))
-        .drop("max_time")
+        hours.withColumn("watermark_at", shift(f"max(max_time) OVER ({_EARLIER_HOURS})", -lag))
+        .where("is_new")
+        .drop("max_time", "is_new")
     )
     reason = f"CASE WHEN NOT ({filled(time, arrival)}) THEN 'no_time' WHEN {time} < watermark_at THEN 'late' END"
     judged = arrived.join(broadcast_if_small(watermarks), ["topic", "arrival_hour"], "left")

@@ -10,7 +10,7 @@ from parceltide.functions.expressions import named, one_of, quoted
 from parceltide.functions.json_fields import is_quoted, typed_field, with_json_object
 from parceltide.functions.times import WIRE_FORMAT
 from parceltide.operators.events import row_time, time_column
-from parceltide.sources.schemas import EVENT_SCHEMAS, TEXT
+from parceltide.schemas import EVENT_SCHEMAS, TEXT
 
 # The key that sends related events to the same partition.
 MESSAGE_KEYS = {

@@ -134,6 +134,9 @@ def delivery_time_quantiles(orders: DataFrame, scans: DataFrame) -> DataFrame:
         .groupBy("product_category", "state_code")
         .agg(*named(order_count="count(*)", quantiles=quantiles))
         .selectExpr(
-            "* EXCEPT (quantiles)", "quantiles[0] AS p50_hours", "quantiles[1] AS p90_hours", "quantiles[2] AS p99_hours"
+            "* EXCEPT (quantiles)",
+            "quantiles[0] AS p50_hours",
+            "quantiles[1] AS p90_hours",
+            "quantiles[2] AS p99_hours",
         )
     )

@@ -1,5 +1,7 @@
 """How parcels move between statuses, and where that is likely to end: a Markov chain per zone."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
 from parceltide.domain import FINAL_STATUSES, OPEN_STATUSES, SCAN_STATUSES
@@ -81,6 +83,9 @@ def absorption_odds(transitions: DataFrame) -> DataFrame:
         ways_out = " + ".join(f"{source}_to_{name}" for name in targets if name != source)
         return f"coalesce(try_divide({source}_to_{target}, {ways_out}), {int(target == 'stuck')})"
 
+    weights = [
+        f"double({observed(source, target)}) AS {source}_to_{target}" for source, target in product(sources, targets)
+    ]
     chain = (
         transitions.groupBy("delivery_zone")
         .agg(*named(moves=f"map_from_entries(collect_list(struct(source * {size} + target, moves)))"))
@@ -89,7 +94,7 @@ def absorption_odds(transitions: DataFrame) -> DataFrame:
             "delivery_zone",
             f"{_STATUSES}[source] AS status",
             f"{' + '.join(observed('here', target) for target in numbers)} AS transition_count",
-            *(f"double({observed(source, target)}) AS {source}_to_{target}" for source in sources for target in targets),
+            *weights,
         )
         .where("transition_count > 0")
     )

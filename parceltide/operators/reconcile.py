@@ -15,7 +15,7 @@ from parceltide.operators.events import of_topic, union_all
 from parceltide.operators.joins import join_null_safe, lookup
 from parceltide.operators.lateness import admitted
 from parceltide.operators.views import HEALTH_KEY, ZONE_KEY, distinct_shipment_alerts, eligible_orders, with_window_end
-from parceltide.sources.schemas import AUDIT
+from parceltide.schemas import AUDIT
 
 WITHIN_TOLERANCE = "within_tolerance"
 DIVERGED = "diverged"

@@ -6,8 +6,8 @@ from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import HOUR, SECOND, floor_to
 from parceltide.operators.dedup import first_per_key
 from parceltide.operators.events import of_topic, union_all
-from parceltide.sources.messages import MESSAGE_KEYS, decode, event_ids
-from parceltide.sources.schemas import EVENT_SCHEMAS
+from parceltide.operators.messages import MESSAGE_KEYS, decode, event_ids
+from parceltide.schemas import EVENT_SCHEMAS
 
 DEAD_LETTER = ("message_id", "topic", "message_key", "payload", "reason")
 

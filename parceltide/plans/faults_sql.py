@@ -8,8 +8,8 @@ _SHOWN = "topic, record_id, event_id, {}, is_injected_fault, fault_type"
 
 def _changed(rows: str, fault: str, condition: str, **values: str) -> str:
     values |= {"is_injected_fault": "true", "fault_type": f"'{fault}'"}
-    changes = ", ".join(f"CASE WHEN {condition} THEN {value} ELSE {name} END AS {name}" for name, value in values.items())
-    return f"(SELECT * REPLACE ({changes}) FROM {rows})"
+    changes = (f"CASE WHEN {condition} THEN {value} ELSE {name} END AS {name}" for name, value in values.items())
+    return f"(SELECT * REPLACE ({', '.join(changes)}) FROM {rows})"
 
 
 def _nulled(rows: str, rate: float) -> str:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from parceltide.domain import STANDARD_LAG, TOPICS
 from parceltide.functions.times import SECOND
 from parceltide.operators import lateness
-from parceltide.operators.events import of_topic, row_time, stack_topics
+from parceltide.operators.events import of_topic, row_time, stack_tables
+from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.session import work_folder
 from parceltide.sources.datasets import read_log, write_tables
-from parceltide.sources.schemas import TABLE_SCHEMAS
 
 CANDIDATE_LAGS = tuple(seconds * SECOND for seconds in (0, 60, 300, 1800, 3600, 21600, 86400))
 
@@ -28,7 +28,7 @@ def split_late_events(
         return write_tables(spark, f"{folder}/{part}", tables)
 
     write("admitted", lateness.admitted(marked))
-    lost = stack_topics(write("dropped", lateness.dropped(marked), "watermark_at", "drop_reason AS reason"))
+    lost = stack_tables(write("dropped", lateness.dropped(marked), "watermark_at", "drop_reason AS reason"))
     return lost.selectExpr("topic", "record_id", "event_id", f"{row_time(lost)} AS row_time", "watermark_at", "reason")
 
 

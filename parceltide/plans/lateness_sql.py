@@ -4,7 +4,8 @@ from parceltide.domain import TOPICS
 from parceltide.plans.common_sql import ALL_EVENTS, bucket, day, judged, stacked, time_of
 
 _JUDGED = stacked(
-    f"SELECT '{topic}' AS topic, {time_of(topic)} AS row_time, * FROM {judged(topic, time_of(topic))}" for topic in TOPICS
+    f"SELECT '{topic}' AS topic, {time_of(topic)} AS row_time, * FROM {judged(topic, time_of(topic))}"
+    for topic in TOPICS
 )
 
 DROPPED_EVENTS = f"""

@@ -13,20 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, STANDARD_LAG
 from parceltide.functions.expressions import named
 from parceltide.operators import catalog
+from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.catalog import ALL_VIEWS, View, columns_read, daily_totals
-from parceltide.operators.events import stack_topics
-from parceltide.operators.joins import literal_rows
+from parceltide.operators.events import stack_tables
 from parceltide.operators.reconcile import CONVERGED, DIVERGED
+from parceltide.result_store import read_view
+from parceltide.schemas import LONG, TIME, struct
 from parceltide.session import concurrently, work_folder
 from parceltide.sources.datasets import read_columns, read_table
 from parceltide.sources.files import Folder
 from parceltide.sources.replay import DEFAULT_SLICES, Replay
-from parceltide.sources.schemas import LONG, TIME, struct
 from parceltide.sources.streams import stored_table_stream
 from parceltide.streaming.closed_windows import ClosedSlaWindows
 from parceltide.streaming.faults import StreamingBlackout
 from parceltide.streaming.latency import view_latency
-from parceltide.streaming.live_views import LiveViews, LiveViewsFromMessages, read_view
+from parceltide.streaming.live_views import LiveViews, LiveViewsFromMessages
 from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneView
 from parceltide.streaming.scans import EventDeduplication, ShipmentTracking
 from parceltide.streaming.scheduled import ScheduledReconciliation
@@ -104,7 +105,7 @@ def replay_with_wide_lag(
     rebuilt = {mode: LiveViews(spark, f"{folder}/{mode}", lag=lag) for mode, lag in lags.items()}
     for _ in replay.releases():
         concurrently(spark, lambda live: live.start(log).awaitTermination(), rebuilt.values())
-    return stack_topics({mode: daily_totals(live.read_all()) for mode, live in rebuilt.items()}, "mode")
+    return stack_tables({mode: daily_totals(live.read_all()) for mode, live in rebuilt.items()}, "mode")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, TOPICS
 from parceltide.functions.times import DAY, elapsed
 from parceltide.operators import profiling, quality
 from parceltide.operators.dedup import current_sla_rows
-from parceltide.operators.events import stack_topics
-from parceltide.sources.datasets import read_table, read_tables, read_topics
-from parceltide.sources.schemas import SLA_WRITE_TABLES
+from parceltide.operators.events import stack_tables
+from parceltide.schemas import SLA_WRITE_TABLES
+from parceltide.sources.datasets import read_by_name, read_table, read_tables
 
 WATCHED_KEYS = ((ORDERS, "seller_id"), (ACTIVITY, "seller_id"), (SCANS, "order_id"), (SCANS, "delivery_zone"))
 
@@ -18,8 +18,8 @@ WATCHED_KEYS = ((ORDERS, "seller_id"), (ACTIVITY, "seller_id"), (SCANS, "order_i
 def _check(
     spark: SparkSession, data_dir: str, rules: Callable[[str], quality.Rules], topics: Sequence[str]
 ) -> DataFrame:
-    tables = read_topics(spark, data_dir, topics)
-    return stack_topics({topic: quality.count_violations(events, rules(topic)) for topic, events in tables.items()})
+    tables = read_by_name(spark, data_dir, topics)
+    return stack_tables({topic: quality.count_violations(events, rules(topic)) for topic, events in tables.items()})
 
 
 def check_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def check_activity_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List shipments and scans whose parent is unknown, or contradicts the id that they copied from it."""
     orders, shipments, scans = read_tables(spark, data_dir, ORDERS, SHIPMENTS, SCANS)
-    return stack_topics(
+    return stack_tables(
         {
             SHIPMENTS: quality.broken_references(shipments, orders, "order", "seller"),
             SCANS: quality.broken_references(scans, shipments, "shipment", "order"),
@@ -55,9 +55,9 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sla_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count current rows of the stored SLA tables that cannot be true, such as more outcomes than orders."""
-    tables, rules = read_topics(spark, data_dir, SLA_WRITE_TABLES), quality.sla_table_rules()
+    tables, rules = read_by_name(spark, data_dir, SLA_WRITE_TABLES), quality.sla_table_rules()
     checks = {name: quality.count_violations(current_sla_rows(writes), rules) for name, writes in tables.items()}
-    return stack_topics(checks, "table_name")
+    return stack_tables(checks, "table_name")
 
 
 def log_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def log_moments(spark: SparkSession, data_dir: str) -> DataFrame:
         "payment_cents": profiling.log_moments(orders, "100 * payment_value_brl"),
         "promised_days": profiling.log_moments(shipments, elapsed("actual_pickup_at", "estimated_delivery_at", DAY)),
     }
-    return stack_topics(fits, "measure")
+    return stack_tables(fits, "measure")
 
 
 def top_seller_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,10 @@ def hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFra
         f"{topic}.{column}": profiling.hot_keys(read_table(spark, data_dir, topic), column, share)
         for topic, column in WATCHED_KEYS
     }
-    return stack_topics(found, "key_column")
+    return stack_tables(found, "key_column")
 
 
 def event_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest per topic and day that is equal for two copies exactly when they hold the same events."""
-    tables = read_topics(spark, data_dir)
-    return stack_topics({topic: profiling.daily_fingerprints(events) for topic, events in tables.items()})
+    tables = read_by_name(spark, data_dir)
+    return stack_tables({topic: profiling.daily_fingerprints(events) for topic, events in tables.items()})

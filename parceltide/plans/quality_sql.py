@@ -2,7 +2,7 @@
 
 from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, TOPICS
 from parceltide.plans.common_sql import current, day, stacked
-from parceltide.sources.schemas import EVENT_SCHEMAS, SLA_WRITE_TABLES
+from parceltide.schemas import EVENT_SCHEMAS, SLA_WRITE_TABLES
 
 
 def _violations(table: str, rules: dict[str, str], label: str = "topic", rows: str | None = None) -> str:
@@ -73,13 +73,14 @@ SLA_TABLE_VIOLATIONS = "SELECT * FROM " + stacked(
     _violations(name, _SLA_TABLE_RULES, "table_name", current(name)) for name in SLA_WRITE_TABLES
 )
 
+_REFERENCES = ((SHIPMENTS, ORDERS, "order", "seller"), (SCANS, SHIPMENTS, "shipment", "order"))
 BROKEN_REFERENCES = "SELECT * FROM " + stacked(
     f"""SELECT DISTINCT '{children}' AS topic, record_id, event_id, {parent}_id AS parent_id,
                CASE WHEN EXISTS (FROM {parents} p WHERE p.{parent}_id = c.{parent}_id)
                     THEN '{copied}_mismatch' ELSE 'unknown_{parent}' END AS problem
         FROM {children} c
         WHERE NOT EXISTS (FROM {parents} p WHERE p.{parent}_id = c.{parent}_id AND p.{copied}_id = c.{copied}_id)"""
-    for children, parents, parent, copied in ((SHIPMENTS, ORDERS, "order", "seller"), (SCANS, SHIPMENTS, "shipment", "order"))
+    for children, parents, parent, copied in _REFERENCES
 )
 
 LOG_MOMENTS = "SELECT * FROM " + stacked(

@@ -6,20 +6,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, STANDARD_LAG
+from parceltide.domain import ACTIVITY, LAGS, ORDERS, RECONCILE_EVERY, SCANS, SHIPMENTS, STANDARD_LAG
 from parceltide.functions.expressions import named
 from parceltide.functions.times import DAY, SECOND, shift, to_micros, utc
 from parceltide.operators import audit, faults, reconcile, views
 from parceltide.operators.dedup import current_sla_rows
 from parceltide.operators.deliveries import find_crowded
-from parceltide.operators.events import of_topic, stack_topics, time_column, union_all
+from parceltide.operators.events import of_topic, stack_tables, time_column, union_all
 from parceltide.operators.lateness import admitted, mark_late
 from parceltide.operators.reconcile import CONVERGED, DIVERGED, HEALTH_CHECK, SLA_CHECK, ZONE_CHECK, Check
+from parceltide.result_store import AuditLog, ResultStore, report
+from parceltide.schemas import SLA_WRITE_TABLES
 from parceltide.session import concurrently, work_folder
 from parceltide.sources.datasets import read_log, read_table, read_tables
-from parceltide.sources.schemas import SLA_WRITE_TABLES
-from parceltide.store import AuditLog, ResultStore, report
-from parceltide.streaming.scheduled import RECONCILE_EVERY
 
 logger = logging.getLogger(__name__)
 
@@ -78,26 +77,30 @@ def reconciliation_run(
     checked_at: datetime = END_OF_LOG,
     lag: timedelta = STANDARD_LAG,
     tolerance: int = 0,
+    explain: bool = False,
 ) -> DataFrame:
     """Sync the streamed view, recompute in batch, compare both as stored, append the audit, run the gate.
 
     All writes carry the check time as their id, so a rerun only does the steps that are missing.
-    A failed gate is logged as an error, and the verdicts are returned all the same.
+    A failed gate is logged as an error, and the verdicts are returned all the same. With
+    ``explain`` the audit also names the dropped events behind each divergence.
     """
     store = ResultStore(spark, work_folder(spark, "reconciliation_run", out_dir), Check(tolerance=tolerance))
     run_id = to_micros(checked_at)
     orders, scans = read_tables(spark, data_dir, ORDERS, SCANS)
+    marked = mark_late(stack_tables({ORDERS: orders, SCANS: scans}), lag)
     crowded = find_crowded(orders, scans)
 
     def sync() -> int:
-        kept = admitted(mark_late(stack_topics({ORDERS: orders, SCANS: scans}), lag))
+        kept = admitted(marked)
         return store.sync(views.fulfillment_sla(of_topic(kept, ORDERS), of_topic(kept, SCANS), crowded=crowded), run_id)
 
     def recompute() -> int:
         return store.recompute(orders, scans, run_id, crowded)
 
     concurrently(spark, lambda step: step(), [sync, recompute])
-    return store.reconcile(checked_at, run_id).drop("late_event_ids")
+    blame = reconcile.attribute_late_events(marked) if explain else None
+    return store.reconcile(checked_at, run_id, blame).drop("late_event_ids")
 
 
 def fault_drill(
@@ -128,9 +131,9 @@ def fault_drill(
     )
     checks = []
     for number, lag in enumerate(LAGS.values()):
-        marked = mark_late(stack_topics({ORDERS: delayed}), lag)
+        marked = mark_late(stack_tables({ORDERS: delayed}), lag)
         rebuilt = views.fulfillment_sla(admitted(marked), scans, crowded=crowded)
-        verdicts = reconcile.reconcile(rebuilt, store.recomputed.read(), previously_diverged=store.audit.last_diverged())
+        verdicts = reconcile.reconcile(rebuilt, store.recomputed.read(), SLA_CHECK, store.audit.last_diverged())
         recorded = store.audit.record(verdicts, started_at + number * RECONCILE_EVERY)
         evidence = union_all([marked.select("event_time", "true_time", "drop_reason"), recorded])
         checks.append(evidence.agg(*named(lag_seconds=f"{lag // SECOND}"), *order_counts, *key_counts))

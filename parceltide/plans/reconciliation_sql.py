@@ -87,7 +87,10 @@ LATE_EVENT_ATTRIBUTION = f"""
     GROUP BY {KEY}"""
 
 _ZONE_DELTAS = _deltas(
-    views_sql.zone_status(kept(SCANS)), views_sql.ZONE_STATUS, key="window_start, delivery_zone", metric="delivered_count"
+    views_sql.zone_status(kept(SCANS)),
+    views_sql.ZONE_STATUS,
+    key="window_start, delivery_zone",
+    metric="delivered_count",
 )
 ZONE_VERDICTS = f"""
     SELECT *, {_STATUS} FROM {_ZONE_DELTAS}
@@ -131,7 +134,8 @@ VERDICT_SUMMARY = """
     WITH scoped AS (
         SELECT 'all' AS scope, * FROM reconciliation_audit
         UNION ALL
-        SELECT 'latest', * FROM reconciliation_audit WHERE checked_at = (SELECT max(checked_at) FROM reconciliation_audit))
+        SELECT 'latest', * FROM reconciliation_audit
+        WHERE checked_at = (SELECT max(checked_at) FROM reconciliation_audit))
     SELECT scope, status, count(*) AS verdict_count, max(scope_total) AS scope_total, max(abs_delta) AS max_abs_delta
     FROM (SELECT *, count(*) OVER (PARTITION BY scope) AS scope_total FROM scoped) GROUP BY scope, status"""
 

@@ -10,15 +10,14 @@ from parceltide.domain import ORDERS, SCANS, SLA_KEY
 from parceltide.functions.expressions import named
 from parceltide.functions.times import instant, utc, utc_day
 from parceltide.operators import audit, views
+from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.catalog import PRIMARY_VIEWS, View
 from parceltide.operators.dedup import current_sla_rows
-from parceltide.operators.events import stack_topics
-from parceltide.operators.joins import literal_rows
+from parceltide.operators.events import stack_tables
+from parceltide.result_store import ResultStore, sync_finished_windows, view_table
+from parceltide.schemas import LONG, SLA_WRITE_TABLES, STORED_SLA, TEXT, TIME, struct
 from parceltide.session import concurrently, work_folder
-from parceltide.sources.datasets import read_table, read_tables, read_topics, write_tables
-from parceltide.sources.schemas import LONG, SLA_WRITE_TABLES, STORED_SLA, TEXT, TIME, struct
-from parceltide.store import ResultStore, sync_finished_windows
-from parceltide.streaming.live_views import view_table
+from parceltide.sources.datasets import read_by_name, read_table, read_tables, write_tables
 
 WEEKLY_POLLS = tuple(utc(2025, 3, day) for day in (10, 17, 24, 31))
 BUSIEST_SELLER = "5e11e400-7c1d-4b6a-9f30-2a8d6c41e7b5"
@@ -49,7 +48,7 @@ def earliest_sla_windows(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 def sla_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys each SLA table had after every write run, which shows whether data still flows."""
-    return audit.table_growth(stack_topics(read_topics(spark, data_dir, SLA_WRITE_TABLES), "table_name"))
+    return audit.table_growth(stack_tables(read_by_name(spark, data_dir, SLA_WRITE_TABLES), "table_name"))
 
 
 def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def sync_since_cursor(
 ) -> DataFrame:
     """Poll the four primary views, copy their newly finished windows, and report what each poll copied."""
     folder = work_folder(spark, "sync_since_cursor", out_dir)
-    events = read_topics(spark, data_dir)
+    events = read_by_name(spark, data_dir)
     tables = {view: view_table(spark, folder, view) for view in PRIMARY_VIEWS}
 
     def poll_in_order(view: View) -> list[tuple]:
@@ -101,6 +100,6 @@ def sync_since_cursor(
     totals = {
         view.name: table.history().groupBy("write_id").agg(*named(total=view.total)) for view, table in tables.items()
     }
-    return outcomes.join(stack_topics(totals, "view_name"), ["view_name", "write_id"], "left").selectExpr(
+    return outcomes.join(stack_tables(totals, "view_name"), ["view_name", "write_id"], "left").selectExpr(
         "view_name", "polled_at", "rows_copied", "coalesce(total, 0) AS total", "cursor_at"
     )

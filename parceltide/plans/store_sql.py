@@ -4,7 +4,7 @@ from parceltide.domain import TOPICS
 from parceltide.plans.common_sql import KEY, current, day, stacked
 from parceltide.plans.live_sql import VIEW_TOTALS, all_views
 from parceltide.plans.views_sql import FULFILLMENT_SLA
-from parceltide.sources.schemas import SLA_WRITE_TABLES
+from parceltide.schemas import SLA_WRITE_TABLES
 
 CURRENT_SLA = f"SELECT * EXCLUDE (insert_id, written_at) FROM {current('sla_stream_writes')}"
 
@@ -59,7 +59,8 @@ def _polls(view: str) -> str:
         steps.append(
             f"""poll{number} AS MATERIALIZED (
                 SELECT '{view}' AS view_name, {poll} AS polled_at, count(*) AS rows_copied,
-                       coalesce({VIEW_TOTALS[view]}, 0)::BIGINT AS total, coalesce(max(window_end), {cursor}) AS cursor_at
+                       coalesce({VIEW_TOTALS[view]}, 0)::BIGINT AS total,
+                       coalesce(max(window_end), {cursor}) AS cursor_at
                 FROM ({rows})
                 WHERE window_end <= {poll} - INTERVAL 60 SECOND AND coalesce(window_end > {cursor}, true))"""
         )

@@ -7,10 +7,10 @@ from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, SLA_HOURS
 from parceltide.functions.expressions import quoted
 from parceltide.functions.times import as_instant
 from parceltide.operators import dedup, transport
-from parceltide.operators.events import sla_deadline, stack_topics, union_all, with_envelope
+from parceltide.operators.events import sla_deadline, stack_tables, union_all, with_envelope
+from parceltide.operators.messages import encode
 from parceltide.session import work_folder
-from parceltide.sources.datasets import read_table, read_tables, read_topics, write_tables
-from parceltide.sources.messages import encode
+from parceltide.sources.datasets import read_by_name, read_table, read_tables, write_tables
 from parceltide.sources.streams import send_to_kafka, stored_table_stream
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.ingest import TopicIngest
@@ -60,7 +60,7 @@ def publish_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, broker: str | None = None
 ) -> DataFrame:
     """Write all events as keyed JSON messages, one destination per topic, and send them to a ``broker`` if given."""
-    messages = {topic: encode(events, topic) for topic, events in read_topics(spark, data_dir).items()}
+    messages = {topic: encode(events, topic) for topic, events in read_by_name(spark, data_dir).items()}
     written = union_all(write_tables(spark, work_folder(spark, "publish_events", out_dir), messages).values())
     if broker:
         send_to_kafka(written, broker)
@@ -69,9 +69,9 @@ def publish_events(
 
 def dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each topic with one row per event, and list the kept rows with their number of copies."""
-    unique = {topic: dedup.dedup_events(events) for topic, events in read_topics(spark, data_dir).items()}
+    unique = {topic: dedup.dedup_events(events) for topic, events in read_by_name(spark, data_dir).items()}
     written = write_tables(spark, work_folder(spark, "dedup_events", out_dir), unique)
-    return stack_topics(written).selectExpr("topic", "record_id", "event_id", "fault_type", "copies")
+    return stack_tables(written).selectExpr("topic", "record_id", "event_id", "fault_type", "copies")
 
 
 def merge_new_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, TOPICS
 from parceltide.plans.common_sql import bucket, deduplicated, stacked, time_of
-from parceltide.sources.schemas import EVENT_SCHEMAS
+from parceltide.schemas import EVENT_SCHEMAS
 
 # Each message once, with its payload as ``body`` if that is a JSON object.
 _OBJECTS = """(

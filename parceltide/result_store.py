@@ -14,8 +14,9 @@ from parceltide.operators.deliveries import CrowdedIds
 from parceltide.operators.events import time_column
 from parceltide.operators.recompute import recompute_sla
 from parceltide.operators.reconcile import SLA_CHECK, Check, as_audit_rows, diverged_keys, gate, reconcile
+from parceltide.operators.views import HEALTH_HELPERS
+from parceltide.schemas import STORED_SLA
 from parceltide.session import cached
-from parceltide.sources.schemas import STORED_SLA
 from parceltide.sources.tables import AppendTable, Commit, KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,16 @@ logger = logging.getLogger(__name__)
 SYNC_GRACE = timedelta(seconds=60)
 
 
+def view_table(spark: SparkSession, folder: str, view: View) -> KeyedTable:
+    """The keyed table of a view under ``folder``."""
+    return KeyedTable(spark, f"{folder}/{view.name}", view.keys, time=view.keys[0])
+
+
+def read_view(table: KeyedTable) -> DataFrame:
+    """The current rows of a view's table, with just the view's columns."""
+    return table.read().drop(*HEALTH_HELPERS)
+
+
 def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None) -> int:
     """Upsert all of a view and return how many rows that was. An empty view writes nothing."""
     done = None if write_id is None else table.committed(write_id)
@@ -75,10 +86,12 @@ class AuditLog:
         latest = self.table.latest()
         return latest and diverged_keys(self._verdicts(latest.write_id))
 
-    def record(self, verdicts: DataFrame, checked_at: datetime, write_id: int | None = None) -> DataFrame:
+    def record(
+        self, verdicts: DataFrame, checked_at: datetime, write_id: int | None = None, blame: DataFrame | None = None
+    ) -> DataFrame:
         """Append a check, unless it is already in, and return its rows as stored."""
         write_id = to_micros(checked_at) if write_id is None else write_id
-        self.table.append(as_audit_rows(verdicts, checked_at).sortWithinPartitions(*SLA_KEY), write_id)
+        self.table.append(as_audit_rows(verdicts, checked_at, blame).sortWithinPartitions(*SLA_KEY), write_id)
         return self._verdicts(write_id)
 
     def _verdicts(self, write_id: int) -> DataFrame:
@@ -123,10 +136,10 @@ class ResultStore:
         """Upsert the recompute of raw events into its own table."""
         return sync_view(recompute_sla(orders, scans, crowded=crowded), self.recomputed, write_id)
 
-    def reconcile(self, checked_at: datetime, write_id: int | None = None) -> DataFrame:
+    def reconcile(self, checked_at: datetime, write_id: int | None = None, blame: DataFrame | None = None) -> DataFrame:
         """Compare the tables as stored, up to ``write_id``; append the verdicts, report and return them."""
         streamed, recomputed = self.streamed.read(write_id), self.recomputed.read(write_id)
         verdicts = reconcile(streamed, recomputed, self.check, self.audit.last_diverged())
-        recorded = self.audit.record(verdicts, checked_at, write_id)
+        recorded = self.audit.record(verdicts, checked_at, write_id, blame)
         report(recorded, self.check.tolerance)
         return recorded

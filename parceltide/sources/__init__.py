@@ -1 +1 @@
-"""Where rows come from and go to: declared schemas, JSON messages, streams and result tables."""
+"""Where rows come from and go to: data folders, streams and result tables."""

@@ -6,10 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from parceltide.domain import TOPICS
-from parceltide.operators.events import stack_topics
+from parceltide.operators.events import stack_tables
+from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.session import concurrently
 from parceltide.sources.files import Folder
-from parceltide.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,14 +23,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_topics(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> dict[str, DataFrame]:
+def read_by_name(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> dict[str, DataFrame]:
     """The event tables by topic."""
     return {topic: read_table(spark, data_dir, topic) for topic in topics}
 
 
 def read_log(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> DataFrame:
     """The event tables as one log, told apart by a ``topic`` column."""
-    return stack_topics(read_topics(spark, data_dir, topics))
+    return stack_tables(read_by_name(spark, data_dir, topics))
 
 
 def read_columns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import named
 from parceltide.functions.times import HOUR, floor_to
-from parceltide.operators.events import stack_topics
+from parceltide.operators.events import stack_tables
 from parceltide.sources.files import Folder
 from parceltide.sources.streams import log_stream, table_stream
 from parceltide.sources.tables import AppendTable
@@ -38,7 +38,7 @@ class Replay:
         self.columns = {name: rows.columns for name, rows in tables.items()}
         self.slices = slices
         staging = AppendTable(spark, f"{self.folder.path}/staged", partition_by=["slice", "feed"])
-        staged = staging.committed(0) or staging.append(_sliced(stack_topics(tables, "feed"), arrival, slices), 0)
+        staged = staging.committed(0) or staging.append(_sliced(stack_tables(tables, "feed"), arrival, slices), 0)
         self._staged = f"staged/{staged.folder}"
         for name, rows in tables.items():
             self.folder.create(f"inbox/{name}")

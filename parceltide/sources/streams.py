@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parceltide.domain import TOPICS
 from parceltide.functions.expressions import quoted
-from parceltide.operators.events import stack_topics
-from parceltide.sources.schemas import TABLE_SCHEMAS
+from parceltide.operators.events import stack_tables
+from parceltide.schemas import TABLE_SCHEMAS
 
 KAFKA_SCHEME = "kafka://"
 
@@ -42,7 +42,7 @@ def stored_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def log_stream(spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The given columns of each topic, from ``<folder>/<topic>``, as one streaming log."""
-    return stack_topics(
+    return stack_tables(
         {topic: table_stream(spark, f"{folder}/{topic}", topic).selectExpr(*names) for topic, names in columns.items()}
     )
 

@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 
 from parceltide.functions.expressions import named
 from parceltide.functions.times import from_micros, instant, to_micros
+from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.dedup import last_per_key
-from parceltide.operators.joins import join_null_safe, literal_rows
+from parceltide.operators.joins import join_null_safe
+from parceltide.schemas import FLAG, LONG, TEXT, struct
 from parceltide.sources.files import Folder
-from parceltide.sources.schemas import FLAG, LONG, TEXT, struct
 
 # Streaming jobs compact a table once a read of it has to open this many writes.
 MAX_SCATTERED_WRITES = 64
@@ -70,7 +71,8 @@ class AppendTable:
     """An append-only table.
 
     With ``time``, a timestamp expression, reads of recent rows skip the writes before them.
-    With ``schema`` the table can be read, as empty, before its first write.
+    With ``schema`` the table can be read, as empty, before its first write. Files are split by
+    those of the ``partition_by`` columns that the rows have.
     """
 
     def __init__(
@@ -181,7 +183,11 @@ class AppendTable:
         return reader.parquet(*folders).selectExpr(*schema.names)
 
     def _snapshot_rows(self, last: int) -> DataFrame:
-        return self.read(last).hint("rebalance", *self.partition_by)
+        rows = self.read(last)
+        return rows.hint("rebalance", *self._partitions_of(rows))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [name for name in self.partition_by if name in rows.columns]
 
     def _timed_from(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         return rows if since is None else rows.where(F.expr(self.time) >= instant(since))
@@ -194,7 +200,7 @@ class AppendTable:
         folder = f"data/write_id={write_id}/attempt={uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(row_count="count(*)", **highest))
-        observed.write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{folder}")
+        observed.write.partitionBy(*self._partitions_of(rows)).parquet(f"{self.folder.path}/{folder}")
 
         seen = observation.get
         reached = dict(previous.marks) if previous else {}

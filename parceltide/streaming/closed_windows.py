@@ -72,6 +72,7 @@ class ClosedSlaWindows(StreamingJob):
         super().__init__(spark, folder)
         self.horizon = horizon
         self.whole_hours = whole_hours
+        self.settings = {"horizon": horizon, "lag": lag}
         self.pending = EventLog(spark, f"{folder}/pending", lag, time=f"IF(topic = '{SCANS}', scanned_at, event_time)")
         self.windows = AppendTable(spark, f"{folder}/closed_sla_windows", time="window_end")
 

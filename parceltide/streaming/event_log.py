@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parceltide.domain import TOPICS
 from parceltide.functions.times import HOUR, floor_moment
+from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.events import of_topic, row_time
-from parceltide.operators.joins import literal_rows
 from parceltide.operators.lateness import admitted, dropped, mark_late
-from parceltide.sources.schemas import TEXT, TIME, struct
+from parceltide.schemas import TEXT, TIME, struct
 from parceltide.sources.tables import AppendTable
 
 _HOURS = struct(topic=TEXT, arrival_hour=TIME, max_time=TIME)
@@ -26,7 +26,8 @@ class EventLog:
     def __init__(
         self, spark: SparkSession, path: str, lag: timedelta, arrival: str = "produced_at", time: str | None = None
     ):
-        self.table = AppendTable(spark, path, time or arrival, partition_by=["topic"])
+        # The views read only final scans, a small part of the largest topic, so those get files of their own.
+        self.table = AppendTable(spark, path, time or arrival, partition_by=["topic", "is_final"])
         self.lag = lag
         self.arrival = arrival
 

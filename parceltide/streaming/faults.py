@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parceltide.fault_profile import load_profile
 from parceltide.functions.times import to_micros
-from parceltide.operators.blackout import Blackout, last_turn
+from parceltide.operators.blackout import Blackout
 from parceltide.operators.faults import DEFAULT_SEED, apply_faults, blackout_of
+from parceltide.operators.timer import last_turn
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.job import StreamingJob
 

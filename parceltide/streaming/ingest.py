@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltide.domain import TOPICS
-from parceltide.functions.times import from_micros
+from parceltide.operators.broadcast import earliest
 from parceltide.operators.events import of_topic
+from parceltide.operators.messages import decode
 from parceltide.operators.transport import DEAD_LETTER
+from parceltide.schemas import EVENT_SCHEMAS
 from parceltide.session import cached, concurrently
-from parceltide.sources.messages import decode
-from parceltide.sources.schemas import EVENT_SCHEMAS
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.job import StreamingJob
 
@@ -30,10 +30,10 @@ def unseen(messages: DataFrame, table: AppendTable) -> DataFrame:
     """
     fresh = messages.distinct()
     newest_stored = table.marks().get("time")
-    oldest = newest_stored and messages.selectExpr("unix_micros(min(appended_at))").first()[0]
-    if oldest is None or from_micros(oldest) > newest_stored:
+    oldest = newest_stored and earliest(messages, "appended_at")
+    if oldest is None or oldest > newest_stored:
         return fresh
-    stored = table.read(since=from_micros(oldest)).select("message_id")
+    stored = table.read(since=oldest).select("message_id")
     return fresh.join(stored, "message_id", "left_anti").selectExpr(*messages.columns)
 
 
@@ -58,6 +58,7 @@ class TopicIngest(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, topic: str):
         super().__init__(spark, folder)
         self.topic = topic
+        self.settings = {"topic": topic}
         self.events = message_table(spark, f"{folder}/{topic}")
         self.quarantine = message_table(spark, f"{folder}/quarantine")
 

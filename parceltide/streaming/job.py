@@ -1,5 +1,6 @@
 """What every streaming job has in common."""
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from datetime import timedelta
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parceltide.functions.times import interval_text
+from parceltide.sources.files import Folder
 from parceltide.sources.replay import Replay
 from parceltide.sources.tables import AppendTable, Commit, KeyedTable
 
@@ -27,6 +29,9 @@ class StreamingJob:
     Subclasses shape the stream in :meth:`prepare` and store each micro-batch in :meth:`process`,
     under the batch's id. After a failure Spark repeats the last batch with the same id and rows,
     and the tables skip the writes that they already have, so every row takes effect once.
+
+    ``settings`` holds the options that the stored results depend on. A job refuses to go on in a
+    folder that was built under others.
     """
 
     output_mode = "append"
@@ -35,6 +40,7 @@ class StreamingJob:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self.settings: dict[str, object] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming plan."""
@@ -65,6 +71,7 @@ class StreamingJob:
             self._start(prepared, None).awaitTermination()
 
     def _start(self, prepared: DataFrame, every: timedelta | None) -> StreamingQuery:
+        self._check_settings()
         trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
         writer = (
             prepared.writeStream.outputMode(self.output_mode)
@@ -75,6 +82,13 @@ class StreamingJob:
         with _state_on_disk(self.spark) if self.keeps_state else nullcontext():
             return writer.start()
 
+    def _check_settings(self) -> None:
+        folder, wanted = Folder(self.spark, self.folder), json.dumps(self.settings, default=str, sort_keys=True)
+        if not folder.has("settings.json"):
+            folder.publish_text("settings.json", wanted)
+        elif (stored := folder.read_text("settings.json")) != wanted:
+            raise ValueError(f"{self.folder} was built with {stored}, not {wanted}. Rebuild in a new folder.")
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from parceltide.functions.expressions import named
 from parceltide.functions.measures import QUANTILE_ACCURACY
 from parceltide.functions.times import SECOND, elapsed
-from parceltide.operators.joins import literal_rows
-from parceltide.sources.schemas import LONG, TEXT, TIME, struct
+from parceltide.operators.broadcast import literal_rows
+from parceltide.schemas import LONG, TEXT, TIME, struct
 from parceltide.streaming.live_views import LiveViews
 
 

@@ -15,9 +15,9 @@ from parceltide.operators.catalog import (
     ZONE_STATUS,
     View,
 )
-from parceltide.operators.views import HEALTH_HELPERS
+from parceltide.result_store import read_view, view_table
 from parceltide.session import cached, concurrently
-from parceltide.sources.tables import MAX_SCATTERED_WRITES, KeyedTable
+from parceltide.sources.tables import MAX_SCATTERED_WRITES
 from parceltide.streaming import revisions
 from parceltide.streaming.event_log import EventLog
 from parceltide.streaming.ingest import accepted, decoded_stream, message_table, rejected, unseen
@@ -31,16 +31,6 @@ _REVISIONS = {
 }
 
 
-def view_table(spark: SparkSession, folder: str, view: View) -> KeyedTable:
-    """The keyed table of a view under ``folder``."""
-    return KeyedTable(spark, f"{folder}/{view.name}", view.keys, time=view.keys[0])
-
-
-def read_view(table: KeyedTable) -> DataFrame:
-    """The current rows of a view's table, with just the view's columns."""
-    return table.read().drop(*HEALTH_HELPERS)
-
-
 class LiveViews(StreamingJob):
     """Keeps a keyed table per view up to date from a streaming log of typed events.
 
@@ -56,6 +46,7 @@ class LiveViews(StreamingJob):
         self.log = EventLog(spark, f"{folder}/events", lag, self.arrival)
         needed = [*views, SELLER_HEALTH] if SELLER_ALERTS in views else views
         self.tables = {view: view_table(spark, folder, view) for view in needed}
+        self.settings = {"lag": lag, "views": sorted(view.name for view in self.tables)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_events(batch, batch_id)

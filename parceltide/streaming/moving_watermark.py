@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from parceltide.domain import HEALTH_WINDOW, STANDARD_LAG, ZONE_WINDOW
 from parceltide.functions.expressions import named
-from parceltide.functions.times import from_micros, interval_text
+from parceltide.functions.times import interval_text
 from parceltide.operators import views
+from parceltide.operators.broadcast import earliest
 from parceltide.operators.catalog import SELLER_ALERTS, SELLER_HEALTH, ZONE_STATUS
+from parceltide.result_store import view_table
 from parceltide.sources.tables import MAX_SCATTERED_WRITES
 from parceltide.streaming.job import StreamingJob
-from parceltide.streaming.live_views import view_table
 from parceltide.streaming.revisions import revise_alerts
 
 
@@ -51,11 +52,8 @@ class MovingSellerViews(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         health, alerts = self.tables.values()
-        if self.store_stateful(batch, batch_id, health).row_count:
-            earliest = health.history(batch_id, batch_id).selectExpr("unix_micros(min(window_start))").first()[0]
-            revise_alerts(health, alerts, batch_id, from_micros(earliest))
-        elif not alerts.latest():
-            revise_alerts(health, alerts, batch_id, None)
+        if self.store_stateful(batch, batch_id, health).row_count or not alerts.latest():
+            revise_alerts(health, alerts, batch_id, earliest(health.history(batch_id, batch_id), "window_start"))
         for table in self.tables.values():
             table.compact(MAX_SCATTERED_WRITES)
 

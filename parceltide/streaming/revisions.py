@@ -18,8 +18,10 @@ from parceltide.domain import ACTIVITY, HEALTH_WINDOW, ORDERS, SCANS, SHIPMENTS,
 from parceltide.functions.expressions import named
 from parceltide.functions.times import floor_moment
 from parceltide.operators import views
+from parceltide.operators.broadcast import earliest
 from parceltide.operators.dedup import first_per_key
 from parceltide.operators.deliveries import IS_DELIVERY, match_deliveries
+from parceltide.operators.events import union_all
 from parceltide.operators.joins import lookup
 from parceltide.session import cached
 from parceltide.sources.tables import KeyedTable
@@ -28,9 +30,7 @@ from parceltide.streaming.event_log import EventLog
 
 def _of_orders(rows: DataFrame, *mentions: DataFrame) -> DataFrame:
     """The rows whose ``order_id`` occurs in any of ``mentions``."""
-    ids = mentions[0].select("order_id")
-    for more in mentions[1:]:
-        ids = ids.union(more.select("order_id"))
+    ids = union_all(mention.select("order_id") for mention in mentions)
     return lookup(rows, ids.distinct(), ["order_id"], "left_semi")
 
 
@@ -78,9 +78,9 @@ def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
     ):
         matched = match_deliveries(orders, scans, within=["sign"])
         with cached(matched.groupBy(*SLA_KEY).agg(*views.sla_sums("sign"))) as increments:
-            # Once they are counted Spark knows their size, and broadcasts their keys if they are few.
-            increments.count()
-            totals = _added(increments, table.read(matching=increments), SLA_KEY)
+            # This also fills the cache, so Spark knows the size and broadcasts the keys if they are few.
+            oldest = earliest(increments, "window_start")
+            totals = _added(increments, table.read(since=oldest, matching=increments), SLA_KEY)
             table.upsert(views.sla_from_totals(totals), batch_id)
 
 
@@ -93,7 +93,8 @@ def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int) -> No
     order_columns, shipment_columns = views.ALERT_INPUTS
     old_orders = _of_orders(log.admitted_before(ORDERS, batch_id), new_shipments).selectExpr(*order_columns)
     old_shipments = _of_orders(log.admitted_before(SHIPMENTS, batch_id), new_orders, new_shipments)
-    with cached(old_orders), cached(new_shipments.union(old_shipments).selectExpr(*shipment_columns).distinct()) as shipments:
+    shipments = new_shipments.union(old_shipments).selectExpr(*shipment_columns).distinct()
+    with cached(old_orders), cached(shipments):
         orders = new_orders.selectExpr(*order_columns).union(old_orders).distinct()
         alerts = views.shipment_alerts(orders, shipments)
         changes = _or_deleted(alerts, views.missing_shipment_alerts(old_orders), alerts.columns)

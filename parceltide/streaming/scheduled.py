@@ -9,17 +9,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parceltide.domain import ORDERS, SCANS
+from parceltide.domain import ORDERS, RECONCILE_EVERY, SCANS, SYNC_EVERY
 from parceltide.functions.times import EPOCH
 from parceltide.operators.catalog import FULFILLMENT_SLA
 from parceltide.operators.events import of_topic
+from parceltide.result_store import ResultStore, as_stored_sla
 from parceltide.sources.tables import MAX_SCATTERED_WRITES
-from parceltide.store import ResultStore, as_stored_sla
 from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.live_views import LiveViews
 
-SYNC_EVERY = timedelta(seconds=30)
-RECONCILE_EVERY = timedelta(minutes=5)
+# Each recompute repeats every key, so its table is worth compacting much sooner than others.
 _MAX_RECOMPUTES = 4
 
 
@@ -53,7 +52,6 @@ class SlaCheck(_StoreJob):
         raw = events.read(last=covered)
         self.store.recompute(of_topic(raw, ORDERS), of_topic(raw, SCANS), covered)
         self.store.reconcile(events.marks(covered).get("time", EPOCH), covered)
-        # Each recompute repeats every key, so this table is worth compacting much sooner than others.
         self.store.recomputed.compact(_MAX_RECOMPUTES)
 
 

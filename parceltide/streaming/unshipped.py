@@ -26,6 +26,7 @@ class UnshippedAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = SHIPPING_LIMIT):
         super().__init__(spark, folder)
         self.limit = limit
+        self.settings = {"limit": limit}
         self.orders = KeyedTable(spark, f"{folder}/order_times", ["order_id"], time="due_at")
         self.alerts = KeyedTable(spark, f"{folder}/unshipped_alerts", ["order_id"])
 

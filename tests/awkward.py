@@ -35,7 +35,12 @@ _SELLERS = (BUSIEST_SELLER, "s2", "S2", "")
 _CATEGORIES = ("computers_accessories", "health_beauty", "health_beauty ")
 _STATES = ("SP", "SP", "RJ", "É😀")
 _PLAIN_ORDERS = pa.schema(
-    {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_orderdate": pa.timestamp("us"), "o_orderpriority": pa.string()}
+    {
+        "o_orderkey": pa.int64(),
+        "o_custkey": pa.int64(),
+        "o_orderdate": pa.timestamp("us"),
+        "o_orderpriority": pa.string(),
+    }
 )
 _SETTINGS = (
     '{"active": true}',
@@ -131,8 +136,13 @@ class _Generator(random.Random):
 
     def sla_key(self) -> dict:
         start = utc(2025, 2, 26) + self.randint(-2, 2) * 5 * MINUTE
-        labels = {"seller_id": self.choice(_SELLERS[:3]), "product_category": "toys", "state_code": self.choice(_STATES)}
-        return {"window_start": start, "window_end": start + self.pick(5, 5, 5, 6) * MINUTE, **labels}
+        return {
+            "window_start": start,
+            "window_end": start + self.pick(5, 5, 5, 6) * MINUTE,
+            "seller_id": self.choice(_SELLERS[:3]),
+            "product_category": "toys",
+            "state_code": self.choice(_STATES),
+        }
 
     def sla_write(self, number: int) -> dict:
         counts = {f"{name}_count": self.randrange(3) for name in ("orders_placed", "within_sla", "breached_sla")}
@@ -146,9 +156,9 @@ class _Generator(random.Random):
             key, delta = self.sla_key(), self.randrange(4)
             checked_at = _DAYS[0] + self.randrange(6) * (DAY - MICROSECOND)
             status = "diverged" if delta else self.pick("within_tolerance", "converged", "Diverged")
-            verdict = {"streaming_value": 0, "batch_value": delta, "abs_delta": delta, "late_event_ids": [], "status": status}
+            verdict = {"streaming_value": 0, "batch_value": delta, "abs_delta": delta, "late_event_ids": []}
             identity = (checked_at, key["window_start"], key["seller_id"], key["state_code"])
-            rows[identity] = {"checked_at": checked_at, **key, **verdict}
+            rows[identity] = {"checked_at": checked_at, **key, **verdict, "status": status}
         return list(rows.values())
 
     def plain_order(self, number: int) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from parceltide.domain import ACTIVITY, FINAL_STATUSES, ORDERS, SCANS, SHIPMENTS
 from parceltide.functions.times import utc
-from parceltide.sources.schemas import TABLE_SCHEMAS
+from parceltide.schemas import TABLE_SCHEMAS
 
 START = utc(2024, 1, 8, 9)
 
@@ -58,7 +58,8 @@ def message(topic: str, payload: dict | str | None, appended_at: datetime = STAR
     """A broker message that carries an event, or any text."""
     if isinstance(payload, dict):
         payload = json.dumps(payload, default=lambda v: v.isoformat() if isinstance(v, datetime) else float(v))
-    return {"message_id": next(_numbers), "topic": topic, "partition_no": 0, "appended_at": appended_at, "payload": payload}
+    place = {"message_id": next(_numbers), "topic": topic, "partition_no": 0}
+    return {**place, "appended_at": appended_at, "payload": payload}
 
 
 def arrow(name: str, rows: list[dict]) -> pa.Table:

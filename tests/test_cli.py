@@ -6,7 +6,7 @@ import pytest
 
 from parceltide import cli
 from parceltide.domain import ORDERS, SCANS
-from parceltide.store import ResultStore
+from parceltide.result_store import ResultStore
 from parceltide.streaming.live_views import LiveViewsFromMessages
 from tests.builders import at, feed, message, order, scan, values
 

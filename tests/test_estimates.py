@@ -22,6 +22,11 @@ def large_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(params=["awkward_dir", "large_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def grouped(data_dir, sql):
     """The last column's values, listed under the other columns."""
     groups = defaultdict(list)
@@ -37,19 +42,19 @@ def assert_quantile(estimate, exact, share, error):
     assert sum(value <= estimate for value in exact) >= (share - error) * len(exact) - 1
 
 
-def test_arrival_delay_quantiles_are_within_their_rank_error(spark, large_dir):
-    exact = grouped(large_dir, lateness_sql.ARRIVAL_DELAYS)
-    estimates = lateness.arrival_delay_quantiles(spark, large_dir).collect()
+def test_arrival_delay_quantiles_are_within_their_rank_error(spark, any_dir):
+    exact = grouped(any_dir, lateness_sql.ARRIVAL_DELAYS)
+    estimates = lateness.arrival_delay_quantiles(spark, any_dir).collect()
     assert len(estimates) == 4 * len(exact)
     for row in estimates:
         assert row.row_count == len(exact[row.topic, row.day])
         assert_quantile(row.delay_seconds, exact[row.topic, row.day], row.percentile / 100, 0.002)
 
 
-def test_delivery_time_quantiles_are_within_their_rank_error(spark, large_dir):
-    hours = f"SELECT product_category, state_code, door_hours FROM ({analytics_sql.ORDER_OUTCOMES}) WHERE door_hours >= 0"
-    exact = grouped(large_dir, hours)
-    estimates = analytics.delivery_time_quantiles(spark, large_dir).collect()
+def test_delivery_time_quantiles_are_within_their_rank_error(spark, any_dir):
+    hours = f"SELECT product_category, state_code, door_hours FROM ({analytics_sql.ORDER_OUTCOMES})"
+    exact = grouped(any_dir, f"{hours} WHERE door_hours >= 0")
+    estimates = analytics.delivery_time_quantiles(spark, any_dir).collect()
     assert len(estimates) == len(exact)
     for category, state, order_count, *quantiles in estimates:
         assert order_count == len(exact[category, state])
@@ -57,10 +62,10 @@ def test_delivery_time_quantiles_are_within_their_rank_error(spark, large_dir):
             assert_quantile(estimate, exact[category, state], share, 0.005)
 
 
-def test_hot_keys_has_all_heavy_values_and_no_light_one(spark, large_dir):
-    found = quality.hot_keys(spark, large_dir).collect()
+def test_hot_keys_has_all_heavy_values_and_no_light_one(spark, any_dir):
+    found = quality.hot_keys(spark, any_dir).collect()
     for topic, column in quality.WATCHED_KEYS:
-        exact = Counter(grouped(large_dir, f"SELECT {column} FROM {topic} WHERE {column} IS NOT NULL")[()])
+        exact = Counter(grouped(any_dir, f"SELECT {column} FROM {topic} WHERE {column} IS NOT NULL")[()])
         total = exact.total()
         reported = [row for row in found if row.key_column == f"{topic}.{column}"]
         assert {row.key_value for row in reported} >= {value for value, rows in exact.items() if rows >= 0.01 * total}
@@ -77,7 +82,8 @@ def odds_by_walking(scans):
             parcels[row["shipment_id"]].append(row)
     for rows in parcels.values():
         zone = max((row["delivery_zone"] for row in rows if row["delivery_zone"] is not None), default=None)
-        for (_, source), (_, target) in pairwise(sorted({(r["scanned_at"], SCAN_STATUSES.index(r["status"])) for r in rows})):
+        steps = sorted({(row["scanned_at"], SCAN_STATUSES.index(row["status"])) for row in rows})
+        for (_, source), (_, target) in pairwise(steps):
             if SCAN_STATUSES[source] in FINAL_STATUSES:
                 break
             moves[zone][source, target] += 1
@@ -100,7 +106,8 @@ def test_outcome_odds_equal_a_long_walk(spark, awkward_tables):
         for zone, statuses in journeys.items()
         for step, status in enumerate(statuses)
     ]
-    found = {(zone, status): rest for zone, status, *rest in absorption_odds(status_transitions(frame(spark, SCANS, scans))).collect()}
+    result = absorption_odds(status_transitions(frame(spark, SCANS, scans)))
+    found = {(zone, status): rest for zone, status, *rest in result.collect()}
     expected = odds_by_walking(scans)
     assert found == {key: pytest.approx(odds, abs=1e-8) for key, odds in expected.items()}
     assert found["endless loop", "in_transit"] == [1, 0.0, 0.0]
@@ -108,7 +115,8 @@ def test_outcome_odds_equal_a_long_walk(spark, awkward_tables):
 
 def test_breach_risk_beats_the_best_constant_on_later_orders(spark, large_dir):
     risks = dict(analytics.sla_breach_risk(spark, large_dir).collect())
-    later = [row for row in query(large_dir, analytics_sql.ORDER_OUTCOMES).to_pylist() if row["event_time"] >= analytics.TRAINING_CUT]
+    orders = query(large_dir, analytics_sql.ORDER_OUTCOMES).to_pylist()
+    later = [row for row in orders if row["event_time"] >= analytics.TRAINING_CUT]
     assert risks.keys() == {row["order_id"] for row in later}
     assert all(0 <= risk <= 1 for risk in risks.values())
     due = [row for row in later if row["sla_deadline_at"] and row["sla_deadline_at"] < utc(2025, 3, 31)]

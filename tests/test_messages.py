@@ -8,10 +8,10 @@ import pytest
 from parceltide.domain import ACTIVITY, ORDERS, SCANS, TOPICS
 from parceltide.functions.times import SECOND, floor_to, utc
 from parceltide.operators.events import conform, of_topic
+from parceltide.operators.messages import decode, encode
 from parceltide.plans import transport, transport_sql
+from parceltide.schemas import EVENT_SCHEMAS, MESSAGES, TIME
 from parceltide.sources.datasets import read_table
-from parceltide.sources.messages import decode, encode
-from parceltide.sources.schemas import EVENT_SCHEMAS, MESSAGES, TIME
 from parceltide.sources.streams import from_kafka_records, to_kafka_records
 from tests.builders import at, frame, message, order, values
 from tests.comparison import assert_same_rows, query

@@ -7,22 +7,11 @@ import pytest
 from parceltide.domain import ORDERS, SCANS
 from parceltide.operators import views
 from parceltide.operators.catalog import ZONE_STATUS
-from parceltide.operators.events import stack_topics
-from parceltide.operators.lateness import mark_late
-from parceltide.operators.reconcile import (
-    Check,
-    GateFailed,
-    as_audit_rows,
-    attribute_late_events,
-    enforce,
-    gate,
-    reconcile,
-)
-from parceltide.plans import reconciliation, store, transport
-from parceltide.store import ResultStore, sync_finished_windows
-from parceltide.streaming.live_views import view_table
+from parceltide.operators.reconcile import Check, GateFailed, enforce, gate, reconcile
+from parceltide.plans import reconciliation, reconciliation_sql, store, transport
+from parceltide.result_store import ResultStore, sync_finished_windows, view_table
 from tests.builders import at, frame, order, scan, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, query
 
 
 def side(spark, **within):
@@ -66,7 +55,8 @@ def test_a_key_goes_from_clean_to_diverged_to_converged(spark, tmp_path, caplog)
     ResultStore(spark, tmp_path).reconcile(at(hours=3))
 
     audit = ResultStore(spark, tmp_path).audit.table.read()
-    assert [status for _, status in values(audit, "checked_at", "status")] == ["within_tolerance", "diverged", "converged"]
+    statuses = [status for _, status in values(audit, "checked_at", "status")]
+    assert statuses == ["within_tolerance", "diverged", "converged"]
     assert [record.getMessage() for record in caplog.records if record.levelno == logging.ERROR] == [
         "Reconciliation gate failed: audit_rows=1 diverged_windows=1 max_abs_delta=1"
     ]
@@ -77,13 +67,12 @@ def test_an_empty_view_writes_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_the_audit_can_name_the_dropped_events(spark):
-    orders = frame(spark, ORDERS, [order("lost"), order("fine", seller_id="s2")])
-    scans = [scan("fine", at(hours=5)), scan("lost", at(hours=1), produced_at=at(hours=6), event_id="slow")]
-    log = stack_topics({ORDERS: orders, SCANS: frame(spark, SCANS, scans)})
-    whole = views.fulfillment_sla(orders, frame(spark, SCANS, scans))
-    audit = as_audit_rows(reconcile(whole, whole), at(), attribute_late_events(mark_late(log)))
-    assert values(audit, "seller_id", "late_event_ids") == [("s1", ["slow"]), ("s2", [])]
+def test_the_audit_can_name_the_dropped_events(spark, awkward_dir, tmp_path):
+    reconciliation.reconciliation_run(spark, awkward_dir, str(tmp_path), explain=True)
+    audit = ResultStore(spark, tmp_path).audit.table.read()
+    explained = audit.where("status = 'diverged' OR size(late_event_ids) > 0")
+    expected = query(awkward_dir, reconciliation_sql.LATE_EVENT_ATTRIBUTION)
+    assert_same_rows(explained.select(*expected.column_names), expected)
 
 
 def test_a_poll_resumes_from_the_cursor_and_never_revises(spark, tmp_path):

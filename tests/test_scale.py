@@ -4,17 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from parceltide.domain import ORDERS, SCANS
-from parceltide.operators import views
+from parceltide.operators import deliveries, views
+from parceltide.operators.broadcast import broadcast_if_small
 from parceltide.operators.deliveries import find_crowded, match_deliveries
-from parceltide.operators.joins import broadcast_if_small, lookup
+from parceltide.operators.joins import lookup
 from parceltide.operators.lateness import mark_late
 from parceltide.operators.running import running
-from parceltide.plans import analytics, store
+from parceltide.plans import analytics, live, reconciliation, store
 from parceltide.plans import views as view_jobs
 from parceltide.session import work_folder
 from parceltide.sources.datasets import read_log, read_table, read_tables
 from tests.builders import values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, query
+from tests.stated import STATED
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,7 +42,8 @@ def test_an_order_id_that_floods_both_sides_is_counted_without_its_ten_billion_p
     )
     scans = flood.selectExpr("order_id", "moment AS scanned_at", "true AS is_final", "'delivered' AS status")
     on_time = size * (size + 1) // 2
-    assert values(views.fulfillment_sla(orders, scans), *views.SLA_COUNTS) == [(size**2, size**2, on_time, size**2 - on_time)]
+    counts = values(views.fulfillment_sla(orders, scans), *views.SLA_COUNTS)
+    assert counts == [(size**2, size**2, on_time, size**2 - on_time)]
 
 
 def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):
@@ -54,6 +57,22 @@ def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):
     assert_same_rows(totals(0), totals(10**9))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reconciliation.batch_recompute_sla,
+        reconciliation.attribute_late_events,
+        reconciliation.reconcile_catch_up,
+        pytest.param(live.stream_fulfillment_sla, marks=pytest.mark.streaming),
+        pytest.param(live.stream_sla_closed_windows, marks=pytest.mark.streaming),
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_gives_the_same_rows_when_many_order_ids_count_as_crowded(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(deliveries, "MAX_JOINED_PAIRS", 2)
+    assert_same_rows(job(spark, awkward_dir), query(awkward_dir, STATED[job]))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark, settings, plan_of):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -79,7 +98,8 @@ def test_only_a_summary_within_the_bound_is_broadcast(spark, settings, plan_of):
 def test_a_bucketed_running_aggregate_equals_one_window(spark, awkward_dir, aggregate, direction):
     scans = read_table(spark, awkward_dir, SCANS).select("delivery_zone", "scanned_at", "record_id")
     window = f"{aggregate}(record_id) OVER (PARTITION BY delivery_zone ORDER BY scanned_at {direction}) AS result"
-    bucketed = running(scans, ["delivery_zone"], "scanned_at", aggregate, "record_id", "result", backwards=direction == "DESC")
+    backwards = direction == "DESC"
+    bucketed = running(scans, ["delivery_zone"], "scanned_at", aggregate, "record_id", "result", backwards=backwards)
     assert_same_rows(bucketed, scans.selectExpr("*", window))
 
 

@@ -20,14 +20,15 @@ from parceltide.operators.catalog import (
 )
 from parceltide.operators.events import time_column
 from parceltide.plans import live, live_sql, reconciliation_sql
+from parceltide.result_store import read_view
+from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.sources.replay import Replay
-from parceltide.sources.schemas import TABLE_SCHEMAS
 from parceltide.sources.streams import log_stream, table_stream
 from parceltide.streaming import live_views
 from parceltide.streaming.closed_windows import ClosedSlaWindows
 from parceltide.streaming.faults import ControlledFaults, StreamingBlackout
 from parceltide.streaming.ingest import TopicIngest
-from parceltide.streaming.live_views import LiveViews, read_view
+from parceltide.streaming.live_views import LiveViews, LiveViewsFromMessages
 from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneView
 from parceltide.streaming.scans import EventDeduplication, ShipmentTracking
 from parceltide.streaming.scheduled import ScheduledReconciliation
@@ -84,7 +85,8 @@ def test_scans_that_are_not_final_move_the_watermark_too(stepper):
     sent = {"produced_at": at(hours=7)}
     job = step([scan(time=at(seconds=1), delivery_zone="at the mark", **sent), scan(delivery_zone="behind", **sent)])
     assert values(job.read(ZONE_STATUS), "delivery_zone") == ["at the mark", "first"]
-    assert values(job.log.dropped(), "delivery_zone", "drop_reason", "watermark_at") == [("behind", "late", at(seconds=1))]
+    dropped = values(job.log.dropped(), "delivery_zone", "drop_reason", "watermark_at")
+    assert dropped == [("behind", "late", at(seconds=1))]
 
 
 def test_a_cut_inside_an_hour_drops_the_same_rows(stepper):
@@ -92,7 +94,22 @@ def test_a_cut_inside_an_hour_drops_the_same_rows(stepper):
     step([scan(time=at(minutes=30)), scan(time=at(minutes=110))])
     same_hour = {"produced_at": at(minutes=115)}
     job = step([scan(time=at(minutes=31), **same_hour), scan(time=at(minutes=24), **same_hour)])
-    assert values(job.read(ZONE_STATUS), "window_start", "delivered_count") == [(at(minutes=30), 2), (at(minutes=110), 1)]
+    zones = values(job.read(ZONE_STATUS), "window_start", "delivered_count")
+    assert zones == [(at(minutes=30), 2), (at(minutes=110), 1)]
+
+
+def test_an_absurd_time_does_not_stop_the_stream(stepper):
+    step = stepper(LiveViewsFromMessages, "topic_messages", views=[ZONE_STATUS])
+    # A time beyond Python's calendar, made up for the test.
+    step([message(SCANS, scan(scanned_at="9999-12-31T23:59:59-03:00", status="in_transit"))])
+    job = step([message(SCANS, scan(), at(hours=1))])
+    assert values(job.log.dropped(), "drop_reason") == ["late"]
+
+
+def test_a_folder_cannot_be_resumed_under_another_lag(stepper):
+    stepper(LiveViews, SCANS, as_log=True, views=[ZONE_STATUS])([scan()])
+    with pytest.raises(ValueError, match="new folder"):
+        stepper(LiveViews, SCANS, as_log=True, views=[ZONE_STATUS], lag=LAGS["fault"])([scan()])
 
 
 def test_sla_windows_are_revised_whichever_side_comes_first(stepper, monkeypatch):
@@ -165,7 +182,8 @@ def test_an_older_scan_never_replaces_a_newer_one(stepper):
     step = stepper(ShipmentTracking, SCANS)
     step([scan(time=at(hours=5))])
     job = step([scan(time=at(hours=1), status="in_transit"), scan(time=at(hours=5), status="out_for_delivery")])
-    assert values(job.read(), "status", "first_scanned_at", "last_scanned_at") == [("delivered", at(hours=1), at(hours=5))]
+    tracked = values(job.read(), "status", "first_scanned_at", "last_scanned_at")
+    assert tracked == [("delivered", at(hours=1), at(hours=5))]
 
 
 def test_seen_events_are_remembered_across_a_crash(stepper):

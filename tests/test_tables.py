@@ -3,8 +3,8 @@
 import pytest
 
 from parceltide.functions.times import EPOCH, SECOND
-from parceltide.operators.joins import literal_rows
-from parceltide.sources.schemas import FLAG, LONG, TEXT, TIME, struct
+from parceltide.operators.broadcast import literal_rows
+from parceltide.schemas import FLAG, LONG, TEXT, TIME, struct
 from parceltide.sources.tables import AppendTable, KeyedTable
 from tests.builders import values
 

@@ -70,7 +70,7 @@ def test_windows_exclude_their_end_and_can_be_widened(spark):
 
 
 def test_percent_goes_half_up_exactly(spark):
-    counts = spark.sql("VALUES (1L, 32L), (23L, 160L), (0L, 0L), (2L, 3L), (3e18::BIGINT, 9e18::BIGINT) AS t(part, whole)")
+    counts = spark.sql(f"VALUES (1, 32), (23, 160), (0, 0), (2, 3), ({3 * 10**18}, {9 * 10**18}) AS t(part, whole)")
     assert values(counts.withColumn("pct", percent("part", "whole")), "pct") == [None, 3.13, 14.38, 33.33, 66.67]
 
 
@@ -83,7 +83,8 @@ def test_health_ratios(spark):
         activity(seller_id="quiet", activity_type="response_sent"),
     ]
     health = views.seller_health(frame(spark, ACTIVITY, rows))
-    assert values(health, "seller_id", "avg_review_score", "response_rate") == [("busy", 5.0, 2.0), ("quiet", None, None)]
+    ratios = values(health, "seller_id", "avg_review_score", "response_rate")
+    assert ratios == [("busy", 5.0, 2.0), ("quiet", None, None)]
 
 
 def test_alerts_need_two_adjacent_low_hours(spark):

@@ -78,17 +78,18 @@ def dark_zones(scans: DataFrame, silence: timedelta = timedelta(hours=2)) -> Dat
     )
     delayed = (
         sent.where("scanned_at < produced_at")
-        .selectExpr("delivery_zone", "record_id", "scanned_at")
+        .groupBy("delivery_zone", "scanned_at")
+        .agg(*named(scans="count(DISTINCT record_id)"))
         .withColumn("cell", floor_to("scanned_at", silence))
     )
     last_sending = """CASE WHEN first_sent IS NULL OR scanned_at < first_sent THEN sent_before
                            WHEN scanned_at > last_sent THEN last_sent END"""
     queues = (
         lookup(delayed, timeline, cell, "inner")
-        .selectExpr("delivery_zone", "record_id", f"{last_sending} AS silent_from")
+        .selectExpr("delivery_zone", "scans", f"{last_sending} AS silent_from")
         .where(filled("silent_from"))
         .groupBy("delivery_zone", "silent_from")
-        .agg(*named(queued="count(DISTINCT record_id)"))
+        .agg(*named(queued="sum(scans)"))
     )
     return (
         gaps.join(queues, ["delivery_zone", "silent_from"], "left")

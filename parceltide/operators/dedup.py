@@ -1,6 +1,6 @@
-"""Choosing one whole row per key.
+"""Repeated rows: choosing one per key, or folding them into a count and back.
 
-All of these are aggregations, so copies collapse inside each task before anything is shuffled.
+These are aggregations, so copies collapse inside each task before anything is shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,31 @@ from parceltide.functions.expressions import filled, named, one_of
 # Copies share an event id. A row without one is an event of its own, named by its message.
 EVENT_IDENTITY = ("event_id", "_anonymous_record")
 
+_COPIES_PER_TASK = 100_000
+
+
+def collapse_copies(rows: DataFrame, count: str = "_copies") -> DataFrame:
+    """Each distinct row once, with how often it occurred.
+
+    Do this before a join. Identical rows compress so well that adaptive execution, which goes
+    by bytes, overlooks a partition that is flooded with them.
+    """
+    return rows.groupBy(*rows.columns).agg(*named(**{count: "count(*)"}))
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Undo :func:`collapse_copies`. A row with very many ``_copies`` is written out by many tasks."""
+    shares = rows.where("_copies > 0").selectExpr(
+        "*", f"explode(sequence(0L, _copies - 1, {_COPIES_PER_TASK}L)) AS _done"
+    )
+    # A number of partitions is given, or they would be merged again for being small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        shares.repartition(tasks, *shares.columns)
+        .selectExpr("*", f"explode(array_repeat(0, int(least(_copies - _done, {_COPIES_PER_TASK})))) AS _copy")
+        .drop("_copies", "_done", "_copy")
+    )
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """Each key's row that sorts first by ``order``, followed by the aggregates in ``totals``."""

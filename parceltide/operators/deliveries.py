@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled, named
 from parceltide.operators.broadcast import broadcast_fetched, fetch_if_small
+from parceltide.operators.dedup import collapse_copies
 from parceltide.operators.events import union_all
 from parceltide.operators.joins import lookup
 from parceltide.operators.running import running
@@ -66,12 +67,11 @@ def joined_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) ->
 def counted_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -> DataFrame:
     """:func:`match_deliveries` for crowded ids: one row per distinct order row, and no pair is formed."""
     group = [name for name in deliveries.columns if name != "scanned_at"]
-    instants = deliveries.groupBy(*group, "scanned_at").agg(*named(_scans="count(*)"))
+    instants = collapse_copies(deliveries, "_scans")
     totals = instants.groupBy(*group).agg(
         *named(_deliveries="sum(_scans)", _timed="sum(IF(scanned_at IS NULL, 0, _scans))")
     )
-    variants = orders.groupBy(*orders.columns).agg(*named(_copies="count(*)"))
-    deadlines = lookup(variants, totals, on).selectExpr("*", "sla_deadline_at AS scanned_at")
+    deadlines = lookup(collapse_copies(orders), totals, on).selectExpr("*", "sla_deadline_at AS scanned_at")
     timed_scans = "IF(scanned_at IS NULL, 0, _scans)"
     return (
         running(union_all([deadlines, instants]), group, "scanned_at", "sum", timed_scans, "_met")

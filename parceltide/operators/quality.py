@@ -91,14 +91,14 @@ def count_violations(rows: DataFrame, rules: Rules) -> DataFrame:
 def broken_references(children: DataFrame, parents: DataFrame, parent: str, copied: str) -> DataFrame:
     """Child messages whose ``<parent>_id`` is unknown, or whose ``<copied>_id`` no row of that parent has.
 
-    Nearly all children agree with a parent and leave at the first join, so only the rest are
-    deduplicated and classified.
+    Nearly all children agree with a parent and leave at the first join, so only the rest are classified.
     """
     parent_id, copied_id = f"{parent}_id", f"{copied}_id"
     link = [parent_id, copied_id]
-    suspects = lookup(
-        children.selectExpr("record_id", "event_id", *link), parents.selectExpr(*link).distinct(), link, "left_anti"
-    ).distinct()
+    messages = children.selectExpr("record_id", "event_id", *link).distinct()
+    links = parents.selectExpr(*link, "true AS _agrees").distinct()
+    # An anti join would be moved below the deduplication, and meet every copy of a message.
+    suspects = lookup(messages, links, link).where("_agrees IS NULL")
     known = parents.selectExpr(parent_id, "true AS _known").distinct()
     return lookup(suspects, known, [parent_id]).selectExpr(
         "record_id",

@@ -14,7 +14,7 @@ from parceltide.operators.deliveries import IS_DELIVERY, match_deliveries
 from parceltide.operators.events import of_topic, union_all
 from parceltide.operators.joins import join_null_safe, lookup
 from parceltide.operators.lateness import admitted
-from parceltide.operators.views import HEALTH_KEY, ZONE_KEY, distinct_shipment_alerts, eligible_orders, with_window_end
+from parceltide.operators.views import HEALTH_KEY, ZONE_KEY, eligible_orders, shipment_alerts, with_window_end
 from parceltide.schemas import AUDIT
 
 WITHIN_TOLERANCE = "within_tolerance"
@@ -158,7 +158,7 @@ def wrong_shipment_alerts(marked_log: DataFrame) -> DataFrame:
     """
 
     def alerts(log: DataFrame, verdict: str) -> DataFrame:
-        raised = distinct_shipment_alerts(of_topic(log, ORDERS), of_topic(log, SHIPMENTS))
+        raised = shipment_alerts(of_topic(log, ORDERS), of_topic(log, SHIPMENTS))
         return raised.selectExpr("*", f"'{verdict}' AS verdict")
 
     both = alerts(admitted(marked_log), "false_alert").union(alerts(marked_log, "missed_alert"))

@@ -108,11 +108,15 @@ def customers_hit_by_breaches(orders: DataFrame, scans: DataFrame) -> DataFrame:
     The counts are exact. Grouping by seller and customer first spreads a large seller over all tasks.
     """
     last_deliveries = scans.where(IS_DELIVERY).groupBy("order_id").agg(*named(last_at="max(scanned_at)"))
-    served = orders.where(filled("seller_id", "customer_id"))
+    served = (
+        orders.where(filled("seller_id", "customer_id"))
+        .groupBy("seller_id", "customer_id", "order_id")
+        .agg(*named(order_rows="count(*)", deadline="min(sla_deadline_at)"))
+    )
     return (
         lookup(served, last_deliveries, ["order_id"])
         .groupBy("seller_id", "customer_id")
-        .agg(*named(order_rows="count(*)", breached="bool_or(last_at > sla_deadline_at)"))
+        .agg(*named(order_rows="sum(order_rows)", breached="bool_or(last_at > deadline)"))
         .groupBy("seller_id")
         .agg(*named(order_rows="sum(order_rows)", customers="count(*)", customers_breached="count_if(breached)"))
     )

@@ -26,6 +26,7 @@ from parceltide.domain import (
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.measures import is_low_score, percent
 from parceltide.functions.times import floor_to, interval_text, shift
+from parceltide.operators.dedup import collapse_copies, expand_copies
 from parceltide.operators.deliveries import CrowdedIds, match_deliveries
 from parceltide.operators.joins import lookup
 
@@ -172,49 +173,46 @@ def shipment_alert(placed_at: str, limit: timedelta = PICKUP_LIMIT) -> Column:
     return F.when(F.expr("shipment_id IS NULL"), "no_shipment_created").when(is_late, "late_pickup")
 
 
-def missing_shipment_alerts(orders: DataFrame) -> DataFrame:
-    """The alert that each order row raises for as long as it has no shipment."""
+def missing_shipment_alerts(orders: DataFrame, *kept: str) -> DataFrame:
+    """The alert that each order row raises for as long as it has no shipment, and any ``kept`` columns."""
     return orders.where(filled("event_time")).selectExpr(
         *_ALERTED_ORDER,
         "CAST(NULL AS TIMESTAMP_LTZ) AS pickup_at",
         "string(NULL) AS shipment_id",
         "'no_shipment_created' AS alert_status",
+        *kept,
     )
 
 
-def booked_shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: timedelta = PICKUP_LIMIT) -> DataFrame:
-    """One row per order row and shipment row of that order that raise an alert together.
+def _counted_shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: timedelta) -> DataFrame:
+    """Each distinct alert, with the number of order-shipment pairs that raise it in ``_copies``.
 
     Shipments are first held against their order's earliest row, so that those on time, which
-    are nearly all, are never paired with the copies of an order.
+    are nearly all, are never paired with anything.
     """
-    placed = orders.where(filled("event_time")).selectExpr(*_ALERTED_ORDER)
-    earliest = placed.groupBy("order_id").agg(*named(_earliest="min(order_placed_at)"))
-    bookings = shipments.selectExpr("order_id", "actual_pickup_at AS pickup_at", "shipment_id")
+    order_columns, shipment_columns = ALERT_INPUTS
+    placed = collapse_copies(orders.where(filled("event_time")).selectExpr(*order_columns))
+    bookings = collapse_copies(shipments.selectExpr(*shipment_columns), "_bookings")
+    unshipped = lookup(placed, shipments.select("order_id").distinct(), ["order_id"], "left_anti")
+
+    earliest = orders.groupBy("order_id").agg(*named(_earliest="min(event_time)"))
     suspects = (
         lookup(bookings, earliest, ["order_id"], "inner")
+        .withColumnRenamed("actual_pickup_at", "pickup_at")
         .where(F.isnotnull(shipment_alert("_earliest", limit)))
-        .drop("_earliest")
     )
-    return (
-        placed.join(suspects, "order_id")
-        .withColumn("alert_status", shipment_alert("order_placed_at", limit))
+    late = (
+        lookup(placed, suspects, ["order_id"], "inner")
+        .withColumn("alert_status", shipment_alert("event_time", limit))
         .where(filled("alert_status"))
+        .selectExpr(*_ALERTED_ORDER, "pickup_at", "shipment_id", "alert_status", "_copies * _bookings AS _copies")
     )
+    return late.union(missing_shipment_alerts(unshipped, "_copies"))
 
 
 def shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: timedelta = PICKUP_LIMIT) -> DataFrame:
-    """Every alert for a missing or late shipment, before it is spread over windows."""
-    unshipped = lookup(orders, shipments.select("order_id").distinct(), ["order_id"], "left_anti")
-    return missing_shipment_alerts(unshipped).unionByName(booked_shipment_alerts(orders, shipments, limit))
-
-
-def distinct_shipment_alerts(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each of the :func:`shipment_alerts` once. Copies are removed before they can multiply."""
-    order_columns, shipment_columns = ALERT_INPUTS
-    return shipment_alerts(
-        orders.selectExpr(*order_columns).distinct(), shipments.selectExpr(*shipment_columns).distinct()
-    )
+    """Every distinct alert for a missing or late shipment, before it is spread over windows."""
+    return _counted_shipment_alerts(orders, shipments, limit).drop("_copies")
 
 
 def in_alert_windows(
@@ -235,14 +233,14 @@ def late_shipments(
 ) -> DataFrame:
     """Orders with no shipment, or with a pickup more than ``limit`` after them, in sliding windows.
 
-    The windows are added last, so only alerts are multiplied and nothing multiplied is shuffled.
+    Repeated rows repeat their alerts. Repeats and windows are added last, so nothing multiplied is shuffled.
     """
-    return in_alert_windows(shipment_alerts(orders, shipments, limit), window, slide)
+    return in_alert_windows(expand_copies(_counted_shipment_alerts(orders, shipments, limit)), window, slide)
 
 
 def distinct_late_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each row of :func:`late_shipments` once, as a keyed table holds them."""
-    return in_alert_windows(distinct_shipment_alerts(orders, shipments))
+    return in_alert_windows(shipment_alerts(orders, shipments))
 
 
 def zone_totals(scans: DataFrame, window: timedelta = ZONE_WINDOW) -> DataFrame:

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parceltide.domain import ACTIVITY, HEALTH_WINDOW, ORDERS, SCANS, SHIPMENTS, SLA_KEY, ZONE_WINDOW
-from parceltide.functions.expressions import named
+from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import floor_moment
 from parceltide.operators import views
 from parceltide.operators.broadcast import earliest
@@ -27,11 +28,23 @@ from parceltide.session import cached
 from parceltide.sources.tables import KeyedTable
 from parceltide.streaming.event_log import EventLog
 
+# The most events in a batch whose order ids are broadcast, as one 8-byte hash each.
+MAX_BROADCAST_BATCH = 4_000_000
 
-def _of_orders(rows: DataFrame, *mentions: DataFrame) -> DataFrame:
-    """The rows whose ``order_id`` occurs in any of ``mentions``."""
-    ids = union_all(mention.select("order_id") for mention in mentions)
-    return lookup(rows, ids.distinct(), ["order_id"], "left_semi")
+
+def _history_of(log: EventLog, topic: str, batch_id: int, *mentions: DataFrame) -> DataFrame:
+    """The topic's earlier rows for the order ids in ``mentions``, which are parts of the batch.
+
+    Ids are compared by hash. A collision brings in an order whose result is then found unchanged.
+    """
+    hashed = "xxhash64(order_id) AS _hash"
+    hashes = union_all(rows.where(filled("order_id")).selectExpr(hashed) for rows in mentions)
+    earlier = log.admitted_before(topic, batch_id).where(filled("order_id")).selectExpr("*", hashed)
+    if log.table.committed(batch_id).row_count <= MAX_BROADCAST_BATCH:
+        touched = earlier.join(F.broadcast(hashes), "_hash", "left_semi")
+    else:
+        touched = lookup(earlier, hashes.distinct(), ["_hash"], "left_semi")
+    return touched.drop("_hash")
 
 
 def _added(increments: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,8 +83,8 @@ def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
     def now_and_before(new: DataFrame, old: DataFrame, *columns: str) -> DataFrame:
         return new.selectExpr(*columns, "1 AS sign").union(old.selectExpr(*columns, "explode(array(1, -1))"))
 
-    old_orders = _of_orders(views.eligible_orders(log.admitted_before(ORDERS, batch_id)), new_deliveries)
-    old_deliveries = _of_orders(log.admitted_before(SCANS, batch_id).where(IS_DELIVERY), new_orders, new_deliveries)
+    old_orders = views.eligible_orders(_history_of(log, ORDERS, batch_id, new_deliveries))
+    old_deliveries = _history_of(log, SCANS, batch_id, new_orders, new_deliveries).where(IS_DELIVERY)
     with (
         cached(now_and_before(new_orders, old_orders, "order_id", "sla_deadline_at", *SLA_KEY)) as orders,
         cached(now_and_before(new_deliveries, old_deliveries, "order_id", "scanned_at", "is_final", "status")) as scans,
@@ -91,12 +104,11 @@ def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int) -> No
         table.upsert(views.distinct_late_shipments(new_orders, new_shipments), batch_id)
         return
     order_columns, shipment_columns = views.ALERT_INPUTS
-    old_orders = _of_orders(log.admitted_before(ORDERS, batch_id), new_shipments).selectExpr(*order_columns)
-    old_shipments = _of_orders(log.admitted_before(SHIPMENTS, batch_id), new_orders, new_shipments)
-    shipments = new_shipments.union(old_shipments).selectExpr(*shipment_columns).distinct()
+    old_orders = _history_of(log, ORDERS, batch_id, new_shipments).selectExpr(*order_columns)
+    old_shipments = _history_of(log, SHIPMENTS, batch_id, new_orders, new_shipments)
+    shipments = new_shipments.union(old_shipments).selectExpr(*shipment_columns)
     with cached(old_orders), cached(shipments):
-        orders = new_orders.selectExpr(*order_columns).union(old_orders).distinct()
-        alerts = views.shipment_alerts(orders, shipments)
+        alerts = views.shipment_alerts(new_orders.selectExpr(*order_columns).union(old_orders), shipments)
         changes = _or_deleted(alerts, views.missing_shipment_alerts(old_orders), alerts.columns)
         table.upsert(views.in_alert_windows(changes), batch_id)
 

@@ -14,6 +14,7 @@ from parceltide.plans import analytics, live, reconciliation, store
 from parceltide.plans import views as view_jobs
 from parceltide.session import work_folder
 from parceltide.sources.datasets import read_log, read_table, read_tables
+from parceltide.streaming import revisions
 from tests.builders import values
 from tests.comparison import assert_same_rows, query
 from tests.stated import STATED
@@ -68,8 +69,9 @@ def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):
     ],
     ids=lambda job: job.__name__,
 )
-def test_a_job_gives_the_same_rows_when_many_order_ids_count_as_crowded(spark, awkward_dir, monkeypatch, job):
+def test_a_job_is_as_exact_on_its_paths_for_crowded_ids_and_large_batches(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(deliveries, "MAX_JOINED_PAIRS", 2)
+    monkeypatch.setattr(revisions, "MAX_BROADCAST_BATCH", 0)
     assert_same_rows(job(spark, awkward_dir), query(awkward_dir, STATED[job]))
 
 

@@ -18,6 +18,7 @@ from parceltide.operators.dedup import collapse_copies
 from parceltide.operators.events import union_all
 from parceltide.operators.joins import lookup
 from parceltide.operators.running import running
+from parceltide.session import durable
 
 # Whether a scan is a hand-over at the door.
 IS_DELIVERY = "is_final AND status = 'delivered'"
@@ -67,11 +68,12 @@ def joined_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) ->
 def counted_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -> DataFrame:
     """:func:`match_deliveries` for crowded ids: one row per distinct order row, and no pair is formed."""
     group = [name for name in deliveries.columns if name != "scanned_at"]
-    instants = collapse_copies(deliveries, "_scans")
+    # Both are read several times below, and each reading would otherwise scan the whole table again.
+    variants, instants = durable(collapse_copies(orders)), durable(collapse_copies(deliveries, "_scans"))
     totals = instants.groupBy(*group).agg(
         *named(_deliveries="sum(_scans)", _timed="sum(IF(scanned_at IS NULL, 0, _scans))")
     )
-    deadlines = lookup(collapse_copies(orders), totals, on).selectExpr("*", "sla_deadline_at AS scanned_at")
+    deadlines = lookup(variants, totals, on).selectExpr("*", "sla_deadline_at AS scanned_at")
     timed_scans = "IF(scanned_at IS NULL, 0, _scans)"
     return (
         running(union_all([deadlines, instants]), group, "scanned_at", "sum", timed_scans, "_met")

@@ -11,10 +11,10 @@ nothing is ever overwritten or deleted. A table has one writer at a time, and id
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import takewhile
+from itertools import accumulate, takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,13 +29,13 @@ from parceltide.operators.joins import join_null_safe
 from parceltide.schemas import FLAG, LONG, TEXT, struct
 from parceltide.sources.files import Folder
 
-# Streaming jobs compact a table once a read of it has to open this many writes.
+# Recent writes are merged once a read of the table has to open this many.
 MAX_SCATTERED_WRITES = 64
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write.
+    """One finished write, or a copy of the writes from ``merged_from`` to ``write_id`` that stands in for them.
 
     ``marks`` are high-water marks over this write and all before it. Jobs keep their cursors
     and clocks there, so that these move in the same step as the rows.
@@ -47,7 +47,7 @@ class Commit:
     schema: StructType
     marks: Mapping[str, datetime]
     committed_at: datetime
-    is_snapshot: bool
+    merged_from: int | None
 
     @classmethod
     def from_json(cls, text: str) -> "Commit":
@@ -62,6 +62,11 @@ class Commit:
         """The content of the commit file, with times in epoch microseconds."""
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, default=to_micros)
 
+    @property
+    def first_write(self) -> int:
+        """The id of the first write that this commit holds."""
+        return self.write_id if self.merged_from is None else self.merged_from
+
     def reaches(self, moment: datetime) -> bool:
         """Whether the table's ``time`` had come this far by the end of this write."""
         return "time" in self.marks and to_micros(self.marks["time"]) >= to_micros(moment)
@@ -92,10 +97,7 @@ class AppendTable:
 
     def commits(self, last: int | None = None) -> Iterator[Commit]:
         """The commits that are on storage now, from write ``last`` backwards. Each is opened when reached."""
-        numbered = ((int(name.partition(".")[0]), name) for name in self.folder.names("commits"))
-        for write_id, name in sorted(numbered, reverse=True):
-            if last is None or write_id <= last:
-                yield self._commit(name)
+        return (self._commit(name) for _, name in self._commit_files(last))
 
     def latest(self, last: int | None = None) -> Commit | None:
         """The newest commit, or the newest up to write ``last``."""
@@ -119,7 +121,7 @@ class AppendTable:
         if write_id is None:
             write_id = latest.write_id + 1 if latest else 0
         if latest is None or write_id > latest.write_id:
-            return self._write(rows, write_id, marks or {}, latest, is_snapshot=False)
+            return self._write(rows, write_id, marks or {}, latest)
         done = self.committed(write_id)
         if done is None:
             raise ValueError(f"Write {write_id} is older than the last write to {self.folder.path}.")
@@ -136,15 +138,29 @@ class AppendTable:
         """The table now, or as of write ``last``; with ``since``, only rows timed from then on."""
         return self._timed_from(self.history(last=last, since=since).drop("write_id"), since)
 
-    def compact(self, min_writes: int = 1) -> None:
-        """Rewrite the table as one snapshot for later reads to start from, if they open ``min_writes`` now."""
+    def compact(self) -> None:
+        """Merge all writes into one."""
+        self._merge(list(self._covering(None, None)), is_whole=True)
+
+    def merge_recent(self) -> None:
+        """Keep the number of writes that a read opens small. Streams call this after every batch.
+
+        The newer half is merged, and an older write only once the newer ones outweigh it. So a
+        row is rewritten a logarithmic number of times, and old data stays apart from new.
+        """
         covering = list(self._covering(None, None))
-        if covering and not covering[0].is_snapshot and len(covering) >= min_writes:
-            latest = covering[0]
-            self._write(self._snapshot_rows(latest.write_id), latest.write_id, {}, latest, is_snapshot=True)
+        if len(covering) >= MAX_SCATTERED_WRITES:
+            newer_rows = list(accumulate(commit.row_count for commit in covering))
+            taken = len(covering) // 2 + 1
+            while taken < len(covering) and covering[taken].row_count <= newer_rows[taken - 1]:
+                taken += 1
+            self._merge(covering[:taken], is_whole=taken == len(covering))
 
     def unused_folders(self, since: datetime | None = None) -> list[str]:
-        """The data folders that ``read(since=since)`` no longer opens, for a retention job to expire."""
+        """The data folders that ``read(since=since)`` no longer opens.
+
+        A retention job may expire them, after a grace period for readers and followers that lag.
+        """
         written = {f"{self.folder.path}/{commit.folder}" for commit in self.commits()}
         return sorted(written - set(self._folders(None, None, since)))
 
@@ -153,24 +169,33 @@ class AppendTable:
         self.folder.create("commits")
         return self.spark.readStream.schema(struct(write_id=LONG)).json(f"{self.folder.path}/commits")
 
+    def _commit_files(self, last: int | None) -> list[tuple[int, str]]:
+        numbered = ((int(name.partition(".")[0]), name) for name in self.folder.names("commits"))
+        return sorted((entry for entry in numbered if last is None or entry[0] <= last), reverse=True)
+
     def _commit(self, name: str) -> Commit:
         if name not in self._parsed:
             self._parsed[name] = Commit.from_json(self.folder.read_text(f"commits/{name}"))
         return self._parsed[name]
 
     def _covering(self, first: int | None, last: int | None) -> Iterator[Commit]:
-        """The commits that hold a range of writes, newest first. A read from the start stops at a snapshot."""
-        for commit in self.commits(last):
-            if first is not None and commit.write_id < first:
-                return
-            if first is None or not commit.is_snapshot:
-                yield commit
-            if first is None and commit.is_snapshot:
+        """The commits that hold a range of writes, newest first. Only a read from the start uses merged copies."""
+        covered_from = None
+        for write_id, name in self._commit_files(last):
+            if first is not None and write_id < first:
                 return
+            if covered_from is None or write_id < covered_from:
+                commit = self._commit(name)
+                if first is None or commit.merged_from is None:
+                    yield commit
+                    covered_from = commit.first_write
 
     def _folders(self, first: int | None, last: int | None, since: datetime | None) -> list[str]:
         recent = takewhile(lambda commit: since is None or commit.reaches(since), self._covering(first, last))
-        return [f"{self.folder.path}/{commit.folder}" for commit in recent if commit.row_count]
+        return self._folders_of(recent)
+
+    def _folders_of(self, commits: Iterable[Commit]) -> list[str]:
+        return [f"{self.folder.path}/{commit.folder}" for commit in commits if commit.row_count]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         latest = self.latest()
@@ -182,8 +207,14 @@ class AppendTable:
         reader = self.spark.read.schema(struct(schema, attempt=TEXT)).option("basePath", f"{self.folder.path}/data")
         return reader.parquet(*folders).selectExpr(*schema.names)
 
-    def _snapshot_rows(self, last: int) -> DataFrame:
-        rows = self.read(last)
+    def _merge(self, commits: Sequence[Commit], is_whole: bool) -> None:
+        if len(commits) > 1:
+            newest, oldest = commits[0], commits[-1]
+            rows = self._merged_rows(self._folders_of(commits), is_whole)
+            self._write(rows, newest.write_id, {}, newest, merged_from=oldest.first_write)
+
+    def _merged_rows(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
+        rows = self._scan(folders).drop("write_id")
         return rows.hint("rebalance", *self._partitions_of(rows))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
@@ -193,7 +224,12 @@ class AppendTable:
         return rows if since is None else rows.where(F.expr(self.time) >= instant(since))
 
     def _write(
-        self, rows: DataFrame, write_id: int, marks: Mapping[str, str], previous: Commit | None, is_snapshot: bool
+        self,
+        rows: DataFrame,
+        write_id: int,
+        marks: Mapping[str, str],
+        previous: Commit | None,
+        merged_from: int | None = None,
     ) -> Commit:
         watched = {**marks, "time": self.time} if self.time else marks
         highest = {name: f"unix_micros(max({value}))" for name, value in watched.items()}
@@ -208,8 +244,9 @@ class AppendTable:
             if seen[name] is not None and (name not in reached or seen[name] > to_micros(reached[name])):
                 reached[name] = from_micros(seen[name])
         schema = struct(**{field.name: field.dataType for field in rows.schema})
-        commit = Commit(write_id, folder, seen["row_count"], schema, reached, datetime.now(timezone.utc), is_snapshot)
-        name = f"{write_id}.snapshot.json" if is_snapshot else f"{write_id}.json"
+        now = datetime.now(timezone.utc)
+        commit = Commit(write_id, folder, seen["row_count"], schema, reached, now, merged_from)
+        name = f"{write_id}.json" if merged_from is None else f"{write_id}.merged-{to_micros(now)}.json"
         self.folder.create("commits")
         self.folder.publish_text(f"commits/{name}", commit.to_json())
         self._parsed[name] = commit
@@ -261,10 +298,12 @@ class KeyedTable(AppendTable):
         if matching is not None:
             versions = join_null_safe(versions, matching.selectExpr(*self.keys), self.keys, "left_semi")
         if len(folders) < 2:
-            # A single write or snapshot has each key once, so it is read without a shuffle.
+            # A single write has each key once, so it is read without a shuffle.
             return versions.drop("write_id")
         order = [self.version, "write_id"] if self.version else ["write_id"]
         return last_per_key(versions, self.keys, order).drop("write_id")
 
-    def _snapshot_rows(self, last: int) -> DataFrame:
-        return self.read(last).selectExpr("*", "false AS _deleted").orderBy(*self.keys)
+    def _merged_rows(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
+        # A deletion has to stay for as long as an older write may hold its key.
+        rows = self._resolve(folders)
+        return (rows.where("NOT _deleted") if is_whole else rows).orderBy(*self.keys)

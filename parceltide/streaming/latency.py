@@ -26,7 +26,7 @@ def view_latency(live: LiveViews, arrivals: DataFrame | None = None) -> DataFram
         for view, table in live.tables.items()
         for topic in view.reads
         for commit in table.commits()
-        if not commit.is_snapshot
+        if commit.merged_from is None
     ]
     visible = literal_rows(live.spark, commits, struct(view_name=TEXT, topic=TEXT, write_id=LONG, visible_at=TIME))
     figures = named(

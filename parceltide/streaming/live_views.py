@@ -17,7 +17,6 @@ from parceltide.operators.catalog import (
 )
 from parceltide.result_store import read_view, view_table
 from parceltide.session import cached, concurrently
-from parceltide.sources.tables import MAX_SCATTERED_WRITES
 from parceltide.streaming import revisions
 from parceltide.streaming.event_log import EventLog
 from parceltide.streaming.ingest import accepted, decoded_stream, message_table, rejected, unseen
@@ -52,10 +51,10 @@ class LiveViews(StreamingJob):
         self.store_events(batch, batch_id)
         concurrently(self.spark, lambda view: self._revise(view, batch_id), _REVISIONS.keys() & self.tables.keys())
         for table in self.tables.values():
-            table.compact(MAX_SCATTERED_WRITES)
+            table.merge_recent()
         if any(len(view.reads) > 1 for view in self.tables):
             # Only the views that join topics read old events.
-            self.log.table.compact(MAX_SCATTERED_WRITES)
+            self.log.table.merge_recent()
 
     def store_events(self, batch: DataFrame, batch_id: int) -> None:
         """Put a batch into the event log."""

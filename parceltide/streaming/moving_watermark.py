@@ -18,7 +18,6 @@ from parceltide.operators import views
 from parceltide.operators.broadcast import earliest
 from parceltide.operators.catalog import SELLER_ALERTS, SELLER_HEALTH, ZONE_STATUS
 from parceltide.result_store import view_table
-from parceltide.sources.tables import MAX_SCATTERED_WRITES
 from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.revisions import revise_alerts
 
@@ -55,7 +54,7 @@ class MovingSellerViews(StreamingJob):
         if self.store_stateful(batch, batch_id, health).row_count or not alerts.latest():
             revise_alerts(health, alerts, batch_id, earliest(health.history(batch_id, batch_id), "window_start"))
         for table in self.tables.values():
-            table.compact(MAX_SCATTERED_WRITES)
+            table.merge_recent()
 
 
 class MovingZoneView(StreamingJob):
@@ -78,4 +77,4 @@ class MovingZoneView(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.tables[ZONE_STATUS])
-        self.tables[ZONE_STATUS].compact(MAX_SCATTERED_WRITES)
+        self.tables[ZONE_STATUS].merge_recent()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled
 from parceltide.operators.dedup import EVENT_IDENTITY, last_per_key, with_event_identity
-from parceltide.sources.tables import MAX_SCATTERED_WRITES, AppendTable, KeyedTable
+from parceltide.sources.tables import AppendTable, KeyedTable
 from parceltide.streaming.job import StreamingJob
 
 
@@ -59,7 +59,7 @@ class ShipmentTracking(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.shipments)
-        self.shipments.compact(MAX_SCATTERED_WRITES)
+        self.shipments.merge_recent()
 
     def read(self) -> DataFrame:
         """Every shipment as last seen."""

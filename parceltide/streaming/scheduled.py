@@ -14,12 +14,11 @@ from parceltide.functions.times import EPOCH
 from parceltide.operators.catalog import FULFILLMENT_SLA
 from parceltide.operators.events import of_topic
 from parceltide.result_store import ResultStore, as_stored_sla
-from parceltide.sources.tables import MAX_SCATTERED_WRITES
 from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.live_views import LiveViews
 
-# Each recompute repeats every key, so its table is worth compacting much sooner than others.
-_MAX_RECOMPUTES = 4
+# Each recompute repeats every key, so its table is worth compacting often.
+_CHECKS_PER_COMPACTION = 4
 
 
 class _StoreJob(StreamingJob):
@@ -36,7 +35,7 @@ class SlaSync(_StoreJob):
         view, target = self.live.tables[FULFILLMENT_SLA], self.store.streamed
         synced, newest = target.latest(), view.latest().write_id
         target.upsert(as_stored_sla(view.changes(synced and synced.write_id + 1, newest)), newest)
-        target.compact(MAX_SCATTERED_WRITES)
+        target.merge_recent()
 
 
 class SlaCheck(_StoreJob):
@@ -52,7 +51,8 @@ class SlaCheck(_StoreJob):
         raw = events.read(last=covered)
         self.store.recompute(of_topic(raw, ORDERS), of_topic(raw, SCANS), covered)
         self.store.reconcile(events.marks(covered).get("time", EPOCH), covered)
-        self.store.recomputed.compact(_MAX_RECOMPUTES)
+        if batch_id % _CHECKS_PER_COMPACTION == _CHECKS_PER_COMPACTION - 1:
+            self.store.recomputed.compact()
 
 
 class ScheduledReconciliation:

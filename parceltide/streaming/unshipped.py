@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parceltide.domain import ORDERS, SHIPMENTS, SHIPPING_LIMIT
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import MICROSECOND, instant, shift
-from parceltide.sources.tables import MAX_SCATTERED_WRITES, KeyedTable
+from parceltide.sources.tables import KeyedTable
 from parceltide.streaming.job import StreamingJob
 
 
@@ -53,7 +53,7 @@ class UnshippedAlerts(StreamingJob):
             f"NOT ({is_late}) AS _deleted",
         )
         self.alerts.upsert(alerts, batch_id)
-        self.alerts.compact(MAX_SCATTERED_WRITES)
+        self.alerts.merge_recent()
 
     def read(self) -> DataFrame:
         """The alerts that hold now."""

@@ -22,9 +22,9 @@ from parceltide.operators.events import time_column
 from parceltide.plans import live, live_sql, reconciliation_sql
 from parceltide.result_store import read_view
 from parceltide.schemas import TABLE_SCHEMAS
+from parceltide.sources import tables as result_tables
 from parceltide.sources.replay import Replay
 from parceltide.sources.streams import log_stream, table_stream
-from parceltide.streaming import live_views
 from parceltide.streaming.closed_windows import ClosedSlaWindows
 from parceltide.streaming.faults import ControlledFaults, StreamingBlackout
 from parceltide.streaming.ingest import TopicIngest
@@ -113,7 +113,7 @@ def test_a_folder_cannot_be_resumed_under_another_lag(stepper):
 
 
 def test_sla_windows_are_revised_whichever_side_comes_first(stepper, monkeypatch):
-    monkeypatch.setattr(live_views, "MAX_SCATTERED_WRITES", 2)
+    monkeypatch.setattr(result_tables, "MAX_SCATTERED_WRITES", 2)
     step = stepper(LiveViews, ORDERS, SCANS, as_log=True, views=[FULFILLMENT_SLA])
     shown = ("seller_id", "orders_placed_count", "within_sla_count", "breached_sla_count")
     job = step([order("a", seller_id="a"), order("quiet", seller_id="quiet")], [scan("b")])

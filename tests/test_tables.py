@@ -5,6 +5,7 @@ import pytest
 from parceltide.functions.times import EPOCH, SECOND
 from parceltide.operators.broadcast import literal_rows
 from parceltide.schemas import FLAG, LONG, TEXT, TIME, struct
+from parceltide.sources import tables
 from parceltide.sources.tables import AppendTable, KeyedTable
 from tests.builders import values
 
@@ -74,15 +75,29 @@ def test_a_recent_read_skips_old_writes_without_reviving_old_versions(spark, tab
 def test_compaction_keeps_the_answer_and_the_change_feed(spark, table):
     table.upsert(rows(spark, ("a", 1), ("b", 1), ("c", 1)))
     table.upsert(rows(spark, ("a", 2), ("b", None)))
-    table.compact(min_writes=3)
+    table.merge_recent()
     assert table.unused_folders() == []
-    table.compact(min_writes=2)
+    table.compact()
     assert len(table.unused_folders()) == table.history().count() == 2
     table.upsert(rows(spark, ("c", 3)))
     assert values(table.read(), "key", "value") == [("a", 2), ("c", 3)]
     assert values(table.changes(first=1), "key", "_deleted") == [("a", False), ("b", True), ("c", False)]
 
 
+def test_merging_recent_writes_leaves_a_large_old_one_alone_and_keeps_deletions(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SCATTERED_WRITES", 3)
+    current = dict.fromkeys("abcdef", 0)
+    table.upsert(rows(spark, *current.items()))
+    for key, value in [("a", None), ("b", 1), ("c", None), ("a", 2)]:
+        table.upsert(rows(spark, (key, value)))
+        table.merge_recent()
+        current[key] = value
+        assert values(table.read(), "key", "value") == [entry for entry in current.items() if entry[1] is not None]
+    assert values(table.history().select("write_id").distinct(), "write_id") == [0, 4]
+    table.compact()
+    assert values(table.history(), "key") == list("abdef")
+
+
 def test_an_unwritten_table_is_readable_only_with_a_schema(spark, tmp_path):
     assert AppendTable(spark, tmp_path, schema=SCHEMA).read().count() == 0
     with pytest.raises(FileNotFoundError):

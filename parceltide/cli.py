@@ -78,6 +78,17 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def _as_typed(value: object) -> str | None:
+    """A default as a user would type it, if it can be typed."""
+    if isinstance(value, tuple):
+        return " ".join(map(_as_typed, value))
+    if isinstance(value, timedelta):
+        return f"{value.total_seconds():g}"
+    if isinstance(value, datetime):
+        return f"{value:%Y-%m-%dT%H:%M}"
+    return str(value) if isinstance(value, (int, float, str)) else None
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A parameter without a default is a positional argument, and any other an option."""
     hint, flag = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
@@ -94,7 +105,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
             type=_READERS.get(inner[0] if inner else hint, str),
             nargs="+" if origin is Sequence else None,
             default=parameter.default,
-            help=None if parameter.default is None else "default: %(default)s",
+            help=(shown := _as_typed(parameter.default)) and f"default: {shown}",
         )
 
 

@@ -10,7 +10,7 @@ from parceltide.domain import LOW_SCORE
 _MEAN_MARGIN = 1e-9
 
 # Quantile sketches are off by at most one in this many ranks.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 
 def percent(part: str, whole: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import types as T
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.times import utc_day
 
-# A frequent-items sketch of this size is off by well under a thousandth of the rows.
-_ITEMS_TRACKED = 10_000
+# Sketches are merged in this many groups first, so that no task has to merge one from every file.
+_MERGE_GROUPS = 256
 
 
 def log_moments(rows: DataFrame, value: Column | str) -> DataFrame:
@@ -51,16 +51,20 @@ def top_seller_share(orders: DataFrame, one_in: int = 10) -> DataFrame:
 def hot_keys(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Every value that holds ``share`` of a column, and perhaps some that hold three quarters of that.
 
-    Each task fills a sketch of fixed size, so the column's values are never shuffled.
+    Each task fills a sketch of fixed size, so the column's values are never shuffled. A value
+    that misses a group's list of leaders is undercounted by at most a tenth of ``share``.
     """
-    cut = 0.75 * share
-    candidates = int(1 / cut) + 1
-    sketch = f"approx_top_k({column}, {candidates}, {max(_ITEMS_TRACKED, 50 * candidates)})"
+    leaders = int(10 / share)
     return (
         rows.where(filled(column))
-        .selectExpr(f"{sketch} AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (key_value, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {cut!r}D * total_rows")
+        .selectExpr(column, f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
+        .groupBy("merge_group")
+        .agg(*named(top=f"approx_top_k({column}, {leaders}, {5 * leaders})", row_count="count(*)"))
+        .selectExpr("flatten(collect_list(top)) AS top", "sum(row_count) AS total_rows")
+        .selectExpr("inline(top) AS (key_value, row_count)", "total_rows")
+        .groupBy("key_value")
+        .agg(*named(estimated_rows="sum(row_count)", total_rows="max(total_rows)"))
+        .where(f"estimated_rows >= {0.75 * share!r}D * total_rows")
     )
 
 

@@ -1,5 +1,6 @@
 """Batch reads and writes of a folder that holds one ``<name>.parquet`` per table."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.session import concurrently
 from parceltide.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, under its declared schema if it has one."""
@@ -23,9 +26,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_by_name(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> dict[str, DataFrame]:
-    """The event tables by topic."""
-    return {topic: read_table(spark, data_dir, topic) for topic in topics}
+def read_by_name(spark: SparkSession, data_dir: str, names: Iterable[str] = TOPICS) -> dict[str, DataFrame]:
+    """Tables under their names, by default the four event tables."""
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def read_log(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> DataFrame:
@@ -51,7 +54,9 @@ def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFram
     target = Folder(spark, folder)
 
     def write(name: str) -> DataFrame:
-        if not target.has(f"{name}.parquet"):
+        if target.has(f"{name}.parquet"):
+            logger.warning("%s/%s.parquet exists already, and is used as it is.", target.path, name)
+        else:
             draft = f"_draft-{uuid4().hex}"
             tables[name].write.parquet(f"{target.path}/{draft}")
             target.move(draft, f"{name}.parquet")

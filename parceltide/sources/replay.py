@@ -5,7 +5,6 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parceltide.functions.expressions import named
 from parceltide.functions.times import HOUR, floor_to
 from parceltide.operators.events import stack_tables
 from parceltide.sources.files import Folder
@@ -68,9 +67,9 @@ class Replay:
 
 
 def _sliced(rows: DataFrame, arrival: str, slices: int) -> DataFrame:
-    """Add ``slice``, cutting at quantiles of the arrival hour. Their state is one count per hour."""
+    """Add ``slice``, cutting at quantiles of the arrival hour, which are read off one count per hour."""
     hours = rows.withColumn("_hour", F.unix_seconds(floor_to(arrival, HOUR)))
-    quantiles = (f"percentile_disc({cut / slices}) WITHIN GROUP (ORDER BY _hour)" for cut in range(1, slices))
-    cuts = hours.agg(*named(cuts=f"array({', '.join(quantiles)})")).first().cuts
-    passed = (f"IF(_hour > {int(cut)}L, 1, 0)" for cut in cuts if cut is not None)
+    shares = [cut / slices for cut in range(1, slices + 1)]
+    cuts = hours.groupBy("_hour").count().agg(F.percentile("_hour", shares, F.col("count"))).first()[0] or []
+    passed = (f"IF(_hour > {int(cut)}L, 1, 0)" for cut in cuts[:-1])
     return hours.selectExpr(*rows.columns, f"{' + '.join(['0', *passed])} AS slice")

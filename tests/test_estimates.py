@@ -9,7 +9,7 @@ import pytest
 
 from parceltide.domain import FINAL_STATUSES, ORDERS, SCAN_STATUSES, SCANS, SHIPMENTS
 from parceltide.functions.times import instant, utc
-from parceltide.operators import forecasts
+from parceltide.operators import forecasts, profiling
 from parceltide.operators.outcome_odds import absorption_odds, status_transitions
 from parceltide.plans import analytics, analytics_sql, lateness, lateness_sql, quality
 from parceltide.sources.datasets import read_tables
@@ -74,6 +74,13 @@ def test_hot_keys_has_all_heavy_values_and_no_light_one(spark, any_dir):
             assert abs(row.estimated_rows - exact[row.key_value]) <= 0.005 * total <= exact[row.key_value]
 
 
+@pytest.mark.parametrize("size", [0, 300_000])
+def test_hot_keys_stand_out_from_more_values_than_a_sketch_holds(spark, size):
+    rows = spark.range(0, size, numPartitions=6).selectExpr("IF(id % 100 = 0, 'hot', string(id)) AS key")
+    found = profiling.hot_keys(rows, "key").collect()
+    assert found == ([("hot", pytest.approx(size / 100, abs=size / 200), size)] if size else [])
+
+
 def odds_by_walking(scans):
     """Count moves parcel by parcel, then take a million steps of each zone's chain."""
     parcels, moves = defaultdict(list), defaultdict(lambda: np.zeros((5, 5)))

@@ -1,14 +1,16 @@
 """The streaming jobs, batch by batch. Every step builds its job anew, as a restarted process would."""
 
 import json
+import random
 import time
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, TOPICS
-from parceltide.functions.times import HOUR, SECOND
+from parceltide.functions.times import EPOCH, HOUR, SECOND
 from parceltide.operators.blackout import Blackout
 from parceltide.operators.catalog import (
     ALL_VIEWS,
@@ -35,6 +37,7 @@ from parceltide.streaming.scheduled import ScheduledReconciliation
 from parceltide.streaming.unshipped import UnshippedAlerts
 from tests.builders import activity, at, feed, frame, message, order, scan, shipment, values
 from tests.comparison import assert_same_rows, query
+from tests.stated import STATED
 
 pytestmark = pytest.mark.streaming
 
@@ -98,6 +101,19 @@ def test_a_cut_inside_an_hour_drops_the_same_rows(stepper):
     assert zones == [(at(minutes=30), 2), (at(minutes=110), 1)]
 
 
+def test_all_views_equal_their_batch_form_wherever_the_stream_is_cut(stepper, awkward_tables, awkward_dir):
+    step = stepper(LiveViews, *TOPICS, as_log=True)
+    rng, batches = random.Random(1), []
+    for topic in TOPICS:
+        rows = sorted(awkward_tables[topic], key=lambda row: row["produced_at"] or EPOCH)
+        cuts = [0, *sorted(rng.sample(range(len(rows)), 3)), len(rows)]
+        batches.append([rows[start:end] for start, end in pairwise(cuts)])
+    for batch in zip(*batches):
+        job = step(*batch)
+    for view, rows in job.read_all().items():
+        assert_same_rows(rows, query(awkward_dir, STATED[getattr(live, f"stream_{view.name}")]))
+
+
 def test_an_absurd_time_does_not_stop_the_stream(stepper):
     step = stepper(LiveViewsFromMessages, "topic_messages", views=[ZONE_STATUS])
     # A time beyond Python's calendar, made up for the test.

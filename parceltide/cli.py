@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``live``, ``gate`` and ``sql``."""
+"""The command line: one command per job, and those of :mod:`parceltide.operations`."""
 
 import argparse
 import inspect
@@ -6,27 +6,28 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parceltide.domain import LAGS
-from parceltide.operators.catalog import register_views
+from parceltide import operations
 from parceltide.operators.reconcile import GateFailed
 from parceltide.plans import analytics, faults, lateness, live, quality, reconciliation, store, transport, views
 from parceltide.session import session_builder
-from parceltide.sources.datasets import read_by_name
-from parceltide.sources.streams import message_stream
-from parceltide.streaming.live_views import LiveViewsFromMessages
-from parceltide.streaming.scheduled import ScheduledReconciliation
 
 logger = logging.getLogger(__name__)
 
-JOBS = {
-    name: function
-    for module in (views, transport, live, store, reconciliation, lateness, faults, quality, analytics)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = _public_functions(views, transport, live, store, reconciliation, lateness, faults, quality, analytics)
 
 
 def seconds(text: str) -> timedelta:
@@ -37,47 +38,6 @@ def seconds(text: str) -> timedelta:
 _READERS = {int: int, float: float, datetime: datetime.fromisoformat, timedelta: seconds}
 
 
-def run_live(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    mode: typing.Literal["standard", "fault"] = "standard",
-    lag: timedelta | None = None,
-    every: timedelta | None = None,
-    reconcile: bool = False,
-) -> None:
-    """Keep all five views live from a folder of messages or from kafka://host:port.
-
-    The lag is that of the mode, unless given. With --every the job runs until it is stopped;
-    without, it catches up and ends. --reconcile also syncs the SLA view every 30 seconds and
-    checks it every 5 minutes.
-    """
-    job = LiveViewsFromMessages(spark, out_dir, lag=LAGS[mode] if lag is None else lag)
-    schedule = ScheduledReconciliation(spark, f"{out_dir}/store", job)
-    query = job.start(message_stream(spark, source), every)
-    if every is not None:
-        if reconcile:
-            schedule.start()
-        spark.streams.awaitAnyTermination()
-        return
-    query.awaitTermination()
-    if reconcile:
-        schedule.sync_now().awaitTermination()
-        schedule.check_now().awaitTermination()
-
-
-def run_gate(spark: SparkSession, data_dir: str, tolerance: int = 0) -> None:
-    """Exit with status 1 if the streamed and the recomputed SLA table disagree."""
-    reconciliation.reconciliation_gate(spark, data_dir, tolerance, enforce=True)
-    logger.info("The gate passed.")
-
-
-def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL over the four event tables and the five views."""
-    register_views(read_by_name(spark, data_dir))
-    return spark.sql(statement)
-
-
 def _as_typed(value: object) -> str | None:
     """A default as a user would type it, if it can be typed."""
     if isinstance(value, tuple):
@@ -114,8 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     units = "Durations are in seconds. Times are ISO 8601, and UTC unless they have an offset."
     parser = argparse.ArgumentParser("parceltide", epilog=units)
     commands = parser.add_subparsers(required=True, metavar="command")
-    functions: dict[str, Callable] = {"live": run_live, "gate": run_gate, "sql": run_sql, **JOBS}
-    for name, function in functions.items():
+    for name, function in (_public_functions(operations) | JOBS).items():
         text, signature = inspect.getdoc(function), inspect.signature(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text, epilog=units)
         command.set_defaults(function=function, save=None, show=0)

@@ -143,3 +143,7 @@ class ResultStore:
         recorded = self.audit.record(verdicts, checked_at, write_id, blame)
         report(recorded, self.check.tolerance)
         return recorded
+
+    def gate(self, tolerance: int = 0) -> DataFrame:
+        """The gate's verdict on the two tables as they are now, whatever the audit says."""
+        return gate(reconcile(self.streamed.read(), self.recomputed.read(), self.check), tolerance)

@@ -21,6 +21,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Spark's legacy timestamp encoding has no statistics, so time filters could not skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

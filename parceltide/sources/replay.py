@@ -13,6 +13,9 @@ from parceltide.sources.tables import AppendTable
 
 DEFAULT_SLICES = 3
 
+# A slice may come out of just a few files. Small row groups let many tasks share them.
+_STAGING_OPTIONS = {"parquet.block.size": 4 * 2**20}
+
 
 class Replay:
     """Feeds tables to file streams in slices of about equal size, each of whole ``arrival`` hours.
@@ -36,7 +39,9 @@ class Replay:
         self.inbox = f"{self.folder.path}/inbox"
         self.columns = {name: rows.columns for name, rows in tables.items()}
         self.slices = slices
-        staging = AppendTable(spark, f"{self.folder.path}/staged", partition_by=["slice", "feed"])
+        staging = AppendTable(
+            spark, f"{self.folder.path}/staged", partition_by=["slice", "feed"], write_options=_STAGING_OPTIONS
+        )
         staged = staging.committed(0) or staging.append(_sliced(stack_tables(tables, "feed"), arrival, slices), 0)
         self._staged = f"staged/{staged.folder}"
         for name, rows in tables.items():

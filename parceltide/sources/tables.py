@@ -87,11 +87,13 @@ class AppendTable:
         time: str | None = None,
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
+        write_options: Mapping[str, int | str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.time = time
         self.partition_by = list(partition_by)
+        self.write_options = write_options or {}
         self._first_schema = schema
         self._parsed: dict[str, Commit] = {}
 
@@ -236,7 +238,8 @@ class AppendTable:
         folder = f"data/write_id={write_id}/attempt={uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(row_count="count(*)", **highest))
-        observed.write.partitionBy(*self._partitions_of(rows)).parquet(f"{self.folder.path}/{folder}")
+        writer = observed.write.options(**self.write_options).partitionBy(*self._partitions_of(rows))
+        writer.parquet(f"{self.folder.path}/{folder}")
 
         seen = observation.get
         reached = dict(previous.marks) if previous else {}

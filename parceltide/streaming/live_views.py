@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parceltide.domain import ACTIVITY, HEALTH_WINDOW, STANDARD_LAG
+from parceltide.domain import ACTIVITY, HEALTH_WINDOW, STANDARD_LAG, TOPICS
 from parceltide.operators.catalog import (
     ALL_VIEWS,
     FULFILLMENT_SLA,
@@ -15,7 +15,9 @@ from parceltide.operators.catalog import (
     ZONE_STATUS,
     View,
 )
+from parceltide.operators.events import of_topic
 from parceltide.result_store import read_view, view_table
+from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.session import cached, concurrently
 from parceltide.streaming import revisions
 from parceltide.streaming.event_log import EventLog
@@ -95,3 +97,8 @@ class LiveViewsFromMessages(LiveViews):
         with cached(batch):
             self.quarantine.append(unseen(rejected(batch), self.quarantine), batch_id)
             self.log.append(unseen(accepted(batch), self.log.table), batch_id)
+
+    def event_tables(self) -> dict[str, DataFrame]:
+        """Every accepted message as a row of its topic's event table, dropped ones included."""
+        events = self.log.table.read().withColumnRenamed("message_id", "record_id")
+        return {topic: of_topic(events, topic).selectExpr(*TABLE_SCHEMAS[topic].names) for topic in TOPICS}

@@ -4,10 +4,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from parceltide import cli
+from parceltide import cli, operations
 from parceltide.domain import ORDERS, SCANS
+from parceltide.plans import views
 from parceltide.result_store import ResultStore
-from parceltide.streaming.live_views import LiveViewsFromMessages
+from parceltide.sources.tables import AppendTable
 from tests.builders import at, feed, message, order, scan, values
 
 
@@ -48,7 +49,21 @@ def test_live_runs_from_messages_to_the_audit(spark, tmp_path):
     out = f"{tmp_path}/out"
     assert cli.main(["live", f"{tmp_path}/topic_messages", out, "--reconcile"], spark) == 0
 
-    job = LiveViewsFromMessages(spark, out)
-    assert values(job.quarantine.read(), "reason") == ["unknown_topic"]
-    assert values(job.log.dropped(), "message_id") == [late["message_id"]]
+    def live_values(column, table):
+        return values(operations.live_sql(spark, out, f"SELECT * FROM {table}"), column)
+
+    assert live_values("within_sla_count", "fulfillment_sla") == [0]
+    assert live_values("reason", "quarantine") == ["unknown_topic"]
+    assert live_values("message_id", "dropped_events") == [late["message_id"]]
     assert values(ResultStore(spark, f"{out}/store").audit.table.read(), "status") == ["diverged"]
+    assert cli.main(["gate", f"{out}/store"], spark) == 1
+
+    assert cli.main(["export_events", out, f"{tmp_path}/data"], spark) == 0
+    assert values(views.fulfillment_sla(spark, f"{tmp_path}/data"), "within_sla_count") == [1]
+
+
+@pytest.mark.streaming
+def test_live_faults_damages_a_folder_of_events(spark, tmp_path):
+    feed(tmp_path, **{SCANS: [scan()]})
+    assert cli.main(["live_faults", f"{tmp_path}/{SCANS}", SCANS, "zone_blackout", f"{tmp_path}/out"], spark) == 0
+    assert values(AppendTable(spark, f"{tmp_path}/out/faulted_events").read(), "delivery_zone") == ["000"]

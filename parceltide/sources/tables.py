@@ -14,7 +14,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import accumulate, takewhile
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -134,7 +134,7 @@ class AppendTable:
 
         ``since`` leaves out the writes from before ``time`` first reached it.
         """
-        return self._scan(self._folders(first, last, since))
+        return self._scan(self._folders(self._covering(first, last, since)))
 
     def read(self, last: int | None = None, since: datetime | None = None) -> DataFrame:
         """The table now, or as of write ``last``; with ``since``, only rows timed from then on."""
@@ -142,15 +142,16 @@ class AppendTable:
 
     def compact(self) -> None:
         """Merge all writes into one."""
-        self._merge(list(self._covering(None, None)), is_whole=True)
+        self._merge(list(self._covering()), is_whole=True)
 
-    def merge_recent(self) -> None:
+    def merge_recent(self, since: datetime | None = None) -> None:
         """Keep the number of writes that a read opens small. Streams call this after every batch.
 
         The newer half is merged, and an older write only once the newer ones outweigh it. So a
-        row is rewritten a logarithmic number of times, and old data stays apart from new.
+        row is rewritten a logarithmic number of times, and old data stays apart from new. Writes
+        from before ``since`` are left alone.
         """
-        covering = list(self._covering(None, None))
+        covering = list(self._covering(since=since))
         if len(covering) >= MAX_SCATTERED_WRITES:
             newer_rows = list(accumulate(commit.row_count for commit in covering))
             taken = len(covering) // 2 + 1
@@ -164,7 +165,7 @@ class AppendTable:
         A retention job may expire them, after a grace period for readers and followers that lag.
         """
         written = {f"{self.folder.path}/{commit.folder}" for commit in self.commits()}
-        return sorted(written - set(self._folders(None, None, since)))
+        return sorted(written - set(self._folders(self._covering(since=since))))
 
     def commit_stream(self) -> DataFrame:
         """A stream with the ``write_id`` of each new commit, for jobs that follow this table."""
@@ -180,23 +181,22 @@ class AppendTable:
             self._parsed[name] = Commit.from_json(self.folder.read_text(f"commits/{name}"))
         return self._parsed[name]
 
-    def _covering(self, first: int | None, last: int | None) -> Iterator[Commit]:
+    def _covering(
+        self, first: int | None = None, last: int | None = None, since: datetime | None = None
+    ) -> Iterator[Commit]:
         """The commits that hold a range of writes, newest first. Only a read from the start uses merged copies."""
         covered_from = None
         for write_id, name in self._commit_files(last):
-            if first is not None and write_id < first:
+            if covered_from is not None and write_id >= covered_from:
+                continue
+            commit = self._commit(name)
+            if (first is not None and write_id < first) or (since is not None and not commit.reaches(since)):
                 return
-            if covered_from is None or write_id < covered_from:
-                commit = self._commit(name)
-                if first is None or commit.merged_from is None:
-                    yield commit
-                    covered_from = commit.first_write
+            if first is None or commit.merged_from is None:
+                yield commit
+                covered_from = commit.first_write
 
-    def _folders(self, first: int | None, last: int | None, since: datetime | None) -> list[str]:
-        recent = takewhile(lambda commit: since is None or commit.reaches(since), self._covering(first, last))
-        return self._folders_of(recent)
-
-    def _folders_of(self, commits: Iterable[Commit]) -> list[str]:
+    def _folders(self, commits: Iterable[Commit]) -> list[str]:
         return [f"{self.folder.path}/{commit.folder}" for commit in commits if commit.row_count]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -212,7 +212,7 @@ class AppendTable:
     def _merge(self, commits: Sequence[Commit], is_whole: bool) -> None:
         if len(commits) > 1:
             newest, oldest = commits[0], commits[-1]
-            rows = self._merged_rows(self._folders_of(commits), is_whole)
+            rows = self._merged_rows(self._folders(commits), is_whole)
             self._write(rows, newest.write_id, {}, newest, merged_from=oldest.first_write)
 
     def _merged_rows(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
@@ -283,7 +283,7 @@ class KeyedTable(AppendTable):
 
     def changes(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """What writes ``first`` to ``last`` did, as rows for another table's :meth:`upsert`."""
-        return self._resolve(self._folders(first, last, None))
+        return self._resolve(self._folders(self._covering(first, last)))
 
     def read(
         self, last: int | None = None, since: datetime | None = None, matching: DataFrame | None = None
@@ -293,7 +293,7 @@ class KeyedTable(AppendTable):
         ``since`` keeps rows timed from then on, and ``matching`` those whose key is among its
         rows. Filters on key columns need neither: Spark pushes them down to the files.
         """
-        current = self._resolve(self._folders(None, last, since), matching)
+        current = self._resolve(self._folders(self._covering(None, last, since)), matching)
         return self._timed_from(current.where("NOT _deleted").drop("_deleted"), since)
 
     def _resolve(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:

@@ -78,18 +78,22 @@ class ClosedSlaWindows(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.pending.append(batch, batch_id)
-        remembered = admitted(self.pending.table.read(since=self.windows.marks(batch_id - 1).get("time")))
-        is_closed = shift("window_start", SLA_WINDOW + self.horizon) <= instant(self._watermark())
-        closing = eligible_orders(of_topic(remembered, ORDERS)).where(is_closed)
-        self.windows.append(sla_within_horizon(closing, of_topic(remembered, SCANS), self.horizon), batch_id)
-
-    def _watermark(self) -> datetime | None:
-        """The slower topic's watermark for the rows that are still to come."""
+        closed_until, watermark = self.windows.marks(batch_id - 1).get("time"), self._watermark(batch_id)
+        if watermark != self._watermark(batch_id - 1) or not self.windows.latest():
+            remembered = admitted(self.pending.table.read(since=closed_until))
+            is_closed = shift("window_start", SLA_WINDOW + self.horizon) <= instant(watermark)
+            closing = eligible_orders(of_topic(remembered, ORDERS)).where(is_closed)
+            self.windows.append(sla_within_horizon(closing, of_topic(remembered, SCANS), self.horizon), batch_id)
+        self.pending.table.merge_recent(since=closed_until)
+
+    def _watermark(self, batch_id: int) -> datetime | None:
+        """The slower topic's watermark for the rows that come after a batch."""
         log, topics = self.pending, (ORDERS, SCANS)
         if self.whole_hours:
-            marks = [latest and latest - log.lag for latest in map(log.greatest_time, topics)]
+            greatest = [log.greatest_time(topic, batch_id) for topic in topics]
+            marks = [time and time - log.lag for time in greatest]
         else:
-            marks = [log.watermark(topic) for topic in topics]
+            marks = [log.watermark(topic, batch_id) for topic in topics]
         return min(marks) if all(marks) else None
 
     def read(self) -> DataFrame:

@@ -57,9 +57,9 @@ class EventLog:
         """The time before which no further row is admitted: now, or as of batch ``last``."""
         return self.table.marks(last).get(f"{topic}_watermark")
 
-    def greatest_time(self, topic: str) -> datetime | None:
-        """The greatest time that the topic has shown."""
-        return self.table.marks().get(f"{topic}_time")
+    def greatest_time(self, topic: str, last: int | None = None) -> datetime | None:
+        """The greatest time that the topic has shown: now, or as of batch ``last``."""
+        return self.table.marks(last).get(f"{topic}_time")
 
     def admitted_in(self, topic: str, batch_id: int) -> DataFrame:
         """The topic's admitted rows of one batch."""

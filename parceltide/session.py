@@ -25,8 +25,9 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Spark's legacy timestamp encoding has no statistics, so time filters could not skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # A micro-batch of the live views compiles more classes than the default cache holds.
+        # Micro-batches repeat their plans: keep the compiled code, across restarts too, and build plans cheaply.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -11,7 +11,7 @@ from parceltide.operators.events import of_topic
 from parceltide.operators.messages import decode
 from parceltide.operators.transport import DEAD_LETTER
 from parceltide.schemas import EVENT_SCHEMAS
-from parceltide.session import cached, concurrently
+from parceltide.session import cached
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.job import StreamingJob
 
@@ -67,8 +67,8 @@ class TopicIngest(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            parts = {self.events: accepted(batch).drop("topic"), self.quarantine: rejected(batch)}
-            concurrently(self.spark, lambda table: table.append(unseen(parts[table], table), batch_id), parts)
+            self.quarantine.append(unseen(rejected(batch), self.quarantine), batch_id)
+            self.events.append(unseen(accepted(batch).drop("topic"), self.events), batch_id)
 
     def read(self) -> DataFrame:
         """The events accepted so far."""

@@ -96,9 +96,7 @@ def broken_references(children: DataFrame, parents: DataFrame, parent: str, copi
     parent_id, copied_id = f"{parent}_id", f"{copied}_id"
     link = [parent_id, copied_id]
     messages = children.selectExpr("record_id", "event_id", *link).distinct()
-    links = parents.selectExpr(*link, "true AS _agrees").distinct()
-    # An anti join would be moved below the deduplication, and meet every copy of a message.
-    suspects = lookup(messages, links, link).where("_agrees IS NULL")
+    suspects = lookup(messages, parents.selectExpr(*link).distinct(), link, "left_anti")
     known = parents.selectExpr(parent_id, "true AS _known").distinct()
     return lookup(suspects, known, [parent_id]).selectExpr(
         "record_id",

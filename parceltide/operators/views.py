@@ -201,8 +201,9 @@ def _counted_shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: tim
         .withColumnRenamed("actual_pickup_at", "pickup_at")
         .where(F.isnotnull(shipment_alert("_earliest", limit)))
     )
+    # A second lookup on the same key would share the first one's stage, and then neither could be split.
     late = (
-        lookup(placed, suspects, ["order_id"], "inner")
+        placed.join(suspects, "order_id")
         .withColumn("alert_status", shipment_alert("event_time", limit))
         .where(filled("alert_status"))
         .selectExpr(*_ALERTED_ORDER, "pickup_at", "shipment_id", "alert_status", "_copies * _bookings AS _copies")

@@ -167,6 +167,15 @@ class AppendTable:
         written = {f"{self.folder.path}/{commit.folder}" for commit in self.commits()}
         return sorted(written - set(self._folders(self._covering(since=since))))
 
+    def unused_commit_files(self, since: datetime | None = None) -> list[str]:
+        """The commit files that can be expired with :meth:`unused_folders`, which keeps their listing short."""
+        files, used = self._commit_files(None), {commit.folder for commit in self._covering(since=since)}
+        return [
+            f"{self.folder.path}/commits/{name}"
+            for write_id, name in files
+            if write_id < files[0][0] and self._commit(name).folder not in used
+        ]
+
     def commit_stream(self) -> DataFrame:
         """A stream with the ``write_id`` of each new commit, for jobs that follow this table."""
         self.folder.create("commits")

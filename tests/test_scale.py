@@ -20,6 +20,12 @@ from tests.comparison import assert_same_rows, query
 from tests.stated import STATED
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -76,18 +82,24 @@ def test_a_job_is_as_exact_on_its_paths_for_crowded_ids_and_large_batches(spark,
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(spark, settings, plan_of):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    settings(NO_BROADCASTS | small_partitions)
+    settings(NO_BROADCASTS | SMALL_PARTITIONS)
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.sum("count"))
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
 
+def test_late_shipments_splits_an_order_id_that_is_sent_over_and_over(spark, settings, plan_of):
+    settings(NO_BROADCASTS | SMALL_PARTITIONS)
+    events = spark.range(0, 60_000, numPartitions=8).selectExpr("string(id) AS id", "timestamp_seconds(id) AS time")
+    labels = (f"id AS {name}" for name in ("seller_id", "state_code", "product_category"))
+    orders = events.selectExpr("IF(hash(id) % 2 = 0, '0', id) AS order_id", "time AS event_time", *labels)
+    shipments = events.selectExpr("id AS order_id", "nullif(id, '0') AS shipment_id", "time AS actual_pickup_at")
+    alerts = views.late_shipments(orders, shipments)
+    assert alerts.toArrow().num_rows == 4 * orders.where("order_id = '0'").count()
+    assert "skew=true" in plan_of(alerts)
+
+
 def test_only_a_summary_within_the_bound_is_broadcast(spark, settings, plan_of):
     settings(NO_BROADCASTS)
     assert "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(spark.range(5), max_rows=5), "id"))

@@ -1,5 +1,7 @@
 """Result tables: what readers see after retries, crashes, deletions and compaction."""
 
+import shutil
+
 import pytest
 
 from parceltide.functions.times import EPOCH, SECOND
@@ -98,6 +100,23 @@ def test_merging_recent_writes_leaves_a_large_old_one_alone_and_keeps_deletions(
     assert values(table.history(), "key") == list("abdef")
 
 
+def test_a_table_works_on_without_what_it_calls_unused(spark, table, tmp_path):
+    for value in range(3):
+        table.upsert(rows(spark, ("a", value, 9 - value)))
+    table.compact()
+    unused = {*table.unused_folders(), *table.unused_commit_files()}
+    assert len(unused) == 5
+
+    def expired(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    kept = KeyedTable(spark, shutil.copytree(table.folder.path, tmp_path / "kept", ignore=expired), ["key"])
+    kept.upsert(rows(spark, ("a", -1)), 2)
+    kept.upsert(rows(spark, ("b", 3)))
+    assert values(kept.read(), "key", "value") == [("a", 2), ("b", 3)]
+    assert kept.marks()["time"] == EPOCH + 9 * SECOND
+
+
 def test_an_unwritten_table_is_readable_only_with_a_schema(spark, tmp_path):
     assert AppendTable(spark, tmp_path, schema=SCHEMA).read().count() == 0
     with pytest.raises(FileNotFoundError):

@@ -44,11 +44,13 @@ class Replay:
         )
         staged = staging.committed(0) or staging.append(_sliced(stack_tables(tables, "feed"), arrival, slices), 0)
         self._staged = f"staged/{staged.folder}"
+        parts = self.folder.names(self._staged)
+        waiting = {feed for part in parts for feed in self.folder.names(f"{self._staged}/{part}")}
         for name, rows in tables.items():
             self.folder.create(f"inbox/{name}")
-            if not staged.row_count:
-                # One empty file still gives the job a batch, in which it creates its tables.
-                rows.write.mode("ignore").parquet(f"{self.inbox}/{name}/empty")
+            if f"feed={name}" not in waiting and not self.folder.names(f"inbox/{name}"):
+                # The table has no rows. An empty file still gives its job a batch, in which to create its tables.
+                rows.write.parquet(f"{self.inbox}/{name}/empty")
 
     def stream(self, name: str) -> DataFrame:
         """One table as a stream."""

@@ -35,6 +35,7 @@ from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneV
 from parceltide.streaming.scans import EventDeduplication, ShipmentTracking
 from parceltide.streaming.scheduled import ScheduledReconciliation
 from parceltide.streaming.unshipped import UnshippedAlerts
+from tests import awkward
 from tests.builders import activity, at, feed, frame, message, order, scan, shipment, values
 from tests.comparison import assert_same_rows, query
 from tests.stated import STATED
@@ -293,6 +294,11 @@ def test_the_moving_watermark_loses_only_rows_from_before_1970_under_an_ample_la
     assert_same_rows(totals, query(awkward_dir, expected))
 
 
+def test_a_topic_without_any_row_gives_an_empty_view(spark, tmp_path):
+    data_dir = awkward.save({ACTIVITY: [activity()], SCANS: []}, tmp_path)
+    assert values(live.stream_views_moving_watermark(spark, data_dir), "view_name") == ["seller_health"]
+
+
 def test_the_latency_report_accounts_for_every_event(spark, awkward_dir, awkward_tables):
     report = {row.view_name: row for row in live.event_to_view_latency(spark, awkward_dir, slices=2).collect()}
     for view in ALL_VIEWS:

@@ -84,9 +84,9 @@ def find_words(texts: pa.Array, kinds: bytes, lower: bool = True) -> Words:
     data, text_starts = buffers(pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, "", "\n"))
     kind = np.frombuffer(b"\0" + data.tobytes().translate(kinds), np.uint8)
     edges = np.flatnonzero(kind[1:] != kind[:-1])
-    opening = np.flatnonzero(kind[edges + 1])
-    starts = edges[opening]
-    return Words(data, text_starts, starts, edges[opening + 1], np.searchsorted(starts, text_starts))
+    opening = slice(None, None, 2) if max(kinds) == 1 else np.flatnonzero(kind[1:][edges] > 0)
+    starts, ends = edges[opening].copy(), edges[1:][opening].copy()
+    return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Token ids of a batch of texts, as little-endian unsigned 32-bit integers, for use inside tasks."""
 
-from itertools import batched, chain, pairwise
+import re
+from collections.abc import Sequence
+from itertools import batched, chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from parceltide.llm.text import BETWEEN_SPACES, buffers, byte_kinds, find_words, to_bounds
 
@@ -13,8 +15,16 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 1 << 27
 _ENTRY_OVERHEAD = 150
 _WORDS_PER_CALL = 512
-_LETTER, _MARK = 1, 2
-_KINDS = np.frombuffer(byte_kinds(rb"[A-Za-z]", rb"[.,]"), np.uint8)
+# Plain words have only ASCII and Latin-1 letters. In UTF-8 the latter are the byte C3 and one of these.
+_LATIN_TAIL = rb"[\x80-\x96\x98-\xb6\xb8-\xbf]"
+_LETTER, _LETTER_TAIL, _MARK = 1, 2, 3
+_KINDS = np.frombuffer(byte_kinds(rb"[A-Za-z]", _LATIN_TAIL, rb"[.,]"), np.uint8)
+_PLAIN_WORD = re.compile(rb"(?:[A-Za-z]++|\xc3" + _LATIN_TAIL + rb")+")
+_PLAIN_LETTERS = list(filter(_PLAIN_WORD.fullmatch, (chr(code).encode() for code in range(256))))
+# Byte-level vocabularies spell each byte as one character: as itself if it prints, else as one from U+0100 on.
+_UNPRINTED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTED_BYTES] = 0x100 + np.arange(len(_UNPRINTED_BYTES))
 
 
 class TextEncoder:
@@ -31,6 +41,22 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), to_bounds([len(ids) for ids in lists])
 
 
+class _PlainWords:
+    """Hands plain words straight to the tokenizer's model. Normalising and splitting them costs twice as much again."""
+
+    def __init__(self, tokenizer: Tokenizer, word_end: str):
+        self.bare = Tokenizer(tokenizer.model)
+        self.bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(chr(_BYTE_SPELLING[ord(" ")]))
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+
+    def encode(self, words: Sequence[bytes]) -> list[bytes]:
+        lowered = np.frombuffer(b" ".join(words).decode().lower().encode(), np.uint8)
+        spelled = _BYTE_SPELLING[lowered].tobytes().decode("utf-16-le")
+        ids = np.array(self.bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, ID_TYPE)
+        return _split_ids(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
+
+
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, which is several times faster.
 
@@ -42,6 +68,10 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
+        word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        shortcut = word_end and _PlainWords(self.tokenizer, word_end).encode
+        probe = [*_PLAIN_LETTERS, b"".join(_PLAIN_LETTERS)]
+        self._encode_plain = shortcut if shortcut and shortcut(probe) == self._encode_any(probe) else self._encode_any
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
@@ -50,28 +80,35 @@ class WordEncoder(TextEncoder):
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.known_bytes > _REMEMBERED_BYTES:
             self.known, self.known_bytes = {}, 0
-        for words in batched([word for word in distinct if word not in self.known], _WORDS_PER_CALL):
-            self._learn(words)
+        self._learn([word for word in distinct if word not in self.known])
         data, offsets = buffers(pa.array([self.known[word] for word in distinct], pa.large_binary()).take(coded.indices))
         return data.view(ID_TYPE), offsets[bounds] // ID_TYPE.itemsize
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        joined = b" ".join(words)
-        encoding = self.tokenizer.encode(
-            joined.decode(errors="replace").split(" "), is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self.known.update(zip(words, [ids[start:end] for start, end in pairwise(edges.tolist())]))
-        self.known_bytes += len(joined) + len(ids) + _ENTRY_OVERHEAD * len(words)
+    def _learn(self, new: list[bytes]) -> None:
+        for choose, encode in ((filter, self._encode_plain), (filterfalse, self._encode_any)):
+            for words in batched(choose(_PLAIN_WORD.fullmatch, new), _WORDS_PER_CALL):
+                ids = encode(words)
+                self.known.update(zip(words, ids, strict=True))
+                self.known_bytes += sum(map(len, chain(words, ids))) + _ENTRY_OVERHEAD * len(words)
+
+    def _encode_any(self, words: Sequence[bytes]) -> list[bytes]:
+        texts = [word.decode(errors="replace") for word in words]
+        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return _split_ids(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
+
+
+def _split_ids(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    content = ids.tobytes()
+    return [content[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
 
 
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts, with a closing full stop or comma apart, and the bounds of the texts among them."""
     words = find_words(texts, BETWEEN_SPACES, lower=False)
-    marked = (_KINDS[words.data[words.ends - 1]] == _MARK) & (_KINDS[words.data[words.ends - 2]] == _LETTER)
+    marked = np.flatnonzero(_KINDS[words.data[words.ends - 1]] == _MARK)
+    before, lead = _KINDS[words.data[words.ends[marked] - 2]], words.data[words.ends[marked] - 3]
+    after = marked[(before == _LETTER) | ((before == _LETTER_TAIL) & (lead == 0xC3))] + 1
     edges = to_bounds(words.ends - words.starts)
-    after = np.flatnonzero(marked) + 1
     offsets = np.insert(edges, after, edges[after] - 1)
     content = words.data.tobytes().translate(None, b" \t\n\v\f\r")
     units = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])

@@ -17,7 +17,7 @@ from parceltide.llm.packing import Vocabulary, assemble_sequences, pack_document
 from parceltide.llm.tokenizing import ID_TYPE, TextEncoder, WordEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records
 
-_PARTS = [*"aZ.,' \n\t7sΣİ\u0301\u00a0\u0085\x1c\x00😀中", "'ll", "<|endoftext|>"]
+_PARTS = [*"aZ.,' \n\t7sÉéßí×àΣİ\u0301\u00a0\u0085\x1c\x00😀中", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name):
@@ -37,6 +37,10 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(word_encoder, texts):
         assert by_words.tolist() == whole.tolist()
 
 
+def test_plain_words_take_the_shortcut(word_encoder):
+    assert word_encoder._encode_plain != word_encoder._encode_any
+
+
 def test_the_relaxation_reaches_a_textbook_optimum():
     sizes, demands = np.array([14, 31, 36, 45]), np.array([211, 395, 610, 97])
     patterns, counts = solve_relaxation(sizes, 1000 * demands, 100)

@@ -5,6 +5,7 @@ hashed, so no vocabulary is needed and null or unseen values are safe. Sellers a
 a model that has to fit into memory, so their effects are a table that is joined in.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from datetime import datetime
@@ -21,22 +22,23 @@ from parceltide.operators.deliveries import first_deliveries
 from parceltide.operators.joins import lookup
 from parceltide.session import durable
 
+logger = logging.getLogger(__name__)
+
 # Amounts and durations enter as the logarithm of their ratio to a typical value.
 _TYPICAL_FREIGHT_BRL = 20
 _TYPICAL_PROMISED_HOURS = 144
 _TYPICAL_TRANSIT_HOURS = 72
-# Ratios beyond this factor come from broken clocks and typing errors, and are clipped.
-_MAX_RATIO = 20
 
 # How strongly effects are pulled to 0, in examples' worth of evidence.
 _PRIOR_WEIGHT = 10.0
-_MIN_EXAMPLES = 20
 _HASH_SLOTS = 512
+# Huber's loss: an example further off than this, in natural logarithms, pulls no harder for it.
+_HUBER_BEND = 0.5
 
 
 def _log_ratio(value: str, typical: float) -> str:
-    clipped = f"least(greatest({value} / {typical}D, 1 / {_MAX_RATIO}), {_MAX_RATIO})"
-    return f"IF({value} > 0, ln({clipped}), 0D)"
+    """Close to the logarithm for ordinary values, and ever flatter for those of broken clocks and typing errors."""
+    return f"IF({value} > 0, asinh(ln({value} / {typical}D)), 0D)"
 
 
 _SHARED_FEATURES = {
@@ -54,10 +56,12 @@ def _known_before(events: DataFrame, cut: datetime) -> DataFrame:
 def _fit(examples: DataFrame, features: list[str], family: str) -> Callable[[DataFrame], DataFrame]:
     """Learn ``label``, and return the function that adds the linear predictor as ``score``.
 
-    With too little to learn from, the score is that of the smoothed mean label.
+    Labels that are real numbers are fitted a second time, with less weight on those far from the first
+    fit. Without two different labels there is nothing to fit, and the score is that of their smoothed mean.
     """
     size, total, varied = examples.selectExpr("count(*)", "coalesce(sum(label), 0D)", "min(label) < max(label)").first()
-    if size < _MIN_EXAMPLES or not varied:
+    if not varied:
+        logger.warning("The %d examples have no two different labels, so the forecast is a constant.", size)
         score = math.log((total + 1) / (size - total + 1)) if family == "binomial" else total / (size + 1)
         return lambda rows: rows.withColumn("score", F.lit(score))
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_SLOTS)
@@ -65,6 +69,10 @@ def _fit(examples: DataFrame, features: list[str], family: str) -> Callable[[Dat
         family=family, linkPredictionCol="score", regParam=_PRIOR_WEIGHT / size, tol=1e-2
     )
     model = estimator.fit(hasher.transform(examples))
+    if family == "gaussian":
+        weight = f"{_HUBER_BEND}D / greatest(abs(label - score), {_HUBER_BEND}D) AS weight"
+        weighted = model.transform(hasher.transform(examples)).selectExpr("label", "features", weight)
+        model = estimator.setWeightCol("weight").fit(weighted)
     return lambda rows: model.transform(hasher.transform(rows))
 
 

@@ -13,7 +13,7 @@ from parceltide.operators import forecasts, profiling
 from parceltide.operators.outcome_odds import absorption_odds, status_transitions
 from parceltide.plans import analytics, analytics_sql, lateness, lateness_sql, quality
 from parceltide.sources.datasets import read_tables
-from tests.builders import at, frame, scan, values
+from tests.builders import at, frame, order, scan, shipment, values
 from tests.comparison import assert_same_rows, query
 
 
@@ -157,3 +157,14 @@ def test_forecasts_fall_back_on_a_constant_without_examples(spark, awkward_dir):
     cut = utc(1960, 1, 1)
     assert set(values(analytics.sla_breach_risk(spark, awkward_dir, cut), "miss_probability")) == {0.5}
     assert set(values(analytics.transit_time_model(spark, awkward_dir, cut), "predicted_hours")) == {72.0}
+
+
+def test_a_handful_of_examples_is_fitted_and_one_wild_label_does_little_harm(spark):
+    hours = {"slow": [200] * 6, "fast": [*[20] * 6, 10**6]}
+    past = [(f"{carrier} {number}", carrier, spent) for carrier in hours for number, spent in enumerate(hours[carrier])]
+    shipments = [shipment(shipment_id=name, carrier_code=carrier) for name, carrier, _ in past]
+    shipments += [shipment(time=at(days=2), shipment_id=carrier, carrier_code=carrier) for carrier in hours]
+    scans = [scan(time=at(hours=spent), shipment_id=name, produced_at=at()) for name, _, spent in past]
+    tables = (frame(spark, ORDERS, [order()]), frame(spark, SHIPMENTS, shipments), frame(spark, SCANS, scans))
+    guess = dict(forecasts.transit_times(*tables, at(days=1)).collect())
+    assert 20 < guess["fast"] < 72 < guess["slow"] < 200

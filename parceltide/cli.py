@@ -14,6 +14,7 @@ from parceltide import operations
 from parceltide.operators.reconcile import GateFailed
 from parceltide.plans import analytics, faults, lateness, live, quality, reconciliation, store, transport, views
 from parceltide.session import session_builder
+from parceltide.sources.replay import Slicing
 
 logger = logging.getLogger(__name__)
 
@@ -35,13 +36,21 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-_READERS = {int: int, float: float, datetime: datetime.fromisoformat, timedelta: seconds}
+def slicing(text: str) -> Slicing:
+    """The seconds of arrival time in a release of a replay and, after a comma, its most bytes."""
+    span, _, max_bytes = text.partition(",")
+    return Slicing(seconds(span), int(max_bytes) if max_bytes else None)
+
+
+_READERS = {int: int, float: float, datetime: datetime.fromisoformat, timedelta: seconds, Slicing: slicing}
 
 
 def _as_typed(value: object) -> str | None:
     """A default as a user would type it, if it can be typed."""
     if isinstance(value, tuple):
         return " ".join(map(_as_typed, value))
+    if isinstance(value, Slicing):
+        return f"{_as_typed(value.span)}, as SECONDS[,BYTES] per release"
     if isinstance(value, timedelta):
         return f"{value.total_seconds():g}"
     if isinstance(value, datetime):

@@ -27,3 +27,9 @@ def one_of(column: str, values: Iterable[str]) -> str:
 def filled(*columns: str) -> str:
     """SQL for "none of these columns is null"."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def content_digest(columns: Iterable[str]) -> str:
+    """SQL for an aggregate that is the same for the same rows in any order."""
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in sorted(columns))
+    return f"coalesce(sum(CAST(xxhash64({parts}) AS DECIMAL(28))), 0)"

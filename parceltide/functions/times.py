@@ -16,13 +16,19 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# An instant. Those read from data are epoch microseconds, because Spark's calendar is wider than Python's.
+Moment = datetime | int
+
 # How events spell a time on the wire.
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 # ISO 8601 date and time: the usual spelling, which Spark casts as it is, and all of them.
 _OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
 _USUAL_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}\z"
-_ANY_ISO_TIME = rf"\A(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_OFFSET}?\z"
+_SEPARATORS_AGREE = r"(?=\d{4}(?:-\d\d-\d\d.\d\d(?::\d\d)+|\d{4}.\d{4,6})(?![\d:]))"
+_ANY_ISO_TIME = (
+    rf"\A{_SEPARATORS_AGREE}(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_OFFSET}?\z"
+)
 
 
 def utc(*fields: int) -> datetime:
@@ -30,26 +36,26 @@ def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=timezone.utc)
 
 
-def to_micros(value: datetime | timedelta) -> int:
+def to_micros(value: Moment | timedelta) -> int:
     """Microseconds in a duration, or since the epoch. A naive datetime is read as UTC."""
     if isinstance(value, datetime):
         value = value.replace(tzinfo=value.tzinfo or timezone.utc) - EPOCH
-    return value // MICROSECOND
+    return value if isinstance(value, int) else value // MICROSECOND
 
 
 def from_micros(micros: int) -> datetime:
-    """The UTC instant that many microseconds after the epoch.
+    """The UTC instant that many microseconds after the epoch."""
+    return EPOCH + micros * MICROSECOND
 
-    Spark's calendar is wider than Python's. Instants are clipped to the years 2 to 9998, so that
-    one event with an absurd time cannot stop a stream for good.
-    """
-    return EPOCH + min(max(micros, to_micros(utc(2, 1, 1))), to_micros(utc(9998, 12, 31))) * MICROSECOND
+
+def moved(moment: Moment | None, by: timedelta) -> int | None:
+    """:func:`shift` for a single value."""
+    return None if moment is None else to_micros(moment) + to_micros(by)
 
 
-def floor_moment(moment: datetime, width: timedelta) -> datetime:
+def floor_moment(moment: Moment | None, width: timedelta) -> int | None:
     """:func:`floor_to` for a single value."""
-    micros = to_micros(moment)
-    return from_micros(micros - micros % to_micros(width))
+    return None if moment is None else to_micros(moment) // to_micros(width) * to_micros(width)
 
 
 def interval_text(duration: timedelta) -> str:
@@ -57,7 +63,7 @@ def interval_text(duration: timedelta) -> str:
     return f"{to_micros(duration)} microseconds"
 
 
-def instant(moment: datetime | None) -> Column:
+def instant(moment: Moment | None) -> Column:
     """A timestamp literal."""
     return F.expr(f"timestamp_micros(bigint({'NULL' if moment is None else to_micros(moment)}))")
 

@@ -6,7 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parceltide.domain import LAGS
+from parceltide.domain import LAGS, SYNC_EVERY
 from parceltide.operators.catalog import register_views
 from parceltide.operators.reconcile import enforce
 from parceltide.plans.reconciliation import reconciliation_gate
@@ -14,8 +14,8 @@ from parceltide.result_store import ResultStore
 from parceltide.sources.datasets import read_by_name, write_tables
 from parceltide.sources.streams import message_stream, table_stream
 from parceltide.streaming.faults import ControlledFaults
-from parceltide.streaming.live_views import LiveViewsFromMessages
-from parceltide.streaming.scheduled import ScheduledReconciliation
+from parceltide.streaming.live_system import LiveSystem
+from parceltide.streaming.view_sync import ViewSync
 
 logger = logging.getLogger(__name__)
 
@@ -24,34 +24,46 @@ def live(
     spark: SparkSession,
     source: str,
     out_dir: str,
-    mode: Literal["standard", "fault"] = "standard",
+    mode: Literal["standard", "fault", "unchanged"] = "unchanged",
     lag: timedelta | None = None,
     every: timedelta | None = None,
+    max_bytes: int | None = None,
     reconcile: bool = False,
+    serve: bool = False,
 ) -> None:
     """Keep all five views live from a folder of messages or from kafka://host:port.
 
-    The lag is that of the mode, unless given. With --every the job runs until it is stopped;
-    without, it catches up and ends. --reconcile also syncs the SLA view every 30 seconds and
-    checks it every 5 minutes.
+    A new system has the standard lag. Another --mode or --lag rebuilds the views from the first
+    message and keeps the audit. With --every the job runs until it is stopped; without, it catches
+    up and ends. --max-bytes bounds a batch. --reconcile also syncs the SLA view every 30 seconds and
+    checks it every 5 minutes. --serve syncs the finished windows of health, shipment alerts and zones.
     """
-    job = LiveViewsFromMessages(spark, out_dir, lag=LAGS[mode] if lag is None else lag)
-    schedule = ScheduledReconciliation(spark, f"{out_dir}/store", job)
-    query = job.start(message_stream(spark, source), every)
-    if every is not None:
+    system = LiveSystem(spark, out_dir)
+    job = system.views(LAGS.get(mode) if lag is None else lag)
+    query = job.start(message_stream(spark, source, max_bytes), every)
+    serving = ViewSync(f"{job.folder}/serving", job.log)
+    if every is None:
+        query.awaitTermination()
+        if serve:
+            serving.start(job.log.table.commit_stream()).awaitTermination()
         if reconcile:
-            schedule.start()
-        spark.streams.awaitAnyTermination()
+            system.schedule(job).run_now()
         return
-    query.awaitTermination()
+    if serve:
+        serving.start(job.log.table.commit_stream(), SYNC_EVERY)
     if reconcile:
-        schedule.sync_now().awaitTermination()
-        schedule.check_now().awaitTermination()
+        system.schedule(job).start()
+    spark.streams.awaitAnyTermination()
+
+
+def live_backfill(spark: SparkSession, live_dir: str) -> None:
+    """Add the events that a stopped live system dropped as late to its tables. It can be started again afterwards."""
+    LiveSystem(spark, live_dir).views().backfill()
 
 
 def live_sql(spark: SparkSession, live_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over the five tables of a live system, its dropped_events and its quarantine."""
-    job = LiveViewsFromMessages(spark, live_dir)
+    job = LiveSystem(spark, live_dir).views()
     tables = {view.name: rows for view, rows in job.read_all().items()}
     for name, rows in {**tables, "dropped_events": job.log.dropped(), "quarantine": job.quarantine.read()}.items():
         rows.createOrReplaceTempView(name)
@@ -66,7 +78,7 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 
 def export_events(spark: SparkSession, live_dir: str, data_dir: str) -> None:
     """Write every event that a live system has read, late or not, to a new data folder for the other jobs."""
-    write_tables(spark, data_dir, LiveViewsFromMessages(spark, live_dir).event_tables())
+    write_tables(spark, data_dir, LiveSystem(spark, live_dir).views().event_tables())
 
 
 def gate(spark: SparkSession, folder: str, tolerance: int = 0) -> None:
@@ -85,5 +97,9 @@ def gate(spark: SparkSession, folder: str, tolerance: int = 0) -> None:
 def live_faults(
     spark: SparkSession, source: str, topic: str, control_file: str, out_dir: str, every: timedelta | None = None
 ) -> None:
-    """Copy a folder of one topic's events as they come, damaged as the control file says at the time."""
-    ControlledFaults(spark, out_dir, control_file).start(table_stream(spark, source, topic), every).awaitTermination()
+    """Copy a folder of one topic's events as they come, damaged as the control file says at the time.
+
+    They are also published to the folder topic_messages under out_dir, which can be the source of live.
+    """
+    job = ControlledFaults(spark, out_dir, control_file, topic=topic)
+    job.start(table_stream(spark, source, topic), every).awaitTermination()

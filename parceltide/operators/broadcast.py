@@ -1,7 +1,6 @@
 """Small tables: bringing a summary to one place, and sending it to all, only after checking its size."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from parceltide.functions.times import from_micros
-
 # The most rows of a narrow summary that are sent to every executor: a few megabytes.
 BROADCAST_ROWS = 100_000
+# The most values that are handed to a file scan one by one.
+PUSHED_VALUES = 256
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
@@ -41,7 +40,17 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def earliest(rows: DataFrame, time: str) -> datetime | None:
-    """The least value of a timestamp column, worked out now; ``None`` if it has none."""
-    micros = rows.selectExpr(f"unix_micros(min({time}))").first()[0]
-    return None if micros is None else from_micros(micros)
+def earliest(rows: DataFrame, time: str) -> int | None:
+    """The least value of a timestamp column in epoch microseconds, worked out now; ``None`` if it has none."""
+    return rows.selectExpr(f"unix_micros(min({time}))").first()[0]
+
+
+def any_of(column: str, literals: Sequence[str]) -> str:
+    """SQL for "the column is one of these", as a balanced tree of equalities.
+
+    Parquet skips pages by each equality, but by just the two ends of an ``IN`` list.
+    """
+    if len(literals) < 2:
+        return f"{column} = {literals[0]}" if literals else "false"
+    half = len(literals) // 2
+    return f"({any_of(column, literals[:half])} OR {any_of(column, literals[half:])})"

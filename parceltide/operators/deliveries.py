@@ -6,14 +6,12 @@ that in a single task. So ids are counted first. Ordinary ones are joined; for c
 pairs are only counted, by ranking each deadline among the deliveries.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled, named
-from parceltide.operators.broadcast import broadcast_fetched, fetch_if_small
+from parceltide.operators.crowding import CrowdedIds, crowded_ids
 from parceltide.operators.dedup import collapse_copies
 from parceltide.operators.events import union_all
 from parceltide.operators.joins import lookup
@@ -23,35 +21,10 @@ from parceltide.session import durable
 # Whether a scan is a hand-over at the door.
 IS_DELIVERY = "is_final AND status = 'delivered'"
 
-# The most pairs that one order id may form in a join.
-MAX_JOINED_PAIRS = 10_000
-
-
-@dataclass(frozen=True)
-class CrowdedIds:
-    """Hashes of the order ids that would form too many pairs; ``None`` if there are no such ids.
-
-    What holds for two tables holds for any subsets of them, so one count can serve many matches.
-    """
-
-    hashes: DataFrame | None
-
 
 def find_crowded(orders: DataFrame, scans: DataFrame, max_pairs: int | None = None) -> CrowdedIds:
-    """Count both sides by order id, right away. Only a hash of the id and two counts are shuffled."""
-    max_pairs = MAX_JOINED_PAIRS if max_pairs is None else max_pairs
-    hashed = "xxhash64(order_id) AS _hash"
-    crowded = (
-        orders.where(filled("order_id"))
-        .selectExpr(hashed, "true AS is_order")
-        .union(scans.where(f"{IS_DELIVERY} AND {filled('order_id')}").selectExpr(hashed, "false"))
-        .groupBy("_hash")
-        .agg(*named(orders="count_if(is_order)", deliveries="count_if(NOT is_order)"))
-        .where(f"greatest(orders, 1D) * greatest(deliveries, 1D) > {max_pairs}")
-        .select("_hash")
-    )
-    found = fetch_if_small(crowded)
-    return CrowdedIds(None if found is not None and not found.num_rows else broadcast_fetched(crowded, found))
+    """The order ids with too many pairs of an order row and a delivery."""
+    return crowded_ids(orders, scans.where(IS_DELIVERY), max_pairs)
 
 
 def joined_pairs(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -94,7 +67,6 @@ def match_deliveries(
     crowded: CrowdedIds | None = None,
     within: Sequence[str] = (),
     cohort: Sequence[str] = (),
-    match_ordinary: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = joined_pairs,
 ) -> DataFrame:
     """Pair order rows with the deliveries among ``scans``, as weighted rows to be summed.
 
@@ -110,14 +82,11 @@ def match_deliveries(
     """
     on = ["order_id", *within]
     deliveries = scans.where(f"{IS_DELIVERY} AND {filled(*on)}").selectExpr(*on, *cohort, "scanned_at")
-    hashes = (crowded or find_crowded(orders, scans)).hashes
-    if hashes is None:
-        return match_ordinary(orders, deliveries, on)
-    ordinary, busy = (
-        [side.join(hashes, F.expr("xxhash64(order_id) = _hash"), how) for side in (orders, deliveries)]
-        for how in ("left_anti", "left_semi")
-    )
-    return match_ordinary(*ordinary, on).unionByName(counted_pairs(*busy, on))
+    crowded = crowded or find_crowded(orders, scans)
+    ordinary = joined_pairs(*crowded.others(orders, deliveries), on)
+    if crowded.hashes is None:
+        return ordinary
+    return ordinary.unionByName(counted_pairs(*crowded.among(orders, deliveries), on))
 
 
 def first_deliveries(scans: DataFrame, key: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """The SLA metric worked out a second time, to check the view against.
 
 A check is only worth something if both sides cannot share a mistake. So this module states
-eligibility, windows and matching in its own way and imports nothing from the views. The one
-thing that it shares with them is the handling of crowded order ids.
+eligibility, windows, deliveries and their count in its own way, and imports nothing from the views.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,45 +13,63 @@ from parceltide.domain import SLA_WINDOW
 from parceltide.functions.expressions import named
 from parceltide.functions.measures import percent
 from parceltide.functions.times import interval_text
-from parceltide.operators.deliveries import CrowdedIds, match_deliveries
 from parceltide.operators.joins import lookup
 
-_DIMENSIONS = ("seller_id", "product_category", "state_code")
+RECOMPUTED_KEY = ("window_start", "window_end", "seller_id", "product_category", "state_code")
+RECOMPUTED_COUNTS = ("orders_placed_count", "within_sla_count", "breached_sla_count")
 
+# Times are grouped into spans of 2**30 microseconds, about 18 minutes.
+_SPAN_BITS = 30
 
-def _by_delivery_list(orders: DataFrame, deliveries: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hold each order row against the list of its delivery times, which is short for ordinary ids."""
-    lists = deliveries.groupBy(*on).agg(*named(_found="count(*)", _times="collect_list(scanned_at)"))
-    times = "coalesce(_times, array())"
-    return lookup(orders, lists, on).selectExpr(
-        *orders.columns,
-        "coalesce(_found, 1) AS pairs",
-        f"bigint(size({times})) AS timed",
-        f"bigint(size(filter({times}, scanned -> scanned <= sla_deadline_at))) AS on_time",
-        f"bigint(size(filter({times}, scanned -> scanned > sla_deadline_at))) AS overdue",
-    )
+
+def _scans_up_to(tallies: str, limit: str) -> str:
+    return f"coalesce(aggregate({tallies}, 0L, (total, tally) -> total + IF(tally.at <= {limit}, tally.scans, 0)), 0)"
 
 
-def recompute_sla(
-    orders: DataFrame, scans: DataFrame, window: timedelta = SLA_WINDOW, crowded: CrowdedIds | None = None
-) -> DataFrame:
-    """Rows of the stored SLA table, straight from raw events however late they came.
+def _with_delivery_counts(orders: DataFrame, scans: DataFrame) -> DataFrame:
+    """Add how many deliveries each order row's id has: ``found``, ``timed``, and ``met`` by its ``deadline``.
 
-    The percentage is of the deliveries that could be judged, and 0 without any.
+    No pair is formed. A row is held against its id's tally per span of time, and against the single
+    instants of just the span in which its deadline lies.
     """
+    handed_over = scans.where(F.col("status").eqNullSafe("delivered") & F.col("is_final").eqNullSafe(True))
+    spans = (
+        handed_over.groupBy("order_id", F.unix_micros("scanned_at").alias("at"))
+        .agg(*named(scans="count(*)"))
+        .groupBy("order_id", F.shiftright("at", _SPAN_BITS).alias("span"))
+        .agg(*named(instants="collect_list(struct(at, scans))", scans="sum(scans)"))
+    )
+    totals = named(
+        found="sum(scans)", timed="sum(IF(span IS NULL, 0, scans))", spans="collect_list(struct(span AS at, scans))"
+    )
+    roughly = lookup(orders, spans.groupBy("order_id").agg(*totals), ["order_id"]).selectExpr(
+        "* EXCEPT (spans)",
+        f"shiftright(deadline, {_SPAN_BITS}) AS span",
+        f"{_scans_up_to('spans', f'shiftright(deadline, {_SPAN_BITS}) - 1')} AS earlier",
+    )
+    exactly = lookup(roughly, spans.drop("scans"), ["order_id", "span"])
+    return exactly.selectExpr(*orders.columns, "found", "timed", f"earlier + {_scans_up_to('instants', 'deadline')} AS met")
+
+
+def with_judged_compliance(counts: DataFrame) -> DataFrame:
+    """Add the percentage of the deliveries that could be judged, which is 0 without any."""
+    compliance = percent("within_sla_count", "within_sla_count + breached_sla_count")
+    return counts.withColumn("sla_compliance_pct", F.coalesce(compliance, F.lit(0.0)))
+
+
+def recompute_sla(orders: DataFrame, scans: DataFrame, window: timedelta = SLA_WINDOW) -> DataFrame:
+    """Rows of the stored SLA table, straight from raw events however late they came."""
     nulled_by_drill = "fault_type <=> 'null_field' AND is_injected_fault IS NOT FALSE"
     placed = (
         orders.where(f"NOT ({nulled_by_drill})")
-        .withColumn("_span", F.window("event_time", interval_text(window)))
-        .selectExpr(
-            "_span.start AS window_start", "_span.end AS window_end", *_DIMENSIONS, "order_id", "sla_deadline_at"
-        )
+        .withColumn("_window", F.window("event_time", interval_text(window)))
+        .withColumns({"window_start": F.col("_window.start"), "window_end": F.col("_window.end")})
+        .groupBy(*RECOMPUTED_KEY, "order_id", F.unix_micros("sla_deadline_at").alias("deadline"))
+        .agg(*named(copies="count(*)"))
     )
-    counts = named(orders_placed_count="sum(pairs)", within_sla_count="sum(on_time)", breached_sla_count="sum(overdue)")
-    compliance = percent("within_sla_count", "within_sla_count + breached_sla_count")
-    return (
-        match_deliveries(placed, scans, crowded, match_ordinary=_by_delivery_list)
-        .groupBy("window_start", "window_end", *_DIMENSIONS)
-        .agg(*counts)
-        .withColumn("sla_compliance_pct", F.coalesce(compliance, F.lit(0.0)))
+    counts = named(
+        orders_placed_count="sum(copies * coalesce(found, 1))",
+        within_sla_count="sum(copies * met)",
+        breached_sla_count="sum(IF(deadline IS NULL, 0, copies * (coalesce(timed, 0) - met)))",
     )
+    return with_judged_compliance(_with_delivery_counts(placed, scans).groupBy(*RECOMPUTED_KEY).agg(*counts))

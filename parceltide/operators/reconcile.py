@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from parceltide.domain import HEALTH_WINDOW, ORDERS, SCANS, SHIPMENTS, SLA_KEY, SLA_WINDOW, ZONE_WINDOW
 from parceltide.functions.expressions import filled, named
-from parceltide.functions.times import instant, shift, to_micros
-from parceltide.operators.deliveries import IS_DELIVERY, match_deliveries
+from parceltide.functions.times import Moment, instant, shift, to_micros
+from parceltide.operators.crowding import crowded_ids, join_below
+from parceltide.operators.deliveries import IS_DELIVERY, find_crowded, match_deliveries
 from parceltide.operators.events import of_topic, union_all
-from parceltide.operators.joins import join_null_safe, lookup
+from parceltide.operators.joins import join_null_safe
 from parceltide.operators.lateness import admitted
 from parceltide.operators.views import HEALTH_KEY, ZONE_KEY, eligible_orders, shipment_alerts, with_window_end
 from parceltide.schemas import AUDIT
+from parceltide.session import durable
 
 WITHIN_TOLERANCE = "within_tolerance"
 DIVERGED = "diverged"
@@ -81,7 +83,7 @@ def reconcile(
     return verdicts if closed_by is None else verdicts.where(F.col("window_end") <= closed_by)
 
 
-def as_audit_rows(verdicts: DataFrame, checked_at: datetime, blame: DataFrame | None = None) -> DataFrame:
+def as_audit_rows(verdicts: DataFrame, checked_at: Moment, blame: DataFrame | None = None) -> DataFrame:
     """Stamp SLA verdicts with their check time, and with the events of :func:`attribute_late_events`."""
     no_events = "CAST(array() AS ARRAY<STRING>)"
     if blame is not None:
@@ -132,8 +134,9 @@ def attribute_late_events(marked_log: DataFrame) -> DataFrame:
         "IF(drop_reason IS NOT NULL, event_id, NULL) AS event_id",
     )
     scans = of_topic(marked_log, SCANS).selectExpr("*", "drop_reason IS NOT NULL AS scan_dropped")
+    crowded = find_crowded(orders, scans)
     lost = (
-        match_deliveries(orders, scans, cohort=["scan_dropped"])
+        match_deliveries(orders, scans, crowded, cohort=["scan_dropped"])
         .where("on_time > 0 AND (order_dropped OR scan_dropped)")
         .selectExpr(*SLA_KEY, "event_id", "on_time")
     )
@@ -143,7 +146,13 @@ def attribute_late_events(marked_log: DataFrame) -> DataFrame:
         .groupBy("order_id", "event_id")
         .agg(*named(scanned_at="min(scanned_at)"))
     )
-    missed = lookup(last_deadlines, dropped_deliveries, ["order_id"], "inner").where("scanned_at <= deadline")
+    few_deliveries, few_deadlines = crowded.others(dropped_deliveries, last_deadlines)
+    missed = few_deliveries.join(few_deadlines, "order_id").where("scanned_at <= deadline")
+    if crowded.hashes is not None:
+        deliveries, deadlines = map(durable, crowded.among(dropped_deliveries, last_deadlines))
+        missed = missed.unionByName(
+            join_below(deliveries, "unix_micros(scanned_at)", deadlines, "unix_micros(deadline) + 1")
+        )
     return (
         union_all([lost, missed.selectExpr(*SLA_KEY, "event_id")])
         .groupBy(*SLA_KEY)
@@ -156,9 +165,10 @@ def wrong_shipment_alerts(marked_log: DataFrame) -> DataFrame:
 
     ``marked_log`` holds orders and shipments as ``mark_late`` returns them.
     """
+    crowded = crowded_ids(of_topic(marked_log, ORDERS), of_topic(marked_log, SHIPMENTS))
 
     def alerts(log: DataFrame, verdict: str) -> DataFrame:
-        raised = shipment_alerts(of_topic(log, ORDERS), of_topic(log, SHIPMENTS))
+        raised = shipment_alerts(of_topic(log, ORDERS), of_topic(log, SHIPMENTS), crowded=crowded)
         return raised.selectExpr("*", f"'{verdict}' AS verdict")
 
     both = alerts(admitted(marked_log), "false_alert").union(alerts(marked_log, "missed_alert"))

@@ -25,14 +25,20 @@ from parceltide.domain import (
 )
 from parceltide.functions.expressions import filled, named
 from parceltide.functions.measures import is_low_score, percent
-from parceltide.functions.times import floor_to, interval_text, shift
+from parceltide.functions.times import floor_to, interval_text, shift, to_micros
+from parceltide.operators.crowding import CrowdedIds, crowded_ids, join_below
 from parceltide.operators.dedup import collapse_copies, expand_copies
-from parceltide.operators.deliveries import CrowdedIds, match_deliveries
+from parceltide.operators.deliveries import match_deliveries
+from parceltide.operators.events import union_all
 from parceltide.operators.joins import lookup
+from parceltide.session import durable
 
 HEALTH_KEY = ("window_start", "seller_id", "state_code")
 ZONE_KEY = ("window_start", "delivery_zone")
 
+# Whether an order has kept all its fields through the fault drills.
+IS_INTACT = "NOT is_injected_fault OR fault_type IS DISTINCT FROM 'null_field'"
+
 # Each SLA count, and the column of ``match_deliveries`` that it sums.
 SLA_COUNTS = {
     "orders_placed_count": "pairs",
@@ -82,8 +88,7 @@ def eligible_orders(orders: DataFrame, window: timedelta = SLA_WINDOW) -> DataFr
 
     An order needs a time, and must not have had a field nulled by a fault drill.
     """
-    intact = "NOT is_injected_fault OR fault_type IS DISTINCT FROM 'null_field'"
-    eligible = orders.where(f"event_time IS NOT NULL AND ({intact})")
+    eligible = orders.where(f"event_time IS NOT NULL AND ({IS_INTACT})")
     return eligible.withColumn("window_start", floor_to("event_time", window))
 
 
@@ -184,36 +189,48 @@ def missing_shipment_alerts(orders: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _counted_shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: timedelta) -> DataFrame:
-    """Each distinct alert, with the number of order-shipment pairs that raise it in ``_copies``.
-
-    Shipments are first held against their order's earliest row, so that those on time, which
-    are nearly all, are never paired with anything.
-    """
-    order_columns, shipment_columns = ALERT_INPUTS
-    placed = collapse_copies(orders.where(filled("event_time")).selectExpr(*order_columns))
-    bookings = collapse_copies(shipments.selectExpr(*shipment_columns), "_bookings")
-    unshipped = lookup(placed, shipments.select("order_id").distinct(), ["order_id"], "left_anti")
-
-    earliest = orders.groupBy("order_id").agg(*named(_earliest="min(event_time)"))
-    suspects = (
-        lookup(bookings, earliest, ["order_id"], "inner")
-        .withColumnRenamed("actual_pickup_at", "pickup_at")
-        .where(F.isnotnull(shipment_alert("_earliest", limit)))
+def _paired_alerts(
+    orders: DataFrame, shipments: DataFrame, limit: timedelta, kept: Sequence[str], crowded: CrowdedIds | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The alert of every pair of ordinary ids; and of crowded ids, if any, each distinct one with its ``_copies``."""
+    placed, booked = (
+        rows.selectExpr(*columns, *(name for name in kept if name in rows.columns))
+        for rows, columns in zip((orders.where(filled("event_time")), shipments), ALERT_INPUTS)
     )
-    # A second lookup on the same key would share the first one's stage, and then neither could be split.
-    late = (
-        placed.join(suspects, "order_id")
-        .withColumn("alert_status", shipment_alert("event_time", limit))
-        .where(filled("alert_status"))
-        .selectExpr(*_ALERTED_ORDER, "pickup_at", "shipment_id", "alert_status", "_copies * _bookings AS _copies")
+    booked = booked.withColumnRenamed("actual_pickup_at", "pickup_at")
+
+    def alerts(pairs: DataFrame, *more: str) -> DataFrame:
+        judged = pairs.withColumn("alert_status", shipment_alert("event_time", limit)).where(filled("alert_status"))
+        return judged.selectExpr(*_ALERTED_ORDER, "pickup_at", "shipment_id", "alert_status", *kept, *more)
+
+    crowded = crowded or crowded_ids(placed, booked)
+    few_orders, few_shipments = crowded.others(placed, booked)
+    ordinary = alerts(few_orders.join(few_shipments, "order_id", "left"))
+    if crowded.hashes is None:
+        return ordinary, None
+    placed, booked = (
+        durable(collapse_copies(rows, count)) for rows, count in zip(crowded.among(placed, booked), ("_copies", "_bookings"))
     )
-    return late.union(missing_shipment_alerts(unshipped, "_copies"))
+    # A booking without a shipment id alerts with every order row, as if it were never picked up.
+    picked_up = f"IF(shipment_id IS NULL, {2**63 - 1}L, unix_micros(pickup_at))"
+    late = join_below(placed, f"unix_micros(event_time) + {to_micros(limit)}L", booked, picked_up)
+    unshipped = lookup(placed, booked.select("order_id").distinct(), ["order_id"], "left_anti")
+    return ordinary, alerts(union_all([late, unshipped]), "_copies * coalesce(_bookings, 1) AS _copies")
 
 
-def shipment_alerts(orders: DataFrame, shipments: DataFrame, limit: timedelta = PICKUP_LIMIT) -> DataFrame:
-    """Every distinct alert for a missing or late shipment, before it is spread over windows."""
-    return _counted_shipment_alerts(orders, shipments, limit).drop("_copies")
+def shipment_alerts(
+    orders: DataFrame,
+    shipments: DataFrame,
+    limit: timedelta = PICKUP_LIMIT,
+    kept: Sequence[str] = (),
+    crowded: CrowdedIds | None = None,
+) -> DataFrame:
+    """Every distinct alert for a missing or late shipment, before it is spread over windows.
+
+    ``kept`` names further columns of either side to carry along.
+    """
+    ordinary, counted = _paired_alerts(orders, shipments, limit, kept, crowded)
+    return ordinary.distinct() if counted is None else ordinary.distinct().union(counted.drop("_copies"))
 
 
 def in_alert_windows(
@@ -236,7 +253,8 @@ def late_shipments(
 
     Repeated rows repeat their alerts. Repeats and windows are added last, so nothing multiplied is shuffled.
     """
-    return in_alert_windows(expand_copies(_counted_shipment_alerts(orders, shipments, limit)), window, slide)
+    ordinary, counted = _paired_alerts(orders, shipments, limit, (), None)
+    return in_alert_windows(ordinary if counted is None else ordinary.union(expand_copies(counted)), window, slide)
 
 
 def distinct_late_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:

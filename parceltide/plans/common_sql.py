@@ -91,7 +91,7 @@ def draw(salt: str) -> str:
     return f"('0x' || left(md5('42:{salt}:' || event_id), 8))::BIGINT"
 
 
-def hit(fault: str, rate: float) -> str:
+def hit(fault: str, rate: float | str) -> str:
     """Whether a fault hits an event."""
     return f"coalesce({draw(fault)} / 4294967296 < {rate}, false)"
 

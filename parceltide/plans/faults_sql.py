@@ -2,6 +2,7 @@
 
 from parceltide.domain import FAULT_TYPES, TOPICS
 from parceltide.plans.common_sql import ALL_EVENTS, draw, hit, stacked
+from parceltide.schemas import TABLE_SCHEMAS
 
 _SHOWN = "topic, record_id, event_id, {}, is_injected_fault, fault_type"
 
@@ -17,13 +18,14 @@ def _nulled(rows: str, rate: float) -> str:
     return _changed(rows, "null_field", condition, freight_value_brl="NULL", days_to_pickup="NULL")
 
 
-def delayed(rows: str, rate: float, max_seconds: int) -> str:
+def delayed(rows: str, rate: float | str, max_seconds: int | str) -> str:
     """The rows after the late-arrival fault."""
-    earlier = f"event_time - to_seconds(1 + {draw('late_delay')} % {max_seconds})"
-    return _changed(rows, "late_arrival", f"event_time IS NOT NULL AND {hit('late_arrival', rate)}", event_time=earlier)
+    earlier = f"event_time - to_seconds(1 + {draw('late_delay')} % nullif({max_seconds}, 0))"
+    condition = f"event_time IS NOT NULL AND {max_seconds} >= 1 AND {hit('late_arrival', rate)}"
+    return _changed(rows, "late_arrival", condition, event_time=earlier)
 
 
-def _copied(rows: str, **rates: float) -> str:
+def _copied(rows: str, **rates: float | str) -> str:
     copies = (f"FROM {_changed(rows, fault, 'true')} WHERE {hit(fault, rate)}" for fault, rate in rates.items())
     return stacked([f"FROM {rows}", *copies])
 
@@ -61,6 +63,65 @@ ZONE_BLACKOUT = f"""
     SELECT record_id, event_id, event_time, delivery_zone, masked, fault_type
     FROM {blacked_out("event_time", "event_id NULLS LAST, record_id")}"""
 
+
+def _setting(name: str, default: float) -> str:
+    is_number = f"json_type(file, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN file IS NULL THEN 0 WHEN {is_number} THEN json_extract(file, '$.{name}')::DOUBLE ELSE {default} END"
+
+
+def _damaged_by_version(topic: str) -> str:
+    columns = TABLE_SCHEMAS[topic].names
+    present = f"[name FOR name IN targets IF list_contains({columns}, name)]"
+    target = f"{present}[1 + {draw('null_target')} % nullif(len({present}), 0)]"
+    aimed = f"""(SELECT *, CASE WHEN {hit("null_field", "null_field_rate")} THEN {target} END AS target
+                 FROM darkened WHERE topic = '{topic}')"""
+    nulled = _changed(
+        aimed, "null_field", "target IS NOT NULL", **{name: f"IF(target = '{name}', NULL, {name})" for name in columns}
+    )
+    copied = _copied(delayed(nulled, "late_arrival_rate", "max_delay"), duplicate="duplicate_rate", requeue="requeue_rate")
+    return f"SELECT topic, setting_id, appended_at, {', '.join(columns)} FROM {copied}"
+
+
+# All events after the faults of the drill's settings. The blackout steps from each start of its timer to the next.
+SCHEDULED_DAMAGE = f"""(
+    WITH RECURSIVE files AS (
+        SELECT setting_id, loaded_at, CASE WHEN json_valid(settings_json) THEN
+                   CASE WHEN json_extract(settings_json, '$.active')::VARCHAR = 'true' THEN settings_json END END AS file
+        FROM drill_settings QUALIFY row_number() OVER (PARTITION BY loaded_at ORDER BY setting_id DESC) = 1),
+    versions AS (
+        SELECT setting_id, loaded_at, {_setting("null_field_rate", 0.02)} AS null_field_rate,
+               {_setting("late_arrival_rate", 0.03)} AS late_arrival_rate,
+               {_setting("duplicate_rate", 0.01)} AS duplicate_rate, {_setting("requeue_rate", 0.005)} AS requeue_rate,
+               floor({_setting("late_arrival_max_delay_seconds", 300)})::BIGINT AS max_delay,
+               floor({_setting("zone_blackout_duration_event_seconds", 7200)})::BIGINT AS dark_seconds,
+               CASE WHEN json_type(file, '$.zone_blackout_prefix') = 'VARCHAR' AND dark_seconds > 0
+                    THEN json_extract_string(file, '$.zone_blackout_prefix') END AS prefix,
+               CASE WHEN json_type(file, '$.null_field_targets') = 'ARRAY'
+                    THEN json_extract_string(file, '$.null_field_targets[*]')
+                    ELSE ['freight_value_brl', 'days_to_pickup'] END AS targets
+        FROM files),
+    versioned AS MATERIALIZED (
+        SELECT *, produced_at AS appended_at, row_number() OVER (ORDER BY produced_at, record_id) AS turn,
+               coalesce(starts_with(delivery_zone, prefix), false) AS matches
+        FROM {ALL_EVENTS} events ASOF LEFT JOIN versions ON events.produced_at >= versions.loaded_at),
+    stops(turn) AS (
+        SELECT 0::BIGINT
+        UNION ALL
+        SELECT (SELECT min(later.turn) FROM versioned later
+                WHERE later.turn > opener.turn AND later.topic = 'delivery_update' AND (later.prefix IS NULL
+                      OR later.matches AND later.produced_at >= opener.produced_at + to_seconds(later.dark_seconds)))
+        FROM (SELECT (SELECT min(turn) FROM versioned WHERE matches AND turn > stops.turn) AS turn FROM stops)
+        JOIN versioned opener USING (turn)),
+    darkened AS MATERIALIZED (
+        SELECT * REPLACE (CASE WHEN matches AND NOT EXISTS (FROM stops WHERE stops.turn = versioned.turn)
+                               THEN '000' ELSE delivery_zone END AS delivery_zone)
+        FROM versioned)
+    FROM {stacked(map(_damaged_by_version, TOPICS))})"""
+
+SCHEDULED_FAULTS = f"""
+    SELECT {_SHOWN.format("setting_id, event_time, freight_value_brl, days_to_pickup, delivery_zone")}
+    FROM {SCHEDULED_DAMAGE}"""
+
 _BASE_AND_RATE = """
     row_count - CASE WHEN fault_type IN ('duplicate', 'requeue') THEN fault_count ELSE 0 END AS base_count,
     fault_count / greatest(base_count, 1) AS observed_rate"""

@@ -1,94 +1,138 @@
 """The streaming jobs, run over stored tables.
 
-Where the order of arrival matters the tables are replayed in slices, and the job is stopped
-after each and resumed from its checkpoint for the next. To run a job on a live feed instead,
-give its class in :mod:`parceltide.streaming` a stream.
+Where the order of arrival matters the tables are replayed in releases. ``slicing`` bounds each by arrival time
+and by bytes. To run a job on a live feed instead, give its class in :mod:`parceltide.streaming` a stream.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, STANDARD_LAG
+from parceltide.domain import (
+    ACTIVITY,
+    LAGS,
+    ORDERS,
+    RECONCILE_EVERY,
+    SCANS,
+    SHIPMENTS,
+    SLA_KEY,
+    STANDARD_LAG,
+    SYNC_EVERY,
+    TOPICS,
+)
 from parceltide.functions.expressions import named
+from parceltide.functions.times import HOUR, to_micros, utc
 from parceltide.operators import catalog
 from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.catalog import ALL_VIEWS, View, columns_read, daily_totals
-from parceltide.operators.events import stack_tables
+from parceltide.operators.changes import compare_totals, daily_changes, effective_changes
+from parceltide.operators.events import of_topic, stack_tables
+from parceltide.operators.fault_schedule import FaultSchedule
+from parceltide.operators.messages import decode
 from parceltide.operators.reconcile import CONVERGED, DIVERGED
-from parceltide.result_store import read_view
-from parceltide.schemas import LONG, TIME, struct
-from parceltide.session import concurrently, work_folder
-from parceltide.sources.datasets import read_columns, read_table
+from parceltide.result_store import SYNC_GRACE, read_view
+from parceltide.schemas import MESSAGES, TEXT, TIME, struct
+from parceltide.session import durable, work_folder
+from parceltide.sources.datasets import read_by_name, read_columns, read_table
 from parceltide.sources.files import Folder
-from parceltide.sources.replay import DEFAULT_SLICES, Replay
-from parceltide.sources.streams import stored_table_stream
+from parceltide.sources.replay import Replay, Slicing
+from parceltide.sources.streams import file_stream, stored_table_stream
 from parceltide.streaming.closed_windows import ClosedSlaWindows
-from parceltide.streaming.faults import StreamingBlackout
-from parceltide.streaming.latency import view_latency
+from parceltide.streaming.faults import ScheduledFaults, StreamingBlackout
+from parceltide.streaming.job import play
+from parceltide.streaming.latency import feed_paced, view_latency
+from parceltide.streaming.live_system import LiveSystem
 from parceltide.streaming.live_views import LiveViews, LiveViewsFromMessages
-from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneView
+from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneView, event_accounts
 from parceltide.streaming.scans import EventDeduplication, ShipmentTracking
 from parceltide.streaming.scheduled import ScheduledReconciliation
 from parceltide.streaming.unshipped import UnshippedAlerts
+from parceltide.streaming.view_sync import SERVED_VIEWS, ViewSync
+
+logger = logging.getLogger(__name__)
+
+SWITCH_MODES = ("standard", "fault", "standard")
+SWITCH_CHECKS = tuple(utc(2025, 3, day) for day in (17, 24, 31))
+# A rebuild has nobody waiting for each week, so in practice only its bytes cut it into releases.
+_REBUILD_SPAN = timedelta(days=36_500)
 
 
 def _replay_events(
-    spark: SparkSession, data_dir: str, folder: str, columns: Mapping[str, Sequence[str]], slices: int = DEFAULT_SLICES
+    spark: SparkSession, data_dir: str, folder: str, columns: Mapping[str, Sequence[str]], slicing: Slicing
 ) -> Replay:
     """A replay of these columns of the event tables; ``record_id`` leads back to the whole row."""
     tables = read_columns(spark, data_dir, columns, "record_id", "produced_at")
-    return Replay(spark, f"{folder}/replay", tables, slices=slices)
+    return Replay(spark, f"{folder}/replay", tables, slicing=slicing)
 
 
-def _stream_view(spark: SparkSession, data_dir: str, view: View, out_dir: str | None) -> DataFrame:
+def _stream_view(spark: SparkSession, data_dir: str, view: View, out_dir: str | None, slicing: Slicing) -> DataFrame:
     folder = work_folder(spark, f"stream_{view.name}", out_dir)
-    replay = _replay_events(spark, data_dir, folder, columns_read([view]))
+    replay = _replay_events(spark, data_dir, folder, columns_read([view]), slicing)
     live = LiveViews(spark, folder, [view])
-    live.play(replay, replay.log())
+    play(replay, {live: replay.log()})
     return live.read(view)
 
 
-def stream_fulfillment_sla(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fulfillment_sla(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """The SLA table kept live: a window is revised whenever one of its orders is delivered, even days later."""
-    return _stream_view(spark, data_dir, catalog.FULFILLMENT_SLA, out_dir)
+    return _stream_view(spark, data_dir, catalog.FULFILLMENT_SLA, out_dir, slicing)
 
 
-def stream_seller_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_seller_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """The hourly seller health table kept live from the activity stream."""
-    return _stream_view(spark, data_dir, catalog.SELLER_HEALTH, out_dir)
+    return _stream_view(spark, data_dir, catalog.SELLER_HEALTH, out_dir, slicing)
 
 
-def stream_seller_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_seller_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """Low-score alerts kept live: an alert goes away again if later reviews lift either hour."""
-    return _stream_view(spark, data_dir, catalog.SELLER_ALERTS, out_dir)
+    return _stream_view(spark, data_dir, catalog.SELLER_ALERTS, out_dir, slicing)
 
 
-def stream_late_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_late_shipments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """Late-shipment alerts kept live: a no-shipment alert is withdrawn when the shipment comes."""
-    return _stream_view(spark, data_dir, catalog.LATE_SHIPMENTS, out_dir)
+    return _stream_view(spark, data_dir, catalog.LATE_SHIPMENTS, out_dir, slicing)
 
 
-def stream_zone_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_zone_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """The delivery zone table kept live, with lateness judged on the carrier's clock."""
-    return _stream_view(spark, data_dir, catalog.ZONE_STATUS, out_dir)
+    return _stream_view(spark, data_dir, catalog.ZONE_STATUS, out_dir, slicing)
 
 
 def live_views_from_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lag: timedelta = STANDARD_LAG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lag: timedelta = STANDARD_LAG,
+    slicing: Slicing = Slicing(),
 ) -> DataFrame:
     """Run the whole live system on the raw broker log, and sum its five tables up by day."""
     folder = work_folder(spark, "live_views_from_log", out_dir)
     messages = {"topic_messages": read_table(spark, data_dir, "topic_messages")}
-    replay = Replay(spark, f"{folder}/replay", messages, "appended_at")
+    replay = Replay(spark, f"{folder}/replay", messages, "appended_at", slicing)
     live = LiveViewsFromMessages(spark, folder, lag=lag)
-    live.play(replay, replay.stream("topic_messages"))
+    play(replay, {live: replay.stream("topic_messages")})
     return daily_totals(live.read_all())
 
 
 def replay_with_wide_lag(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, modes: Sequence[str] = tuple(LAGS)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    modes: Sequence[str] = tuple(LAGS),
+    slicing: Slicing = Slicing(),
 ) -> DataFrame:
     """Rebuild all views from the first event under each mode's lag, and sum them up by day.
 
@@ -100,11 +144,9 @@ def replay_with_wide_lag(
     root = Folder(spark, work_folder(spark, "replay_with_wide_lag", out_dir))
     earlier = [int(name.removeprefix("generation-")) for name in root.names() if name.startswith("generation-")]
     folder = f"{root.path}/generation-{max(earlier, default=0) + 1}"
-    replay = _replay_events(spark, data_dir, folder, columns_read(ALL_VIEWS))
-    log = replay.log()
+    replay = _replay_events(spark, data_dir, folder, columns_read(ALL_VIEWS), slicing)
     rebuilt = {mode: LiveViews(spark, f"{folder}/{mode}", lag=lag) for mode, lag in lags.items()}
-    for _ in replay.releases():
-        concurrently(spark, lambda live: live.start(log).awaitTermination(), rebuilt.values())
+    play(replay, dict.fromkeys(rebuilt.values(), replay.log()))
     return stack_tables({mode: daily_totals(live.read_all()) for mode, live in rebuilt.items()}, "mode")
 
 
@@ -122,65 +164,87 @@ def stream_shipment_status(spark: SparkSession, data_dir: str, out_dir: str | No
     return job.read()
 
 
-def stream_zone_blackout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_zone_blackout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """Black out a zone on the running scan stream, with a timer that outlives restarts."""
     job = StreamingBlackout(spark, work_folder(spark, "stream_zone_blackout", out_dir))
-    replay = Replay(spark, f"{job.folder}/replay", {SCANS: read_table(spark, data_dir, SCANS)})
-    job.play(replay, replay.stream(SCANS))
+    replay = Replay(spark, f"{job.folder}/replay", {SCANS: read_table(spark, data_dir, SCANS)}, slicing=slicing)
+    play(replay, {job: replay.stream(SCANS)})
     return job.read().selectExpr("record_id", "event_id", "produced_at", "delivery_zone", "masked")
 
 
-def stream_unshipped_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_unshipped_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """Alert on each order as soon as stream time is two hours past it and it has no shipment."""
     folder = work_folder(spark, "stream_unshipped_alerts", out_dir)
-    replay = _replay_events(spark, data_dir, folder, dict.fromkeys((ORDERS, SHIPMENTS), ("order_id", "event_time")))
+    columns = dict.fromkeys((ORDERS, SHIPMENTS), ("order_id", "event_time"))
+    replay = _replay_events(spark, data_dir, folder, columns, slicing)
     job = UnshippedAlerts(spark, folder)
-    job.play(replay, replay.log())
+    play(replay, {job: replay.log()})
     return job.read()
 
 
-def stream_sla_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sla_closed_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slicing: Slicing = Slicing()
+) -> DataFrame:
     """Write each SLA window once and for good, 14 days after it ended, and then forget its orders."""
     folder = work_folder(spark, "stream_sla_closed_windows", out_dir)
-    replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]))
+    replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]), replace(slicing, tick=HOUR))
     job = ClosedSlaWindows(spark, folder, whole_hours=True)
-    job.play(replay, replay.log())
+    play(replay, {job: replay.log()})
     return job.read()
 
 
 def stream_views_moving_watermark(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lag: timedelta = STANDARD_LAG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lag: timedelta = STANDARD_LAG,
+    slicing: Slicing = Slicing(),
 ) -> DataFrame:
-    """Keep health, alerts and zones live on Spark's own watermark and state store, and sum them up by day."""
+    """Keep health, alerts and zones live on Spark's own watermark and state store, and sum them up by day.
+
+    Which late rows still count depends on where the replay is cut. For health and zones the result
+    therefore says how many events were counted, were dropped as late, and lacked a time.
+    """
     folder = work_folder(spark, "stream_views_moving_watermark", out_dir)
     jobs = {
         ACTIVITY: MovingSellerViews(spark, f"{folder}/sellers", lag),
         SCANS: MovingZoneView(spark, f"{folder}/zones", lag),
     }
     tables = {view: table for job in jobs.values() for view, table in job.tables.items()}
-    replay = _replay_events(spark, data_dir, folder, columns_read(tables))
-    streams = {topic: replay.stream(topic) for topic in jobs}
-    for _ in replay.releases():
-        queries = [job.start(streams[topic]) for topic, job in jobs.items()]
-        concurrently(spark, lambda query: query.awaitTermination(), queries)
-    return daily_totals({view: read_view(table) for view, table in tables.items()})
+    replay = _replay_events(spark, data_dir, folder, columns_read(tables), slicing)
+    play(replay, {job: replay.stream(topic) for topic, job in jobs.items()})
+    rows = {view: read_view(table) for view, table in tables.items()}
+    accounts = {
+        view.name: event_accounts(view, rows[view], read_table(spark, data_dir, *view.reads))
+        for view in (catalog.SELLER_HEALTH, catalog.ZONE_STATUS)
+    }
+    days = daily_totals(rows).join(stack_tables(accounts, "view_name"), ["view_name", "day"], "full")
+    return days.fillna(0, ["row_count", "total"])
 
 
-def scheduled_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sync and reconcile beside the live SLA stream, and return one row per check.
+def scheduled_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sync_every: timedelta = SYNC_EVERY,
+    reconcile_every: timedelta = RECONCILE_EVERY,
+    slicing: Slicing = Slicing(),
+) -> DataFrame:
+    """Sync and reconcile at intervals beside the live SLA stream, and return one row per check.
 
-    A replay does not wait for the wall clock: it syncs after every slice, and checks that
-    slice while the stream works on the next.
+    The intervals run on the wall clock while the tables are replayed, and a last sync and check
+    follow the end of the replay. Each check after the first covers the keys that were touched or diverged.
     """
     folder = work_folder(spark, "scheduled_reconciliation", out_dir)
-    replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]))
-    log = replay.log()
+    replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]), slicing)
     live = LiveViews(spark, f"{folder}/live", [catalog.FULFILLMENT_SLA])
     schedule = ScheduledReconciliation(spark, f"{folder}/store", live)
-    for _ in replay.releases():
-        concurrently(spark, lambda query: query.awaitTermination(), [live.start(log), schedule.check_now()])
-        schedule.sync_now().awaitTermination()
-    schedule.check_now().awaitTermination()
+    with schedule.running(sync_every, reconcile_every):
+        play(replay, {live: replay.log()})
     findings = named(
         keys_checked="count(*)",
         keys_diverged=f"count_if(status = '{DIVERGED}')",
@@ -190,23 +254,102 @@ def scheduled_reconciliation(spark: SparkSession, data_dir: str, out_dir: str |
     return schedule.store.audit.table.history().groupBy("write_id", "checked_at").agg(*findings).drop("write_id")
 
 
-def event_to_view_latency(spark: SparkSession, data_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def scheduled_view_sync(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: timedelta = SYNC_EVERY,
+    grace: timedelta = SYNC_GRACE,
+    slicing: Slicing = Slicing(),
+) -> DataFrame:
+    """Serve the finished windows of health, shipment alerts and zones, and say what each sync changed."""
+    folder = work_folder(spark, "scheduled_view_sync", out_dir)
+    replay = _replay_events(spark, data_dir, folder, columns_read(SERVED_VIEWS), slicing)
+    live = LiveViews(spark, f"{folder}/live", views=())
+    sync = ViewSync(f"{folder}/serving", live.log, every, grace)
+    play(replay, {live: replay.log(), sync: live.log.table.commit_stream()})
+    sync.finish()
+    return sync.history()
+
+
+def backfill_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the five live tables with the events that the stream dropped as late, and say by day what changed.
+
+    The tables are first brought up to date from the replay, unless ``out_dir`` has them already.
+    """
+    folder = work_folder(spark, "backfill_late_events", out_dir)
+    replay = _replay_events(spark, data_dir, folder, columns_read(ALL_VIEWS), Slicing(_REBUILD_SPAN))
+    live = LiveViews(spark, folder)
+    play(replay, {live: replay.log()})
+    repair = live.backfill()
+    changes = {
+        view: effective_changes(table.changes(repair, repair), table.read(repair - 1), table.keys)
+        for view, table in live.tables.items()
+    }
+    return daily_changes(changes).join(daily_totals(live.read_all()), ["view_name", "day"], "full").fillna(0)
+
+
+def live_fault_drill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_table: str = "drill_settings",
+    slicing: Slicing = Slicing(),
+) -> DataFrame:
+    """Damage flowing events by the control file, publish them, and hold the live views against a batch recompute."""
+    folder = work_folder(spark, "live_fault_drill", out_dir)
+    replay = Replay(spark, f"{folder}/replay", read_by_name(spark, data_dir), slicing=slicing)
+    producer = ScheduledFaults(spark, f"{folder}/producer", FaultSchedule(read_table(spark, data_dir, settings_table)))
+    live = LiveViewsFromMessages(spark, f"{folder}/live")
+    play(replay, {producer: replay.log(), live: file_stream(spark, producer.feed.path, MESSAGES, max_bytes=None)})
+
+    published = spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(producer.feed.path)
+    fields = sorted({name for topic in TOPICS for name in columns_read(ALL_VIEWS)[topic]})
+    events = durable(decode(published, fields=fields).where("reason IS NULL").select("topic", *fields))
+    recomputed = {view: view.compute(*(of_topic(events, topic) for topic in view.reads)) for view in ALL_VIEWS}
+    outcome = durable(compare_totals(daily_totals(live.read_all()), daily_totals(recomputed)))
+    if diverged := outcome.where("diverged").count():
+        logger.error("The drill ended with %d days of views diverged.", diverged)
+    else:
+        logger.info("The drill ended clean.")
+    return outcome
+
+
+def live_lag_switch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    modes: Sequence[str] = SWITCH_MODES,
+    checks: Sequence[datetime] = SWITCH_CHECKS,
+) -> DataFrame:
+    """Take the live system through several lags, checking after each, and return the one audit of them all.
+
+    Each stage rebuilds the views from the start of the broker log, and goes on to its check time. The
+    last one takes the whole log. Keys that recover under a wider lag show as converged.
+    """
+    system = LiveSystem(spark, work_folder(spark, "live_lag_switch", out_dir))
+    log, stages = read_table(spark, data_dir, "topic_messages"), list(zip(checks, modes, strict=True))
+    for generation, (checked_at, mode) in enumerate(stages):
+        live = system.generation(generation, LAGS[mode])
+        covered = log if checked_at == checks[-1] else log.where(f"unix_micros(appended_at) < {to_micros(checked_at)}")
+        slicing = Slicing(_REBUILD_SPAN, cuts=tuple(checks[:generation][-1:]))
+        replay = Replay(spark, f"{live.folder}/replay", {"topic_messages": covered}, "appended_at", slicing)
+        play(replay, {live: replay.stream("topic_messages")})
+        system.check(live, checked_at)
+    audit = system.store.audit.table.read().join(literal_rows(spark, stages, struct(checked_at=TIME, mode=TEXT)), "checked_at")
+    return audit.select("checked_at", "mode", *SLA_KEY, "streaming_value", "batch_value", "abs_delta", "status")
+
+
+def event_to_view_latency(
+    spark: SparkSession, data_dir: str, slicing: Slicing = Slicing(6 * HOUR), every: timedelta = timedelta(seconds=0.2)
+) -> DataFrame:
     """Measure events per second, and the delay from an event's arrival to its row, for each live view.
 
-    The query runs without a stop, and each slice is released as soon as the last is in all
-    tables. More slices show the latency of small batches, fewer the throughput of large ones.
+    All events are replayed, one release per ``every`` whether or not the stream keeps up. Only those
+    that reach a view are timed for it.
     """
     folder = work_folder(spark, "event_to_view_latency")
-    replay = _replay_events(spark, data_dir, folder, columns_read(ALL_VIEWS), slices)
+    replay = _replay_events(spark, data_dir, folder, columns_read(ALL_VIEWS), slicing)
     live = LiveViews(spark, folder)
-    released_at = {}
-    query = live.start(replay.log(), every=timedelta(0))
-    try:
-        release = datetime.now(timezone.utc)
-        for _ in replay.releases():
-            query.processAllAvailable()
-            released_at = {commit.write_id: release for commit in live.log.table.commits()} | released_at
-            release = datetime.now(timezone.utc)
-    finally:
-        query.stop()
-    return view_latency(live, literal_rows(spark, list(released_at.items()), struct(write_id=LONG, arrived_at=TIME)))
+    arrivals = feed_paced(live, replay, every)
+    return view_latency(live, replay.with_release(live.log.table.history(first=0)).join(arrivals, "release"))

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from parceltide.domain import ACTIVITY, ORDERS, SCANS, SHIPMENTS, TOPICS
+from parceltide.operators.catalog import ALL_VIEWS
 from parceltide.plans import views_sql
-from parceltide.plans.common_sql import KEY, day, judged, kept, stacked, time_of
-from parceltide.plans.faults_sql import blacked_out
+from parceltide.plans.common_sql import KEY, day, judged, kept, same, stacked, time_of
+from parceltide.plans.faults_sql import SCHEDULED_DAMAGE, blacked_out
 from parceltide.plans.transport_sql import accepted_messages
+from parceltide.schemas import REAL, TABLE_SCHEMAS, TIME
 
 VIEW_TOTALS = {
     "fulfillment_sla": "sum(within_sla_count)",
@@ -39,9 +41,12 @@ def daily_totals(events: Mapping[str, str]) -> str:
     )
 
 
+def _in_time(messages: str, topic: str, lag: str = "5 MINUTE") -> str:
+    return f"(FROM {judged(messages, time_of(topic), lag, 'appended_at')} WHERE reason IS NULL)"
+
+
 def _kept_messages(topic: str) -> str:
-    events = f"({accepted_messages(topic, 'appended_at')})"
-    return f"(FROM {judged(events, time_of(topic), arrival='appended_at')} WHERE reason IS NULL)"
+    return _in_time(f"({accepted_messages(topic, 'appended_at')})", topic)
 
 
 LIVE_FULFILLMENT_SLA = views_sql.fulfillment_sla(kept(ORDERS), kept(SCANS))
@@ -88,3 +93,75 @@ CLOSED_SLA_WINDOWS = f"""
     WHERE window_start + INTERVAL '336 hours 10 minutes' <= (SELECT max(event_time) FROM placed)
       AND window_start + INTERVAL '336 hours 10 minutes' <= (SELECT max(scanned_at) FROM scans)
     GROUP BY {KEY}"""
+
+
+def _backfilled() -> str:
+    before = all_views({topic: kept(topic) for topic in TOPICS})
+    after = all_views({t: f"(FROM {t} WHERE produced_at IS NOT NULL AND {time_of(t)} IS NOT NULL)" for t in TOPICS})
+    scores = {"seller_health": ["avg_review_score"], "seller_alerts": ["current_score", "previous_score"]}
+    reports = []
+    for view in ALL_VIEWS:
+        inexact = scores.get(view.name, [])
+        exact = f"hash(*COLUMNS(* EXCLUDE ({', '.join([*inexact, 'window_end'])})))"
+        differs = ["a.content <> b.content"] + [
+            f"(a.{name} IS DISTINCT FROM b.{name} AND (abs(a.{name} - b.{name}) <= 1e-9) IS NOT TRUE)" for name in inexact
+        ]
+        reports.append(f"""
+            SELECT '{view.name}' AS view_name, {day("ends")} AS day, count(*) FILTER (was IS NULL) AS rows_added,
+                   count(*) FILTER (was IS NOT NULL AND content IS NOT NULL AND differs) AS rows_revised,
+                   count(*) FILTER (content IS NULL) AS rows_removed, count(content) AS row_count,
+                   coalesce({VIEW_TOTALS[view.name]}, 0)::BIGINT AS total
+            FROM (SELECT a.*, b.content AS was, coalesce(a.window_end, b.window_end) AS ends,
+                         {" OR ".join(differs)} AS differs
+                  FROM (SELECT *, {exact} AS content FROM ({after[view.name]})) a
+                  FULL JOIN (SELECT *, {exact} AS content FROM ({before[view.name]})) b
+                  ON {same("a", "b", ", ".join(view.keys))})
+            GROUP BY ALL""")
+    return f"SELECT * FROM {stacked(reports)}"
+
+
+BACKFILL_CHANGES = _backfilled()
+
+
+def _published(topic: str) -> str:
+    """A topic's damaged events as they come out of their messages."""
+    on_the_wire = {TIME: "time_bucket(INTERVAL 1 SECOND, {0}) AS {0}", REAL: "IF(isfinite({0}), {0}, NULL) AS {0}"}
+    fields = (on_the_wire.get(field.dataType, "{0}").format(field.name) for field in TABLE_SCHEMAS[topic])
+    return f"""(SELECT appended_at, {", ".join(fields)} FROM damaged
+                WHERE topic = '{topic}' AND {time_of(topic)} IS NOT NULL AND appended_at IS NOT NULL)"""
+
+
+DRILLED_DAILY_TOTALS = f"""
+    WITH damaged AS MATERIALIZED {SCHEDULED_DAMAGE}
+    SELECT *, row_count <> batch_row_count OR total <> batch_total AS diverged
+    FROM (SELECT view_name, day, coalesce(s.row_count, 0) AS row_count, coalesce(s.total, 0) AS total,
+                 coalesce(b.row_count, 0) AS batch_row_count, coalesce(b.total, 0) AS batch_total
+          FROM {daily_totals({topic: _in_time(_published(topic), topic) for topic in TOPICS})} s
+          FULL JOIN {daily_totals({topic: _published(topic) for topic in TOPICS})} b USING (view_name, day))"""
+
+
+def _switch_check(number: int, date: str, mode: str, lag: str, whole_log: bool = False) -> str:
+    checked_at = f"TIMESTAMPTZ '{date} 00:00:00+00'"
+    orders, scans = (f"(FROM {rows} WHERE appended_at < {checked_at} OR {whole_log})" for rows in ("placed", "scans"))
+    streamed = views_sql.fulfillment_sla(_in_time(orders, ORDERS, lag), _in_time(scans, SCANS, lag))
+    return f"""
+        SELECT {number} AS number, {checked_at} AS checked_at, '{mode}' AS mode, {KEY},
+               max(IF(is_live, within_sla_count, 0)) AS streaming_value,
+               max(IF(is_live, 0, within_sla_count)) AS batch_value, abs(streaming_value - batch_value) AS abs_delta
+        FROM (SELECT *, true AS is_live FROM ({streamed})
+              UNION ALL SELECT *, false FROM ({views_sql.fulfillment_sla(orders, scans)}))
+        GROUP BY {KEY}"""
+
+
+AUDIT_ACROSS_LAGS = f"""
+    WITH placed AS MATERIALIZED ({accepted_messages(ORDERS, "appended_at")}),
+    scans AS MATERIALIZED ({accepted_messages(SCANS, "appended_at")}),
+    checks AS MATERIALIZED (
+        {_switch_check(1, "2025-03-17", "standard", "5 MINUTE")}
+        UNION ALL {_switch_check(2, "2025-03-24", "fault", "6 HOUR")}
+        UNION ALL {_switch_check(3, "2025-03-31", "standard", "5 MINUTE", whole_log=True)})
+    SELECT * EXCLUDE (number),
+           CASE WHEN abs_delta > 0 THEN 'diverged'
+                WHEN EXISTS (FROM checks e WHERE e.number = c.number - 1 AND e.abs_delta > 0 AND {same("e", "c")})
+                THEN 'converged' ELSE 'within_tolerance' END AS status
+    FROM checks c"""

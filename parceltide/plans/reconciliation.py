@@ -10,6 +10,7 @@ from parceltide.domain import ACTIVITY, LAGS, ORDERS, RECONCILE_EVERY, SCANS, SH
 from parceltide.functions.expressions import named
 from parceltide.functions.times import DAY, SECOND, shift, to_micros, utc
 from parceltide.operators import audit, faults, reconcile, views
+from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.dedup import current_sla_rows
 from parceltide.operators.deliveries import find_crowded
 from parceltide.operators.events import of_topic, stack_tables, time_column, union_all
@@ -50,7 +51,7 @@ def reconcile_stored_tables(
     The audit under ``out_dir`` continues the stored one, which is read but never touched.
     """
     audit_log = AuditLog(spark, f"{work_folder(spark, 'reconcile_stored_tables', out_dir)}/reconciliation_audit")
-    diverged = audit_log.last_diverged() or previous_divergence(spark, data_dir)
+    diverged = audit_log.last_diverged(checked_at) or previous_divergence(spark, data_dir)
     verdicts = reconcile.reconcile(*_stored_sides(spark, data_dir), Check(tolerance=tolerance), diverged)
     recorded = audit_log.record(verdicts, checked_at)
     report(recorded, tolerance)
@@ -63,8 +64,12 @@ def reconcile_shared_keys(spark: SparkSession, data_dir: str, tolerance: int = 0
 
 
 def reconciliation_gate(spark: SparkSession, data_dir: str, tolerance: int = 0, enforce: bool = False) -> DataFrame:
-    """One row that says whether the stored tables agree right now. With ``enforce``, failing raises."""
-    outcome = reconcile.gate(reconcile.reconcile(*_stored_sides(spark, data_dir)), tolerance)
+    """One row that says whether the stored tables agree right now.
+
+    A failure is logged as an error, and with ``enforce`` it raises.
+    """
+    verdicts = reconcile.reconcile(*_stored_sides(spark, data_dir))
+    outcome = literal_rows(spark, [report(verdicts, tolerance)], reconcile.gate(verdicts).schema)
     if enforce:
         reconcile.enforce(outcome)
     return outcome
@@ -81,7 +86,8 @@ def reconciliation_run(
 ) -> DataFrame:
     """Sync the streamed view, recompute in batch, compare both as stored, append the audit, run the gate.
 
-    All writes carry the check time as their id, so a rerun only does the steps that are missing.
+    All writes carry the check time as their id, so a rerun only does the steps that are missing,
+    and raises if its input or options give other rows. A later check replaces both tables whole.
     A failed gate is logged as an error, and the verdicts are returned all the same. With
     ``explain`` the audit also names the dropped events behind each divergence.
     """
@@ -89,14 +95,13 @@ def reconciliation_run(
     run_id = to_micros(checked_at)
     orders, scans = read_tables(spark, data_dir, ORDERS, SCANS)
     marked = mark_late(stack_tables({ORDERS: orders, SCANS: scans}), lag)
-    crowded = find_crowded(orders, scans)
 
     def sync() -> int:
         kept = admitted(marked)
-        return store.sync(views.fulfillment_sla(of_topic(kept, ORDERS), of_topic(kept, SCANS), crowded=crowded), run_id)
+        return store.sync(views.fulfillment_sla(of_topic(kept, ORDERS), of_topic(kept, SCANS)), run_id, replace=True)
 
     def recompute() -> int:
-        return store.recompute(orders, scans, run_id, crowded)
+        return store.recompute(orders, scans, run_id, replace=True)
 
     concurrently(spark, lambda step: step(), [sync, recompute])
     blame = reconcile.attribute_late_events(marked) if explain else None
@@ -120,7 +125,7 @@ def fault_drill(
     orders, scans = read_tables(spark, data_dir, ORDERS, SCANS)
     delayed = faults.inject_late(orders.selectExpr("*", "event_time AS true_time"), rate, max_delay, seed)
     crowded = find_crowded(orders, scans)
-    store.recompute(delayed, scans, to_micros(started_at), crowded)
+    store.recompute(delayed, scans, to_micros(started_at), replace=True)
 
     order_counts = named(orders_delayed="count_if(event_time < true_time)", orders_dropped="count(drop_reason)")
     key_counts = named(
@@ -133,11 +138,12 @@ def fault_drill(
     for number, lag in enumerate(LAGS.values()):
         marked = mark_late(stack_tables({ORDERS: delayed}), lag)
         rebuilt = views.fulfillment_sla(admitted(marked), scans, crowded=crowded)
-        verdicts = reconcile.reconcile(rebuilt, store.recomputed.read(), SLA_CHECK, store.audit.last_diverged())
-        recorded = store.audit.record(verdicts, started_at + number * RECONCILE_EVERY)
+        checked_at = started_at + number * RECONCILE_EVERY
+        diverged = store.audit.last_diverged(checked_at)
+        recorded = store.audit.record(reconcile.reconcile(rebuilt, store.recomputed.read(), SLA_CHECK, diverged), checked_at)
         evidence = union_all([marked.select("event_time", "true_time", "drop_reason"), recorded])
         checks.append(evidence.agg(*named(lag_seconds=f"{lag // SECOND}"), *order_counts, *key_counts))
-    logger.info("The drill ended %s.", "clean" if report(recorded) else "with keys still diverged")
+    logger.info("The drill ended %s.", "clean" if report(recorded).passed else "with keys still diverged")
     return union_all(checks)
 
 

@@ -4,19 +4,20 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parceltide.domain import SLA_KEY
-from parceltide.functions.times import instant, to_micros
+from parceltide.functions.times import Moment, instant, moved, to_micros
+from parceltide.operators.broadcast import earliest
 from parceltide.operators.catalog import View
-from parceltide.operators.deliveries import CrowdedIds
 from parceltide.operators.events import time_column
 from parceltide.operators.recompute import recompute_sla
 from parceltide.operators.reconcile import SLA_CHECK, Check, as_audit_rows, diverged_keys, gate, reconcile
 from parceltide.operators.views import HEALTH_HELPERS
 from parceltide.schemas import STORED_SLA
 from parceltide.session import cached
+from parceltide.sources.datasets import require_same
 from parceltide.sources.tables import AppendTable, Commit, KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -35,15 +36,20 @@ def read_view(table: KeyedTable) -> DataFrame:
     return table.read().drop(*HEALTH_HELPERS)
 
 
-def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None) -> int:
-    """Upsert all of a view and return how many rows that was. An empty view writes nothing."""
-    done = None if write_id is None else table.committed(write_id)
-    if done:
-        return done.row_count
+def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None, replace: bool = False) -> int:
+    """Upsert all of a view and return how many rows that was. An empty view writes nothing.
+
+    With ``replace``, stored keys that the view no longer has are deleted. A ``write_id`` that was
+    used before must have been used for the same rows, or :class:`StaleOutput` is raised.
+    """
+    if write_id is not None and table.committed(write_id):
+        written = table.changes(write_id, write_id).where("NOT _deleted").drop("_deleted")
+        require_same(written, rows, f"Write {write_id} of {table.folder.path}")
+        return written.count()
     with cached(rows):
         row_count = rows.count()
-        if row_count:
-            table.upsert(rows, write_id)
+        if row_count or (replace and table.latest()):
+            table.upsert(table.replacing(rows) if replace else rows, write_id)
     logger.info("Wrote %d rows to %s.", row_count, table.folder.path)
     return row_count
 
@@ -63,8 +69,8 @@ def sync_finished_windows(
     windowed, *others = (events[topic].where(F.col("produced_at") <= instant(polled_at)) for topic in view.reads)
     time, end = F.col(time_column(next(iter(view.reads)))), F.col(view.end)
     in_reach, is_new = time < finished_by, end <= finished_by
-    if cursor:
-        in_reach &= time >= instant(cursor - view.span)
+    if cursor is not None:
+        in_reach &= time >= instant(moved(cursor, -view.span))
         is_new &= end > instant(cursor)
     rows = view.compute(windowed.where(in_reach), *others).where(is_new)
     return table.upsert(rows, to_micros(polled_at), {"cursor": view.end})
@@ -81,25 +87,28 @@ class AuditLog:
     def __init__(self, spark: SparkSession, path: str):
         self.table = AppendTable(spark, path, time="checked_at")
 
-    def last_diverged(self) -> DataFrame | None:
-        """The keys that the last check left diverged, or ``None`` before the first."""
-        latest = self.table.latest()
+    def last_diverged(self, before: Moment | None = None) -> DataFrame | None:
+        """The keys that the last check, or the last ``before`` a write, left diverged; ``None`` without one."""
+        latest = self.table.latest(None if before is None else to_micros(before) - 1)
         return latest and diverged_keys(self._verdicts(latest.write_id))
 
     def record(
-        self, verdicts: DataFrame, checked_at: datetime, write_id: int | None = None, blame: DataFrame | None = None
+        self, verdicts: DataFrame, checked_at: Moment, write_id: int | None = None, blame: DataFrame | None = None
     ) -> DataFrame:
-        """Append a check, unless it is already in, and return its rows as stored."""
+        """Append a check in key order, and return its rows as stored. One that is already in must be the same."""
         write_id = to_micros(checked_at) if write_id is None else write_id
-        self.table.append(as_audit_rows(verdicts, checked_at, blame).sortWithinPartitions(*SLA_KEY), write_id)
+        rows = as_audit_rows(verdicts, checked_at, blame)
+        if self.table.committed(write_id):
+            require_same(self._verdicts(write_id), rows, f"Check {write_id} of {self.table.folder.path}")
+        self.table.append(rows.orderBy(*SLA_KEY), write_id)
         return self._verdicts(write_id)
 
     def _verdicts(self, write_id: int) -> DataFrame:
         return self.table.history(write_id, write_id).drop("write_id")
 
 
-def report(verdicts: DataFrame, tolerance: int = 0) -> bool:
-    """Log what a check found, as an error if it fails the gate, and return whether it passed."""
+def report(verdicts: DataFrame, tolerance: int = 0) -> Row:
+    """Log what a check found, as an error if it fails the gate, and return the gate's row."""
     outcome = gate(verdicts, tolerance).first()
     logger.log(
         logging.INFO if outcome.passed else logging.ERROR,
@@ -109,7 +118,7 @@ def report(verdicts: DataFrame, tolerance: int = 0) -> bool:
         outcome.diverged_windows,
         outcome.max_abs_delta,
     )
-    return outcome.passed
+    return outcome
 
 
 def sla_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -126,20 +135,26 @@ class ResultStore:
         self.audit = AuditLog(spark, f"{folder}/reconciliation_audit")
         self.check = check
 
-    def sync(self, view: DataFrame, write_id: int | None = None) -> int:
-        """Upsert rows of the SLA view into the streamed table."""
-        return sync_view(as_stored_sla(view), self.streamed, write_id)
+    def sync(self, view: DataFrame, write_id: int | None = None, replace: bool = False) -> int:
+        """Upsert rows of the SLA view into the streamed table, as :func:`sync_view` does."""
+        return sync_view(as_stored_sla(view), self.streamed, write_id, replace)
 
-    def recompute(
-        self, orders: DataFrame, scans: DataFrame, write_id: int | None = None, crowded: CrowdedIds | None = None
-    ) -> int:
-        """Upsert the recompute of raw events into its own table."""
-        return sync_view(recompute_sla(orders, scans, crowded=crowded), self.recomputed, write_id)
+    def recompute(self, orders: DataFrame, scans: DataFrame, write_id: int | None = None, replace: bool = False) -> int:
+        """Upsert the recompute of raw events into its own table, as :func:`sync_view` does."""
+        return sync_view(recompute_sla(orders, scans), self.recomputed, write_id, replace)
 
-    def reconcile(self, checked_at: datetime, write_id: int | None = None, blame: DataFrame | None = None) -> DataFrame:
-        """Compare the tables as stored, up to ``write_id``; append the verdicts, report and return them."""
-        streamed, recomputed = self.streamed.read(write_id), self.recomputed.read(write_id)
-        verdicts = reconcile(streamed, recomputed, self.check, self.audit.last_diverged())
+    def reconcile(
+        self,
+        checked_at: Moment,
+        write_id: int | None = None,
+        blame: DataFrame | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Compare the tables as stored up to ``write_id``, on all or some ``keys``; append, report and return that."""
+        since = None if keys is None else earliest(keys, "window_start")
+        streamed, recomputed = (table.read(write_id, since, keys) for table in (self.streamed, self.recomputed))
+        diverged = self.audit.last_diverged(checked_at if write_id is None else write_id)
+        verdicts = reconcile(streamed, recomputed, self.check, diverged)
         recorded = self.audit.record(verdicts, checked_at, write_id, blame)
         report(recorded, self.check.tolerance)
         return recorded

@@ -111,7 +111,7 @@ TABLE_SCHEMAS = {
     **{topic: struct(struct(record_id=LONG), fields) for topic, fields in EVENT_SCHEMAS.items()},
     "topic_messages": MESSAGES,
     "sent_events": struct(event_id=TEXT, topic=TEXT, sent_at=TIME),
-    "fault_settings": struct(setting_id=LONG, loaded_at=TIME, settings_json=TEXT),
+    **dict.fromkeys(("fault_settings", "drill_settings"), struct(setting_id=LONG, loaded_at=TIME, settings_json=TEXT)),
     **dict.fromkeys(SLA_WRITE_TABLES, struct(struct(insert_id=LONG, written_at=TIME), STORED_SLA)),
     "reconciliation_audit": AUDIT,
 }

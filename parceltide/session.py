@@ -46,14 +46,15 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.mkdtemp(prefix="parceltide-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="parceltide-"))
+    return context.getCheckpointDir()
 
 
 def durable(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a checkpoint on shared storage, which outlives any executor."""
-    context = rows.sparkSession.sparkContext
+    context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_root(rows.sparkSession))
+        context.setCheckpointDir(root)
     return rows.checkpoint()
 
 

@@ -1,18 +1,26 @@
 """Batch reads and writes of a folder that holds one ``<name>.parquet`` per table."""
 
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parceltide.domain import TOPICS
+from parceltide.functions.expressions import content_digest
 from parceltide.operators.events import stack_tables
 from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.session import concurrently
 from parceltide.sources.files import Folder
 
-logger = logging.getLogger(__name__)
+
+class StaleOutput(ValueError):
+    """A folder holds the result of other input or other options, and is neither reused nor overwritten."""
+
+
+def require_same(stored: DataFrame, wanted: DataFrame, place: str) -> None:
+    """Raise :class:`StaleOutput` unless an earlier run stored the very rows that this one would."""
+    if len({rows.selectExpr(content_digest(rows.columns)).first()[0] for rows in (stored, wanted)}) > 1:
+        raise StaleOutput(f"{place} was written from other input or options. Use a new folder.")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,17 +57,19 @@ def read_columns(
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write tables side by side, so that ``folder`` can serve as a ``data_dir``, and read them back.
 
-    A table that an earlier run finished is left as it is, and nothing is overwritten.
+    Nothing is overwritten. A table that an earlier run finished is used if it has the same rows, and
+    raises :class:`StaleOutput` if not.
     """
     target = Folder(spark, folder)
 
     def write(name: str) -> DataFrame:
+        path = f"{target.path}/{name}.parquet"
         if target.has(f"{name}.parquet"):
-            logger.warning("%s/%s.parquet exists already, and is used as it is.", target.path, name)
+            require_same(spark.read.parquet(path), tables[name], path)
         else:
             draft = f"_draft-{uuid4().hex}"
             tables[name].write.parquet(f"{target.path}/{draft}")
             target.move(draft, f"{name}.parquet")
-        return spark.read.schema(tables[name].schema).parquet(f"{target.path}/{name}.parquet")
+        return spark.read.schema(tables[name].schema).parquet(path)
 
     return dict(zip(tables, concurrently(spark, write, tables)))

@@ -1,29 +1,64 @@
 """Stored tables played back as a stream, in the order in which their rows arrived."""
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from parceltide.functions.times import HOUR, floor_to
+from parceltide.functions.expressions import content_digest, named, quoted
+from parceltide.functions.times import MINUTE, floor_to, to_micros, utc
+from parceltide.operators.broadcast import broadcast_if_small
 from parceltide.operators.events import stack_tables
+from parceltide.session import durable
+from parceltide.sources.datasets import StaleOutput
 from parceltide.sources.files import Folder
-from parceltide.sources.streams import log_stream, table_stream
+from parceltide.sources.streams import batch_bytes, file_stream
 from parceltide.sources.tables import AppendTable
 
-DEFAULT_SLICES = 3
+RELEASE_SPAN = timedelta(weeks=1)
 
-# A slice may come out of just a few files. Small row groups let many tasks share them.
+# A release may come out of just a few files. Small row groups let many tasks share them.
 _STAGING_OPTIONS = {"parquet.block.size": 4 * 2**20}
+# Spans are counted from a Monday.
+_FIRST_SPAN = to_micros(utc(1970, 1, 5))
+# Rows without an arrival time are dealt over this many made-up ticks, which lie before all real ones.
+_UNTIMED_TICKS, _FIRST_TICK = 4096, -(2**62)
+# Spark starts a job to list a folder that has more folders in it than this.
+_FOLDERS_PER_FOLDER = 32
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Where a replay is cut into releases.
+
+    A release ends with every ``span`` of arrival time, at each of the ``cuts``, and once it has
+    ``max_bytes`` of rows, by default what the cluster takes in one batch. It never ends inside a ``tick``.
+    """
+
+    span: timedelta = RELEASE_SPAN
+    max_bytes: int | None = None
+    tick: timedelta = MINUTE
+    cuts: tuple[datetime, ...] = ()
+
+
+class Release(NamedTuple):
+    """The rows that arrived from ``first_tick``, in epoch microseconds, until the next release, and their bytes."""
+
+    first_tick: int
+    size: int
 
 
 class Replay:
-    """Feeds tables to file streams in slices of about equal size, each of whole ``arrival`` hours.
+    """Feeds tables to a file stream, release by release.
 
-    Stored files are in no particular order, so the rows are first sorted into slices, in one
-    pass and without a shuffle. Rows that lack an arrival time go into the first. A slice is
-    released by moving its files into the inbox, which has one folder per table just as a live
-    feed has. A replay that was interrupted goes on where it stopped.
+    Stored files are in no particular order, so the rows are first sorted into releases, in one pass
+    and without a shuffle. Rows that lack an arrival time come first. A release is made by moving its
+    folder into the inbox, so a stream sees all of it or nothing. A replay that was interrupted goes
+    on where it stopped, and raises :class:`StaleOutput` if the tables have changed meanwhile.
     """
 
     def __init__(
@@ -32,51 +67,74 @@ class Replay:
         folder: str,
         tables: Mapping[str, DataFrame],
         arrival: str = "produced_at",
-        slices: int = DEFAULT_SLICES,
+        slicing: Slicing = Slicing(),
     ):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.inbox = f"{self.folder.path}/inbox"
         self.columns = {name: rows.columns for name, rows in tables.items()}
-        self.slices = slices
-        staging = AppendTable(
-            spark, f"{self.folder.path}/staged", partition_by=["slice", "feed"], write_options=_STAGING_OPTIONS
-        )
-        staged = staging.committed(0) or staging.append(_sliced(stack_tables(tables, "feed"), arrival, slices), 0)
+        self.max_bytes = slicing.max_bytes or batch_bytes(spark)
+        staging = AppendTable(spark, f"{self.folder.path}/staged", partition_by=["release"], write_options=_STAGING_OPTIONS)
+        log = stack_tables(tables, "feed")
+        untimed = F.pmod(F.xxhash64(*log.columns), _UNTIMED_TICKS) + _FIRST_TICK
+        self._tick = F.unix_micros(floor_to(arrival, slicing.tick))
+        ticked = log.withColumn("_tick", F.coalesce(self._tick, untimed))
+        sizes = ticked.groupBy("_tick").agg(*named(size=f"sum({_row_bytes(log)})", digest=content_digest(log.columns)))
+        ticks = _plan_releases(durable(sizes), slicing, self.max_bytes)
+        planned = sorted(ticks.groupBy("release").sum("size", "digest").collect())
+        state = {"releases": [release[:2] for release in planned], "digest": sum(int(release[2]) for release in planned)}
+        self._ticks = ticks.select("_tick", "release")
+        staged = staging.committed(0) or staging.append(self._placed(ticked), 0, state=state)
+        if staged.state["digest"] != state["digest"]:
+            raise StaleOutput(f"{self.folder.path} replays other rows than these. Use a new folder.")
+        self.plan = [Release(*release) for release in staged.state["releases"]]
         self._staged = f"staged/{staged.folder}"
-        parts = self.folder.names(self._staged)
-        waiting = {feed for part in parts for feed in self.folder.names(f"{self._staged}/{part}")}
-        for name, rows in tables.items():
-            self.folder.create(f"inbox/{name}")
-            if f"feed={name}" not in waiting and not self.folder.names(f"inbox/{name}"):
-                # The table has no rows. An empty file still gives its job a batch, in which to create its tables.
-                rows.write.parquet(f"{self.inbox}/{name}/empty")
+        self._schema = StructType([column for column in staged.schema if column.name != "release"])
+        self.folder.create("inbox")
+        if not self.plan and not self.folder.names("inbox"):
+            # An empty file still gives a job one batch, in which to create its tables.
+            log.write.parquet(f"{self.folder.path}/inbox/empty")
 
     def stream(self, name: str) -> DataFrame:
         """One table as a stream."""
-        return table_stream(self.spark, f"{self.inbox}/{name}", name).selectExpr(*self.columns[name])
+        return self._inbox().where(f"feed = {quoted(name)}").selectExpr(*self.columns[name])
 
     def log(self) -> DataFrame:
         """All tables, which must be event topics, as one streaming log."""
-        return log_stream(self.spark, self.inbox, self.columns)
-
-    def releases(self) -> Iterator[None]:
-        """Release the next slice at each step. There is always at least one step."""
-        waiting = sorted(self.folder.names(self._staged), key=lambda name: int(name.removeprefix("slice=")))
-        for part in waiting:
-            feeds = self.folder.names(f"{self._staged}/{part}")
-            for feed in feeds:
-                target = f"inbox/{feed.removeprefix('feed=')}/{part.replace('=', '-')}"
-                self.folder.move(f"{self._staged}/{part}/{feed}", target)
-            if feeds and part != waiting[-1]:
-                yield
-        yield
-
-
-def _sliced(rows: DataFrame, arrival: str, slices: int) -> DataFrame:
-    """Add ``slice``, cutting at quantiles of the arrival hour, which are read off one count per hour."""
-    hours = rows.withColumn("_hour", F.unix_seconds(floor_to(arrival, HOUR)))
-    shares = [cut / slices for cut in range(1, slices + 1)]
-    cuts = hours.groupBy("_hour").count().agg(F.percentile("_hour", shares, F.col("count"))).first()[0] or []
-    passed = (f"IF(_hour > {int(cut)}L, 1, 0)" for cut in cuts[:-1])
-    return hours.selectExpr(*rows.columns, f"{' + '.join(['0', *passed])} AS slice")
+        return self._inbox().withColumnRenamed("feed", "topic")
+
+    def releases(self) -> Iterator[Release]:
+        """Make the next release at each step."""
+        waiting = set(self.folder.names(self._staged))
+        for number, release in enumerate(self.plan):
+            if (name := f"release={release.first_tick}") in waiting:
+                shelf = f"inbox/{number // _FOLDERS_PER_FOLDER**2}/{number // _FOLDERS_PER_FOLDER}"
+                self.folder.create(shelf)
+                self.folder.move(f"{self._staged}/{name}", f"{shelf}/{number}")
+                yield release
+
+    def with_release(self, rows: DataFrame) -> DataFrame:
+        """Those of the replayed rows that have an arrival time, with the first tick of their ``release``."""
+        return self._placed(rows.withColumn("_tick", self._tick))
+
+    def _placed(self, ticked: DataFrame) -> DataFrame:
+        return ticked.join(broadcast_if_small(self._ticks), "_tick").drop("_tick")
+
+    def _inbox(self) -> DataFrame:
+        return file_stream(self.spark, f"{self.folder.path}/inbox", self._schema, max_bytes=None)
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return " + ".join([f"{8 * len(rows.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)])
+
+
+def _plan_releases(ticks: DataFrame, slicing: Slicing, max_bytes: int) -> DataFrame:
+    """Add to each tick its ``release``, named by the first tick in it."""
+    first_timed = ticks.where(f"_tick >= {_FIRST_TICK + _UNTIMED_TICKS}L").selectExpr("min(_tick)").scalar()
+    span = f"_at - pmod(_at - {_FIRST_SPAN}L, {to_micros(slicing.span)}L)"
+    stretch = ", ".join([f"PARTITION BY {span}", *(f"_at >= {to_micros(cut)}L" for cut in slicing.cuts)])
+    return (
+        ticks.withColumn("_at", F.greatest("_tick", first_timed))
+        .selectExpr("*", f"(sum(size) OVER ({stretch} ORDER BY _tick) - size) DIV {max_bytes}L AS part")
+        .selectExpr("*", f"min(_tick) OVER ({stretch}, part) AS release")
+    )

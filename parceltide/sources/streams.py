@@ -6,6 +6,7 @@ Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path. Folders
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parceltide.domain import TOPICS
 from parceltide.functions.expressions import quoted
@@ -19,25 +20,35 @@ _OFFSET_BITS = 44
 _PARTITION_BITS = 16
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_TYPICAL_MESSAGE_BYTES = 1024
 
 
-def table_stream(spark: SparkSession, path: str, name: str, max_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``path``, in the declared schema of table ``name``.
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch takes by default. A larger backlog is worked off in several."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_bytes: int | None) -> DataFrame:
+    """The Parquet files that appear anywhere under ``path``.
 
     ``max_bytes`` limits a micro-batch. Files are then taken in the order in which they were written.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(str(path))
 
 
+def table_stream(spark: SparkSession, path: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """A :func:`file_stream` in the declared schema of table ``name``, in batches of bounded size."""
+    return file_stream(spark, path, TABLE_SCHEMAS[name], max_bytes or batch_bytes(spark))
+
+
 def stored_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of ``data_dir`` streamed where it lies, for jobs to which the order of rows is nothing."""
-    max_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     # Written as a pattern, the path may be a single file as well as a folder.
-    return table_stream(spark, f"{data_dir}/{{{name}.parquet}}", name, max_bytes)
+    return table_stream(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
 def log_stream(spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -47,15 +58,17 @@ def log_stream(spark: SparkSession, folder: str, columns: Mapping[str, Sequence[
     )
 
 
-def message_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Raw messages from their beginning, out of a folder or ``kafka://host:port``."""
+def message_stream(spark: SparkSession, source: str, max_bytes: int | None = None) -> DataFrame:
+    """Raw messages from their beginning, out of a folder or ``kafka://host:port``, in batches of bounded size."""
+    max_bytes = max_bytes or batch_bytes(spark)
     if not source.startswith(KAFKA_SCHEME):
-        return table_stream(spark, source, "topic_messages")
+        return table_stream(spark, source, "topic_messages", max_bytes)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", source.removeprefix(KAFKA_SCHEME))
         .option("subscribe", ",".join(TOPICS))
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", max(1, max_bytes // _TYPICAL_MESSAGE_BYTES))
     )
     return from_kafka_records(reader.load())
 

@@ -12,8 +12,10 @@ nothing is ever overwritten or deleted. A table has one writer at a time, and id
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import lru_cache
 from itertools import accumulate
 from uuid import uuid4
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parceltide.functions.expressions import named
-from parceltide.functions.times import from_micros, instant, to_micros
+from parceltide.functions.times import Moment, from_micros, instant, to_micros
 from parceltide.operators.broadcast import literal_rows
 from parceltide.operators.dedup import last_per_key
 from parceltide.operators.joins import join_null_safe
@@ -31,6 +33,7 @@ from parceltide.sources.files import Folder
 
 # Recent writes are merged once a read of the table has to open this many.
 MAX_SCATTERED_WRITES = 64
+_REMEMBERED_COMMITS = 1024
 
 
 @dataclass(frozen=True)
@@ -38,23 +41,23 @@ class Commit:
     """One finished write, or a copy of the writes from ``merged_from`` to ``write_id`` that stands in for them.
 
     ``marks`` are high-water marks over this write and all before it. Jobs keep their cursors
-    and clocks there, so that these move in the same step as the rows.
+    and clocks there, and anything else in ``state``, so that these move in the same step as the rows.
     """
 
     write_id: int
     folder: str
     row_count: int
     schema: StructType
-    marks: Mapping[str, datetime]
+    marks: Mapping[str, int]
     committed_at: datetime
     merged_from: int | None
+    state: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Commit":
         """Read a commit file."""
         record = json.loads(text)
         record["schema"] = StructType.fromJson(record["schema"])
-        record["marks"] = {name: from_micros(micros) for name, micros in record["marks"].items()}
         record["committed_at"] = from_micros(record["committed_at"])
         return cls(**record)
 
@@ -67,9 +70,9 @@ class Commit:
         """The id of the first write that this commit holds."""
         return self.write_id if self.merged_from is None else self.merged_from
 
-    def reaches(self, moment: datetime) -> bool:
+    def reaches(self, moment: Moment) -> bool:
         """Whether the table's ``time`` had come this far by the end of this write."""
-        return "time" in self.marks and to_micros(self.marks["time"]) >= to_micros(moment)
+        return "time" in self.marks and self.marks["time"] >= to_micros(moment)
 
 
 class AppendTable:
@@ -77,7 +80,7 @@ class AppendTable:
 
     With ``time``, a timestamp expression, reads of recent rows skip the writes before them.
     With ``schema`` the table can be read, as empty, before its first write. Files are split by
-    those of the ``partition_by`` columns that the rows have.
+    those of the ``partition_by`` columns that the rows have, and sorted by ``cluster_by``.
     """
 
     def __init__(
@@ -88,6 +91,7 @@ class AppendTable:
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
         write_options: Mapping[str, int | str] | None = None,
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -95,7 +99,18 @@ class AppendTable:
         self.partition_by = list(partition_by)
         self.write_options = write_options or {}
         self._first_schema = schema
-        self._parsed: dict[str, Commit] = {}
+        self.cluster_by = cluster_by
+        self._commit = lru_cache(_REMEMBERED_COMMITS)(self._read_commit)
+        self._snapshot: list[str] | None = None
+
+    @contextmanager
+    def as_writer(self) -> Iterator[None]:
+        """List the commits once for a whole block. That is safe for the table's writer, as nobody else adds any."""
+        self._snapshot = self.folder.names("commits")
+        try:
+            yield
+        finally:
+            self._snapshot = None
 
     def commits(self, last: int | None = None) -> Iterator[Commit]:
         """The commits that are on storage now, from write ``last`` backwards. Each is opened when reached."""
@@ -107,36 +122,49 @@ class AppendTable:
 
     def committed(self, write_id: int) -> Commit | None:
         """The commit of that write, if it has finished."""
-        return self._commit(f"{write_id}.json") if self.folder.has(f"commits/{write_id}.json") else None
+        name, snapshot = f"{write_id}.json", self._snapshot
+        exists = self.folder.has(f"commits/{name}") if snapshot is None else name in snapshot
+        return self._commit(name) if exists else None
 
-    def marks(self, last: int | None = None) -> Mapping[str, datetime]:
+    def marks(self, last: int | None = None) -> Mapping[str, int]:
         """The high-water marks now, or as of write ``last``."""
         latest = self.latest(last)
         return latest.marks if latest else {}
 
-    def append(self, rows: DataFrame, write_id: int | None = None, marks: Mapping[str, str] | None = None) -> Commit:
+    def state(self, last: int | None = None) -> Mapping[str, object]:
+        """What the newest write, or the newest up to ``last``, noted along with its rows."""
+        latest = self.latest(last)
+        return latest.state if latest else {}
+
+    def append(
+        self,
+        rows: DataFrame,
+        write_id: int | None = None,
+        marks: Mapping[str, str] | None = None,
+        state: Mapping[str, object] | None = None,
+    ) -> Commit:
         """Add rows under ``write_id``, by default the next one, unless that write is already in.
 
-        ``marks`` names timestamp expressions whose greatest value is to be remembered.
+        ``marks`` names timestamp expressions or long columns whose greatest value is to be remembered.
         """
         latest = self.latest()
         if write_id is None:
             write_id = latest.write_id + 1 if latest else 0
         if latest is None or write_id > latest.write_id:
-            return self._write(rows, write_id, marks or {}, latest)
+            return self._write(rows, write_id, marks or {}, state or {}, latest)
         done = self.committed(write_id)
         if done is None:
             raise ValueError(f"Write {write_id} is older than the last write to {self.folder.path}.")
         return done
 
-    def history(self, first: int | None = None, last: int | None = None, since: datetime | None = None) -> DataFrame:
+    def history(self, first: int | None = None, last: int | None = None, since: Moment | None = None) -> DataFrame:
         """The stored rows of writes ``first`` to ``last``, each with its ``write_id``.
 
         ``since`` leaves out the writes from before ``time`` first reached it.
         """
         return self._scan(self._folders(self._covering(first, last, since)))
 
-    def read(self, last: int | None = None, since: datetime | None = None) -> DataFrame:
+    def read(self, last: int | None = None, since: Moment | None = None) -> DataFrame:
         """The table now, or as of write ``last``; with ``since``, only rows timed from then on."""
         return self._timed_from(self.history(last=last, since=since).drop("write_id"), since)
 
@@ -144,7 +172,7 @@ class AppendTable:
         """Merge all writes into one."""
         self._merge(list(self._covering()), is_whole=True)
 
-    def merge_recent(self, since: datetime | None = None) -> None:
+    def merge_recent(self, since: Moment | None = None) -> None:
         """Keep the number of writes that a read opens small. Streams call this after every batch.
 
         The newer half is merged, and an older write only once the newer ones outweigh it. So a
@@ -159,7 +187,7 @@ class AppendTable:
                 taken += 1
             self._merge(covering[:taken], is_whole=taken == len(covering))
 
-    def unused_folders(self, since: datetime | None = None) -> list[str]:
+    def unused_folders(self, since: Moment | None = None) -> list[str]:
         """The data folders that ``read(since=since)`` no longer opens.
 
         A retention job may expire them, after a grace period for readers and followers that lag.
@@ -167,7 +195,7 @@ class AppendTable:
         written = {f"{self.folder.path}/{commit.folder}" for commit in self.commits()}
         return sorted(written - set(self._folders(self._covering(since=since))))
 
-    def unused_commit_files(self, since: datetime | None = None) -> list[str]:
+    def unused_commit_files(self, since: Moment | None = None) -> list[str]:
         """The commit files that can be expired with :meth:`unused_folders`, which keeps their listing short."""
         files, used = self._commit_files(None), {commit.folder for commit in self._covering(since=since)}
         return [
@@ -182,16 +210,16 @@ class AppendTable:
         return self.spark.readStream.schema(struct(write_id=LONG)).json(f"{self.folder.path}/commits")
 
     def _commit_files(self, last: int | None) -> list[tuple[int, str]]:
-        numbered = ((int(name.partition(".")[0]), name) for name in self.folder.names("commits"))
+        snapshot = self._snapshot
+        names = self.folder.names("commits") if snapshot is None else snapshot
+        numbered = ((int(name.partition(".")[0]), name) for name in names)
         return sorted((entry for entry in numbered if last is None or entry[0] <= last), reverse=True)
 
-    def _commit(self, name: str) -> Commit:
-        if name not in self._parsed:
-            self._parsed[name] = Commit.from_json(self.folder.read_text(f"commits/{name}"))
-        return self._parsed[name]
+    def _read_commit(self, name: str) -> Commit:
+        return Commit.from_json(self.folder.read_text(f"commits/{name}"))
 
     def _covering(
-        self, first: int | None = None, last: int | None = None, since: datetime | None = None
+        self, first: int | None = None, last: int | None = None, since: Moment | None = None
     ) -> Iterator[Commit]:
         """The commits that hold a range of writes, newest first. Only a read from the start uses merged copies."""
         covered_from = None
@@ -222,16 +250,18 @@ class AppendTable:
         if len(commits) > 1:
             newest, oldest = commits[0], commits[-1]
             rows = self._merged_rows(self._folders(commits), is_whole)
-            self._write(rows, newest.write_id, {}, newest, merged_from=oldest.first_write)
+            self._write(rows, newest.write_id, {}, newest.state, newest, merged_from=oldest.first_write)
 
     def _merged_rows(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
         rows = self._scan(folders).drop("write_id")
+        if self.cluster_by in rows.columns:
+            return rows.repartitionByRange(*self._partitions_of(rows), self.cluster_by)
         return rows.hint("rebalance", *self._partitions_of(rows))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [name for name in self.partition_by if name in rows.columns]
 
-    def _timed_from(self, rows: DataFrame, since: datetime | None) -> DataFrame:
+    def _timed_from(self, rows: DataFrame, since: Moment | None) -> DataFrame:
         return rows if since is None else rows.where(F.expr(self.time) >= instant(since))
 
     def _write(
@@ -239,29 +269,36 @@ class AppendTable:
         rows: DataFrame,
         write_id: int,
         marks: Mapping[str, str],
+        state: Mapping[str, object],
         previous: Commit | None,
         merged_from: int | None = None,
     ) -> Commit:
         watched = {**marks, "time": self.time} if self.time else marks
-        highest = {name: f"unix_micros(max({value}))" for name, value in watched.items()}
+        longs = {column.name for column in rows.schema if column.dataType == LONG}
+        highest = {
+            name: f"max({value})" if value in longs else f"unix_micros(max({value}))" for name, value in watched.items()
+        }
         folder = f"data/write_id={write_id}/attempt={uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *named(row_count="count(*)", **highest))
+        if self.cluster_by in rows.columns:
+            observed = observed.sortWithinPartitions(*self._partitions_of(rows), self.cluster_by)
         writer = observed.write.options(**self.write_options).partitionBy(*self._partitions_of(rows))
         writer.parquet(f"{self.folder.path}/{folder}")
 
         seen = observation.get
         reached = dict(previous.marks) if previous else {}
         for name in highest:
-            if seen[name] is not None and (name not in reached or seen[name] > to_micros(reached[name])):
-                reached[name] = from_micros(seen[name])
-        schema = struct(**{field.name: field.dataType for field in rows.schema})
+            if seen[name] is not None:
+                reached[name] = max(seen[name], reached.get(name, seen[name]))
+        schema = struct(**{column.name: column.dataType for column in rows.schema})
         now = datetime.now(timezone.utc)
-        commit = Commit(write_id, folder, seen["row_count"], schema, reached, now, merged_from)
+        commit = Commit(write_id, folder, seen["row_count"], schema, reached, now, merged_from, state)
         name = f"{write_id}.json" if merged_from is None else f"{write_id}.merged-{to_micros(now)}.json"
         self.folder.create("commits")
         self.folder.publish_text(f"commits/{name}", commit.to_json())
-        self._parsed[name] = commit
+        if self._snapshot is not None:
+            self._snapshot = [*self._snapshot, name]
         return commit
 
 
@@ -290,12 +327,19 @@ class KeyedTable(AppendTable):
             rows = rows.selectExpr("*", "false AS _deleted")
         return self.append(rows.sortWithinPartitions(*self.keys), write_id, marks)
 
+    def replacing(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and a deletion for every stored key that they lack, so that an upsert leaves nothing else."""
+        if not self.latest():
+            return rows
+        vanished = join_null_safe(self.read(), rows.selectExpr(*self.keys), self.keys, "left_anti")
+        return rows.selectExpr("*", "false AS _deleted").unionByName(vanished.selectExpr("*", "true AS _deleted"))
+
     def changes(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """What writes ``first`` to ``last`` did, as rows for another table's :meth:`upsert`."""
         return self._resolve(self._folders(self._covering(first, last)))
 
     def read(
-        self, last: int | None = None, since: datetime | None = None, matching: DataFrame | None = None
+        self, last: int | None = None, since: Moment | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """The current rows, now or as of write ``last``.
 

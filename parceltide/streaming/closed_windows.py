@@ -1,12 +1,12 @@
 """SLA windows that are written once, when no delivery can change them any more."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parceltide.domain import ORDERS, SCANS, SLA_KEY, SLA_WINDOW, STANDARD_LAG
 from parceltide.functions.expressions import named
-from parceltide.functions.times import MICROSECOND, instant, shift
+from parceltide.functions.times import MICROSECOND, instant, moved, shift
 from parceltide.operators.deliveries import match_deliveries
 from parceltide.operators.events import of_topic
 from parceltide.operators.lateness import admitted
@@ -73,8 +73,11 @@ class ClosedSlaWindows(StreamingJob):
         self.horizon = horizon
         self.whole_hours = whole_hours
         self.settings = {"horizon": horizon, "lag": lag}
-        self.pending = EventLog(spark, f"{folder}/pending", lag, time=f"IF(topic = '{SCANS}', scanned_at, event_time)")
-        self.windows = AppendTable(spark, f"{folder}/closed_sla_windows", time="window_end")
+        # A dropped row may be timed far ahead, and must not keep its write from being forgotten.
+        admitted_time = f"IF(drop_reason IS NULL, IF(topic = '{SCANS}', scanned_at, event_time), NULL)"
+        self.pending = EventLog(spark, f"{folder}/pending", lag, time=admitted_time)
+        self.windows = self.writes(AppendTable(spark, f"{folder}/closed_sla_windows", time="window_end"))
+        self.writes(self.pending.table, merged=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.pending.append(batch, batch_id)
@@ -86,15 +89,15 @@ class ClosedSlaWindows(StreamingJob):
             self.windows.append(sla_within_horizon(closing, of_topic(remembered, SCANS), self.horizon), batch_id)
         self.pending.table.merge_recent(since=closed_until)
 
-    def _watermark(self, batch_id: int) -> datetime | None:
+    def _watermark(self, batch_id: int) -> int | None:
         """The slower topic's watermark for the rows that come after a batch."""
         log, topics = self.pending, (ORDERS, SCANS)
         if self.whole_hours:
             greatest = [log.greatest_time(topic, batch_id) for topic in topics]
-            marks = [time and time - log.lag for time in greatest]
+            marks = [moved(time, -log.lag) for time in greatest]
         else:
             marks = [log.watermark(topic, batch_id) for topic in topics]
-        return min(marks) if all(marks) else None
+        return None if None in marks else min(marks)
 
     def read(self) -> DataFrame:
         """The windows closed so far."""

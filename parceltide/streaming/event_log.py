@@ -1,18 +1,42 @@
 """A stream's record of every event that it has read, and of whether it came in time."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parceltide.domain import TOPICS
-from parceltide.functions.times import HOUR, floor_moment
-from parceltide.operators.broadcast import literal_rows
-from parceltide.operators.events import of_topic, row_time
+from parceltide.functions.expressions import filled
+from parceltide.functions.times import HOUR, floor_moment, moved
+from parceltide.operators.broadcast import PUSHED_VALUES, any_of, earliest, literal_rows
+from parceltide.operators.events import of_topic, row_time, time_column, union_all
+from parceltide.operators.joins import lookup
 from parceltide.operators.lateness import admitted, dropped, mark_late
 from parceltide.schemas import TEXT, TIME, struct
 from parceltide.sources.tables import AppendTable
 
 _HOURS = struct(topic=TEXT, arrival_hour=TIME, max_time=TIME)
+# Small pages without dictionaries, so that looking one order up reads a few kilobytes of each column.
+_PAGED = {"parquet.page.row.count.limit": 512, "parquet.enable.dictionary": "false"}
+
+# The most events whose order ids are broadcast, as one 8-byte hash each.
+MAX_BROADCAST_BATCH = 4_000_000
+
+
+def of_orders(mentions: list[DataFrame], at_most: int) -> Callable[[DataFrame], DataFrame]:
+    """The filter that leaves of a log's rows those for the order ids in ``mentions``, which have ``at_most`` rows.
+
+    A few ids go to the scan, which then reads only their pages; more are broadcast, or joined.
+    Ids are compared by hash, so a collision may bring in another order, with all its rows.
+    """
+    hashes = union_all(rows.select("order_hash") for rows in mentions).where(filled("order_hash"))
+    if at_most <= PUSHED_VALUES:
+        wanted = any_of("order_hash", [f"{value}L" for value in sorted(set(hashes.toArrow()[0].to_pylist()))])
+        return lambda rows: rows.where(wanted)
+    if at_most <= MAX_BROADCAST_BATCH:
+        return lambda rows: rows.join(F.broadcast(hashes), "order_hash", "left_semi").select(*rows.columns)
+    return lambda rows: lookup(rows, hashes.distinct(), ["order_hash"], "left_semi")
 
 
 class EventLog:
@@ -20,14 +44,16 @@ class EventLog:
 
     All that one batch hands to the next is three high-water marks per topic, committed with the
     rows: the last arrival, the greatest time and the watermark. ``time`` is the expression by
-    which ``since`` selects rows, by default the arrival.
+    which ``since`` selects rows, by default the arrival. Files are sorted by ``order_hash``.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, lag: timedelta, arrival: str = "produced_at", time: str | None = None
     ):
         # The views read only final scans, a small part of the largest topic, so those get files of their own.
-        self.table = AppendTable(spark, path, time or arrival, partition_by=["topic", "is_final"])
+        self.table = AppendTable(
+            spark, path, time or arrival, ["topic", "is_final"], write_options=_PAGED, cluster_by="order_hash"
+        )
         self.lag = lag
         self.arrival = arrival
 
@@ -41,26 +67,52 @@ class EventLog:
             for topic in TOPICS
             for name, value in watched.items()
         }
-        self.table.append(mark_late(events, self.lag, self.arrival, self._hours_read()), batch_id, marks)
+        judged = mark_late(events, self.lag, self.arrival, self._hours_read()).selectExpr("*", "false AS readmitted")
+        if "order_id" in events.columns:
+            judged = judged.selectExpr("*", "IF(order_id IS NULL, NULL, xxhash64(order_id)) AS order_hash")
+        self.table.append(judged, batch_id, marks, self.table.state())
+
+    def readmit_late(self) -> int:
+        """Admit copies of the rows dropped as late since the last such write, and return this one's id."""
+        latest, earlier = self.table.latest().write_id, self.readmissions()
+        if latest not in earlier:
+            late = self.table.history(first=earlier[-1] if earlier else None).where("drop_reason = 'late'")
+            copies = late.withColumns({"drop_reason": F.expr("string(NULL)"), "readmitted": F.lit(True)})
+            self.table.append(copies.drop("write_id"), latest + 1, state={"readmissions": [*earlier, latest + 1]})
+        return self.readmissions()[-1]
+
+    def readmissions(self) -> list[int]:
+        """The writes of :meth:`readmit_late`. Each took an id that a micro-batch would have had."""
+        return self.table.state().get("readmissions", [])
 
     def _hours_read(self) -> DataFrame | None:
         """The past as two hours per topic: the last one, and one before any other for all the rest."""
         marks, hours = self.table.marks(), []
         for topic in TOPICS:
             if f"{topic}_watermark" in marks:
-                hours.append((topic, None, marks[f"{topic}_watermark"] + self.lag))
+                hours.append((topic, None, moved(marks[f"{topic}_watermark"], self.lag)))
             if f"{topic}_time" in marks:
                 hours.append((topic, floor_moment(marks[f"{topic}_arrival"], HOUR), marks[f"{topic}_time"]))
         return literal_rows(self.table.spark, hours, _HOURS) if hours else None
 
-    def watermark(self, topic: str, last: int | None = None) -> datetime | None:
+    def watermark(self, topic: str, last: int | None = None) -> int | None:
         """The time before which no further row is admitted: now, or as of batch ``last``."""
         return self.table.marks(last).get(f"{topic}_watermark")
 
-    def greatest_time(self, topic: str, last: int | None = None) -> datetime | None:
+    def greatest_time(self, topic: str, last: int | None = None) -> int | None:
         """The greatest time that the topic has shown: now, or as of batch ``last``."""
         return self.table.marks(last).get(f"{topic}_time")
 
+    def admitted_from(self, topic: str, batch_id: int) -> int | None:
+        """A time that none of the topic's admitted rows in that batch lies before, if one is known."""
+        if batch_id in self.readmissions():
+            return earliest(self.admitted_in(topic, batch_id), time_column(topic))
+        return self.watermark(topic, batch_id - 1)
+
+    def events(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Each event of batches ``first`` to ``last`` as it came, late or not."""
+        return self.table.history(first, last).where("readmitted IS NOT TRUE").drop("write_id")
+
     def admitted_in(self, topic: str, batch_id: int) -> DataFrame:
         """The topic's admitted rows of one batch."""
         return admitted(of_topic(self.table.history(batch_id, batch_id), topic))

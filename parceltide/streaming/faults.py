@@ -1,42 +1,73 @@
 """Faults injected into a running stream."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parceltide.domain import TOPICS
 from parceltide.fault_profile import load_profile
-from parceltide.functions.times import to_micros
+from parceltide.functions.expressions import filled
 from parceltide.operators.blackout import Blackout
+from parceltide.operators.events import of_topic, union_all
+from parceltide.operators.fault_schedule import FaultSchedule
 from parceltide.operators.faults import DEFAULT_SEED, apply_faults, blackout_of
-from parceltide.operators.timer import last_turn
+from parceltide.operators.messages import encode
+from parceltide.schemas import MESSAGES, TABLE_SCHEMAS
+from parceltide.sources.files import Folder
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.job import StreamingJob
 
 
+def _black_out(blackout: Blackout, scans: DataFrame, table: AppendTable) -> tuple[DataFrame, dict]:
+    """The masked scans, and the timer to commit with them. On a stream it runs in the order of arrival."""
+    masked = replace(blackout, time="produced_at", ties=("record_id",)).resume(scans, table.state().get("dark_since"))
+    return masked.scans, {"dark_since": masked.running_since}
+
+
+class MessageFeed:
+    """A folder of broker messages that the live views can read, and into which each batch goes whole and once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.path = f"{folder}/topic_messages"
+        self.outbox = AppendTable(spark, f"{folder}/outbox")
+        self._folder = Folder(spark, folder)
+        self._folder.create("topic_messages")
+
+    def stage(self, tables: Mapping[str, DataFrame], batch_id: int, state: Mapping[str, object] | None = None) -> None:
+        """Give each row a message of its own, unless the batch has them. Rows say when in ``_appended_at``."""
+        numbered = F.monotonically_increasing_id() + (self.outbox.marks().get("message_id", -1) + 1)
+        messages = union_all(_as_messages(events, topic) for topic, events in tables.items())
+        messages = messages.withColumns({"message_id": numbered, "partition_no": F.lit(0)})
+        self.outbox.append(messages.select(*MESSAGES.names), batch_id, {"message_id": "message_id"}, state)
+
+    def publish(self, batch_id: int) -> None:
+        """Move a staged batch into the folder, unless it is there."""
+        if not self._folder.has(target := f"topic_messages/{batch_id}"):
+            self._folder.move(f"outbox/{self.outbox.committed(batch_id).folder}", target)
+
+
+def _as_messages(events: DataFrame, topic: str) -> DataFrame:
+    """JSON has no numbers that are not finite, so those are sent as null."""
+    fields = (
+        f"IF(abs({name}) < double('Infinity'), {name}, NULL) AS {name}" if kind == "double" else name
+        for name, kind in events.select(*TABLE_SCHEMAS[topic].names).dtypes
+    )
+    return encode(events.selectExpr(*fields, "_appended_at AS appended_at"), topic, ("record_id", "appended_at"))
+
+
 class _FaultJob(StreamingJob):
     """Appends each batch once, damaged. The blackout's timer is committed with the rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = AppendTable(spark, f"{folder}/faulted_events")
+        self.events = self.writes(AppendTable(spark, f"{folder}/faulted_events"))
 
     def read(self) -> DataFrame:
         """The events passed on so far."""
         return self.events.read()
 
-    def _black_out(self, blackout: Blackout, scans: DataFrame, batch_id: int) -> tuple[DataFrame, dict[str, str]]:
-        """The masked scans and the marks to commit. On a stream the timer runs in the order of arrival."""
-        blackout = replace(blackout, time="produced_at", ties=("record_id",))
-        timer = self.events.marks(batch_id - 1)
-        started, ended = timer.get("started"), timer.get("ended")
-        is_running = started is not None and (ended is None or started >= ended)
-        turns = blackout.turns(scans, started if is_running else None)
-        marks = {}
-        if last := last_turn(turns):
-            turned_at, starts = last
-            marks["started" if starts else "ended"] = f"timestamp_micros({to_micros(turned_at)}L)"
-        return blackout.mask(scans, turns), marks
-
 
 class StreamingBlackout(_FaultJob):
     """Passes on every scan, with ``masked`` set and the zone replaced while that zone is dark."""
@@ -44,24 +75,62 @@ class StreamingBlackout(_FaultJob):
     def __init__(self, spark: SparkSession, folder: str, blackout: Blackout | None = None):
         super().__init__(spark, folder)
         self.blackout = blackout or Blackout()
+        self.settings = {"blackout": self.blackout}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scans, marks = self._black_out(self.blackout, batch, batch_id)
-        self.events.append(scans, batch_id, marks)
+        if not self.events.committed(batch_id):
+            scans, timer = _black_out(self.blackout, batch, self.events)
+            self.events.append(scans, batch_id, state=timer)
 
 
 class ControlledFaults(_FaultJob):
-    """Damages a topic as its control file says. The file is read anew for every batch, so edits need no restart."""
+    """Damages a topic as its control file says. The file is read anew for every batch, so edits need no restart.
+
+    A batch without a blackout clears the timer. Given its ``topic``, the job also publishes to :attr:`feed`.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, control_file: str, seed: int = DEFAULT_SEED):
+    def __init__(
+        self, spark: SparkSession, folder: str, control_file: str, seed: int = DEFAULT_SEED, topic: str | None = None
+    ):
         super().__init__(spark, folder)
         self.control_file = str(control_file)
         self.seed = seed
+        self.topic = topic
+        self.feed = MessageFeed(spark, self.folder)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.events.committed(batch_id):
+            profile, timer = load_profile(self.spark, self.control_file), {}
+            blackout = blackout_of(profile)
+            if blackout and "delivery_zone" in batch.columns:
+                batch, timer = _black_out(blackout, batch, self.events)
+            other_faults = replace(profile, zone_blackout_prefix=None)
+            self.events.append(apply_faults(batch.drop("masked"), other_faults, self.seed), batch_id, state=timer)
+        if self.topic:
+            damaged = self.events.history(batch_id, batch_id).where(filled("produced_at"))
+            self.feed.stage({self.topic: damaged.withColumn("_appended_at", F.col("produced_at"))}, batch_id)
+            self.feed.publish(batch_id)
+
+
+class ScheduledFaults(StreamingJob):
+    """Damages a log of all topics by a schedule of settings, and publishes it to :attr:`feed`.
+
+    Events that do not say when they were produced go to :attr:`set_aside`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schedule: FaultSchedule):
+        super().__init__(spark, folder)
+        self.schedule = schedule
+        self.settings = {"schedule": schedule.digest, "seed": schedule.seed}
+        self.set_aside = self.writes(AppendTable(spark, f"{folder}/set_aside"))
+        self.feed = MessageFeed(spark, self.folder)
+        self.writes(self.feed.outbox, merged=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        profile, marks = load_profile(self.spark, self.control_file), {}
-        blackout = blackout_of(profile)
-        if blackout and "delivery_zone" in batch.columns:
-            batch, marks = self._black_out(blackout, batch, batch_id)
-        other_faults = replace(profile, zone_blackout_prefix=None)
-        self.events.append(apply_faults(batch.drop("masked"), other_faults, self.seed), batch_id, marks)
+        self.set_aside.append(batch.where("produced_at IS NULL"), batch_id)
+        if not self.feed.outbox.committed(batch_id):
+            sent = batch.where(filled("produced_at")).withColumn("_appended_at", F.col("produced_at"))
+            tables = {topic: of_topic(sent, topic).select(*TABLE_SCHEMAS[topic].names, "_appended_at") for topic in TOPICS}
+            damaged, dark_since = self.schedule.apply(tables, self.feed.outbox.state().get("dark_since"))
+            self.feed.stage(damaged, batch_id, {"dark_since": dark_since})
+        self.feed.publish(batch_id)

@@ -30,7 +30,7 @@ def unseen(messages: DataFrame, table: AppendTable) -> DataFrame:
     """
     fresh = messages.distinct()
     newest_stored = table.marks().get("time")
-    oldest = newest_stored and earliest(messages, "appended_at")
+    oldest = None if newest_stored is None else earliest(messages, "appended_at")
     if oldest is None or oldest > newest_stored:
         return fresh
     stored = table.read(since=oldest).select("message_id")
@@ -59,8 +59,8 @@ class TopicIngest(StreamingJob):
         super().__init__(spark, folder)
         self.topic = topic
         self.settings = {"topic": topic}
-        self.events = message_table(spark, f"{folder}/{topic}")
-        self.quarantine = message_table(spark, f"{folder}/quarantine")
+        self.events = self.writes(message_table(spark, f"{folder}/{topic}"))
+        self.quarantine = self.writes(message_table(spark, f"{folder}/quarantine"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decoded_stream(of_topic(stream, self.topic), [self.topic])

@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager, nullcontext
 from datetime import timedelta
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,8 @@ from parceltide.sources.files import Folder
 from parceltide.sources.replay import Replay
 from parceltide.sources.tables import AppendTable, Commit, KeyedTable
 
+Table = TypeVar("Table", bound=AppendTable)
+
 # Spark's default state store holds every key on the heap; this one spills to disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +43,12 @@ class StreamingJob:
         self.spark = spark
         self.folder = str(folder)
         self.settings: dict[str, object] = {}
+        self._written: dict[AppendTable, bool] = {}
+
+    def writes(self, table: Table, merged: bool = True) -> Table:
+        """Declare a table of this job. Its commits are listed once per batch, and its small writes are ``merged``."""
+        self._written[table] = merged
+        return table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming plan."""
@@ -61,26 +70,27 @@ class StreamingJob:
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at intervals of ``every``, or else until the input is used up."""
-        return self._start(self.prepare(stream), every)
-
-    def play(self, replay: Replay, stream: DataFrame) -> None:
-        """Work through a replay, starting anew from the checkpoint for each of its slices."""
-        prepared = self.prepare(stream)
-        for _ in replay.releases():
-            self._start(prepared, None).awaitTermination()
-
-    def _start(self, prepared: DataFrame, every: timedelta | None) -> StreamingQuery:
         self._check_settings()
         trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
         writer = (
-            prepared.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
         with _state_on_disk(self.spark) if self.keeps_state else nullcontext():
             return writer.start()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as listings:
+            for table in self._written:
+                listings.enter_context(table.as_writer())
+            self.process(batch, batch_id)
+            for table, merged in self._written.items():
+                if merged:
+                    table.merge_recent()
+
     def _check_settings(self) -> None:
         folder, wanted = Folder(self.spark, self.folder), json.dumps(self.settings, default=str, sort_keys=True)
         if not folder.has("settings.json"):
@@ -89,6 +99,33 @@ class StreamingJob:
             raise ValueError(f"{self.folder} was built with {stored}, not {wanted}. Rebuild in a new folder.")
 
 
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until each query in turn has worked off its input."""
+    for query in queries:
+        # The first wait may be ended by a trigger that looked just before the newest input came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
+@contextmanager
+def kept_running(streams: Mapping[StreamingJob, DataFrame]) -> Iterator[list[StreamingQuery]]:
+    """Run each job on its stream without a pause for the length of a block, and let them catch up at its end."""
+    with ExitStack() as stops:
+        queries = []
+        for job, stream in streams.items():
+            queries.append(job.start(stream, every=timedelta(0)))
+            stops.callback(queries[-1].stop)
+        yield queries
+        catch_up(*queries)
+
+
+def play(replay: Replay, streams: Mapping[StreamingJob, DataFrame]) -> None:
+    """Run jobs through a replay, one batch per release. A job that reads another's output must come after it."""
+    with kept_running(streams) as queries:
+        for _ in replay.releases():
+            catch_up(*queries)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query takes its copy."""

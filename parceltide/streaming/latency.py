@@ -1,26 +1,52 @@
 """How fast the live views are, from the times at which their tables committed each batch."""
 
+import time
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 
+from parceltide.domain import ORDERS
 from parceltide.functions.expressions import named
 from parceltide.functions.measures import QUANTILE_ACCURACY
 from parceltide.functions.times import SECOND, elapsed
 from parceltide.operators.broadcast import literal_rows
+from parceltide.operators.catalog import FULFILLMENT_SLA, SELLER_ALERTS, ZONE_STATUS
+from parceltide.operators.deliveries import IS_DELIVERY
+from parceltide.operators.lateness import admitted
+from parceltide.operators.views import IS_INTACT
 from parceltide.schemas import LONG, TEXT, TIME, struct
+from parceltide.sources.replay import Replay
+from parceltide.streaming.job import catch_up, kept_running
 from parceltide.streaming.live_views import LiveViews
 
+# Which admitted events of a view's topics can change a row of it.
+_REACHES_VIEW = f"""CASE view_name WHEN '{FULFILLMENT_SLA.name}' THEN IF(topic = '{ORDERS}', {IS_INTACT}, {IS_DELIVERY})
+                                   WHEN '{SELLER_ALERTS.name}' THEN review_score IS NOT NULL
+                                   WHEN '{ZONE_STATUS.name}' THEN is_final ELSE true END"""
+
+
+def feed_paced(live: LiveViews, replay: Replay, every: timedelta) -> DataFrame:
+    """Make one release per interval while the views run, and return when each ``release`` ``arrived_at`` the inbox.
+
+    The feed waits for the stream only after as many bytes as one batch may take.
+    """
+    arrivals, unread = [], 0
+    with kept_running({live: replay.log()}) as queries:
+        for release in replay.releases():
+            arrivals.append((release.first_tick, datetime.now(timezone.utc)))
+            time.sleep(every.total_seconds())
+            unread += release.size
+            if unread >= replay.max_bytes:
+                catch_up(*queries)
+                unread = 0
+    return literal_rows(live.spark, arrivals, struct(release=LONG, arrived_at=TIME))
+
 
-def view_latency(live: LiveViews, arrivals: DataFrame | None = None) -> DataFrame:
-    """Per view: the events that it read, their rate, and the seconds until each showed in its table.
+def view_latency(live: LiveViews, events: DataFrame) -> DataFrame:
+    """Per view: the events that reached it, their rate, and the seconds until each showed in its table.
 
-    An event's wait starts at the arrival time in its row. Replayed rows arrived long ago, so for
-    a replay ``arrivals`` gives the ``arrived_at`` of each ``write_id`` instead.
+    ``events`` are rows of the log with their ``write_id`` and the ``arrived_at`` from which they waited.
     """
-    events = live.log.table.history(first=0)
-    if arrivals is None:
-        events = events.withColumnRenamed(live.arrival, "arrived_at")
-    else:
-        events = events.join(arrivals, "write_id")
     commits = [
         (view.name, topic, commit.write_id, commit.committed_at)
         for view, table in live.tables.items()
@@ -37,7 +63,9 @@ def view_latency(live: LiveViews, arrivals: DataFrame | None = None) -> DataFram
         max_latency_seconds="max(wait)",
     )
     return (
-        events.join(visible, ["topic", "write_id"])
+        admitted(events)
+        .join(visible, ["topic", "write_id"])
+        .where(_REACHES_VIEW)
         .withColumn("wait", elapsed("arrived_at", "visible_at", SECOND))
         .groupBy("view_name")
         .agg(*figures)

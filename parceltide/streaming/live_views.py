@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,12 @@ from parceltide.operators.catalog import (
     ZONE_STATUS,
     View,
 )
+from parceltide.operators.changes import effective_changes
 from parceltide.operators.events import of_topic
 from parceltide.result_store import read_view, view_table
 from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.session import cached, concurrently
+from parceltide.sources.tables import KeyedTable
 from parceltide.streaming import revisions
 from parceltide.streaming.event_log import EventLog
 from parceltide.streaming.ingest import accepted, decoded_stream, message_table, rejected, unseen
@@ -46,29 +49,45 @@ class LiveViews(StreamingJob):
         super().__init__(spark, folder)
         self.log = EventLog(spark, f"{folder}/events", lag, self.arrival)
         needed = [*views, SELLER_HEALTH] if SELLER_ALERTS in views else views
-        self.tables = {view: view_table(spark, folder, view) for view in needed}
+        self.tables = {view: self.writes(view_table(spark, folder, view)) for view in needed}
+        self.writes(self.log.table)
         self.settings = {"lag": lag, "views": sorted(view.name for view in self.tables)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store_events(batch, batch_id)
-        concurrently(self.spark, lambda view: self._revise(view, batch_id), _REVISIONS.keys() & self.tables.keys())
-        for table in self.tables.values():
-            table.merge_recent()
-        if any(len(view.reads) > 1 for view in self.tables):
-            # Only the views that join topics read old events.
-            self.log.table.merge_recent()
+        write_id = batch_id + len(self.log.readmissions())
+        self.store_events(batch, write_id)
+        self._revise_all(write_id)
+
+    def backfill(self) -> int:
+        """Add the events that were dropped as late to their own windows, and return the id of that write.
+
+        Call it while the stream is stopped; the stream can go on afterwards. Only rows that change are
+        written, and no event is added twice, however often this is repeated or interrupted.
+        """
+        self._revise_all(self.log.table.latest().write_id)
+        write_id = self.log.readmit_late()
+        self._revise_all(write_id)
+        return write_id
 
     def store_events(self, batch: DataFrame, batch_id: int) -> None:
         """Put a batch into the event log."""
         self.log.append(batch, batch_id)
 
-    def _revise(self, view: View, batch_id: int) -> None:
+    def _revise_all(self, write_id: int) -> None:
+        concurrently(self.spark, lambda view: self._revise(view, write_id), _REVISIONS.keys() & self.tables.keys())
+
+    def _revise(self, view: View, write_id: int) -> None:
         table, alerts = self.tables[view], self.tables.get(SELLER_ALERTS)
-        if not table.committed(batch_id):
-            _REVISIONS[view](self.log, table, batch_id)
-        if view is SELLER_HEALTH and alerts and not alerts.committed(batch_id):
-            changed_from = revisions.first_open_window(self.log, ACTIVITY, batch_id, HEALTH_WINDOW)
-            revisions.revise_alerts(table, alerts, batch_id, changed_from)
+        if not table.committed(write_id):
+            _REVISIONS[view](self.log, table, write_id, partial(self._write, table, write_id))
+        if view is SELLER_HEALTH and alerts and not alerts.committed(write_id):
+            changed_from = revisions.first_open_window(self.log, ACTIVITY, write_id, HEALTH_WINDOW)
+            revisions.revise_alerts(table, alerts, changed_from, partial(self._write, alerts, write_id))
+
+    def _write(self, table: KeyedTable, write_id: int, rows: DataFrame) -> None:
+        if write_id in self.log.readmissions():
+            rows = effective_changes(rows, table.read(), table.keys).drop("change")
+        table.upsert(rows, write_id)
 
     def read(self, view: View) -> DataFrame:
         """A view as it stands now."""
@@ -88,7 +107,7 @@ class LiveViewsFromMessages(LiveViews):
         self, spark: SparkSession, folder: str, views: Sequence[View] = ALL_VIEWS, lag: timedelta = STANDARD_LAG
     ):
         super().__init__(spark, folder, views, lag)
-        self.quarantine = message_table(spark, f"{folder}/quarantine")
+        self.quarantine = self.writes(message_table(spark, f"{folder}/quarantine"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decoded_stream(stream)
@@ -100,5 +119,5 @@ class LiveViewsFromMessages(LiveViews):
 
     def event_tables(self) -> dict[str, DataFrame]:
         """Every accepted message as a row of its topic's event table, dropped ones included."""
-        events = self.log.table.read().withColumnRenamed("message_id", "record_id")
+        events = self.log.events().withColumnRenamed("message_id", "record_id")
         return {topic: of_topic(events, topic).selectExpr(*TABLE_SCHEMAS[topic].names) for topic in TOPICS}

@@ -2,8 +2,11 @@
 
 These jobs keep no event log. The watermark moves with every micro-batch, a row counts for as
 long as its window is open, and closed windows leave the state store. The price is that what is
-dropped depends on where batches were cut, and is only counted, in the query's progress reports.
+dropped depends on where batches were cut, and is only counted: see :func:`event_accounts`.
 Spark's watermark starts at the epoch, so rows timed before 1970 never count.
+
+A row without ``produced_at`` has no place in the stream's order. It is set aside before it can
+move the watermark, or one that is timed far ahead would make punctual rows late.
 """
 
 from datetime import timedelta
@@ -12,21 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltide.domain import HEALTH_WINDOW, STANDARD_LAG, ZONE_WINDOW
-from parceltide.functions.expressions import named
-from parceltide.functions.times import interval_text
+from parceltide.functions.expressions import filled, named
+from parceltide.functions.times import floor_to, interval_text, shift, utc_day
 from parceltide.operators import views
 from parceltide.operators.broadcast import earliest
-from parceltide.operators.catalog import SELLER_ALERTS, SELLER_HEALTH, ZONE_STATUS
+from parceltide.operators.catalog import SELLER_ALERTS, SELLER_HEALTH, ZONE_STATUS, View
+from parceltide.operators.events import time_column, union_all
 from parceltide.result_store import view_table
 from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.revisions import revise_alerts
 
+# The column in which a view counts events, and which events it counts there.
+_COUNTED = {SELLER_HEALTH: ("activity_event_count", "true"), ZONE_STATUS: ("deliveries_finalized_count", "is_final")}
+
 
 def _windowed_totals(
     stream: DataFrame, time: str, lag: timedelta, window: timedelta, keys: tuple[str, ...], sums: dict[str, str]
 ) -> DataFrame:
     return (
-        stream.where(f"{time} IS NOT NULL")
+        stream.where(filled(time, "produced_at"))
         .withWatermark(time, interval_text(lag))
         .groupBy(F.window(time, interval_text(window)), *keys[1:])
         .agg(*named(**sums))
@@ -43,7 +50,8 @@ class MovingSellerViews(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, lag: timedelta = STANDARD_LAG):
         super().__init__(spark, folder)
         self.lag = lag
-        self.tables = {view: view_table(spark, folder, view) for view in (SELLER_HEALTH, SELLER_ALERTS)}
+        self.settings = {"lag": lag}
+        self.tables = {view: self.writes(view_table(spark, folder, view)) for view in (SELLER_HEALTH, SELLER_ALERTS)}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         totals = _windowed_totals(stream, "event_time", self.lag, HEALTH_WINDOW, views.HEALTH_KEY, views.HEALTH_SUMS)
@@ -52,9 +60,8 @@ class MovingSellerViews(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         health, alerts = self.tables.values()
         if self.store_stateful(batch, batch_id, health).row_count or not alerts.latest():
-            revise_alerts(health, alerts, batch_id, earliest(health.history(batch_id, batch_id), "window_start"))
-        for table in self.tables.values():
-            table.merge_recent()
+            changed_from = earliest(health.history(batch_id, batch_id), "window_start")
+            revise_alerts(health, alerts, changed_from, lambda rows: alerts.upsert(rows, batch_id))
 
 
 class MovingZoneView(StreamingJob):
@@ -66,7 +73,8 @@ class MovingZoneView(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, lag: timedelta = STANDARD_LAG):
         super().__init__(spark, folder)
         self.lag = lag
-        self.tables = {ZONE_STATUS: view_table(spark, folder, ZONE_STATUS)}
+        self.settings = {"lag": lag}
+        self.tables = {ZONE_STATUS: self.writes(view_table(spark, folder, ZONE_STATUS))}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Scans that are not final must move the watermark too, so they cannot be filtered out
@@ -77,4 +85,20 @@ class MovingZoneView(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.tables[ZONE_STATUS])
-        self.tables[ZONE_STATUS].merge_recent()
+
+
+def event_accounts(view: View, rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Per day of the window's end, what became of the ``events`` that the health or zone view should count.
+
+    They are ``events_counted`` in its ``rows``, ``events_untimed`` and set aside, or ``events_late``.
+    """
+    count, wanted = _COUNTED[view]
+    time = time_column(*view.reads)
+    due = events.where(wanted).withColumn("window_start", floor_to(time, view.span))
+    due = due.select(*named(window_end=shift("window_start", view.span), timed=filled(time, "produced_at")))
+    accounts = named(
+        events_counted=f"coalesce(sum({count}), 0)",
+        events_late=f"count_if(timed) - coalesce(sum({count}), 0)",
+        events_untimed="count_if(NOT timed)",
+    )
+    return union_all([due, rows.select("window_end", count)]).groupBy(utc_day("window_end").alias("day")).agg(*accounts)

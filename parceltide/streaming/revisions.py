@@ -6,45 +6,32 @@ the batch touches are worked out and written.
 Health, alerts and zones cannot change behind the watermark, so their cost does not grow with
 history. An order and its scans or shipments can be any time apart, and Spark has no outer
 stream-stream join without a time bound. Those two views therefore look a batch's order ids up
-in the event log: a scan of a few columns, which is not shuffled while the batch is small.
+in the event log: see :func:`parceltide.streaming.event_log.of_orders`.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parceltide.domain import ACTIVITY, HEALTH_WINDOW, ORDERS, SCANS, SHIPMENTS, SLA_KEY, ZONE_WINDOW
-from parceltide.functions.expressions import filled, named
-from parceltide.functions.times import floor_moment
+from parceltide.functions.expressions import named
+from parceltide.functions.times import floor_moment, moved
 from parceltide.operators import views
 from parceltide.operators.broadcast import earliest
 from parceltide.operators.dedup import first_per_key
 from parceltide.operators.deliveries import IS_DELIVERY, match_deliveries
-from parceltide.operators.events import union_all
-from parceltide.operators.joins import lookup
 from parceltide.session import cached
 from parceltide.sources.tables import KeyedTable
-from parceltide.streaming.event_log import EventLog
+from parceltide.streaming.event_log import EventLog, of_orders
 
-# The most events in a batch whose order ids are broadcast, as one 8-byte hash each.
-MAX_BROADCAST_BATCH = 4_000_000
+# Stores rows, and deletions of rows, in a view's table under the batch's id.
+Write = Callable[[DataFrame], object]
 
 
 def _history_of(log: EventLog, topic: str, batch_id: int, *mentions: DataFrame) -> DataFrame:
-    """The topic's earlier rows for the order ids in ``mentions``, which are parts of the batch.
-
-    Ids are compared by hash. A collision brings in an order whose result is then found unchanged.
-    """
-    hashed = "xxhash64(order_id) AS _hash"
-    hashes = union_all(rows.where(filled("order_id")).selectExpr(hashed) for rows in mentions)
-    earlier = log.admitted_before(topic, batch_id).where(filled("order_id")).selectExpr("*", hashed)
-    if log.table.committed(batch_id).row_count <= MAX_BROADCAST_BATCH:
-        touched = earlier.join(F.broadcast(hashes), "_hash", "left_semi")
-    else:
-        touched = lookup(earlier, hashes.distinct(), ["_hash"], "left_semi")
-    return touched.drop("_hash")
+    """The topic's earlier rows for the order ids in ``mentions``, which are parts of the batch."""
+    return of_orders(list(mentions), log.table.committed(batch_id).row_count)(log.admitted_before(topic, batch_id))
 
 
 def _added(increments: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,18 +53,17 @@ def _or_deleted(holding: DataFrame, doubtful: DataFrame, keys: Sequence[str]) ->
     return first_per_key(both, keys, ["_deleted"])
 
 
-def first_open_window(log: EventLog, topic: str, batch_id: int, window: timedelta) -> datetime | None:
+def first_open_window(log: EventLog, topic: str, batch_id: int, window: timedelta) -> int | None:
     """The start of the earliest window that a batch can change; ``None`` while any can."""
-    watermark = log.watermark(topic, batch_id - 1)
-    return watermark and floor_moment(watermark, window)
+    return floor_moment(log.admitted_from(topic, batch_id), window)
 
 
-def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
+def revise_sla(log: EventLog, table: KeyedTable, batch_id: int, write: Write) -> None:
     """Add what the touched orders count for now, and take away what they counted for before."""
     new_orders = views.eligible_orders(log.admitted_in(ORDERS, batch_id))
     new_deliveries = log.admitted_in(SCANS, batch_id).where(IS_DELIVERY)
     if not table.latest():
-        table.upsert(views.sla_from_totals(views.sla_totals(new_orders, new_deliveries)), batch_id)
+        write(views.sla_from_totals(views.sla_totals(new_orders, new_deliveries)))
         return
 
     def now_and_before(new: DataFrame, old: DataFrame, *columns: str) -> DataFrame:
@@ -94,14 +80,14 @@ def revise_sla(log: EventLog, table: KeyedTable, batch_id: int) -> None:
             # This also fills the cache, so Spark knows the size and broadcasts the keys if they are few.
             oldest = earliest(increments, "window_start")
             totals = _added(increments, table.read(since=oldest, matching=increments), SLA_KEY)
-            table.upsert(views.sla_from_totals(totals), batch_id)
+            write(views.sla_from_totals(totals))
 
 
-def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int) -> None:
+def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int, write: Write) -> None:
     """Judge the touched orders afresh, and withdraw the no-shipment alerts that no longer hold."""
     new_orders, new_shipments = log.admitted_in(ORDERS, batch_id), log.admitted_in(SHIPMENTS, batch_id)
     if not table.latest():
-        table.upsert(views.distinct_late_shipments(new_orders, new_shipments), batch_id)
+        write(views.distinct_late_shipments(new_orders, new_shipments))
         return
     order_columns, shipment_columns = views.ALERT_INPUTS
     old_orders = _history_of(log, ORDERS, batch_id, new_shipments).selectExpr(*order_columns)
@@ -110,30 +96,30 @@ def revise_late_shipments(log: EventLog, table: KeyedTable, batch_id: int) -> No
     with cached(old_orders), cached(shipments):
         alerts = views.shipment_alerts(new_orders.selectExpr(*order_columns).union(old_orders), shipments)
         changes = _or_deleted(alerts, views.missing_shipment_alerts(old_orders), alerts.columns)
-        table.upsert(views.in_alert_windows(changes), batch_id)
+        write(views.in_alert_windows(changes))
 
 
-def revise_health(log: EventLog, table: KeyedTable, batch_id: int) -> None:
+def revise_health(log: EventLog, table: KeyedTable, batch_id: int, write: Write) -> None:
     """Add the batch's activity to the hours that are still open."""
     totals = views.health_totals(log.admitted_in(ACTIVITY, batch_id))
     if table.latest():
         stored = table.read(since=first_open_window(log, ACTIVITY, batch_id, HEALTH_WINDOW))
         totals = _added(totals, stored, table.keys)
-    table.upsert(views.health_from_totals(totals), batch_id)
+    write(views.health_from_totals(totals))
 
 
-def revise_zones(log: EventLog, table: KeyedTable, batch_id: int) -> None:
+def revise_zones(log: EventLog, table: KeyedTable, batch_id: int, write: Write) -> None:
     """Add the batch's final scans to the windows that are still open."""
     totals = views.zone_totals(log.admitted_in(SCANS, batch_id))
     if table.latest():
         stored = table.read(since=first_open_window(log, SCANS, batch_id, ZONE_WINDOW))
         totals = _added(totals, stored, table.keys)
-    table.upsert(views.zone_from_totals(totals), batch_id)
+    write(views.zone_from_totals(totals))
 
 
-def revise_alerts(health: KeyedTable, table: KeyedTable, batch_id: int, changed_from: datetime | None) -> None:
+def revise_alerts(health: KeyedTable, table: KeyedTable, changed_from: int | None, write: Write) -> None:
     """Redo the alerts for the hours that start at ``changed_from`` or later, and delete those that are gone."""
-    alerts = views.seller_alerts(health.read(since=changed_from and changed_from - HEALTH_WINDOW))
+    alerts = views.seller_alerts(health.read(since=moved(changed_from, -HEALTH_WINDOW)))
     if table.latest():
-        alerts = _or_deleted(alerts, table.read(since=changed_from and changed_from + HEALTH_WINDOW), table.keys)
-    table.upsert(alerts, batch_id)
+        alerts = _or_deleted(alerts, table.read(since=moved(changed_from, HEALTH_WINDOW)), table.keys)
+    write(alerts)

@@ -1,7 +1,9 @@
 """Jobs on the stream of carrier scans that remember something per event or per parcel."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parceltide.functions.expressions import filled
 from parceltide.operators.dedup import EVENT_IDENTITY, last_per_key, with_event_identity
@@ -19,18 +21,17 @@ class EventDeduplication(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = AppendTable(spark, f"{folder}/unique_events")
+        self.events = self.writes(AppendTable(spark, f"{folder}/unique_events"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Streaming deduplication has no map-side step. The first pass stands in for one: it spreads
-        # a flood of copies of one event over many tasks, and lets one copy per input partition on.
-        return (
-            with_event_identity(stream)
-            .withColumn("_lane", F.spark_partition_id())
-            .dropDuplicates([*EVENT_IDENTITY, "_lane"])
-            .dropDuplicates(list(EVENT_IDENTITY))
-            .selectExpr(*stream.columns)
-        )
+        # Streaming deduplication has no map-side step, and would send a flood of copies to one task.
+        def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(~batch.select(EVENT_IDENTITY).to_pandas(integer_object_nulls=True).duplicated()))
+
+        identified = with_event_identity(stream)
+        folded = identified.mapInArrow(fold_copies, identified.schema)
+        return folded.dropDuplicates(list(EVENT_IDENTITY)).selectExpr(*stream.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.events)
@@ -48,7 +49,7 @@ class ShipmentTracking(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.shipments = KeyedTable(spark, f"{folder}/shipment_status", ["shipment_id"])
+        self.shipments = self.writes(KeyedTable(spark, f"{folder}/shipment_status", ["shipment_id"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         shown = ("shipment_id", "order_id", "status", "location_state", "delivery_zone", "is_final")
@@ -59,7 +60,6 @@ class ShipmentTracking(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store_stateful(batch, batch_id, self.shipments)
-        self.shipments.merge_recent()
 
     def read(self) -> DataFrame:
         """Every shipment as last seen."""

@@ -2,67 +2,132 @@
 
 Both jobs are streaming queries over the commits of the table that they follow. So Spark's
 triggers keep the time, its checkpoints keep the place, and nothing runs while nothing is new.
+
+A write to the store is numbered by the generation of the live views and their newest batch. The
+first sync and check of a generation cover everything, and each later one only what has changed.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parceltide.domain import ORDERS, RECONCILE_EVERY, SCANS, SYNC_EVERY
-from parceltide.functions.times import EPOCH
+from parceltide.domain import ORDERS, RECONCILE_EVERY, SCANS, SLA_KEY, SYNC_EVERY
+from parceltide.functions.expressions import named
+from parceltide.operators.broadcast import earliest
 from parceltide.operators.catalog import FULFILLMENT_SLA
-from parceltide.operators.events import of_topic
+from parceltide.operators.events import of_topic, union_all
+from parceltide.operators.recompute import RECOMPUTED_COUNTS, RECOMPUTED_KEY, recompute_sla, with_judged_compliance
 from parceltide.result_store import ResultStore, as_stored_sla
+from parceltide.session import cached
+from parceltide.sources.tables import AppendTable
+from parceltide.streaming.event_log import of_orders
 from parceltide.streaming.job import StreamingJob
 from parceltide.streaming.live_views import LiveViews
 
-# Each recompute repeats every key, so its table is worth compacting often.
-_CHECKS_PER_COMPACTION = 4
+_WRITES_PER_GENERATION = 2**40
 
 
 class _StoreJob(StreamingJob):
-    def __init__(self, folder: str, live: LiveViews, store: ResultStore):
-        super().__init__(live.spark, folder)
+    """Takes one :meth:`step` whenever its trigger finds new commits. A step reads its place from the tables."""
+
+    def __init__(self, folder: str, live: LiveViews, store: ResultStore, generation: int):
+        super().__init__(live.spark, f"{folder}-{generation}")
         self.live = live
         self.store = store
+        self.first_id = generation * _WRITES_PER_GENERATION
+        self.busy = Lock()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.run_now()
+
+    def run_now(self) -> None:
+        """Take a step, after any that is under way."""
+        with self.busy:
+            self.step()
+
+    def step(self) -> None:
+        """Bring the job's tables up to date."""
+        raise NotImplementedError
+
+    def last_write(self, table: AppendTable) -> int | None:
+        """The id of this generation's last write to a table of the store."""
+        latest = table.latest()
+        return latest.write_id if latest and latest.write_id >= self.first_id else None
 
 
 class SlaSync(_StoreJob):
-    """Copies the SLA rows that changed since the last sync, under the id of the newest live batch."""
+    """Copies the SLA rows that changed since the last sync."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def step(self) -> None:
         view, target = self.live.tables[FULFILLMENT_SLA], self.store.streamed
-        synced, newest = target.latest(), view.latest().write_id
-        target.upsert(as_stored_sla(view.changes(synced and synced.write_id + 1, newest)), newest)
+        synced, newest = self.last_write(target), view.latest()
+        if not newest:
+            return
+        if synced is None:
+            rows = target.replacing(as_stored_sla(view.read(newest.write_id)))
+        else:
+            rows = as_stored_sla(view.changes(synced - self.first_id + 1, newest.write_id))
+        target.upsert(rows, self.first_id + newest.write_id)
         target.merge_recent()
 
 
 class SlaCheck(_StoreJob):
-    """Reconciles the synced table with a recompute of all events up to the same live batch.
+    """Reconciles the synced table with a recompute of the raw events up to the same live batch.
 
-    Both sides having read the same events, a divergence is a loss and never just lag. A check's
+    Both sides having read the same events, a divergence is a loss and never just lag. A check covers
+    the keys that either side has written since the last one, and those that were left diverged. Its
     time is the arrival of the last event that it covers.
     """
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        covered = batch.selectExpr("max(write_id)").first()[0]
-        events = self.live.log.table
-        raw = events.read(last=covered)
-        self.store.recompute(of_topic(raw, ORDERS), of_topic(raw, SCANS), covered)
-        self.store.reconcile(events.marks(covered).get("time", EPOCH), covered)
-        if batch_id % _CHECKS_PER_COMPACTION == _CHECKS_PER_COMPACTION - 1:
-            self.store.recomputed.compact()
+    def step(self) -> None:
+        store = self.store
+        covered, checked = self.last_write(store.streamed), self.last_write(store.audit.table)
+        if covered in (None, checked):
+            return
+        if not store.recomputed.committed(covered):
+            self._recompute(covered)
+        checked_at = self.live.log.table.marks(covered - self.first_id).get("time", 0)
+        if checked is None:
+            store.reconcile(checked_at, covered)
+        else:
+            written = (table.history(checked + 1, covered).select(*SLA_KEY) for table in (store.streamed, store.recomputed))
+            with cached(union_all([*written, store.audit.last_diverged()]).distinct()) as keys:
+                store.reconcile(checked_at, covered, keys=keys)
+        store.recomputed.merge_recent()
+
+    def _recompute(self, write_id: int) -> None:
+        """Recompute the orders that new events mention, with and without those events, and store the difference."""
+
+        def recomputed(events: DataFrame) -> DataFrame:
+            return recompute_sla(of_topic(events, ORDERS), of_topic(events, SCANS))
+
+        log, table, last = self.live.log, self.store.recomputed, write_id - self.first_id
+        if (previous := self.last_write(table)) is None:
+            table.upsert(table.replacing(recomputed(log.events(last=last))), write_id)
+            return
+        new = log.events(previous - self.first_id + 1, last)
+        old = of_orders([new], new.count())(log.events(last=previous - self.first_id))
+        with cached(old):
+            before = recomputed(old).selectExpr(*RECOMPUTED_KEY, *(f"-{name} AS {name}" for name in RECOMPUTED_COUNTS))
+            with cached(union_all([recomputed(old.unionByName(new)), before])) as differences:
+                stored = table.read(since=earliest(differences, "window_start"), matching=differences)
+                sums = named(**{name: f"sum({name})" for name in RECOMPUTED_COUNTS})
+                totals = union_all([differences, stored]).groupBy(*RECOMPUTED_KEY).agg(*sums)
+                table.upsert(with_judged_compliance(totals), write_id)
 
 
 class ScheduledReconciliation:
     """Feeds a result store under ``folder`` from live views that another query or process maintains."""
 
-    def __init__(self, spark: SparkSession, folder: str, live: LiveViews):
+    def __init__(self, spark: SparkSession, folder: str, live: LiveViews, generation: int = 0):
         self.store = ResultStore(spark, folder)
         self._live_sla = live.tables[FULFILLMENT_SLA]
-        self._sync = SlaSync(f"{folder}/sync", live, self.store)
-        self._check = SlaCheck(f"{folder}/check", live, self.store)
+        self._sync = SlaSync(f"{folder}/sync", live, self.store, generation)
+        self._check = SlaCheck(f"{folder}/check", live, self.store, generation)
 
     def start(
         self, sync_every: timedelta = SYNC_EVERY, reconcile_every: timedelta = RECONCILE_EVERY
@@ -73,10 +138,24 @@ class ScheduledReconciliation:
             self._check.start(self.store.streamed.commit_stream(), reconcile_every),
         ]
 
-    def sync_now(self) -> StreamingQuery:
-        """Start one sync, out of turn."""
-        return self._sync.start(self._live_sla.commit_stream())
-
-    def check_now(self) -> StreamingQuery:
-        """Start one check of what has been synced, out of turn."""
-        return self._check.start(self.store.streamed.commit_stream())
+    @contextmanager
+    def running(self, sync_every: timedelta, reconcile_every: timedelta) -> Iterator[None]:
+        """Keep to the schedule for the length of a block, and then sync and check what is left."""
+        queries = self.start(sync_every, reconcile_every)
+        try:
+            yield
+            for query in queries:
+                if failure := query.exception():
+                    raise failure
+        finally:
+            for job, query in zip((self._sync, self._check), queries):
+                # Let a step that is under way finish, rather than cancel it and do it again.
+                with job.busy:
+                    pass
+                query.stop()
+        self.run_now()
+
+    def run_now(self) -> None:
+        """Sync and then check, out of turn."""
+        self._sync.run_now()
+        self._check.run_now()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parceltide.domain import ORDERS, SHIPMENTS, SHIPPING_LIMIT
 from parceltide.functions.expressions import filled, named
-from parceltide.functions.times import MICROSECOND, instant, shift
+from parceltide.functions.times import MICROSECOND, instant, moved, shift
 from parceltide.sources.tables import KeyedTable
 from parceltide.streaming.job import StreamingJob
 
@@ -27,8 +27,8 @@ class UnshippedAlerts(StreamingJob):
         super().__init__(spark, folder)
         self.limit = limit
         self.settings = {"limit": limit}
-        self.orders = KeyedTable(spark, f"{folder}/order_times", ["order_id"], time="due_at")
-        self.alerts = KeyedTable(spark, f"{folder}/unshipped_alerts", ["order_id"])
+        self.orders = self.writes(KeyedTable(spark, f"{folder}/order_times", ["order_id"], time="due_at"))
+        self.alerts = self.writes(KeyedTable(spark, f"{folder}/unshipped_alerts", ["order_id"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         placed_at = f"min(IF(topic = '{ORDERS}', event_time, NULL))"
@@ -45,7 +45,7 @@ class UnshippedAlerts(StreamingJob):
         before, now = (self.orders.marks(write_id).get("clock") for write_id in (batch_id - 1, batch_id))
         is_late = "shipped_at IS NULL OR shipped_at > due_at"
         due_at = F.col("due_at")
-        fell_due = self.orders.read(since=before and before + MICROSECOND).where(due_at <= instant(now)).where(is_late)
+        fell_due = self.orders.read(since=moved(before, MICROSECOND)).where(due_at <= instant(now)).where(is_late)
         revised = self.orders.history(batch_id, batch_id).where(due_at <= instant(before))
         alerts = fell_due.union(revised.selectExpr(*fell_due.columns)).selectExpr(
             "* EXCEPT (last_event_at)",
@@ -53,7 +53,6 @@ class UnshippedAlerts(StreamingJob):
             f"NOT ({is_late}) AS _deleted",
         )
         self.alerts.upsert(alerts, batch_id)
-        self.alerts.merge_recent()
 
     def read(self) -> DataFrame:
         """The alerts that hold now."""

@@ -52,6 +52,14 @@ _SETTINGS = (
     '{"active": false, "duplicate_rate": 0.1}',
     None,
 )
+_DRILLS = (
+    '{"active": true, "zone_blackout_prefix": "450", "zone_blackout_duration_event_seconds": 600}',
+    '{"active": true, "zone_blackout_prefix": "4", "zone_blackout_duration_event_seconds": 200000}',
+    '{"active": true, "zone_blackout_prefix": "", "late_arrival_rate": 0.5, "late_arrival_max_delay_seconds": 0}',
+    '{"active": true, "zone_blackout_prefix": "1", "late_arrival_rate": 0.3, "late_arrival_max_delay_seconds": 9000}',
+    '{"active": true, "null_field_rate": 0.4, "null_field_targets": ["state_code", "nothing", "event_time", "status"]}',
+    '{"active": false, "zone_blackout_prefix": "450"}',
+)
 
 
 class _Generator(random.Random):
@@ -190,6 +198,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for number, text in enumerate(_SETTINGS * 2)
         ],
         "orders": [make.plain_order(number) for number in range(60)],
+        "drill_settings": [
+            {"setting_id": number, "loaded_at": make.pick(make.time(), make.time(), loaded[0]), "settings_json": text}
+            for number, text in enumerate(_SETTINGS + _DRILLS * 5)
+        ],
     }
 
 

@@ -66,6 +66,7 @@ BATCH_JOBS = {
     faults.inject_duplicates_and_requeues: faults_sql.DUPLICATES_AND_REQUEUES,
     faults.zone_blackout: faults_sql.ZONE_BLACKOUT,
     faults.apply_fault_profile: faults_sql.ALL_FAULTS,
+    faults.apply_fault_schedule: faults_sql.SCHEDULED_FAULTS,
     faults.fault_rates: faults_sql.FAULT_RATES,
     faults.fault_rates_by_setting: faults_sql.FAULT_RATES_BY_SETTING,
     quality.check_envelope: quality_sql.ENVELOPE_VIOLATIONS,
@@ -97,6 +98,9 @@ STREAMING_JOBS = {
     transport.ingest_seller_activity: transport_sql.INGESTED_ACTIVITY,
     live.live_views_from_log: live_sql.DAILY_TOTALS_FROM_LOG,
     live.replay_with_wide_lag: live_sql.DAILY_TOTALS_BY_MODE,
+    live.backfill_late_events: live_sql.BACKFILL_CHANGES,
+    live.live_fault_drill: live_sql.DRILLED_DAILY_TOTALS,
+    live.live_lag_switch: live_sql.AUDIT_ACROSS_LAGS,
     live.stream_fulfillment_sla: live_sql.LIVE_FULFILLMENT_SLA,
     live.stream_seller_health: live_sql.LIVE_SELLER_HEALTH,
     live.stream_seller_alerts: live_sql.LIVE_SELLER_ALERTS,

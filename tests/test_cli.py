@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from parceltide import cli, operations
 from parceltide.domain import ORDERS, SCANS
 from parceltide.plans import views
 from parceltide.result_store import ResultStore
+from parceltide.sources.replay import Slicing
 from parceltide.sources.tables import AppendTable
 from tests.builders import at, feed, message, order, scan, values
 
@@ -19,6 +21,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert drill.started_at == datetime(2025, 1, 2, 3)
     assert parse("replay_with_wide_lag data --modes fault".split()).modes == ["fault"]
     assert parse("lag_tradeoff data --lags 1 60".split()).lags == [timedelta(seconds=1), timedelta(minutes=1)]
+    assert parse("stream_zone_status data --slicing 60,1000".split()).slicing == Slicing(timedelta(minutes=1), 1000)
 
 
 def test_every_job_is_listed_with_a_description():
@@ -67,3 +70,27 @@ def test_live_faults_damages_a_folder_of_events(spark, tmp_path):
     feed(tmp_path, **{SCANS: [scan()]})
     assert cli.main(["live_faults", f"{tmp_path}/{SCANS}", SCANS, "zone_blackout", f"{tmp_path}/out"], spark) == 0
     assert values(AppendTable(spark, f"{tmp_path}/out/faulted_events").read(), "delivery_zone") == ["000"]
+
+
+@pytest.mark.streaming
+def test_a_live_drill_goes_from_clean_to_diverged_to_converged(spark, tmp_path):
+    control, messages, out = tmp_path / "faults.json", f"{tmp_path}/producer/topic_messages", f"{tmp_path}/out"
+
+    def step(events, mode="unchanged"):
+        feed(tmp_path, **{ORDERS: events})
+        operations.live_faults(spark, f"{tmp_path}/{ORDERS}", ORDERS, str(control), f"{tmp_path}/producer")
+        operations.live(spark, messages, out, mode, reconcile=True)
+        return cli.main(["gate", f"{out}/store"], spark)
+
+    feed(tmp_path / "producer", topic_messages=[message(SCANS, scan("drilled"))])
+    assert step([order("first", at(minutes=59), seller_id="first")]) == 0
+    control.write_text(json.dumps({"active": True, "late_arrival_rate": 1, "late_arrival_max_delay_seconds": 18_000}))
+    assert step([order("drilled", at(minutes=60), seller_id="drilled", event_id="drilled")]) == 1
+    assert step([], "fault") == 0
+    audit = values(ResultStore(spark, f"{out}/store").audit.table.history(), "write_id", "seller_id", "status")
+    assert [verdict[1:] for verdict in audit] == [
+        ("first", "within_tolerance"),
+        ("drilled", "diverged"),
+        ("drilled", "converged"),
+        ("first", "within_tolerance"),
+    ]

@@ -56,7 +56,7 @@ FIELD_CASES = {
         '"2025-03-05T14:07+01"': utc(2025, 3, 5, 13, 7),
         '"20250305T140709Z"': utc(2025, 3, 5, 14, 7, 9),
         **dict.fromkeys(['"2025-02-30T00:00:00Z"', '"2025-03-05"', '"2025"', '"now"', "1741183629", '""', "true"]),
-        '"2025-03-05T14:07:09Z\\n"': None,
+        **dict.fromkeys(['"2025-03-05T14:07:09Z\\n"', '"2025-0305T14:0709Z"', '"2025-03-05T14:0709Z"']),
     },
     (ORDERS, "payment_value_brl"): {
         "1.005": Decimal("1.01"),

@@ -2,14 +2,17 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
-from parceltide.domain import ORDERS, SCANS
-from parceltide.operators import views
+from parceltide.domain import ORDERS, SCANS, SLA_KEY
+from parceltide.functions.times import DAY, from_micros
+from parceltide.operators import deliveries, views
 from parceltide.operators.catalog import ZONE_STATUS
 from parceltide.operators.reconcile import Check, GateFailed, enforce, gate, reconcile
-from parceltide.plans import reconciliation, reconciliation_sql, store, transport
+from parceltide.plans import faults, reconciliation, reconciliation_sql, store, transport
 from parceltide.result_store import ResultStore, sync_finished_windows, view_table
+from parceltide.sources.datasets import StaleOutput
 from tests.builders import at, frame, order, scan, values
 from tests.comparison import assert_same_rows, query
 
@@ -81,7 +84,7 @@ def test_a_poll_resumes_from_the_cursor_and_never_revises(spark, tmp_path):
 
     def poll(**offset):
         commit = sync_finished_windows(ZONE_STATUS, events, view_table(spark, tmp_path, ZONE_STATUS), at(**offset))
-        return commit.row_count, commit.marks.get("cursor")
+        return commit.row_count, from_micros(commit.marks["cursor"]) if "cursor" in commit.marks else None
 
     assert poll(minutes=5, seconds=59) == (0, None)
     assert poll(minutes=6) == poll(minutes=6) == (1, at(minutes=5))
@@ -119,3 +122,45 @@ def test_deduplicating_or_compacting_twice_removes_nothing_more(spark, awkward_d
     store.compact_sla_table(spark, awkward_dir, str(tmp_path))
     assert set(values(transport.dedup_events(spark, str(tmp_path)), "copies")) == {1}
     assert store.compact_sla_table(spark, str(tmp_path)).where("rows_before <> rows_after").count() == 0
+
+
+def test_a_used_folder_is_reused_only_for_the_same_rows(spark, awkward_dir, data_root, tmp_path):
+    first = faults.apply_fault_profile(spark, awkward_dir, str(tmp_path), "duplicate").toArrow()
+    assert_same_rows(faults.apply_fault_profile(spark, awkward_dir, str(tmp_path), "duplicate"), first)
+    with pytest.raises(StaleOutput):
+        faults.apply_fault_profile(spark, awkward_dir, str(tmp_path), "off")
+    store.compact_sla_table(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(StaleOutput):
+        store.compact_sla_table(spark, f"{data_root}/sf0.001", str(tmp_path))
+
+
+def test_a_used_store_hides_no_divergence(spark, data_root, tmp_path):
+    data_dir, later = f"{data_root}/sf0.01", reconciliation.END_OF_LOG + DAY
+    reconciliation.reconciliation_run(spark, data_dir, str(tmp_path), lag=30 * DAY)
+    with pytest.raises(StaleOutput):
+        reconciliation.reconciliation_run(spark, data_dir, str(tmp_path))
+    diverged = reconciliation.reconciliation_run(spark, data_dir, str(tmp_path), later).where("status = 'diverged'")
+    afresh = f"SELECT * EXCLUDE (checked_at) FROM ({reconciliation_sql.VERDICTS_FROM_EVENTS}) WHERE abs_delta > 0"
+    assert_same_rows(diverged.drop("checked_at"), query(data_dir, afresh))
+
+
+def test_a_mistake_in_the_views_delivery_filter_fails_the_gate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "IS_DELIVERY", "is_final")
+    orders, scans = frame(spark, ORDERS, [order()]), frame(spark, SCANS, [scan(status="returned")])
+    results = ResultStore(spark, tmp_path)
+    results.sync(views.fulfillment_sla(orders, scans))
+    results.recompute(orders, scans)
+    assert values(results.gate(), "passed") == [False]
+
+
+def test_a_failed_gate_is_logged_as_an_error(spark, awkward_dir, caplog):
+    assert values(reconciliation.reconciliation_gate(spark, awkward_dir), "passed") == [False]
+    assert [record.levelno for record in caplog.records if "gate" in record.msg] == [logging.ERROR]
+
+
+def test_the_audit_is_stored_in_key_order_across_its_files(spark, data_root, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    verdicts = reconciliation.reconcile_stored_tables(spark, f"{data_root}/sf0.001", str(tmp_path))
+    files = sorted(tmp_path.rglob("part-*.parquet"))
+    stored = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read(list(SLA_KEY)).to_pylist()]
+    assert len(files) > 1 and stored == values(verdicts, *SLA_KEY)

@@ -4,17 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from parceltide.domain import ORDERS, SCANS
-from parceltide.operators import deliveries, views
+from parceltide.operators import crowding, views
 from parceltide.operators.broadcast import broadcast_if_small
 from parceltide.operators.deliveries import find_crowded, match_deliveries
 from parceltide.operators.joins import lookup
 from parceltide.operators.lateness import mark_late
+from parceltide.operators.recompute import RECOMPUTED_COUNTS, recompute_sla
+from parceltide.operators.reconcile import attribute_late_events
 from parceltide.operators.running import running
 from parceltide.plans import analytics, live, reconciliation, store
 from parceltide.plans import views as view_jobs
 from parceltide.session import work_folder
 from parceltide.sources.datasets import read_log, read_table, read_tables
-from parceltide.streaming import revisions
+from parceltide.streaming import event_log
 from tests.builders import values
 from tests.comparison import assert_same_rows, query
 from tests.stated import STATED
@@ -51,6 +53,36 @@ def test_an_order_id_that_floods_both_sides_is_counted_without_its_ten_billion_p
     on_time = size * (size + 1) // 2
     counts = values(views.fulfillment_sla(orders, scans), *views.SLA_COUNTS)
     assert counts == [(size**2, size**2, on_time, size**2 - on_time)]
+    assert values(recompute_sla(orders, scans), *RECOMPUTED_COUNTS) == [(size**2, on_time, size**2 - on_time)]
+
+
+def stuck_order(spark, size):
+    return spark.range(size).selectExpr(
+        "id",
+        "'stuck' AS order_id",
+        "timestamp_seconds(1e9 + id) AS moment",
+        *(f"string(id) AS {name}" for name in ("event_id", "shipment_id", "seller_id", "state_code", "product_category")),
+    )
+
+
+def test_late_shipments_of_a_flooded_order_cost_their_rows_and_not_all_pairs(spark):
+    size = 100_000
+    orders = stuck_order(spark, size).selectExpr("*", "IF(id = 0, timestamp_seconds(0), moment) AS event_time")
+    shipments = stuck_order(spark, size).selectExpr("*", "IF(id = 0, timestamp_seconds(2e9), moment) AS actual_pickup_at")
+    assert views.late_shipments(orders, shipments).count() == 4 * (2 * size - 1)
+
+
+def test_blame_for_a_flooded_order_costs_its_rows_and_not_all_pairs(spark):
+    both_sides = f"stack(2, '{ORDERS}', NULL, '{SCANS}', 'late') AS (topic, drop_reason)"
+    log = stuck_order(spark, 100_000).selectExpr(
+        "*",
+        "moment AS event_time",
+        "moment AS scanned_at",
+        "timestamp_seconds(1e9 + id - 99998) AS sla_deadline_at",
+        *("false AS is_injected_fault", "string(NULL) AS fault_type", "true AS is_final", "'delivered' AS status"),
+        both_sides,
+    )
+    assert values(attribute_late_events(log), "seller_id", "late_event_ids") == [("99998", ["0"]), ("99999", ["0", "1"])]
 
 
 def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):
@@ -67,6 +99,8 @@ def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):
 @pytest.mark.parametrize(
     "job",
     [
+        view_jobs.late_shipments,
+        reconciliation.reconcile_shipment_alerts,
         reconciliation.batch_recompute_sla,
         reconciliation.attribute_late_events,
         reconciliation.reconcile_catch_up,
@@ -76,8 +110,9 @@ def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):
     ids=lambda job: job.__name__,
 )
 def test_a_job_is_as_exact_on_its_paths_for_crowded_ids_and_large_batches(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(deliveries, "MAX_JOINED_PAIRS", 2)
-    monkeypatch.setattr(revisions, "MAX_BROADCAST_BATCH", 0)
+    monkeypatch.setattr(crowding, "MAX_JOINED_PAIRS", 2)
+    monkeypatch.setattr(event_log, "MAX_BROADCAST_BATCH", 0)
+    monkeypatch.setattr(event_log, "PUSHED_VALUES", 0)
     assert_same_rows(job(spark, awkward_dir), query(awkward_dir, STATED[job]))
 
 

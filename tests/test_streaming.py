@@ -9,8 +9,8 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, TOPICS
-from parceltide.functions.times import EPOCH, HOUR, SECOND
+from parceltide.domain import ACTIVITY, LAGS, ORDERS, SCANS, SHIPMENTS, SLA_KEY, TOPICS
+from parceltide.functions.times import DAY, EPOCH, HOUR, SECOND
 from parceltide.operators.blackout import Blackout
 from parceltide.operators.catalog import (
     ALL_VIEWS,
@@ -20,14 +20,17 @@ from parceltide.operators.catalog import (
     SELLER_HEALTH,
     ZONE_STATUS,
 )
+from parceltide.operators.dedup import last_per_key
 from parceltide.operators.events import time_column
-from parceltide.plans import live, live_sql, reconciliation_sql
-from parceltide.result_store import read_view
+from parceltide.plans import common_sql, live, live_sql, reconciliation_sql
+from parceltide.result_store import ResultStore, read_view, view_table
 from parceltide.schemas import TABLE_SCHEMAS
 from parceltide.sources import tables as result_tables
-from parceltide.sources.replay import Replay
-from parceltide.sources.streams import log_stream, table_stream
+from parceltide.sources.datasets import StaleOutput
+from parceltide.sources.replay import Replay, Slicing
+from parceltide.sources.streams import log_stream, message_stream, table_stream
 from parceltide.streaming.closed_windows import ClosedSlaWindows
+from parceltide.streaming.event_log import EventLog, of_orders
 from parceltide.streaming.faults import ControlledFaults, StreamingBlackout
 from parceltide.streaming.ingest import TopicIngest
 from parceltide.streaming.live_views import LiveViews, LiveViewsFromMessages
@@ -35,9 +38,10 @@ from parceltide.streaming.moving_watermark import MovingSellerViews, MovingZoneV
 from parceltide.streaming.scans import EventDeduplication, ShipmentTracking
 from parceltide.streaming.scheduled import ScheduledReconciliation
 from parceltide.streaming.unshipped import UnshippedAlerts
+from parceltide.streaming.view_sync import SERVED_VIEWS
 from tests import awkward
 from tests.builders import activity, at, feed, frame, message, order, scan, shipment, values
-from tests.comparison import assert_same_rows, query
+from tests.comparison import assert_same_rows, connect, query
 from tests.stated import STATED
 
 pytestmark = pytest.mark.streaming
@@ -179,7 +183,8 @@ def test_a_window_is_written_once_when_both_watermarks_pass_its_horizon(stepper)
         return [make("tick", at(hours=hour)) for hour in hours]
 
     scans = [scan(time=at(seconds=-1)), scan(time=at(hours=2)), scan(time=at(hours=2, seconds=1))]
-    assert step([order(), *ticks(order, 3, 4)], scans).read().count() == 0
+    unsent = order("far ahead", at(days=900), produced_at=None)
+    assert step([order(), unsent, *ticks(order, 3, 4)], scans).read().count() == 0
     assert values(step([], ticks(scan, 9, 10)).read(), "window_start", "delivered_count") == [(at(), 1)]
     job = step(ticks(order, 9, 10), [])
     assert values(job.read(), "window_start") == [at(), at(hours=3), at(hours=4)]
@@ -251,16 +256,54 @@ def test_an_edit_of_the_control_file_applies_to_the_next_batch(spark, tmp_path):
     ]
 
 
-def test_a_replay_releases_whole_hours_in_order_and_can_be_resumed(spark, tmp_path):
+def test_switching_faults_off_clears_the_blackout_timer(stepper, tmp_path):
+    control = tmp_path / "faults.json"
+    step = stepper(ControlledFaults, SCANS, control_file=control)
+    for hour, active in ((0, True), (1, False), (5, True)):
+        control.write_text(json.dumps({"active": active, "zone_blackout_prefix": "450"}))
+        job = step([scan(time=at(hours=hour), event_id=None)])
+    assert [zone for _, zone in values(job.read(), "produced_at", "delivery_zone")] == ["000", "450", "000"]
+
+
+@pytest.mark.parametrize(
+    ("slicing", "sizes"),
+    [(Slicing(HOUR), [3, 5, 7]), (Slicing(max_bytes=1), range(1, 8)), (Slicing(cuts=(at(minutes=70),)), [4, 7])],
+    ids=["by time", "by bytes", "at a cut"],
+)
+def test_a_replay_is_released_in_order_and_can_be_resumed(spark, tmp_path, slicing, sizes):
     minutes = [170, 0, 70, 10, 130, 60]
     tables = {SCANS: frame(spark, SCANS, [scan(time=None), *(scan(time=at(minutes=m)) for m in minutes)])}
+    in_order = [None, *(at(minutes=m) for m in sorted(minutes))]
 
     def released():
         return values(spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/inbox"), "produced_at")
 
-    next(Replay(spark, str(tmp_path), tables).releases())
-    assert released() == [None, at(), at(minutes=10)]
-    assert [len(released()) for _ in Replay(spark, str(tmp_path), tables).releases()] == [5, 7]
+    next(Replay(spark, str(tmp_path), tables, slicing=slicing).releases())
+    steps = [released(), *(released() for _ in Replay(spark, str(tmp_path), tables, slicing=slicing).releases())]
+    assert steps == [in_order[:size] for size in sizes]
+    with pytest.raises(StaleOutput):
+        Replay(spark, str(tmp_path), {SCANS: tables[SCANS].where("produced_at IS NOT NULL")}, slicing=slicing)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for name in "abc":
+        feed(tmp_path, topic_messages=[message(ORDERS, order(name))])
+    job = TopicIngest(spark, f"{tmp_path}/job", ORDERS)
+    job.start(message_stream(spark, f"{tmp_path}/topic_messages", max_bytes=1)).awaitTermination()
+    assert [commit.row_count for commit in job.events.commits()] == [1, 1, 1]
+
+
+def test_a_small_batch_reads_a_few_pages_of_any_history(spark, tmp_path):
+    def rows_scanned(history):
+        log = EventLog(spark, f"{tmp_path}/{history}", HOUR)
+        fields = (f"'{ORDERS}' AS topic", "string(id) AS order_id", "now() AS event_time", "now() AS produced_at")
+        for batch_id, size in enumerate((history, 3)):
+            log.append(spark.range(size, numPartitions=2).selectExpr(*fields), batch_id)
+        found = of_orders([log.admitted_in(ORDERS, 1)], 3)(log.admitted_before(ORDERS, 1))
+        assert sorted(row.order_id for row in found.collect()) == ["0", "1", "2"]
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(500_000) < 1.5 * rows_scanned(50_000) < 10_000
 
 
 def test_sync_and_check_run_on_their_own_triggers(spark, stepper, tmp_path):
@@ -280,18 +323,103 @@ def test_sync_and_check_run_on_their_own_triggers(spark, stepper, tmp_path):
     assert values(schedule.store.audit.table.read(), "checked_at", "status") == [(at(hours=4), "diverged")]
 
 
-def test_the_last_scheduled_check_equals_a_reconciliation_of_the_whole_log(spark, awkward_dir):
-    checks = values(live.scheduled_reconciliation(spark, awkward_dir), "checked_at", "keys_checked", "keys_diverged")
-    verdicts = query(awkward_dir, reconciliation_sql.VERDICTS_FROM_EVENTS)["status"].to_pylist()
-    assert len(checks) == 3
-    assert checks[-1][1:] == (len(verdicts), verdicts.count("diverged"))
+def test_a_check_resumes_after_a_crash_and_covers_only_touched_or_diverged_keys(spark, stepper, tmp_path):
+    step = stepper(LiveViews, ORDERS, SCANS, as_log=True, views=[FULFILLMENT_SLA])
+
+    def schedule(job):
+        return ScheduledReconciliation(spark, str(tmp_path / "store"), job)
+
+    orders = [order(name, seller_id=name) for name in ("quiet", "lost", "touched", "later")]
+    schedule(step(orders, [scan("other", at(hours=3)), scan("lost", produced_at=at(hours=4))])).run_now()
+    crashing = schedule(step([], [scan("touched", at(hours=5))]))
+    crashing.store.audit.record = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        crashing.run_now()
+    resumed = schedule(step([], [scan("later", at(hours=6)), scan("later", at(hours=6))]))
+    resumed.run_now()
+    resumed.run_now()
+    assert values(resumed.store.audit.table.history(first=1), "seller_id", "batch_value", "status") == [
+        ("later", 2, "within_tolerance"),
+        ("lost", 1, "diverged"),
+        ("touched", 1, "within_tolerance"),
+    ]
 
 
-def test_the_moving_watermark_loses_only_rows_from_before_1970_under_an_ample_lag(spark, awkward_dir):
-    totals = live.stream_views_moving_watermark(spark, awkward_dir, lag=timedelta(days=30))
-    whole = live_sql.daily_totals({topic: f"(FROM {topic} WHERE epoch({time_column(topic)}) >= 0)" for topic in TOPICS})
-    expected = f"FROM {whole} WHERE view_name IN ('seller_health', 'seller_alerts', 'zone_status')"
-    assert_same_rows(totals, query(awkward_dir, expected))
+def test_the_scheduled_checks_add_up_to_a_reconciliation_of_the_whole_log(spark, awkward_dir, tmp_path):
+    assert live.scheduled_reconciliation(spark, awkward_dir, str(tmp_path), SECOND / 5, SECOND / 2).count() > 1
+    store = ResultStore(spark, f"{tmp_path}/store")
+    expected = query(awkward_dir, f"SELECT * EXCLUDE (checked_at, status) FROM ({reconciliation_sql.VERDICTS_FROM_EVENTS})")
+    assert_same_rows(last_per_key(store.audit.table.history(), SLA_KEY, ["write_id"]).select(*expected.column_names), expected)
+    assert_same_rows(store.recomputed.read(), query(awkward_dir, reconciliation_sql.RECOMPUTED_SLA))
+
+
+def test_the_moving_watermark_loses_only_untimed_and_ancient_rows_under_an_ample_lag(spark, awkward_dir):
+    totals = live.stream_views_moving_watermark(spark, awkward_dir, lag=timedelta(days=30)).where("row_count > 0")
+    placed = "(FROM {} WHERE epoch({}) >= 0 AND produced_at IS NOT NULL)"
+    whole = live_sql.daily_totals({topic: placed.format(topic, time_column(topic)) for topic in TOPICS})
+    expected = query(awkward_dir, f"FROM {whole} WHERE view_name IN ('seller_health', 'seller_alerts', 'zone_status')")
+    assert_same_rows(totals.select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("slicing", [Slicing(), Slicing(40 * DAY, 3_000_000)], ids=["by time", "by bytes"])
+def test_the_moving_watermark_loses_no_punctual_row_and_accounts_for_all(spark, data_root, slicing):
+    data_dir = f"{data_root}/sf0.1"
+    days = live.stream_views_moving_watermark(spark, data_dir, slicing=slicing).collect()
+    for view, topic, wanted in ((SELLER_HEALTH, ACTIVITY, "true"), (ZONE_STATUS, SCANS, "is_final")):
+        time = time_column(topic)
+        newest = f"max({time}) FILTER (produced_at IS NOT NULL) OVER (ORDER BY produced_at NULLS FIRST)"
+        window_end = common_sql.bucket(f"{time} + INTERVAL {view.span.seconds} SECOND", f"{view.span.seconds} SECOND")
+        due = f"""SELECT {common_sql.day(window_end)} AS day, count(*) AS events, count(*) FILTER (punctual) AS punctual
+                  FROM (SELECT *, {time} >= {newest} - INTERVAL 5 MINUTE AS punctual FROM {topic})
+                  WHERE {wanted} GROUP BY ALL"""
+        accounts = {row.day: row for row in days if row.view_name == view.name}
+        for day in query(data_dir, due).to_pylist():
+            account = accounts.pop(day["day"])
+            assert account.events_counted >= day["punctual"] and account.events_late >= 0
+            assert account.events_counted + account.events_late + account.events_untimed == day["events"]
+        assert not accounts
+
+
+def test_a_backfill_adds_each_late_event_once_and_the_stream_goes_on(stepper):
+    step = stepper(LiveViews, ORDERS, SCANS, as_log=True, views=[FULFILLMENT_SLA])
+    orders = [order(name, seller_id=name) for name in ("late", "prompt")]
+    job = step(orders, [scan("prompt", at(hours=3)), scan("late", produced_at=at(hours=4))], crash=True)
+    assert job.backfill() == job.backfill() == 1
+    assert values(job.tables[FULFILLMENT_SLA].changes(1, 1), "seller_id", "within_sla_count") == [("late", 1)]
+    job = step([], [scan("prompt", at(hours=5)), scan("late", produced_at=at(hours=6))])
+    job.backfill()
+    assert values(job.read(FULFILLMENT_SLA), "within_sla_count") == [2, 2]
+    assert job.log.events().count() == 6
+
+
+def test_every_sync_serves_the_finished_windows_of_the_events_before_it(spark, awkward_dir, tmp_path):
+    every, grace = 1800, 900
+    syncs = live.scheduled_view_sync(spark, awkward_dir, str(tmp_path), every * SECOND, grace * SECOND)
+    with connect(awkward_dir) as database:
+        for topic in TOPICS:
+            database.execute(f"CREATE TABLE kept_{topic} AS {common_sql.kept(topic)}")
+        near_events = f"""SELECT DISTINCT (floor(epoch(moment) / {every})::BIGINT + unnest(range(5))) * {every} FROM (
+            SELECT unnest([produced_at, row_time]) AS moment FROM {common_sql.ALL_EVENTS}) WHERE moment IS NOT NULL"""
+        moments = sorted(moment for (moment,) in database.sql(near_events).fetchall())
+        known = live_sql.all_views({topic: f"(FROM kept_{topic} WHERE epoch(produced_at) < $1)" for topic in TOPICS})
+        expected = []
+        for view in SERVED_VIEWS:
+            finished = f"FROM ({known[view.name]}) WHERE epoch(window_end) + {grace} <= $1"
+            keyed = f"""SELECT hash({", ".join(view.keys)}), hash(served), {live_sql.VIEW_TOTALS[view.name]} OVER ()
+                        FROM ({finished}) served"""
+            before = {}
+            for moment in moments:
+                rows = database.execute(keyed, [moment]).fetchall()
+                now = {key: content for key, content, _ in rows}
+                revised = sum(before.get(key, content) != content for key, content in now.items())
+                if now != before:
+                    counts = (len(now.keys() - before), revised, len(before.keys() - now), len(now), rows[0][2] if rows else 0)
+                    expected.append((view.name, EPOCH + moment * SECOND, *counts))
+                before = now
+            served = read_view(view_table(spark, f"{tmp_path}/serving", view))
+            assert_same_rows(served, query(awkward_dir, STATED[getattr(live, f"stream_{view.name}")]))
+    assert values(syncs, *syncs.columns) == sorted(expected)
+    assert_same_rows(live.scheduled_view_sync(spark, awkward_dir, str(tmp_path), every * SECOND, grace * SECOND), syncs)
 
 
 def test_a_topic_without_any_row_gives_an_empty_view(spark, tmp_path):
@@ -299,10 +427,18 @@ def test_a_topic_without_any_row_gives_an_empty_view(spark, tmp_path):
     assert values(live.stream_views_moving_watermark(spark, data_dir), "view_name") == ["seller_health"]
 
 
-def test_the_latency_report_accounts_for_every_event(spark, awkward_dir, awkward_tables):
-    report = {row.view_name: row for row in live.event_to_view_latency(spark, awkward_dir, slices=2).collect()}
+def test_the_latency_report_times_every_event_that_reaches_a_view(spark, awkward_dir):
+    kept = {topic: common_sql.kept(topic) for topic in TOPICS}
+    reaching = {
+        FULFILLMENT_SLA: [common_sql.eligible(kept[ORDERS]), common_sql.deliveries(kept[SCANS])],
+        SELLER_HEALTH: [kept[ACTIVITY]],
+        SELLER_ALERTS: [f"{kept[ACTIVITY]} WHERE review_score IS NOT NULL"],
+        LATE_SHIPMENTS: [kept[ORDERS], kept[SHIPMENTS]],
+        ZONE_STATUS: [f"{kept[SCANS]} WHERE is_final"],
+    }
+    report = {row.view_name: row for row in live.event_to_view_latency(spark, awkward_dir).collect()}
     for view in ALL_VIEWS:
         row = report[view.name]
-        assert row.event_count == sum(len(awkward_tables[topic]) for topic in view.reads)
+        assert row.event_count == sum(query(awkward_dir, f"FROM {events}").num_rows for events in reaching[view])
         assert 0 < row.p50_latency_seconds <= row.p95_latency_seconds <= row.max_latency_seconds <= row.elapsed_seconds
         assert row.events_per_second == pytest.approx(row.event_count / row.elapsed_seconds)

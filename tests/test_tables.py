@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from parceltide.functions.times import EPOCH, SECOND
+from parceltide.functions.times import EPOCH, SECOND, to_micros
 from parceltide.operators.broadcast import literal_rows
 from parceltide.schemas import FLAG, LONG, TEXT, TIME, struct
 from parceltide.sources import tables
@@ -61,7 +61,7 @@ def test_rows_of_an_attempt_that_died_before_its_commit_are_never_read(spark, tm
 def test_marks_only_rise_and_outlast_empty_writes(spark, table):
     for batch in ([("a", 1, 7)], [("b", 1, 3)], []):
         table.upsert(rows(spark, *batch), marks={"cursor": "stamp"})
-    assert table.marks()["cursor"] == EPOCH + 7 * SECOND
+    assert table.marks()["cursor"] == to_micros(EPOCH + 7 * SECOND)
 
 
 def test_a_recent_read_skips_old_writes_without_reviving_old_versions(spark, table):
@@ -114,10 +114,23 @@ def test_a_table_works_on_without_what_it_calls_unused(spark, table, tmp_path):
     kept.upsert(rows(spark, ("a", -1)), 2)
     kept.upsert(rows(spark, ("b", 3)))
     assert values(kept.read(), "key", "value") == [("a", 2), ("b", 3)]
-    assert kept.marks()["time"] == EPOCH + 9 * SECOND
+    assert kept.marks()["time"] == to_micros(EPOCH + 9 * SECOND)
 
 
 def test_an_unwritten_table_is_readable_only_with_a_schema(spark, tmp_path):
     assert AppendTable(spark, tmp_path, schema=SCHEMA).read().count() == 0
     with pytest.raises(FileNotFoundError):
         AppendTable(spark, tmp_path).read()
+
+
+def test_a_mark_beyond_pythons_calendar_is_kept_exactly(spark, tmp_path):
+    AppendTable(spark, tmp_path, time="stamp").append(spark.sql(f"SELECT timestamp_micros({2**60 + 1}) AS stamp"))
+    assert AppendTable(spark, tmp_path).marks() == {"time": 2**60 + 1}
+
+
+def test_the_writer_lists_its_commits_once(spark, table, monkeypatch):
+    with table.as_writer():
+        monkeypatch.setattr(table.folder, "names", None)
+        table.upsert(rows(spark, ("a", 1), ("b", 1)))
+        table.upsert(table.replacing(rows(spark, ("a", 2)).drop("_deleted")))
+        assert values(table.read(), "key", "value") == [("a", 2)]

@@ -78,7 +78,7 @@ class Page:
     """The ``elements`` of a page, parents first, and its ``blocks`` in order.
 
     Scripts, styles, comments and inline furniture leave no text. Character references are decoded,
-    and white space, line breaks included, becomes single spaces.
+    white space and single line breaks become one space, and two line breaks end a block.
     """
 
     def __init__(self, html: str):
@@ -87,7 +87,7 @@ class Page:
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._in_link, self._linked = False, 0
+        self._in_link, self._linked, self._after_break = False, 0, False
         self._muted: list[tuple[str, Element]] = []
         pieces = _MARKUP.split(html)
         self._text(pieces[0])
@@ -101,6 +101,7 @@ class Page:
     def _text(self, text: str) -> None:
         if not self._muted:
             self._parts.append(unescape(text))
+            self._after_break = self._after_break and text.isspace()
             self._linked += len(text) if self._in_link else 0
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
@@ -114,7 +115,10 @@ class Page:
                 while self._close() != tag:
                     pass
         elif tag == "br":
+            if self._after_break:
+                self._end_block()
             self._parts.append(" ")
+            self._after_break = True
         elif tag not in _VOID:
             self._inline(tag, closing, attributes)
 

@@ -20,13 +20,14 @@ from parceltide.session import durable
 
 _BROADCAST_TOKENS = 500_000
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_MAIN_SHARE = 0.5
+# The share of its parent's slot text that makes a container the article, and the share that does with a title or mark.
+_MAIN_SHARE, _MARKED_SHARE = 0.5, 0.2
 _MENU_LINK_SHARE = 0.7
 _TOKENS = pa.schema({"host": pa.string(), "page": pa.int64()} | dict.fromkeys(["tokens", "times", "chars"], pa.list_(pa.int64())))
 _TEXT = -1
 
 
-def _subtree_sums(page: Page, amounts: Iterator[tuple[Element, int]]) -> dict[Element, int]:
+def _subtree_sums(page: Page, amounts: Iterator[tuple[Element, float]]) -> dict[Element, float]:
     sums = dict.fromkeys(page.elements, 0)
     for element, amount in amounts:
         sums[element] += amount
@@ -128,20 +129,29 @@ def _nest(page: Page, template: dict[int, float]) -> set[Element]:
 
 
 def _article(page: Page, slots: list[Block], weights: dict[Element, float]) -> Element:
-    """Walk down while one container has most of the weight, but never past a title or paragraphs."""
+    """Walk down towards the one article or main element, or a titled text, or else most of the weight.
+
+    Without such an element the walk ends at the first container with a title or paragraphs of its own.
+    """
     children = defaultdict(list)
     for element in page.elements:
         if element.tag in _CONTAINERS:
             children[element.parent].append(element)
+    declared = _subtree_sums(page, ((one, weights[one]) for one in page.elements if one.tag in ("article", "main")))
+    titles = _subtree_sums(page, ((block.element, 1) for block in slots if block.element.tag == "h1"))
+    texts = _subtree_sums(page, ((block.element, 1) for block in slots if block.element.tag not in HEADINGS))
     has_prose = {block.element.parent for block in slots if block.element.tag in ("p", "h1")}
     current = page.elements[0]
     while children[current] and current.tag != "article":
-        declared = [child for child in children[current] if child.tag in ("article", "main") and weights[child]]
-        heaviest = max(declared or children[current], key=weights.get)
-        stays = (current.parent and current in has_prose) or weights[heaviest] <= _MAIN_SHARE * weights[current]
-        if len(declared) != 1 and stays:
+        weighty = [child for child in children[current] if weights[child] > _MARKED_SHARE * weights[current]]
+        marked = [child for child in children[current] if declared[child] and (titles[child] or child in weighty)]
+        titled = [child for child in marked or weighty if titles[child] and texts[child]]
+        heavy = [child for child in weighty if weights[child] > _MAIN_SHARE * weights[current]]
+        choices = [marked] if current.parent and current in has_prose else [marked, titled, heavy]
+        chosen = [candidates[0] for candidates in choices if len(candidates) == 1]
+        if not chosen:
             break
-        current = heaviest
+        current = chosen[0]
     return current
 
 

@@ -19,6 +19,9 @@ _LAYOUTS = {
     "unnamed": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}<p>Thanks for reading, come again.</p></div>
         <div><p>This site is kept by volunteers, who give no warranty of any kind for anything said here.</p></div>
         <div>{noise}</div>""",
+    "talkative": """<div><div><h1>{title}</h1>{body}</div><div><h3>Readers say</h3>
+        <div><b>Ann</b><p>{noise} {noise} {noise} {noise} {noise} {noise}</div>
+        <div><b>Bo</b><p>{noise} {noise} {noise} {noise} {noise} {noise} {noise}</div></div></div>""",
     "table": """<table><tr><td>Welcome to our pages<tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<td>{noise}
         <tr><td>Printed on recycled pixels</table>""",
 }
@@ -70,11 +73,11 @@ def test_copies_odd_rows_and_hosts_without_a_template(spark):
         ("<p>a<span class='ad'>b<span>c</span>d</span>e<button>f</p><p>g<script>h", "ae\n\ng"),
         ("<article><h1>T</h1><p><a href=x>link</a></p><ul><li>a<li>b</ul><p hidden>c</article>", "T\n\nlink\n\na\n\nb"),
         ("<form><div><h1>Title</h1><p>All is in one form.</div></form>", "Title\n\nAll is in one form."),
-        ("Plain text", "Plain text"),
+        ("Plain<br>text<br> <br>in parts", "Plain text\n\nin parts"),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
         ("<p>" + "word " * 200_000, ("word " * 200_000).strip()),
     ],
-    ids=["references", "broken", "inline furniture", "lists", "wrapper", "no markup", "deep", "long"],
+    ids=["references", "broken", "inline furniture", "lists", "wrapper", "line breaks", "deep", "long"],
 )
 def test_markup(html, text):
     assert main_text(html, {}) == text

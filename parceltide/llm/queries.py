@@ -77,7 +77,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occurred before, in it or in another."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
-    return cleaned.withColumn("has_repeats", F.col("n_removed") > 0)
+    return cleaned.withColumn("has_repeats", F.col("words_removed") > 0)
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.llm.frames import id_and_text
-from parceltide.llm.text import (
-    BETWEEN_SPACES,
-    Words,
-    byte_kinds,
-    find_words,
-    hash_lists,
-    owners,
-    places,
-    slices,
-)
+from parceltide.llm.text import BETWEEN_SPACES, Words, byte_kinds, find_words, owners, range_hashes, slices, to_bounds
 from parceltide.operators.joins import lookup
 
 _STOP, _CLOSER = 1, 2
@@ -34,11 +25,16 @@ class SpanRule:
 
     The floor keeps a few short sentences from repeating by chance. A run with ``enough_words``
     is a span even if it has fewer sentences, so that a passage of long sentences is caught too.
+
+    A passage that was pasted into the middle of a sentence may hold no whole span. So the first
+    ``edge_words`` words from each sentence on are a span as well, and so are the last of a longer
+    sentence. Every passage of twice that many words with a sentence end in it then holds one.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 40
+    edge_words: int = 25
 
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -61,7 +57,7 @@ def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _span_bounds(sentence_bounds: np.ndarray, text_bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    """The shortest span that starts at each sentence and that ends at each, as half-open ranges."""
+    """The shortest span that starts at each sentence and that ends at each, and the edges, as ranges of words."""
     index, text = np.arange(len(sentence_bounds) - 1), owners(text_bounds)
 
     def ahead(words: int) -> np.ndarray:
@@ -74,70 +70,73 @@ def _span_bounds(sentence_bounds: np.ndarray, text_bounds: np.ndarray, rule: Spa
     first = np.maximum(np.minimum(index + 1 - rule.sentences, behind(rule.min_words)), behind(rule.enough_words))
     forward = stop <= text_bounds[text + 1]
     backward = (first >= text_bounds[text]) & (stop[np.maximum(first, 0)] != index + 1)
-    first, stop = np.concatenate([index[forward], first[backward]]), np.concatenate([stop[forward], index[backward] + 1])
+    starts, ends, text_end = sentence_bounds[:-1], sentence_bounds[1:], sentence_bounds[text_bounds[text + 1]]
+    span_end = np.where(forward, sentence_bounds.take(stop, mode="clip"), text_end + 1)
+    heads, tails = starts[starts + rule.edge_words < span_end], ends[ends - starts > rule.edge_words]
+    first = np.concatenate([starts[forward], starts[first[backward]], heads, tails - rule.edge_words])
+    stop = np.concatenate([span_end[forward], ends[backward], heads + rule.edge_words, tails])
     order = np.argsort(first, kind="stable")
     return first[order], stop[order]
 
 
 def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Every span: its 96-bit hash, its sentences ``first`` to ``stop``, and whether its text had it before."""
+    """Every span: its 96-bit hash, its words ``first`` to ``stop``, and whether its text had it before."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, sentence_bounds, text_bounds = _sentences(batch["text"])
             first, stop = _span_bounds(sentence_bounds, text_bounds, rule)
-            text = owners(text_bounds)[first]
-            covered = np.repeat(first, stop - first) + places(stop - first)
-            word_hashes = words.hashes()
-            high, low = (
-                hash_lists(hash_lists(word_hashes, np.diff(sentence_bounds), seed)[covered], stop - first, seed)
-                for seed in (1, 2)
-            )
-            again = np.ones(len(first), bool)
-            again[np.unique(high + text.view(np.uint64), return_index=True)[1]] = False
+            text, word_hashes = np.searchsorted(words.bounds, first, "right") - 1, words.hashes()
+            high, low = (range_hashes(word_hashes, first, stop, seed) for seed in (1, 2))
+            _, earliest, group = np.unique(high + text.view(np.uint64), return_index=True, return_inverse=True)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(text),
                     "high": high.view(np.int64),
                     "low": low.astype(np.int32),
-                    "first": (first - text_bounds[text]).astype(np.int32),
-                    "stop": (stop - text_bounds[text]).astype(np.int32),
-                    "again": again,
+                    "first": (first - words.bounds[text]).astype(np.int32),
+                    "stop": (stop - words.bounds[text]).astype(np.int32),
+                    "again": first > first[earliest][group],
                 }
             )
 
     return docs.mapInArrow(spans, "doc_id long, high long, low int, first int, stop int, again boolean")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _removed_words(spans: pa.Array, words: Words, sentence_bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The words that each text's ``spans`` cover, except where they reach only a little way into a sentence."""
+    text, spans = spans.value_parent_indices().to_numpy(), spans.flatten()
+    opened, closed = (
+        np.bincount(np.minimum(words.bounds[text] + edge.to_numpy(), words.bounds[text + 1]), minlength=len(words.starts) + 1)
+        for edge in spans.flatten()
+    )
+    covered, lengths = np.cumsum(opened - closed)[:-1] > 0, np.diff(sentence_bounds)
+    enough = np.diff(to_bounds(covered)[sentence_bounds]) >= np.minimum(lengths, rule.edge_words // 2)
+    return covered & np.repeat(enough, lengths)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, sentence_bounds, text_bounds = _sentences(batch["text"])
-        text, spans = batch["spans"].value_parent_indices().to_numpy(), batch["spans"].flatten()
-        first, stop = (
-            np.minimum(text_bounds[text] + spans.field(name).to_numpy(), text_bounds[text + 1])
-            for name in ("first", "stop")
-        )
-        size = len(sentence_bounds)
-        removed = np.cumsum(np.bincount(first, minlength=size) - np.bincount(stop, minlength=size))[:-1] > 0
-        counts = np.bincount(owners(text_bounds)[removed], minlength=len(batch))
-        starts, ends = words.starts[sentence_bounds[:-1]], words.ends[sentence_bounds[1:] - 1]
+        removed = _removed_words(batch["spans"], words, sentence_bounds, rule)
+        counts = np.diff(to_bounds(removed)[words.bounds])
         content = words.data.tobytes()
         texts = [content[start : end - 1] for start, end in pairwise(words.text_starts.tolist())]
         for row in np.flatnonzero(counts):
-            own = slice(text_bounds[row], text_bounds[row + 1])
-            texts[row] = _join_kept(content, starts[own], ends[own], removed[own])
+            own = slice(words.bounds[row], words.bounds[row + 1])
+            texts[row] = _join_kept(content, words.starts[own], words.ends[own], removed[own])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
                 "n_sentences": np.diff(text_bounds),
-                "n_removed": counts,
+                "words_removed": counts,
             }
         )
 
 
 def _join_kept(content: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> bytes:
-    """The runs of kept sentences, parted by a line feed if what went between them had one, else by a space."""
+    """The runs of kept words, parted by a line feed if what went between them had one, else by a space."""
     runs = np.flatnonzero(np.diff(removed, prepend=True, append=True)).reshape(-1, 2)
     edges = np.column_stack([starts[runs[:, 0]], ends[runs[:, 1] - 1]]).ravel().tolist()
     parts = [content[start:end] for start, end in pairwise(edges)]
@@ -146,11 +145,12 @@ def _join_kept(content: bytes, starts: np.ndarray, ends: np.ndarray, removed: np
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """One row per input row: ``doc_id``, the cleaned ``text``, ``n_sentences`` and ``n_removed``.
+    """One row per input row: ``doc_id``, the cleaned ``text``, ``n_sentences`` and ``words_removed``.
 
     A sentence ends at a line break or after a word that ends with a stop. Spans are equal when
-    their sentences have the same words, whatever the white space. The first occurrence of a span,
-    by id and then by place, stays. Every sentence covered by a later one goes.
+    they have the same words, whatever the white space. The first occurrence of a span,
+    by id and then by place, stays. Every sentence covered by a later one goes, and so
+    does a covered part of a sentence if it is half an edge long. No word goes that is not in a repeat.
 
     A text that loses nothing is returned byte for byte; null becomes empty. Rows that repeat an id
     are one document and are cleaned alike. Rows without an id are neither compared nor changed.
@@ -161,4 +161,5 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     holders = spans.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
     repeats = lookup(spans, holders.where("times > 1").drop("times"), ["high", "low"]).where("again OR doc_id > owner")
     cuts = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("first", "stop")).alias("spans"))
-    return lookup(docs, cuts, ["doc_id"]).mapInArrow(_cut, "doc_id long, text string, n_sentences long, n_removed long")
+    schema = "doc_id long, text string, n_sentences long, words_removed long"
+    return lookup(docs, cuts, ["doc_id"]).mapInArrow(lambda batches: _cut(batches, rule), schema)

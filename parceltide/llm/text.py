@@ -41,18 +41,19 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, read eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
         heads = eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = heads + (lengths + (seed << 32)).view(np.uint64) * _ODD
+        hashes = heads + lengths.view(np.uint64) * _ODD
         long = np.flatnonzero(lengths > 8)
         counts = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, counts), 8 * (places(counts) + 1)
         tails = eight_bytes[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        hashes[long] = mix(hashes[long]) + hash_lists(tails, counts, seed)
+        placed = mix(tails + skipped.view(np.uint64) * _ODD)
+        hashes[long] = mix(hashes[long]) * _ODD + np.add.reduceat(placed, to_bounds(counts)[:-1])
         return mix(hashes)
 
 
@@ -112,10 +113,12 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def hash_lists(values: np.ndarray, counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """One hash for each list of 64-bit values, which depends on their order. No list may be empty."""
-    salts = (places(counts) + (seed << 32) + 1).view(np.uint64) * _ODD
-    return np.add.reduceat(mix(values + salts), to_bounds(counts)[:-1])
+def range_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each half-open range of word hashes, from the running sum of a polynomial."""
+    base = int(mix(np.array([seed], np.uint64))[0]) | 3
+    powers, inverses = (np.cumprod(np.full(len(hashes), step, np.uint64)) for step in (base, pow(base, -1, 2**64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return mix((sums[stop] - sums[first]) * inverses[first])
 
 
 def gram_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,3 +139,9 @@ def gram_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.n
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Flat values and their bounds as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Flat values and their bounds as an Arrow column with the bytes of each list."""
+    layout = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, layout).cast(pa.binary())

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate, pairwise
 
 from parceltide.llm.substring_dedup import SpanRule, remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records
@@ -12,18 +13,24 @@ def walk(texts, rule):
         count = sum(map(len, run))
         return count >= rule.enough_words or (len(run) >= rule.sentences and count >= rule.min_words)
 
-    seen, results = set(), {}
+    seen, results, edge = {}, {}, rule.edge_words
     for number, text in enumerate(texts):
-        sentences = tuple(tuple(part.split()) for part in re.split(r"\n|(?<=[.!?]) ", text) if part.split())
-        removed = set()
-        for first in range(len(sentences)):
-            for stop in range(first + 1, len(sentences) + 1):
-                run = sentences[first:stop]
-                if is_span(run) and not (is_span(run[1:]) and is_span(run[:-1])):
-                    removed.update(range(first, stop) if run in seen else ())
-                    seen.add(run)
-        kept = [word for place, sentence in enumerate(sentences) if place not in removed for word in sentence]
-        results[number] = (kept, len(sentences), len(removed))
+        sentences = [part.split() for part in re.split(r"\n|(?<=[.!?]) ", text) if part.split()]
+        bounds, words = [0, *accumulate(map(len, sentences))], text.split()
+        spans = [(end - edge, end) for start, end in pairwise(bounds) if end - start > edge]
+        for first, start in enumerate(bounds):
+            stops = [stop for stop in range(first + 1, len(bounds)) if is_span(sentences[first:stop])]
+            spans += [(start, bounds[stop]) for stop in stops if stop == stops[0] or not is_span(sentences[first + 1 : stop])]
+            if start + edge < (bounds[stops[0]] if stops else len(words) + 1):
+                spans.append((start, start + edge))
+        covered = set()
+        for start, end in sorted(spans):
+            if seen.setdefault(tuple(words[start:end]), (number, start)) != (number, start):
+                covered.update(range(start, end))
+        for sentence in map(range, bounds, bounds[1:]):
+            if len(covered.intersection(sentence)) < min(len(sentence), edge // 2):
+                covered.difference_update(sentence)
+        results[number] = ([word for place, word in enumerate(words) if place not in covered], len(sentences), len(covered))
     return results
 
 
@@ -31,7 +38,7 @@ def test_the_same_sentences_go_as_in_a_walk_over_the_corpus(spark):
     rng = random.Random(6)
     stock = [prose(rng, 1, length) for length in (1, 2, 5, 9, 14, 25, 45)]
     texts = ["".join(rng.choice(stock) + rng.choice(["  ", " ", "\n"]) for _ in range(rng.randint(0, 14))) for _ in range(80)]
-    found = by_id(remove_repeated_spans(documents(spark, enumerate(texts))), "text", "n_sentences", "n_removed")
+    found = by_id(remove_repeated_spans(documents(spark, enumerate(texts))), "text", "n_sentences", "words_removed")
     assert {key: (text.split(), *counts) for key, (text, *counts) in found.items()} == walk(texts, SpanRule())
 
 
@@ -43,6 +50,15 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     assert by_id(remove_repeated_spans(documents(spark, enumerate(texts))), "text") == expected
 
 
+def test_fifty_words_are_caught_wherever_they_are_pasted_and_no_other_word_goes(spark):
+    rng, texts = random.Random(9), []
+    for stop_after in range(1, 50):
+        passage = f"{prose(rng, 1, stop_after)} {prose(rng, 1, 50 - stop_after)[:-1]}"
+        texts += [f"own{len(texts) + copy} {passage} own{len(texts) + copy}." for copy in range(2)]
+    found = by_id(remove_repeated_spans(documents(spark, enumerate(texts))), "text", "words_removed")
+    assert all(text.count("own") == 2 and (gone >= 25) == number % 2 for number, (text, gone) in found.items())
+
+
 def test_sentences_end_at_quoted_and_wide_stops(spark):
     shared = '他来了。她走了！"Who knows?" '
     docs = documents(spark, [(1, f"第一。{shared}x"), (2, f"第二。{shared}y")])
@@ -52,7 +68,7 @@ def test_sentences_end_at_quoted_and_wide_stops(spark):
 def test_odd_texts_are_returned_as_they_are(spark):
     texts = [*ODD_TEXTS, " Yes.  No.\r\nMaybe. ", " Yes.  No.\r\nMaybe. "]
     cleaned = remove_repeated_spans(documents(spark, enumerate(texts)))
-    assert by_id(cleaned, "text", "n_removed") == {number: (text or "", 0) for number, text in enumerate(texts)}
+    assert by_id(cleaned, "text", "words_removed") == {number: (text or "", 0) for number, text in enumerate(texts)}
 
 
 def test_repeated_rows_are_cleaned_alike_and_null_ids_not_at_all(spark):

@@ -7,6 +7,8 @@ task can join it. Two documents meet in at most one region, so links are counted
 
 Unrelated texts are all at distance 1, where pivots tell nothing apart. So the first regions are
 not the corpus but its islands (see :mod:`parceltide.llm.shingles`), inside which distances vary.
+An island's first pivot is its most central set. The cell around it is known to be connected and is
+never joined with itself, so a very large group of copies of one text costs one distance each.
 """
 
 from functools import reduce
@@ -24,6 +26,9 @@ from parceltide.session import durable
 
 _MAX_PIVOTS = 32
 _REGION_SHINGLES = 2_000_000
+# A split aims at regions of the set size. Its results are spread over many tasks, and may be this many times larger.
+_OVERSIZE = 6
+_MEMBERS_PER_SALT = 32
 # A pivot this much further than the nearest counts as equally near. Without such ties, near
 # copies of one text would all choose its least edited copy, and their region would never shrink.
 _TIE = 0.1
@@ -31,14 +36,17 @@ _ROUNDING = 1e-9
 _MATRIX_COLUMNS = 8192
 
 
-def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, region_sets: int = 256) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, words: int = 5, percent: int = 80, count_links: bool = True, region_sets: int = 256
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``n_rows``.
 
     A document's set is its distinct runs of ``words`` words, split at ASCII white space and with
     A-Z lower-cased; with fewer words, the whole sequence is its one shingle. Two documents link
     when their intersection is at least ``percent`` percent of their union, a tie included.
-    ``component_id`` is the smallest id reachable by links. ``region_sets`` is the most sets that one
-    task joins, and does not change the result. Shingles are compared by their 64-bit hashes.
+    ``component_id`` is the smallest id reachable by links. Without ``count_links`` there is no
+    ``n_links``, and far fewer distances are needed in large groups. Islands of more than ``region_sets``
+    sets are split, which does not change the result. Shingles are compared by their 64-bit hashes.
 
     Null and blank texts link with nothing. Rows that repeat an id are one document, and ``n_rows``
     counts them. Rows without an id are left out, other columns are ignored, and no rows give no rows.
@@ -59,12 +67,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, region_se
     )
     crowd = durable(drop_loners(distinct, docs, words, percent))
     sets = _sets_of(crowd, docs, members, words)
-    regions = (
-        islands(sets, percent)
-        .join(crowd, "doc_id")
-        .selectExpr("cast(island AS string) AS region", "0 AS side", "doc_id", "size", "copies")
-    )
-    found = durable(join_regions(regions, sets, percent, region_sets))
+    around_hubs = _around_hubs(islands(sets, percent).join(crowd, "doc_id"), sets, percent, count_links)
+    in_cores = around_hubs.where("in_core").selectExpr("doc_id", "hub AS partner", "core_copies - copies AS links")
+    found = durable(in_cores.union(join_regions(_first_regions(around_hubs), sets, percent, region_sets)))
     roots = connected_components(found.select("doc_id", "partner")).withColumnRenamed("node", "doc_id")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     groups = (
@@ -76,7 +81,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, region_se
         "doc_id",
         "size AS n_shingles",
         "coalesce(root, doc_id) AS component_id",
-        "coalesce(links, 0) AS n_links",
+        *["coalesce(links, 0) AS n_links"] * count_links,
         "n_rows",
     )
 
@@ -86,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     All columns stay as they are, and so do rows without an id.
     """
-    groups = jaccard_groups(docs, words, percent)
+    groups = jaccard_groups(docs, words, percent, count_links=False)
     return one_row_each(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept", "n_rows"))
 
 
@@ -98,6 +103,40 @@ def _sets_of(crowd: DataFrame, docs: DataFrame, members: DataFrame, words: int)
     return durable(sets.drop("digest"))
 
 
+def _around_hubs(members: DataFrame, sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Each member of an island with its ``hub``, and whether it is ``in_core`` or in the core's window.
+
+    Within the radius of a link, members are connected through the hub. Within half of it they are
+    all linked to each other, which gives their number of links as well.
+    """
+    members = durable(members.selectExpr("cast(island AS string) AS region", "doc_id", "size", "copies", "centrality"))
+    hubs = durable(
+        members.groupBy("region").agg(
+            F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("cell"),
+            F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts"),
+        )
+    )
+    parts, radius = 2 if count_links else 1, 1 - percent / 100
+    salted = lookup(members, hubs.drop("cell"), ["region"], "inner")
+    placed = durable(
+        _distances(salted, hubs.withColumn("doc_id", F.col("cell")), sets).selectExpr(
+            *members.columns,
+            "cell AS hub",
+            f"{100 * parts} * (either - both) <= {100 - percent} * either AS in_core",
+            f"distance <= {radius / parts + radius + _ROUNDING}D AS in_window",
+        )
+    )
+    cores = placed.where("in_core").groupBy("region").agg(F.sum("copies").alias("core_copies"))
+    return lookup(placed, cores, ["region"])
+
+
+def _first_regions(around_hubs: DataFrame) -> DataFrame:
+    """Per island: all that lies outside the core, and the core facing its window."""
+    kept = ("doc_id", "size", "copies")
+    outside = around_hubs.where("NOT in_core").selectExpr("region", "0 AS side", *kept)
+    return outside.union(around_hubs.where("in_window").selectExpr("concat(region, '/core')", "if(in_core, 1, 2)", *kept))
+
+
 def join_regions(regions: DataFrame, sets: DataFrame, percent: int, region_sets: int) -> DataFrame:
     """Split regions until they are small, and join each: rows of ``doc_id``, ``partner`` and ``links``.
 
@@ -105,9 +144,10 @@ def join_regions(regions: DataFrame, sets: DataFrame, percent: int, region_sets:
     joined with each other, those of side 1 with those of side 2. The partners connect what the
     links connect, and a document's ``links`` add up to the copies of all sets linked to it.
     """
-    fits = f"members <= 2 OR (members <= {region_sets} AND weight <= {_REGION_SHINGLES})"
     small = []
     while True:
+        most = region_sets * (_OVERSIZE if small else 1)
+        fits = f"members <= 2 OR (members <= {most} AND weight <= {_REGION_SHINGLES})"
         regions = durable(_with_census(regions))
         small.append(regions.where(fits))
         large = regions.where(f"NOT ({fits})")
@@ -134,6 +174,23 @@ def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(only(sets.select("doc_id", "shingles"), members).hint("shuffle_merge"), "doc_id")
 
 
+def _distances(members: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member with each pivot of its region: the shingles in ``both`` and in ``either``, and their ``distance``.
+
+    A region's work is dealt over its number of ``salts``.
+    """
+    copied = _with_shingles(pivots, sets).selectExpr(
+        "region", "explode(sequence(0, salts - 1)) AS salt", "cell", "shingles AS pivot"
+    )
+    return (
+        _with_shingles(members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts")), sets)
+        .join(copied.hint("shuffle_merge"), ["region", "salt"])
+        .withColumn("both", F.size(F.array_intersect("shingles", "pivot")))
+        .withColumn("either", F.expr("size + size(pivot) - both"))
+        .withColumn("distance", F.expr("1 - both / either"))
+    )
+
+
 def _pivot_distances(regions: DataFrame, sets: DataFrame, region_sets: int) -> DataFrame:
     """Each member with ``pivots``: its Jaccard distance to every pivot of its region."""
     excess = f"greatest(members / {region_sets}, weight / {_REGION_SHINGLES})"
@@ -141,17 +198,11 @@ def _pivot_distances(regions: DataFrame, sets: DataFrame, region_sets: int) -> D
         "*",
         "xxhash64(region, doc_id) AS draw",
         f"least(ceil(2.5 * {excess}) + 1, {_MAX_PIVOTS}) AS cells",
-        f"ceil(8 * {excess}) AS salts",
+        f"ceil(members / {_MEMBERS_PER_SALT}) AS salts",
     )
     drawn = members.groupBy("region", "salts", F.pmod("draw", "cells").alias("cell"))
-    pivots = _with_shingles(drawn.agg(F.min_by("doc_id", "draw").alias("doc_id")), sets).selectExpr(
-        "region", "explode(sequence(0, salts - 1)) AS salt", "cell", "shingles AS pivot"
-    )
     return (
-        _with_shingles(members.withColumn("salt", F.pmod("draw", "salts")), sets)
-        .join(pivots.hint("shuffle_merge"), ["region", "salt"])
-        .withColumn("shared", F.size(F.array_intersect("shingles", "pivot")))
-        .withColumn("distance", F.expr("1 - shared / (size + size(pivot) - shared)"))
+        _distances(members, drawn.agg(F.min_by("doc_id", "draw").alias("doc_id")), sets)
         .groupBy("region", "side", "doc_id", "size", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "cell"))).alias("pivots"))
     )

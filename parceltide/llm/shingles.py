@@ -68,11 +68,12 @@ def drop_loners(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
 
 def islands(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and ``island`` for sets that may have a link. Linked sets lie on the same island.
+    """``doc_id``, ``island`` and ``centrality`` for sets that may have a link. Linked sets share an island.
 
     With all shingles in one order, rarest first, the first shingle that two linked sets share is
     followed in both by the rest of their overlap. So it lies in a short head of each, and islands
     are the groups of sets connected through their heads. Common phrases come last and connect nothing.
+    A set is the more central, the more other sets hold its shingles.
     """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").count().where("count > 1")
@@ -83,8 +84,10 @@ def islands(sets: DataFrame, percent: int) -> DataFrame:
         .join(sets.select("doc_id", "size"), "doc_id")
     )
     head = F.greatest(F.size("shared") - _least_overlap(percent) + 1, F.lit(0)).cast("int")
-    heads = durable(ordered.select("doc_id", F.slice("shared.shingle", 1, head).alias("head")))
-    heads = heads.select("doc_id", F.explode("head").alias("shingle"))
+    centrality = F.expr("aggregate(shared, 0D, (total, one) -> total + 1 - 1 / one.count) / size AS centrality")
+    described = durable(ordered.select("doc_id", centrality, F.slice("shared.shingle", 1, head).alias("head")))
+    heads = described.select("doc_id", F.explode("head").alias("shingle"))
     first_holders = heads.groupBy("shingle").agg(F.min("doc_id").alias("first_holder"))
     joined = connected_components(lookup(heads, first_holders, ["shingle"], "inner").select("doc_id", "first_holder"))
-    return joined.union(joined.select("root", "root").distinct()).toDF("doc_id", "island")
+    placed = joined.union(joined.select("root", "root").distinct()).toDF("doc_id", "island")
+    return placed.join(described.drop("head"), "doc_id")

@@ -49,13 +49,27 @@ def varied_texts():
     return texts
 
 
-@pytest.mark.parametrize(("size", "percent", "region_sets"), [(4, 85, 256), (5, 80, 12), (2, 50, 30), (4, 100, 12)])
+@pytest.mark.parametrize(("size", "percent", "region_sets"), [(4, 85, 256), (5, 80, 9), (2, 50, 30), (4, 100, 12)])
 def test_groups_and_link_counts_equal_those_of_all_pairs(spark, size, percent, region_sets):
     texts = varied_texts()
-    found = jaccard_groups(documents(spark, enumerate(texts)), size, percent, region_sets)
+    found = jaccard_groups(documents(spark, enumerate(texts)), size, percent, region_sets=region_sets)
     assert by_id(found, "n_shingles", "component_id", "n_links") == brute_force(texts, size, percent)
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    texts = varied_texts()
+    found = jaccard_groups(documents(spark, enumerate(texts)), count_links=False)
+    assert by_id(found, "n_shingles", "component_id") == {key: row[:2] for key, row in brute_force(texts, 5, 80).items()}
+
+
+def test_a_large_group_of_close_copies_is_settled_by_its_hub_alone(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_split", None)
+    rng = random.Random(8)
+    text = prose(rng, 15)
+    found = jaccard_groups(documents(spark, enumerate([text, *(edited(rng, text, 1) for _ in range(5000))])))
+    assert set(by_id(found, "component_id", "n_links").values()) == {(0, 5000)}
+
+
 def test_a_split_rules_out_distant_pairs_and_lets_each_link_meet_once(spark):
     texts = drifting(random.Random(5), 120)
     sets = shingle_sets(id_and_text(documents(spark, enumerate(texts))), 4)

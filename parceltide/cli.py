@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from types import ModuleType
 
@@ -19,7 +19,8 @@ from parceltide.sources.replay import Slicing
 logger = logging.getLogger(__name__)
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that these modules define and do not mark as private, by name."""
     return {
         name: function
         for module in modules
@@ -28,7 +29,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-JOBS = _public_functions(views, transport, live, store, reconciliation, lateness, faults, quality, analytics)
+JOBS = public_functions(views, transport, live, store, reconciliation, lateness, faults, quality, analytics)
+COMMANDS = public_functions(operations) | JOBS
 
 
 def seconds(text: str) -> timedelta:
@@ -78,12 +80,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A command for each function, with its parameters as arguments and its docstring as help."""
     units = "Durations are in seconds. Times are ISO 8601, and UTC unless they have an offset."
     parser = argparse.ArgumentParser("parceltide", epilog=units)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in (_public_functions(operations) | JOBS).items():
+    for name, function in functions.items():
         text, signature = inspect.getdoc(function), inspect.signature(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text, epilog=units)
         command.set_defaults(function=function, save=None, show=0)
@@ -95,9 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, functions: Mapping[str, Callable] = COMMANDS
+) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(functions).parse_args(argv))
     function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parceltide").setLevel(logging.INFO)

@@ -48,7 +48,8 @@ def _with_delivery_counts(orders: DataFrame, scans: DataFrame) -> DataFrame:
         f"{_scans_up_to('spans', f'shiftright(deadline, {_SPAN_BITS}) - 1')} AS earlier",
     )
     exactly = lookup(roughly, spans.drop("scans"), ["order_id", "span"])
-    return exactly.selectExpr(*orders.columns, "found", "timed", f"earlier + {_scans_up_to('instants', 'deadline')} AS met")
+    met = f"earlier + {_scans_up_to('instants', 'deadline')} AS met"
+    return exactly.selectExpr(*orders.columns, "found", "timed", met)
 
 
 def with_judged_compliance(counts: DataFrame) -> DataFrame:

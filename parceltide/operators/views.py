@@ -208,9 +208,8 @@ def _paired_alerts(
     ordinary = alerts(few_orders.join(few_shipments, "order_id", "left"))
     if crowded.hashes is None:
         return ordinary, None
-    placed, booked = (
-        durable(collapse_copies(rows, count)) for rows, count in zip(crowded.among(placed, booked), ("_copies", "_bookings"))
-    )
+    placed, booked = crowded.among(placed, booked)
+    placed, booked = durable(collapse_copies(placed)), durable(collapse_copies(booked, "_bookings"))
     # A booking without a shipment id alerts with every order row, as if it were never picked up.
     picked_up = f"IF(shipment_id IS NULL, {2**63 - 1}L, unix_micros(pickup_at))"
     late = join_below(placed, f"unix_micros(event_time) + {to_micros(limit)}L", booked, picked_up)

@@ -66,7 +66,8 @@ ZONE_BLACKOUT = f"""
 
 def _setting(name: str, default: float) -> str:
     is_number = f"json_type(file, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
-    return f"CASE WHEN file IS NULL THEN 0 WHEN {is_number} THEN json_extract(file, '$.{name}')::DOUBLE ELSE {default} END"
+    given = f"json_extract(file, '$.{name}')::DOUBLE"
+    return f"CASE WHEN file IS NULL THEN 0 WHEN {is_number} THEN {given} ELSE {default} END"
 
 
 def _damaged_by_version(topic: str) -> str:
@@ -78,7 +79,8 @@ def _damaged_by_version(topic: str) -> str:
     nulled = _changed(
         aimed, "null_field", "target IS NOT NULL", **{name: f"IF(target = '{name}', NULL, {name})" for name in columns}
     )
-    copied = _copied(delayed(nulled, "late_arrival_rate", "max_delay"), duplicate="duplicate_rate", requeue="requeue_rate")
+    late = delayed(nulled, "late_arrival_rate", "max_delay")
+    copied = _copied(late, duplicate="duplicate_rate", requeue="requeue_rate")
     return f"SELECT topic, setting_id, appended_at, {', '.join(columns)} FROM {copied}"
 
 
@@ -86,7 +88,7 @@ def _damaged_by_version(topic: str) -> str:
 SCHEDULED_DAMAGE = f"""(
     WITH RECURSIVE files AS (
         SELECT setting_id, loaded_at, CASE WHEN json_valid(settings_json) THEN
-                   CASE WHEN json_extract(settings_json, '$.active')::VARCHAR = 'true' THEN settings_json END END AS file
+                   IF(json_extract(settings_json, '$.active')::VARCHAR = 'true', settings_json, NULL) END AS file
         FROM drill_settings QUALIFY row_number() OVER (PARTITION BY loaded_at ORDER BY setting_id DESC) = 1),
     versions AS (
         SELECT setting_id, loaded_at, {_setting("null_field_rate", 0.02)} AS null_field_rate,

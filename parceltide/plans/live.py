@@ -191,7 +191,8 @@ def stream_sla_closed_windows(
 ) -> DataFrame:
     """Write each SLA window once and for good, 14 days after it ended, and then forget its orders."""
     folder = work_folder(spark, "stream_sla_closed_windows", out_dir)
-    replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]), replace(slicing, tick=HOUR))
+    whole_hours = replace(slicing, tick=HOUR)
+    replay = _replay_events(spark, data_dir, folder, columns_read([catalog.FULFILLMENT_SLA]), whole_hours)
     job = ClosedSlaWindows(spark, folder, whole_hours=True)
     play(replay, {job: replay.log()})
     return job.read()
@@ -336,7 +337,8 @@ def live_lag_switch(
         replay = Replay(spark, f"{live.folder}/replay", {"topic_messages": covered}, "appended_at", slicing)
         play(replay, {live: replay.stream("topic_messages")})
         system.check(live, checked_at)
-    audit = system.store.audit.table.read().join(literal_rows(spark, stages, struct(checked_at=TIME, mode=TEXT)), "checked_at")
+    mode_of_check = literal_rows(spark, stages, struct(checked_at=TIME, mode=TEXT))
+    audit = system.store.audit.table.read().join(mode_of_check, "checked_at")
     return audit.select("checked_at", "mode", *SLA_KEY, "streaming_value", "batch_value", "abs_delta", "status")
 
 

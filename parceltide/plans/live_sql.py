@@ -104,7 +104,8 @@ def _backfilled() -> str:
         inexact = scores.get(view.name, [])
         exact = f"hash(*COLUMNS(* EXCLUDE ({', '.join([*inexact, 'window_end'])})))"
         differs = ["a.content <> b.content"] + [
-            f"(a.{name} IS DISTINCT FROM b.{name} AND (abs(a.{name} - b.{name}) <= 1e-9) IS NOT TRUE)" for name in inexact
+            f"(a.{name} IS DISTINCT FROM b.{name} AND (abs(a.{name} - b.{name}) <= 1e-9) IS NOT TRUE)"
+            for name in inexact
         ]
         reports.append(f"""
             SELECT '{view.name}' AS view_name, {day("ends")} AS day, count(*) FILTER (was IS NULL) AS rows_added,

@@ -140,7 +140,8 @@ def fault_drill(
         rebuilt = views.fulfillment_sla(admitted(marked), scans, crowded=crowded)
         checked_at = started_at + number * RECONCILE_EVERY
         diverged = store.audit.last_diverged(checked_at)
-        recorded = store.audit.record(reconcile.reconcile(rebuilt, store.recomputed.read(), SLA_CHECK, diverged), checked_at)
+        verdicts = reconcile.reconcile(rebuilt, store.recomputed.read(), SLA_CHECK, diverged)
+        recorded = store.audit.record(verdicts, checked_at)
         evidence = union_all([marked.select("event_time", "true_time", "drop_reason"), recorded])
         checks.append(evidence.agg(*named(lag_seconds=f"{lag // SECOND}"), *order_counts, *key_counts))
     logger.info("The drill ended %s.", "clean" if report(recorded).passed else "with keys still diverged")

@@ -73,7 +73,7 @@ class Replay:
         self.folder = Folder(spark, folder)
         self.columns = {name: rows.columns for name, rows in tables.items()}
         self.max_bytes = slicing.max_bytes or batch_bytes(spark)
-        staging = AppendTable(spark, f"{self.folder.path}/staged", partition_by=["release"], write_options=_STAGING_OPTIONS)
+        staging = AppendTable(spark, f"{folder}/staged", partition_by=["release"], write_options=_STAGING_OPTIONS)
         log = stack_tables(tables, "feed")
         untimed = F.pmod(F.xxhash64(*log.columns), _UNTIMED_TICKS) + _FIRST_TICK
         self._tick = F.unix_micros(floor_to(arrival, slicing.tick))
@@ -81,7 +81,7 @@ class Replay:
         sizes = ticked.groupBy("_tick").agg(*named(size=f"sum({_row_bytes(log)})", digest=content_digest(log.columns)))
         ticks = _plan_releases(durable(sizes), slicing, self.max_bytes)
         planned = sorted(ticks.groupBy("release").sum("size", "digest").collect())
-        state = {"releases": [release[:2] for release in planned], "digest": sum(int(release[2]) for release in planned)}
+        state = {"releases": [row[:2] for row in planned], "digest": sum(int(row[2]) for row in planned)}
         self._ticks = ticks.select("_tick", "release")
         staged = staging.committed(0) or staging.append(self._placed(ticked), 0, state=state)
         if staged.state["digest"] != state["digest"]:

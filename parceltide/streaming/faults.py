@@ -130,7 +130,7 @@ class ScheduledFaults(StreamingJob):
         self.set_aside.append(batch.where("produced_at IS NULL"), batch_id)
         if not self.feed.outbox.committed(batch_id):
             sent = batch.where(filled("produced_at")).withColumn("_appended_at", F.col("produced_at"))
-            tables = {topic: of_topic(sent, topic).select(*TABLE_SCHEMAS[topic].names, "_appended_at") for topic in TOPICS}
+            tables = {name: of_topic(sent, name).select(*TABLE_SCHEMAS[name].names, "_appended_at") for name in TOPICS}
             damaged, dark_since = self.schedule.apply(tables, self.feed.outbox.state().get("dark_since"))
             self.feed.stage(damaged, batch_id, {"dark_since": dark_since})
         self.feed.publish(batch_id)

@@ -27,7 +27,8 @@ class EventDeduplication(StreamingJob):
         # Streaming deduplication has no map-side step, and would send a flood of copies to one task.
         def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(~batch.select(EVENT_IDENTITY).to_pandas(integer_object_nulls=True).duplicated()))
+                identities = batch.select(EVENT_IDENTITY).to_pandas(integer_object_nulls=True)
+                yield batch.filter(pa.array(~identities.duplicated()))
 
         identified = with_event_identity(stream)
         folded = identified.mapInArrow(fold_copies, identified.schema)

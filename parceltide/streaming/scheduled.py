@@ -94,7 +94,8 @@ class SlaCheck(_StoreJob):
         if checked is None:
             store.reconcile(checked_at, covered)
         else:
-            written = (table.history(checked + 1, covered).select(*SLA_KEY) for table in (store.streamed, store.recomputed))
+            sides = (store.streamed, store.recomputed)
+            written = (table.history(checked + 1, covered).select(*SLA_KEY) for table in sides)
             with cached(union_all([*written, store.audit.last_diverged()]).distinct()) as keys:
                 store.reconcile(checked_at, covered, keys=keys)
         store.recomputed.merge_recent()

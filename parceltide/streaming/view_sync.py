@@ -48,7 +48,9 @@ class ViewSync(StreamingJob):
         self.log, self.every, self.grace = log, every, grace
         self.settings = {"every": every, "grace": grace}
         self.tables = {view: self.writes(view_table(self.spark, folder, view)) for view in SERVED_VIEWS}
-        self._syncs = {view: self.writes(AppendTable(self.spark, f"{folder}/syncs/{view.name}")) for view in SERVED_VIEWS}
+        self._syncs = {
+            view: self.writes(AppendTable(self.spark, f"{folder}/syncs/{view.name}")) for view in SERVED_VIEWS
+        }
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if (clock := self.log.table.marks().get("time")) is not None:
@@ -81,7 +83,7 @@ class ViewSync(StreamingJob):
         horizon = moved(start, -(view.span + self.grace + self.every))
         marks = [f"{topic}_{mark}" for topic in view.reads for mark in ("arrival", "time")]
         writes = (commit for commit in self.log.table.commits() if commit.merged_from is None)
-        recent = list(takewhile(lambda commit: any(commit.marks.get(name, horizon) > horizon for name in marks), writes))
+        recent = list(takewhile(lambda write: any(write.marks.get(name, horizon) > horizon for name in marks), writes))
         first, last = (recent[-1].write_id, recent[0].write_id) if recent else (1, 0)
         return admitted(self.log.table.history(first, last)), sum(commit.row_count for commit in recent)
 

@@ -61,14 +61,14 @@ def stuck_order(spark, size):
         "id",
         "'stuck' AS order_id",
         "timestamp_seconds(1e9 + id) AS moment",
-        *(f"string(id) AS {name}" for name in ("event_id", "shipment_id", "seller_id", "state_code", "product_category")),
+        *(f"string(id) AS {name}" for name in "event_id shipment_id seller_id state_code product_category".split()),
     )
 
 
 def test_late_shipments_of_a_flooded_order_cost_their_rows_and_not_all_pairs(spark):
     size = 100_000
     orders = stuck_order(spark, size).selectExpr("*", "IF(id = 0, timestamp_seconds(0), moment) AS event_time")
-    shipments = stuck_order(spark, size).selectExpr("*", "IF(id = 0, timestamp_seconds(2e9), moment) AS actual_pickup_at")
+    shipments = orders.selectExpr("*", "IF(id = 0, timestamp_seconds(2e9), moment) AS actual_pickup_at")
     assert views.late_shipments(orders, shipments).count() == 4 * (2 * size - 1)
 
 
@@ -82,7 +82,8 @@ def test_blame_for_a_flooded_order_costs_its_rows_and_not_all_pairs(spark):
         *("false AS is_injected_fault", "string(NULL) AS fault_type", "true AS is_final", "'delivered' AS status"),
         both_sides,
     )
-    assert values(attribute_late_events(log), "seller_id", "late_event_ids") == [("99998", ["0"]), ("99999", ["0", "1"])]
+    blame = values(attribute_late_events(log), "seller_id", "late_event_ids")
+    assert blame == [("99998", ["0"]), ("99999", ["0", "1"])]
 
 
 def test_counted_pairs_equal_joined_pairs_by_cohort(spark, awkward_dir):

@@ -301,7 +301,8 @@ def test_a_small_batch_reads_a_few_pages_of_any_history(spark, tmp_path):
             log.append(spark.range(size, numPartitions=2).selectExpr(*fields), batch_id)
         found = of_orders([log.admitted_in(ORDERS, 1)], 3)(log.admitted_before(ORDERS, 1))
         assert sorted(row.order_id for row in found.collect()) == ["0", "1", "2"]
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        file_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return file_scan.metrics().apply("numOutputRows").value()
 
     assert rows_scanned(500_000) < 1.5 * rows_scanned(50_000) < 10_000
 
@@ -348,8 +349,9 @@ def test_a_check_resumes_after_a_crash_and_covers_only_touched_or_diverged_keys(
 def test_the_scheduled_checks_add_up_to_a_reconciliation_of_the_whole_log(spark, awkward_dir, tmp_path):
     assert live.scheduled_reconciliation(spark, awkward_dir, str(tmp_path), SECOND / 5, SECOND / 2).count() > 1
     store = ResultStore(spark, f"{tmp_path}/store")
-    expected = query(awkward_dir, f"SELECT * EXCLUDE (checked_at, status) FROM ({reconciliation_sql.VERDICTS_FROM_EVENTS})")
-    assert_same_rows(last_per_key(store.audit.table.history(), SLA_KEY, ["write_id"]).select(*expected.column_names), expected)
+    expected = query(awkward_dir, reconciliation_sql.VERDICTS_FROM_EVENTS).drop_columns(["checked_at", "status"])
+    last_verdicts = last_per_key(store.audit.table.history(), SLA_KEY, ["write_id"])
+    assert_same_rows(last_verdicts.select(*expected.column_names), expected)
     assert_same_rows(store.recomputed.read(), query(awkward_dir, reconciliation_sql.RECOMPUTED_SLA))
 
 
@@ -413,7 +415,8 @@ def test_every_sync_serves_the_finished_windows_of_the_events_before_it(spark, a
                 now = {key: content for key, content, _ in rows}
                 revised = sum(before.get(key, content) != content for key, content in now.items())
                 if now != before:
-                    counts = (len(now.keys() - before), revised, len(before.keys() - now), len(now), rows[0][2] if rows else 0)
+                    total = rows[0][2] if rows else 0
+                    counts = (len(now.keys() - before), revised, len(before.keys() - now), len(now), total)
                     expected.append((view.name, EPOCH + moment * SECOND, *counts))
                 before = now
             served = read_view(view_table(spark, f"{tmp_path}/serving", view))

@@ -16,7 +16,7 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""(?i)\shidden(?:=|\s*/?$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -25,14 +25,17 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides paragraphs and headings.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 # Tags, and words of class names, ids and roles, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form label menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 

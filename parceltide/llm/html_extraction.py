@@ -23,7 +23,8 @@ _CONTAINERS = frozenset("article center div form main section table tbody td tr"
 # The share of its parent's slot text that makes a container the article, and the share that does with a title or mark.
 _MAIN_SHARE, _MARKED_SHARE = 0.5, 0.2
 _MENU_LINK_SHARE = 0.7
-_TOKENS = pa.schema({"host": pa.string(), "page": pa.int64()} | dict.fromkeys(["tokens", "times", "chars"], pa.list_(pa.int64())))
+_LONGS = pa.list_(pa.int64())
+_TOKENS = pa.schema({"host": pa.string(), "page": pa.int64(), "tokens": _LONGS, "times": _LONGS, "chars": _LONGS})
 _TEXT = -1
 
 

@@ -134,7 +134,8 @@ def _first_regions(around_hubs: DataFrame) -> DataFrame:
     """Per island: all that lies outside the core, and the core facing its window."""
     kept = ("doc_id", "size", "copies")
     outside = around_hubs.where("NOT in_core").selectExpr("region", "0 AS side", *kept)
-    return outside.union(around_hubs.where("in_window").selectExpr("concat(region, '/core')", "if(in_core, 1, 2)", *kept))
+    facing = around_hubs.where("in_window").selectExpr("concat(region, '/core')", "if(in_core, 1, 2)", *kept)
+    return outside.union(facing)
 
 
 def join_regions(regions: DataFrame, sets: DataFrame, percent: int, region_sets: int) -> DataFrame:

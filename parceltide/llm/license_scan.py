@@ -90,8 +90,9 @@ def _verified_spans(hits: DataFrame, facts: DataFrame) -> DataFrame:
         .join(facts, "template")
         .withColumn("band", F.count_if(opens_band).over(in_order))
     )
+    placed_votes = F.expr("transform(votes, place -> struct(diagonal + place AS word, place AS place))")
     bands = diagonals.groupBy(*_DOCUMENT, "band", *facts.columns).agg(
-        F.expr("sort_array(flatten(collect_list(transform(votes, v -> struct(diagonal + v AS word, v AS place))))) AS votes"),
+        F.sort_array(F.flatten(F.collect_list(placed_votes))).alias("votes"),
         F.expr(f"max({_covered('votes')}) AS best_diagonal"),
     )
     return bands.selectExpr(

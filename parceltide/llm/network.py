@@ -55,7 +55,8 @@ def _train(inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH)
         rate = _RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for weight, mean, square, slope in zip(weights, means, squares, _gradients(weights, inputs[rows], labels[rows])):
+        slopes = _gradients(weights, inputs[rows], labels[rows])
+        for weight, mean, square, slope in zip(weights, means, squares, slopes):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-6)

@@ -12,7 +12,7 @@ from parceltide.llm.html_extraction import extract_main_text
 from parceltide.llm.jaccard_join import jaccard_groups
 from parceltide.llm.license_scan import scan_licenses
 from parceltide.llm.license_templates import BASE_PHRASES
-from parceltide.llm.packing import Vocabulary, pack_documents
+from parceltide.llm.packing import Vocabulary, assemble_sequences, pack_documents
 from parceltide.llm.quality_classifier import fit_quality_model
 from parceltide.llm.sharding import SlotMapStore, assign_shards
 from parceltide.llm.substring_dedup import remove_repeated_spans
@@ -53,10 +53,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _vocabulary(tokenizer_dir: str | None) -> Vocabulary:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Vocabulary(path, end_id=1, by_words=True)
+
+
 def packed_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, Vocabulary(path, end_id=1, by_words=True), carry={"ids_crc32": F.crc32("ids")})
+    return pack_documents(docs, _vocabulary(tokenizer_dir), carry={"ids_crc32": F.crc32("ids")})
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded sequences themselves, with their token ids, ready for a trainer."""
+    return assemble_sequences(pack_documents(read_table(spark, data_dir, "documents"), _vocabulary(tokenizer_dir)))
 
 
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -65,7 +74,7 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents connected by sharing 85% of their four-word shingles."""
+    """Groups of documents connected by sharing 85 percent of their four-word shingles."""
     return jaccard_groups(read_table(spark, data_dir, "documents"), words=4, percent=85).drop("n_rows")
 
 

@@ -20,13 +20,15 @@ split AS (SELECT doc_id, regexp_extract_all({_lower('text')}, '[^\x20\x09-\x0D]+
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS run
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
     FROM placed QUALIFY place <= greatest(n - 3, 1)
 ),
 sizes AS (SELECT doc_id, count(run) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (run) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (run) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE a <> b AND 100 * shared >= 85 * (x.size + y.size - shared)
 ),

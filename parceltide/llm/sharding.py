@@ -87,10 +87,10 @@ def rebalance(shard_of_slot: np.ndarray, slot_bytes: np.ndarray, shards: int) ->
 
 
 def assign_shards(docs: DataFrame, store: SlotMapStore, shards: int, slots: int = 8192) -> DataFrame:
-    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``position``, ``map_version``.
+    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and ``position``.
 
-    The store's latest map is rebalanced for these documents and this number of shards, and saved as
-    a new version if it changed. ``slots`` counts only for the first. ``size`` is the text's UTF-8
+    The store's latest map is rebalanced for these documents and this number of shards, and saved as a
+    new ``map_version`` if it changed. ``slots`` counts only for the first. ``size`` is the text's UTF-8
     bytes plus a fixed overhead, and ``position`` numbers each shard's rows from 0. No text is shuffled.
 
     A null text is an empty one. Every row is placed, repeated ones and those without an id too.

@@ -105,10 +105,11 @@ def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 def _removed_words(spans: pa.Array, words: Words, sentence_bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     """The words that each text's ``spans`` cover, except where they reach only a little way into a sentence."""
-    text, spans = spans.value_parent_indices().to_numpy(), spans.flatten()
+    text = spans.value_parent_indices().to_numpy()
+    first, end = words.bounds[text], words.bounds[text + 1]
     opened, closed = (
-        np.bincount(np.minimum(words.bounds[text] + edge.to_numpy(), words.bounds[text + 1]), minlength=len(words.starts) + 1)
-        for edge in spans.flatten()
+        np.bincount(np.minimum(first + spans.flatten().field(edge).to_numpy(), end), minlength=len(words.starts) + 1)
+        for edge in ("first", "stop")
     )
     covered, lengths = np.cumsum(opened - closed)[:-1] > 0, np.diff(sentence_bounds)
     enough = np.diff(to_bounds(covered)[sentence_bounds]) >= np.minimum(lengths, rule.edge_words // 2)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from parceltide.llm.alignment import GAP, MATCH, MISMATCH, align
 from parceltide.llm.decontamination import LeakRule, contamination, drop_contaminated, find_leaks
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, records, table, words
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, table, words
 
 _RNG = random.Random(5)
 _ITEMS = [*(prose(_RNG, 4) for _ in range(6)), prose(_RNG, 20), "Yes", "", None]
@@ -56,7 +56,8 @@ def test_edited_copies_score_as_in_a_full_alignment(spark, block_bytes):
     for number, text in enumerate(texts):
         for item_id, item in enumerate(_ITEMS[:7]):
             wanted, passage = (re.findall(r"\w+", ascii_lower(one)) for one in (item, text))
-            if (score := smith_waterman(wanted, passage) / MATCH) >= min(rule.min_score * len(wanted), rule.enough_words):
+            score = smith_waterman(wanted, passage) / MATCH
+            if score >= min(rule.min_score * len(wanted), rule.enough_words):
                 expected[number] = (item_id, score / len(wanted))
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark), rule, block_bytes)
     assert by_id(leaks, "item_id", "score") == expected
@@ -67,7 +68,8 @@ def test_an_item_is_found_at_the_end_of_a_long_text_and_in_most_of_the_corpus(sp
     rng = random.Random(7)
     everywhere = edited(rng, _ITEMS[1], 6)
     texts = [f"{prose(rng, 5000)} {_ITEMS[0]}", "Yes, and more.", *[everywhere] * 300]
-    found = by_id(contamination(documents(spark, enumerate(texts)), benchmark(spark)), "item_id", "first_word", "last_word")
+    report = contamination(documents(spark, enumerate(texts)), benchmark(spark))
+    found = by_id(report, "item_id", "first_word", "last_word")
     assert (found.pop(0), found.pop(1)) == ((0, 45_000, 45_035), (None, None, None))
     assert [item_id for item_id, _, _ in found.values()] == [1] * 300
 

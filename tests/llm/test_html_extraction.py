@@ -15,7 +15,8 @@ _LAYOUTS = {
         {body}<aside>{noise}</aside></article><section id="comments"><article><p>{noise}</p></article></section></main>
         <form><p>Sign up now</p><input></form><footer>{noise}</footer>""",
     "named": """<body class="has-sidebar"><div class="wrap with-sidebar"><div id="cookieBanner">{noise}</div>
-        <div class="post"><h1>{title}</h1><div class="ad-slot">{noise}</div><div class="text">{body}</div></div></div>""",
+        <div class="post"><h1>{title}</h1><div class="ad-slot">{noise}</div>
+        <div class="text">{body}</div></div></div>""",
     "unnamed": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}<p>Thanks for reading, come again.</p></div>
         <div><p>This site is kept by volunteers, who give no warranty of any kind for anything said here.</p></div>
         <div>{noise}</div>""",
@@ -35,7 +36,8 @@ def site(rng, host, count):
     """Pages and their articles. A third of these share a line, which is no part of the template."""
     common = prose(rng, 2)
     for number in range(count):
-        blocks = [prose(rng, 1), *(f"{prose(rng, 3)} <&>" for _ in range(rng.randint(1, 5))), *[common] * (number % 3 == 0)]
+        paragraphs = [f"{prose(rng, 3)} <&>" for _ in range(rng.randint(1, 5))]
+        blocks = [prose(rng, 1), *paragraphs, *[common] * (number % 3 == 0)]
         html = _LAYOUTS[host].format(
             title=blocks[0],
             body="\n".join(f"<p>{escape(block)}</p>" for block in blocks[1:]),
@@ -61,7 +63,7 @@ def test_only_the_template_reveals_unmarked_boilerplate():
 
 def test_copies_odd_rows_and_hosts_without_a_template(spark):
     url, html, article = next(site(random.Random(3), "semantic", 1))
-    rows = [*((number, url, html) for number in range(6)), (0, url, html), (None, None, html), (7, url, None), (8, "", "")]
+    rows = [(number, url, html) for number in (0, *range(6))] + [(None, None, html), (7, url, None), (8, "", "")]
     assert sorted(row["text"] for row in records(extract_main_text(pages(spark, rows)))) == ["", "", *[article] * 8]
 
 

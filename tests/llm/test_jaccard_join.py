@@ -59,7 +59,8 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, size, percent, r
 def test_groups_are_the_same_when_links_are_not_counted(spark):
     texts = varied_texts()
     found = jaccard_groups(documents(spark, enumerate(texts)), count_links=False)
-    assert by_id(found, "n_shingles", "component_id") == {key: row[:2] for key, row in brute_force(texts, 5, 80).items()}
+    expected = {key: row[:2] for key, row in brute_force(texts, 5, 80).items()}
+    assert by_id(found, "n_shingles", "component_id") == expected
 
 
 def test_a_large_group_of_close_copies_is_settled_by_its_hub_alone(spark, monkeypatch):

@@ -6,25 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from parceltide import cli
 from parceltide.llm import queries, queries_sql
+from parceltide.llm.__main__ import JOBS
 from parceltide.sources.datasets import read_table
 from tests.comparison import assert_same_rows, query
 from tests.llm.corpus import by_id, documents, edited, prose, records, table, words
 
-_JOBS = [
-    queries.html_extraction,
-    queries.license_scan,
-    queries.packing,
-    queries.jaccard_join,
-    queries.decontamination,
-    queries.substring_dedup,
-    queries.url_filter,
-    queries.sharding,
-    queries.exact_dedup,
-    queries.quality_classifier,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def sample_dir(data_root):
@@ -54,14 +42,21 @@ def test_a_job_equals_its_sql(spark, sample_dir, job, sql):
     assert_same_rows(job(spark, sample_dir).select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("job", _JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, no_rows_dir, job):
     assert records(job(spark, no_rows_dir)) == []
 
 
+def test_the_command_line_saves_sequences_with_little_padding(spark, sample_dir, tmp_path):
+    assert cli.main(["training_sequences", sample_dir, "--save", f"{tmp_path}/out"], spark, JOBS) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").selectExpr("avg(n_tokens)").first()[0] > 0.99 * 2048
+    assert all(name in cli.build_parser(JOBS).format_help() for name in JOBS)
+
+
 def test_quality_is_predicted_for_held_out_sample_documents(spark, sample_dir):
     judged = queries.quality_classifier(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
-    recall = judged.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit")
+    hits = judged.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit")
+    recall = hits.groupBy("quality").avg("hit")
     assert min(by_id(recall, "avg(hit)").values()) >= 0.9
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from operator import itemgetter
 
 from parceltide.llm.license_scan import scan_licenses
 from parceltide.llm.license_templates import LICENSE_NOTICES, Template
@@ -34,7 +35,8 @@ def test_neighbouring_diagonals_make_one_span_of_an_edited_notice(spark):
     ]
     texts = [f"{prose(rng, 3000)} {' '.join(notice)}" for notice in notices]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))), "spans")
-    shown = {key: [(s["label"], s["first_word"], s["last_word"], s["score"]) for s in spans] for key, spans in found.items()}
+    fields = itemgetter("label", "first_word", "last_word", "score")
+    shown = {key: list(map(fields, spans)) for key, spans in found.items()}
     size = len(parts)
     whole, changed = ("mit", 27_000, 26_999 + size, 1.0), ("mit", 27_000, 27_000 + size, (size - 1) / size)
     assert shown == {0: [whole], 1: [changed], 2: [], 3: []}

@@ -42,13 +42,15 @@ def test_held_out_labels_and_partitioning_do_not_change_a_score(spark):
     texts, labels = zip(*labelled(200))
     docs, known = documents(spark, enumerate(texts)), table(spark, _LABELS, enumerate(labels))
     flipped = known.selectExpr("doc_id", "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality")
-    assert scores(docs, queries.quality_score(docs, known)) == scores(docs, queries.quality_score(docs.repartition(7), flipped))
+    usual, changed = queries.quality_score(docs, known), queries.quality_score(docs.repartition(7), flipped)
+    assert scores(docs, usual) == scores(docs, changed)
 
 
 @pytest.mark.parametrize(("known", "score"), [([], 1.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1), (9, 0)], 1.0)])
 def test_without_both_labels_every_score_is_the_same(spark, known, score):
     docs = documents(spark, [(1, "One."), (2, None)])
-    assert scores(docs, fit_quality_model(docs, table(spark, _LABELS, known)).score(F.col("text"))) == {1: score, 2: score}
+    model = fit_quality_model(docs, table(spark, _LABELS, known))
+    assert scores(docs, model.score(F.col("text"))) == {1: score, 2: score}
 
 
 def test_the_temperature_undoes_overconfidence():

@@ -27,7 +27,8 @@ def assert_balanced(rows, shards):
     for row in rows:
         loads[row["shard"]] += row["size"]
     assert sorted(loads) == list(range(shards)) and max(loads.values()) < 1.02 * min(loads.values())
-    assert sorted((r["shard"], r["position"]) for r in rows) == [(s, n) for s in range(shards) for n in range(counts[s])]
+    gapless = [(shard, position) for shard in range(shards) for position in range(counts[shard])]
+    assert sorted((row["shard"], row["position"]) for row in rows) == gapless
 
 
 def test_shards_weigh_the_same_although_one_text_is_a_third_of_the_rows(docs, store):

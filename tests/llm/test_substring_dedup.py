@@ -20,7 +20,8 @@ def walk(texts, rule):
         spans = [(end - edge, end) for start, end in pairwise(bounds) if end - start > edge]
         for first, start in enumerate(bounds):
             stops = [stop for stop in range(first + 1, len(bounds)) if is_span(sentences[first:stop])]
-            spans += [(start, bounds[stop]) for stop in stops if stop == stops[0] or not is_span(sentences[first + 1 : stop])]
+            shortest = [stop for stop in stops if stop == stops[0] or not is_span(sentences[first + 1 : stop])]
+            spans += [(start, bounds[stop]) for stop in shortest]
             if start + edge < (bounds[stops[0]] if stops else len(words) + 1):
                 spans.append((start, start + edge))
         covered = set()
@@ -30,14 +31,16 @@ def walk(texts, rule):
         for sentence in map(range, bounds, bounds[1:]):
             if len(covered.intersection(sentence)) < min(len(sentence), edge // 2):
                 covered.difference_update(sentence)
-        results[number] = ([word for place, word in enumerate(words) if place not in covered], len(sentences), len(covered))
+        kept = [word for place, word in enumerate(words) if place not in covered]
+        results[number] = (kept, len(sentences), len(covered))
     return results
 
 
 def test_the_same_sentences_go_as_in_a_walk_over_the_corpus(spark):
     rng = random.Random(6)
     stock = [prose(rng, 1, length) for length in (1, 2, 5, 9, 14, 25, 45)]
-    texts = ["".join(rng.choice(stock) + rng.choice(["  ", " ", "\n"]) for _ in range(rng.randint(0, 14))) for _ in range(80)]
+    spaced = [sentence + gap for sentence in stock for gap in ("  ", " ", "\n")]
+    texts = ["".join(rng.choices(spaced, k=rng.randint(0, 14))) for _ in range(80)]
     found = by_id(remove_repeated_spans(documents(spark, enumerate(texts))), "text", "n_sentences", "words_removed")
     assert {key: (text.split(), *counts) for key, (text, *counts) in found.items()} == walk(texts, SpanRule())
 

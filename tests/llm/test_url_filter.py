@@ -27,7 +27,8 @@ def test_the_longest_fitting_rule_wins_wherever_the_sweep_is_cut(spark, settings
     urls = [place() for _ in range(400)] + [("a.ab", f"/a{number}") for number in range(300)]
     expected = {}
     for number, (host, path) in enumerate(urls):
-        fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [(h, p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [(len(h + p), len(h), h + p, v) for h, p, v in fitting]
         expected[number] = max(fits, default=(0, 0, None, "allow"))[2:]
     judged = judge_urls(pages(spark, enumerate(f"http://{h}{p}?q=/" for h, p in urls)), table(spark, _RULES, rules))
     assert by_id(judged, "rule", "verdict") == expected

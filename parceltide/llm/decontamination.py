@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parceltide.llm.alignment import MATCH, align
 from parceltide.llm.frames import id_and_text, without
-from parceltide.llm.text import LETTERS_AND_DIGITS, find_words, gram_hashes, owners, places, slices
+from parceltide.llm.text import LETTERS_AND_DIGITS, SLICE_BYTES, find_words, gram_hashes, owners, places, slices
 from parceltide.operators.joins import lookup
 
 # Words are counted in this many hashed counters, whatever the size of the vocabulary.
@@ -90,7 +90,9 @@ def _index(items: pa.Table, shares: np.ndarray, rule: LeakRule) -> _SeedIndex:
     return _SeedIndex(items["item_id"].combine_chunks(), words, found.bounds, grams[rare], item[rare])
 
 
-def _passages(words: np.ndarray, bounds: np.ndarray, index: _SeedIndex, maybe_seed: np.ndarray, size: int) -> np.ndarray:
+def _passages(
+    words: np.ndarray, bounds: np.ndarray, index: _SeedIndex, maybe_seed: np.ndarray, size: int
+) -> np.ndarray:
     """Rows of item, text, first word and end: the stretches around seed hits, merged where they overlap."""
     grams, gram_bounds = gram_hashes(words, bounds, size)
     likely = np.flatnonzero(maybe_seed[grams >> (64 - _FILTER_BITS)])
@@ -120,7 +122,7 @@ def _alike(passages: np.ndarray) -> Iterator[np.ndarray]:
 def _leaks(batches: Iterator[pa.RecordBatch], index: _SeedIndex, rule: LeakRule) -> Iterator[pa.RecordBatch]:
     maybe_seed = np.zeros(1 << _FILTER_BITS, bool)
     maybe_seed[index.seeds >> (64 - _FILTER_BITS)] = True
-    for batch in slices(batches, size=1 << 22):
+    for batch in slices(batches, size=2 * SLICE_BYTES):
         found = find_words(batch["text"], LETTERS_AND_DIGITS)
         words = found.hashes()
         for passages in _alike(_passages(words, found.bounds, index, maybe_seed, rule.seed_words)):
@@ -146,7 +148,8 @@ def _blocks(items: DataFrame, block_bytes: int, salt: int = 0) -> Iterator[pa.Ta
     if count > 1 and size > block_bytes:
         parts = math.ceil(1.25 * size / block_bytes)
         for part in range(parts):
-            yield from _blocks(items.where(f"pmod(xxhash64({salt}, item_id, text), {parts}) = {part}"), block_bytes, salt + 1)
+            share = items.where(f"pmod(xxhash64({salt}, item_id, text), {parts}) = {part}")
+            yield from _blocks(share, block_bytes, salt + 1)
     elif count:
         yield items.toArrow()
 
@@ -179,7 +182,7 @@ def contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
     A clean document has a score of 0 and no item. Rows without an id are left out.
     """
     leaks = find_leaks(docs, items, rule).groupBy("doc_id").agg(
-        F.count("*").alias("leaks"), F.min(F.struct((-F.col("score")).alias("loss"), "item_id", "first_word", "last_word")).alias("best")
+        F.count("*").alias("leaks"), F.expr("min(struct(-score AS loss, item_id, first_word, last_word)) AS best")
     )
     return lookup(id_and_text(docs).select("doc_id").dropna(), leaks, ["doc_id"]).selectExpr(
         "doc_id",

@@ -12,6 +12,7 @@ from parceltide.session import durable
 # The most document ids that are sent to every executor: 8 MB of them.
 BROADCAST_IDS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_900_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -21,7 +22,13 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text as an empty one, so no other column can clash."""
+    """Only ``doc_id`` and ``text``, with a null text as an empty one, so no other column can clash.
+
+    Unless the session has a limit of its own, this also limits its Arrow batches to about 2 MB. Ten
+    thousand documents are tens of megabytes, held several times over outside the executor's heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 

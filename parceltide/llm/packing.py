@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from parceltide.llm.cutting_stock import length_classes, plan_patterns
 from parceltide.llm.frames import id_and_text, number_rows
-from parceltide.llm.text import owners, places, slices, to_bounds
+from parceltide.llm.text import SLICE_BYTES, binary_array, owners, places, slices, to_bounds
 from parceltide.llm.tokenizing import ID_TYPE, TextEncoder, WordEncoder
 from parceltide.operators.broadcast import literal_rows
 from parceltide.session import durable
@@ -53,7 +53,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, grain: in
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, size=1 << 22):
+        for batch in slices(batches, size=2 * SLICE_BYTES):
             encoder = encoder or (WordEncoder if vocabulary.by_words else TextEncoder)(definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids, tokens = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1
@@ -62,14 +62,13 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, grain: in
             doc = owners(to_bounds(counts))
             starts = np.minimum(places(counts) * capacity, (tokens - rest % grain)[doc])
             edges = np.append(to_bounds(tokens)[doc] + starts, len(ids))
-            layout = [None, pa.py_buffer(edges * ID_TYPE.itemsize), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc),
                     "start": starts,
                     "length": np.diff(edges),
                     "doc_tokens": tokens[doc],
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(doc), layout).cast(pa.binary()),
+                    "ids": binary_array(ids, edges),
                 }
             )
 
@@ -115,7 +114,8 @@ def _assign(pieces: DataFrame, plan: _Plan) -> DataFrame:
 
     kinds = np.searchsorted(plan.sizes, np.arange(plan.sizes.max(initial=0) + 1)).tolist()
     classed = pieces.join(table(list(enumerate(kinds)), "length", "_class"), "length")
-    ranked = number_rows(classed, "_class", dict(enumerate(plan.demands.tolist())), ["doc_id", "start", "length"], "_rank")
+    demands = dict(enumerate(plan.demands.tolist()))
+    ranked = number_rows(classed, "_class", demands, ["doc_id", "start", "length"], "_rank")
     return (
         ranked.join(table(runs, "_class", "_first", "_end", "_each", "_sequence"), "_class")
         .where("_rank >= _first AND _rank < _end")

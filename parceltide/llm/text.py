@@ -72,11 +72,15 @@ def slice_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if end > start)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches cut by :func:`slice_ranges`."""
     for batch in batches:
         for rows in slice_ranges(batch[column], size):
             yield batch[rows]
+    # Workers are reused, so what Arrow's pool kept here would add to the peak of the next task.
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: pa.Array, kinds: bytes, lower: bool = True) -> Words:

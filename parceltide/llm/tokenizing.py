@@ -1,26 +1,24 @@
 """Token ids of a batch of texts, as little-endian unsigned 32-bit integers, for use inside tasks."""
 
-import re
-from collections.abc import Sequence
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from parceltide.llm.text import BETWEEN_SPACES, buffers, byte_kinds, find_words, to_bounds
+from parceltide.llm.text import BETWEEN_SPACES, binary_array, buffers, byte_kinds, find_words, to_bounds
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 1 << 27
-_ENTRY_OVERHEAD = 150
+_REMEMBERED_BYTES = 1 << 25
 _WORDS_PER_CALL = 512
-# Plain words have only ASCII and Latin-1 letters. In UTF-8 the latter are the byte C3 and one of these.
-_LATIN_TAIL = rb"[\x80-\x96\x98-\xb6\xb8-\xbf]"
+# Plain words have only ASCII and Latin-1 letters. In UTF-8 the latter are the byte C3 and a tail.
+_PLAIN_LETTERS = [letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha()]
+_LATIN_TAIL = r"[\x80-\x96\x98-\xb6\xb8-\xbf]"
+_PLAIN_WORD = rf"^(?:[A-Za-z]|\xc3{_LATIN_TAIL})+$"
 _LETTER, _LETTER_TAIL, _MARK = 1, 2, 3
-_KINDS = np.frombuffer(byte_kinds(rb"[A-Za-z]", _LATIN_TAIL, rb"[.,]"), np.uint8)
-_PLAIN_WORD = re.compile(rb"(?:[A-Za-z]++|\xc3" + _LATIN_TAIL + rb")+")
-_PLAIN_LETTERS = list(filter(_PLAIN_WORD.fullmatch, (chr(code).encode() for code in range(256))))
+_KINDS = np.frombuffer(byte_kinds(rb"[A-Za-z]", _LATIN_TAIL.encode(), rb"[.,]"), np.uint8)
 # Byte-level vocabularies spell each byte as one character: as itself if it prints, else as one from U+0100 on.
 _UNPRINTED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = np.arange(256, dtype="<u2")
@@ -50,11 +48,11 @@ class _PlainWords:
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
 
-    def encode(self, words: Sequence[bytes]) -> list[bytes]:
-        lowered = np.frombuffer(b" ".join(words).decode().lower().encode(), np.uint8)
+    def encode(self, words: list[str]) -> pa.Array:
+        lowered = np.frombuffer(" ".join(words).lower().encode(), np.uint8)
         spelled = _BYTE_SPELLING[lowered].tobytes().decode("utf-16-le")
         ids = np.array(self.bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, ID_TYPE)
-        return _split_ids(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
+        return binary_array(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
 
 
 class WordEncoder(TextEncoder):
@@ -66,40 +64,35 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
         word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         shortcut = word_end and _PlainWords(self.tokenizer, word_end).encode
-        probe = [*_PLAIN_LETTERS, b"".join(_PLAIN_LETTERS)]
+        probe = [*_PLAIN_LETTERS, "".join(_PLAIN_LETTERS)]
         self._encode_plain = shortcut if shortcut and shortcut(probe) == self._encode_any(probe) else self._encode_any
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         units, bounds = _units(texts)
         coded = units.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self.known_bytes > _REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        self._learn([word for word in distinct if word not in self.known])
-        data, offsets = buffers(pa.array([self.known[word] for word in distinct], pa.large_binary()).take(coded.indices))
+        if self.known.nbytes > _REMEMBERED_BYTES:
+            self.known = self.known[:0]
+        familiar = self.known.filter(pc.is_in(self.known["word"], coded.dictionary))
+        learned = self._learn(coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, familiar["word"]))))
+        self.known, needed = (pa.concat_batches([earlier, *learned]) for earlier in (self.known, familiar))
+        data, offsets = buffers(needed["ids"].take(pc.index_in(coded.dictionary, needed["word"])).take(coded.indices))
         return data.view(ID_TYPE), offsets[bounds] // ID_TYPE.itemsize
 
-    def _learn(self, new: list[bytes]) -> None:
-        for choose, encode in ((filter, self._encode_plain), (filterfalse, self._encode_any)):
-            for words in batched(choose(_PLAIN_WORD.fullmatch, new), _WORDS_PER_CALL):
-                ids = encode(words)
-                self.known.update(zip(words, ids, strict=True))
-                self.known_bytes += sum(map(len, chain(words, ids))) + _ENTRY_OVERHEAD * len(words)
+    def _learn(self, new: pa.Array) -> list[pa.RecordBatch]:
+        is_plain, learned = pc.match_substring_regex(new, _PLAIN_WORD), []
+        for chosen, encode in ((is_plain, self._encode_plain), (pc.invert(is_plain), self._encode_any)):
+            for batch in pa.table({"word": new.filter(chosen)}).to_batches(_WORDS_PER_CALL):
+                texts = b" ".join(batch["word"].to_numpy(zero_copy_only=False)).decode(errors="replace").split(" ")
+                learned.append(batch.append_column("ids", encode(texts)))
+        return learned
 
-    def _encode_any(self, words: Sequence[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        return _split_ids(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
-
-
-def _split_ids(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    content = ids.tobytes()
-    return [content[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
+    def _encode_any(self, words: list[str]) -> pa.Array:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return binary_array(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
 
 
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -110,6 +103,5 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after = marked[(before == _LETTER) | ((before == _LETTER_TAIL) & (lead == 0xC3))] + 1
     edges = to_bounds(words.ends - words.starts)
     offsets = np.insert(edges, after, edges[after] - 1)
-    content = words.data.tobytes().translate(None, b" \t\n\v\f\r")
-    units = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-    return units, np.searchsorted(offsets, edges[words.bounds])
+    content = np.frombuffer(words.data.tobytes().translate(None, b" \t\n\v\f\r"), np.uint8)
+    return binary_array(content, offsets), np.searchsorted(offsets, edges[words.bounds])

@@ -36,14 +36,20 @@ class LeakRule:
     frequencies in the corpus, less often than ``max_chance`` per word. The rarer two thirds of an
     item's runs are seeds in any case. An alignment's score is 1 for a whole copy, and 0.5 for half
     of one or with a third of the words replaced. It is a leak from ``min_score``, or when it is worth
-    ``enough_words`` copied words, which catches excerpts of long items.
+    ``enough_words`` copied words, which catches excerpts of long items. Fewer than ``min_words`` are a
+    leak only if they are the whole item.
     """
 
     seed_words: int = 3
     max_chance: float = 1e-7
     min_score: float = 0.45
+    min_words: int = 6
     enough_words: int = 25
 
+    def words_needed(self, item_words: int) -> float:
+        """How many copied words an alignment with an item of that length must be worth."""
+        return min(max(self.min_score * item_words, self.min_words), item_words, self.enough_words)
+
 
 class _SeedIndex(NamedTuple):
     """A block of items, and their seeds sorted by hash."""
@@ -130,7 +136,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: _SeedIndex, rule: LeakRule)
             wanted = index.words[index.bounds[item[0]] : index.bounds[item[0] + 1]]
             cells = first[:, None] + np.arange((end - first).max())
             scores, starts, stops = align(wanted, np.where(cells < end[:, None], words.take(cells, mode="clip"), 0))
-            leaked = scores >= MATCH * min(rule.min_score * len(wanted), rule.enough_words)
+            leaked = scores >= MATCH * rule.words_needed(len(wanted))
             if leaked.any():
                 columns = {
                     "doc_id": batch["doc_id"].take(text),

@@ -74,6 +74,12 @@ def test_an_item_is_found_at_the_end_of_a_long_text_and_in_most_of_the_corpus(sp
     assert [item_id for item_id, _, _ in found.values()] == [1] * 300
 
 
+def test_a_short_item_must_be_copied_whole(spark):
+    docs = documents(spark, [(1, "So: what is the capital of Peru?"), (2, "Tell me what is the capital of that firm.")])
+    items = table(spark, "item_id long, text string", [(9, "What is the capital of Peru")])
+    assert by_id(find_leaks(docs, items), "item_id") == {1: 9}
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     docs = documents(spark, [(1, _ITEMS[0]), (1, _ITEMS[0]), (2, "Clean."), (3, None), (None, "No id.")])
     kept = drop_contaminated(docs, benchmark(spark))

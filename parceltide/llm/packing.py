@@ -115,7 +115,7 @@ def _assign(pieces: DataFrame, plan: _Plan) -> DataFrame:
     kinds = np.searchsorted(plan.sizes, np.arange(plan.sizes.max(initial=0) + 1)).tolist()
     classed = pieces.join(table(list(enumerate(kinds)), "length", "_class"), "length")
     demands = dict(enumerate(plan.demands.tolist()))
-    ranked = number_rows(classed, "_class", demands, ["doc_id", "start", "length"], "_rank")
+    ranked = number_rows(classed, "_class", demands, pieces.columns, "_rank")
     return (
         ranked.join(table(runs, "_class", "_first", "_end", "_each", "_sequence"), "_class")
         .where("_rank >= _first AND _rank < _end")
@@ -151,7 +151,7 @@ def pack_documents(
     histogram = np.zeros(capacity + 1, np.int64)
     histogram[lengths.to_numpy()] = counts.to_numpy()
     grain, plan = _coarsest_plan(histogram, max_padding)
-    in_sequence = Window.partitionBy("sequence_id").orderBy("doc_id", "start", "length")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(*pieces.columns)
     filled = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return _assign(pieces if grain == capacity else cut(grain), plan).withColumn("offset", filled - F.col("length"))
 

@@ -14,6 +14,8 @@ _MARKUP = re.compile(
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)>?)""",
     re.DOTALL | re.IGNORECASE,
 )
+# Beyond Unicode, and possibly beyond what Python will read as a number.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""(?i)\shidden(?:=|\s*/?$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
@@ -103,14 +105,14 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._muted:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._after_break = self._after_break and text.isspace()
             self._linked += len(text) if self._in_link else 0
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if tag in ("hr", "body"):
+        if tag in ("html", "body", "hr"):
             self._end_block()
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or "-" in tag:
             self._end_block()
             if not closing:
                 self._start(tag, attributes)

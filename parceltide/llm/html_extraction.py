@@ -84,7 +84,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(
         "cast(page_id AS long)",
         "cast(url AS string)",
-        "coalesce(cast(html AS string), '') AS html",
+        "coalesce(make_valid_utf8(cast(html AS string)), '') AS html",
         "nullif(lower(regexp_extract(url, '://([^/?#]*)', 1)), '') AS host",
     )
 
@@ -136,7 +136,7 @@ def _article(page: Page, slots: list[Block], weights: dict[Element, float]) -> E
     """
     children = defaultdict(list)
     for element in page.elements:
-        if element.tag in _CONTAINERS:
+        if element.tag in _CONTAINERS or "-" in element.tag:
             children[element.parent].append(element)
     declared = _subtree_sums(page, ((one, weights[one]) for one in page.elements if one.tag in ("article", "main")))
     titles = _subtree_sums(page, ((block.element, 1) for block in slots if block.element.tag == "h1"))

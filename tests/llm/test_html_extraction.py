@@ -76,10 +76,11 @@ def test_copies_odd_rows_and_hosts_without_a_template(spark):
         ("<article><h1>T</h1><p><a href=x>link</a></p><ul><li>a<li>b</ul><p hidden>c</article>", "T\n\nlink\n\na\n\nb"),
         ("<form><div><h1>Title</h1><p>All is in one form.</div></form>", "Title\n\nAll is in one form."),
         ("Plain<br>text<br> <br>in parts", "Plain text\n\nin parts"),
+        ("<html class=nav><my-app class=menu><h1>T</h1><p>a&#" + "9" * 5000, "T\n\na\ufffd"),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
         ("<p>" + "word " * 200_000, ("word " * 200_000).strip()),
     ],
-    ids=["references", "broken", "inline furniture", "lists", "wrapper", "line breaks", "deep", "long"],
+    ids=["references", "broken", "inline furniture", "lists", "wrapper", "line breaks", "odd roots", "deep", "long"],
 )
 def test_markup(html, text):
     assert main_text(html, {}) == text

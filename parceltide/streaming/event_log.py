@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parceltide.domain import TOPICS
 from parceltide.functions.expressions import filled
-from parceltide.functions.times import HOUR, floor_moment, moved
+from parceltide.functions.times import HOUR, floor_moment, instant, moved
 from parceltide.operators.broadcast import PUSHED_VALUES, any_of, earliest, literal_rows
 from parceltide.operators.events import of_topic, row_time, time_column, union_all
 from parceltide.operators.joins import lookup
@@ -73,11 +73,13 @@ class EventLog:
         self.table.append(judged, batch_id, marks, self.table.state())
 
     def readmit_late(self) -> int:
-        """Admit copies of the rows dropped as late since the last such write, and return this one's id."""
+        """Let the rows dropped as late since the last such write arrive again, admitted. Return this write's id."""
         latest, earlier = self.table.latest().write_id, self.readmissions()
         if latest not in earlier:
             late = self.table.history(first=earlier[-1] if earlier else None).where("drop_reason = 'late'")
-            copies = late.withColumns({"drop_reason": F.expr("string(NULL)"), "readmitted": F.lit(True)})
+            now = instant(self.table.marks().get("time"))
+            changed = {self.arrival: now, "drop_reason": F.expr("string(NULL)"), "readmitted": F.lit(True)}
+            copies = late.withColumns(changed)
             self.table.append(copies.drop("write_id"), latest + 1, state={"readmissions": [*earlier, latest + 1]})
         return self.readmissions()[-1]
 

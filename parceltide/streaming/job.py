@@ -123,7 +123,8 @@ def play(replay: Replay, streams: Mapping[StreamingJob, DataFrame]) -> None:
     """Run jobs through a replay, one batch per release. A job that reads another's output must come after it."""
     with kept_running(streams) as queries:
         for _ in replay.releases():
-            catch_up(*queries)
+            # Backwards, so that a reader works on the last release while its writer is at this one.
+            catch_up(*reversed(queries))
 
 
 @contextmanager

@@ -5,6 +5,7 @@ vectors of its neighbours over the whole corpus, so words that keep the same com
 way. A document is the mean of its words' vectors, and a small network turns that into a probability.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -50,22 +51,20 @@ def _context_sums(batches: Iterator[pa.RecordBatch], index_places: np.ndarray) -
     yield pa.record_batch({"row": seen} | {f"d{place}": column for place, column in enumerate(sums[seen].T)})
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The context and index vector of each row, side by side. Sums are integers, so partitioning cannot change them."""
     index_places = _index_places()
     names = [f"d{place}" for place in range(_DIMENSIONS)]
     schema = ", ".join(f"{name} long" for name in ["row", *names])
     partial = id_and_text(docs).select("text").mapInArrow(lambda rows: _context_sums(rows, index_places), schema)
-    rows, *sums = (column.to_numpy() for column in partial.groupBy("row").sum(*names).toArrow().columns)
-    context, index = np.zeros((2, _ROWS, _DIMENSIONS))
-    context[rows] = np.column_stack(sums)
+    sums = partial.groupBy("row").agg(*(F.sum(name).cast("float").alias(name) for name in names)).toArrow()
+    vectors = np.zeros((_ROWS, 2, _DIMENSIONS), np.float32)
+    for place, name in enumerate(names):
+        vectors[sums["row"].to_numpy(), 0, place] = sums[name].to_numpy()
     for sign, dimensions in zip(_SIGNS, index_places):
-        index[np.arange(_ROWS), dimensions] += sign
-    return np.hstack([_unit(context), _unit(index)]).astype(np.float32)
+        vectors[np.arange(_ROWS), 1, dimensions] += sign
+    vectors /= np.sqrt(np.maximum(np.einsum("rkd,rkd->rk", vectors, vectors), 1))[:, :, None]
+    return vectors.reshape(_ROWS, -1)
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -135,11 +134,19 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 40
         .select(F.xxhash64("doc_id").alias("draw"), "quality", pooled("text").alias("features"))
         .groupBy("draw", "quality")
         .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("draw")
     )
-    quality = examples["quality"].to_numpy()
-    if len(np.unique(quality)) < 2:
-        return QualityModel(vectors, None, float(quality.min(initial=1)))
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(quality), -1)
-    return QualityModel(vectors, fit_network(features, quality, _EMPHASIS), float(quality.mean()))
+    fitted = examples.groupBy().applyInArrow(_fit, "network binary, constant double").collect()
+    if not fitted:
+        return QualityModel(vectors, None, 1.0)
+    network, constant = fitted[0]
+    return QualityModel(vectors, network and Network(*pickle.loads(network)), constant)
+
+
+def _fit(examples: pa.Table) -> pa.Table:
+    """Train on the bounded sample in one task, so that only the weights come back."""
+    examples = examples.sort_by("draw")
+    quality, network = examples["quality"].to_numpy(), None
+    if quality.min() < quality.max():
+        features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(quality), -1)
+        network = pickle.dumps(tuple(fit_network(features, quality, _EMPHASIS)))
+    return pa.table({"network": pa.array([network], pa.binary()), "constant": [quality.mean()]})

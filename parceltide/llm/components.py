@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parceltide.llm.frames import settled
 from parceltide.operators.joins import lookup
-from parceltide.session import durable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     many edges never gathers them in one task.
     """
     edges = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = durable(edges.distinct())
+    edges = settled(edges.distinct())
     while not _are_stars(edges):
-        edges = durable(_small_stars(_large_stars(edges)))
+        edges = settled(_small_stars(_large_stars(edges)))
     return edges
 
 

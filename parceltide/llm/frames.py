@@ -13,6 +13,7 @@ from parceltide.session import durable
 BROADCAST_IDS = 1_000_000
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_900_000
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -32,8 +33,21 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` on shared storage, and have Spark free the shuffles behind them at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_CLEANUP_SETTING)
+    settings.set(_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame takes this setting when it is made.
+        rows = rows.select("*")
+    finally:
+        settings.set(_CLEANUP_SETTING, before)
+    return durable(rows)
+
+
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = durable(ids.select(F.col("doc_id").alias("listed_id")))
+    ids = settled(ids.select(F.col("doc_id").alias("listed_id")))
     listed = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     return docs.join(listed, docs["doc_id"] == ids["listed_id"], how)
 
@@ -53,7 +67,7 @@ def one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only the rows of ids that occur more than once are shuffled to choose among them.
     """
-    changed = durable(verdicts.where("NOT kept OR n_rows > 1"))
+    changed = settled(verdicts.where("NOT kept OR n_rows > 1"))
     untouched, repeated = without(docs, changed), changed.where("kept")
     return untouched if repeated.isEmpty() else untouched.union(only(docs, repeated).dropDuplicates(["doc_id"]))
 

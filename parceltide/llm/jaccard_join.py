@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.llm.components import connected_components
-from parceltide.llm.frames import id_and_text, one_row_each, only
+from parceltide.llm.frames import id_and_text, one_row_each, only, settled
 from parceltide.llm.shingles import drop_loners, islands, shingle_sets
 from parceltide.operators.joins import lookup
-from parceltide.session import durable
 
 _MAX_PIVOTS = 32
 _REGION_SHINGLES = 2_000_000
@@ -54,22 +53,22 @@ def jaccard_groups(
     if not (words >= 1 and 0 < percent <= 100 and region_sets >= 2):
         raise ValueError("Shingles need a word, regions two sets, and the percentage must be from 1 to 100.")
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
-    members = durable(
+    members = settled(
         shingle_sets(docs, words, share=0)
         .groupBy("doc_id")
         .agg(F.max(F.struct("size", "digest")).alias("set"), F.count("*").alias("n_rows"))
         .select("doc_id", "set.*", "n_rows")
     )
-    distinct = durable(
+    distinct = settled(
         members.where("size > 0")
         .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    crowd = durable(drop_loners(distinct, docs, words, percent))
+    crowd = settled(drop_loners(distinct, docs, words, percent))
     sets = _sets_of(crowd, docs, members, words)
     around_hubs = _around_hubs(islands(sets, percent).join(crowd, "doc_id"), sets, percent, count_links)
     in_cores = around_hubs.where("in_core").selectExpr("doc_id", "hub AS partner", "core_copies - copies AS links")
-    found = durable(in_cores.union(join_regions(_first_regions(around_hubs), sets, percent, region_sets)))
+    found = settled(in_cores.union(join_regions(_first_regions(around_hubs), sets, percent, region_sets)))
     roots = connected_components(found.select("doc_id", "partner")).withColumnRenamed("node", "doc_id")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     groups = (
@@ -100,7 +99,7 @@ def _sets_of(crowd: DataFrame, docs: DataFrame, members: DataFrame, words: int)
     sets = shingle_sets(only(docs, crowd), words)
     if not members.where("n_rows > 1").isEmpty():
         sets = sets.dropDuplicates(["doc_id", "digest"]).join(crowd, ["doc_id", "digest"], "left_semi")
-    return durable(sets.drop("digest"))
+    return settled(sets.drop("digest"))
 
 
 def _around_hubs(members: DataFrame, sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
@@ -109,8 +108,8 @@ def _around_hubs(members: DataFrame, sets: DataFrame, percent: int, count_links:
     Within the radius of a link, members are connected through the hub. Within half of it they are
     all linked to each other, which gives their number of links as well.
     """
-    members = durable(members.selectExpr("cast(island AS string) AS region", "doc_id", "size", "copies", "centrality"))
-    hubs = durable(
+    members = settled(members.selectExpr("cast(island AS string) AS region", "doc_id", "size", "copies", "centrality"))
+    hubs = settled(
         members.groupBy("region").agg(
             F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("cell"),
             F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts"),
@@ -118,7 +117,7 @@ def _around_hubs(members: DataFrame, sets: DataFrame, percent: int, count_links:
     )
     parts, radius = 2 if count_links else 1, 1 - percent / 100
     salted = lookup(members, hubs.drop("cell"), ["region"], "inner")
-    placed = durable(
+    placed = settled(
         _distances(salted, hubs.withColumn("doc_id", F.col("cell")), sets).selectExpr(
             *members.columns,
             "cell AS hub",
@@ -127,7 +126,7 @@ def _around_hubs(members: DataFrame, sets: DataFrame, percent: int, count_links:
         )
     )
     cores = placed.where("in_core").groupBy("region").agg(F.sum("copies").alias("core_copies"))
-    return lookup(placed, cores, ["region"])
+    return settled(lookup(placed, cores, ["region"]))
 
 
 def _first_regions(around_hubs: DataFrame) -> DataFrame:
@@ -149,12 +148,12 @@ def join_regions(regions: DataFrame, sets: DataFrame, percent: int, region_sets:
     while True:
         most = region_sets * (_OVERSIZE if small else 1)
         fits = f"members <= 2 OR (members <= {most} AND weight <= {_REGION_SHINGLES})"
-        regions = durable(_with_census(regions))
+        regions = settled(_with_census(regions))
         small.append(regions.where(fits))
         large = regions.where(f"NOT ({fits})")
         if large.isEmpty():
             break
-        regions = durable(_split(large, sets, 1 - percent / 100, region_sets))
+        regions = settled(_split(large, sets, 1 - percent / 100, region_sets))
     leaves = _with_shingles(reduce(DataFrame.union, small).select("region", "side", "doc_id", "copies"), sets)
     return leaves.groupBy("region").applyInArrow(
         lambda region: _join_region(region, percent), "doc_id long, partner long, links long"

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.llm.components import connected_components
+from parceltide.llm.frames import settled
 from parceltide.llm.text import BETWEEN_SPACES, find_words, gram_hashes, list_array, slices, to_bounds
 from parceltide.operators.joins import lookup
-from parceltide.session import durable
 
 # The search for loners reads this many times the share of shingles that a loner must have to itself.
 _LONER_MARGIN = 1.6
@@ -85,7 +85,7 @@ def islands(sets: DataFrame, percent: int) -> DataFrame:
     )
     head = F.greatest(F.size("shared") - _least_overlap(percent) + 1, F.lit(0)).cast("int")
     centrality = F.expr("aggregate(shared, 0D, (total, one) -> total + 1 - 1 / one.count) / size AS centrality")
-    described = durable(ordered.select("doc_id", centrality, F.slice("shared.shingle", 1, head).alias("head")))
+    described = settled(ordered.select("doc_id", centrality, F.slice("shared.shingle", 1, head).alias("head")))
     heads = described.select("doc_id", F.explode("head").alias("shingle"))
     first_holders = heads.groupBy("shingle").agg(F.min("doc_id").alias("first_holder"))
     joined = connected_components(lookup(heads, first_holders, ["shingle"], "inner").select("doc_id", "first_holder"))

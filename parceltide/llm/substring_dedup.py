@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parceltide.llm.frames import id_and_text
+from parceltide.llm.frames import id_and_text, settled
 from parceltide.llm.text import BETWEEN_SPACES, Words, byte_kinds, find_words, owners, range_hashes, slices, to_bounds
 from parceltide.operators.joins import lookup
 
@@ -163,4 +163,4 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     repeats = lookup(spans, holders.where("times > 1").drop("times"), ["high", "low"]).where("again OR doc_id > owner")
     cuts = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("first", "stop")).alias("spans"))
     schema = "doc_id long, text string, n_sentences long, words_removed long"
-    return lookup(docs, cuts, ["doc_id"]).mapInArrow(lambda batches: _cut(batches, rule), schema)
+    return lookup(docs, settled(cuts), ["doc_id"]).mapInArrow(lambda batches: _cut(batches, rule), schema)

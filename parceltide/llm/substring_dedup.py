@@ -10,13 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.llm.frames import id_and_text, settled
-from parceltide.llm.text import BETWEEN_SPACES, Words, byte_kinds, find_words, owners, range_hashes, slices, to_bounds
+from parceltide.llm.text import (
+    BETWEEN_SPACES,
+    Words,
+    byte_kinds,
+    find_words,
+    gram_hashes,
+    owners,
+    places,
+    range_hashes,
+    slices,
+    to_bounds,
+)
 from parceltide.operators.joins import lookup
 
 _STOP, _CLOSER = 1, 2
 _MARKS = np.frombuffer(byte_kinds(rb"[.!?]", rb"[\"')\]]"), np.uint8)
 # Stops of scripts that put no space after them. Each is three bytes of UTF-8.
 _WIDE_STOPS = [stop.encode() for stop in "。！？"]
+# A run's place rides in the low bits of its hash, so that a minimum also says where it lies.
+_PLACE_BITS = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
@@ -28,7 +41,8 @@ class SpanRule:
 
     A passage that was pasted into the middle of a sentence may hold no whole span. So the first
     ``edge_words`` words from each sentence on are a span as well, and so are the last of a longer
-    sentence. Every passage of twice that many words with a sentence end in it then holds one.
+    sentence. A run-on sentence has more spans of that length, at places that its own words choose.
+    Every passage of twice ``edge_words`` then holds a span, with or without a sentence end in it.
     """
 
     sentences: int = 3
@@ -75,8 +89,24 @@ def _span_bounds(sentence_bounds: np.ndarray, text_bounds: np.ndarray, rule: Spa
     heads, tails = starts[starts + rule.edge_words < span_end], ends[ends - starts > rule.edge_words]
     first = np.concatenate([starts[forward], starts[first[backward]], heads, tails - rule.edge_words])
     stop = np.concatenate([span_end[forward], ends[backward], heads + rule.edge_words, tails])
-    order = np.argsort(first, kind="stable")
-    return first[order], stop[order]
+    return first, stop
+
+
+def _run_on_starts(word_hashes: np.ndarray, sentence_bounds: np.ndarray, edge: int) -> np.ndarray:
+    """Where the spans inside long sentences start, by winnowing (Schleimer et al., 2003).
+
+    Every stretch of ``2 * edge`` words of a sentence gives its run of ``edge`` words with the least
+    hash. That choice depends on the stretch alone, so all its copies make the same one.
+    """
+    lengths = np.diff(sentence_bounds)
+    long = lengths >= 2 * edge
+    runs, bounds = gram_hashes(word_hashes[np.repeat(long, lengths)], to_bounds(lengths[long]), edge)
+    place = places(np.diff(bounds))
+    first = sentence_bounds[:-1][long][owners(bounds)] + place
+    least = (runs & ~_PLACE_BITS) | first.view(np.uint64)
+    for _ in range(edge):
+        least = np.minimum(least[:-1], least[1:])
+    return np.unique(least[place[edge:] >= edge] & _PLACE_BITS).view(np.int64)
 
 
 def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -85,8 +115,11 @@ def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, sentence_bounds, text_bounds = _sentences(batch["text"])
-            first, stop = _span_bounds(sentence_bounds, text_bounds, rule)
-            text, word_hashes = np.searchsorted(words.bounds, first, "right") - 1, words.hashes()
+            word_hashes = words.hashes()
+            inner = _run_on_starts(word_hashes, sentence_bounds, rule.edge_words)
+            ranges = np.hstack([_span_bounds(sentence_bounds, text_bounds, rule), (inner, inner + rule.edge_words)])
+            first, stop = ranges[:, np.argsort(ranges[0], kind="stable")]
+            text = np.searchsorted(words.bounds, first, "right") - 1
             high, low = (range_hashes(word_hashes, first, stop, seed) for seed in (1, 2))
             _, earliest, group = np.unique(high + text.view(np.uint64), return_index=True, return_inverse=True)
             yield pa.record_batch(

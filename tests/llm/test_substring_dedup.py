@@ -5,7 +5,7 @@ import re
 from itertools import accumulate, pairwise
 
 from parceltide.llm.substring_dedup import SpanRule, remove_repeated_spans
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records, words
 
 
 def walk(texts, rule):
@@ -16,22 +16,22 @@ def walk(texts, rule):
     seen, results, edge = {}, {}, rule.edge_words
     for number, text in enumerate(texts):
         sentences = [part.split() for part in re.split(r"\n|(?<=[.!?]) ", text) if part.split()]
-        bounds, words = [0, *accumulate(map(len, sentences))], text.split()
+        bounds, tokens = [0, *accumulate(map(len, sentences))], text.split()
         spans = [(end - edge, end) for start, end in pairwise(bounds) if end - start > edge]
         for first, start in enumerate(bounds):
             stops = [stop for stop in range(first + 1, len(bounds)) if is_span(sentences[first:stop])]
             shortest = [stop for stop in stops if stop == stops[0] or not is_span(sentences[first + 1 : stop])]
             spans += [(start, bounds[stop]) for stop in shortest]
-            if start + edge < (bounds[stops[0]] if stops else len(words) + 1):
+            if start + edge < (bounds[stops[0]] if stops else len(tokens) + 1):
                 spans.append((start, start + edge))
         covered = set()
         for start, end in sorted(spans):
-            if seen.setdefault(tuple(words[start:end]), (number, start)) != (number, start):
+            if seen.setdefault(tuple(tokens[start:end]), (number, start)) != (number, start):
                 covered.update(range(start, end))
         for sentence in map(range, bounds, bounds[1:]):
             if len(covered.intersection(sentence)) < min(len(sentence), edge // 2):
                 covered.difference_update(sentence)
-        kept = [word for place, word in enumerate(words) if place not in covered]
+        kept = [word for place, word in enumerate(tokens) if place not in covered]
         results[number] = (kept, len(sentences), len(covered))
     return results
 
@@ -62,6 +62,27 @@ def test_fifty_words_are_caught_wherever_they_are_pasted_and_no_other_word_goes(
     assert all(text.count("own") == 2 and (gone >= 25) == number % 2 for number, (text, gone) in found.items())
 
 
+def test_a_passage_without_a_stop_is_caught_inside_run_on_sentences(spark):
+    rng, texts = random.Random(10), []
+    for length in [50] * 40 + [51, 80, 3000]:
+        passage = words(rng, length)
+        for _ in range(2):
+            before, after = ([f"own{len(texts)}{side}{n}" for n in range(rng.randint(1, 90))] for side in "ab")
+            texts.append(" ".join([*before, *passage, *after]))
+    found = by_id(remove_repeated_spans(documents(spark, enumerate(texts))), "text", "words_removed")
+    for number, (text, gone) in found.items():
+        assert text.count("own") == texts[number].count("own")
+        if number % 2:
+            assert gone >= 25 and len(text.split()) - text.count("own") <= 50
+        else:
+            assert text == texts[number]
+
+
+def test_one_word_many_times_over_is_a_repeat(spark):
+    found = by_id(remove_repeated_spans(documents(spark, [(1, "Start " + "again " * 5000 + "end")])), "text")
+    assert found[1].startswith("Start again") and found[1].endswith("end") and len(found[1].split()) < 50
+
+
 def test_sentences_end_at_quoted_and_wide_stops(spark):
     shared = '他来了。她走了！"Who knows?" '
     docs = documents(spark, [(1, f"第一。{shared}x"), (2, f"第二。{shared}y")])

@@ -1,19 +1,17 @@
 """Stored tables played back as a stream, in the order in which their rows arrived."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parceltide.functions.expressions import content_digest, named, quoted
 from parceltide.functions.times import MINUTE, floor_to, to_micros, utc
-from parceltide.operators.broadcast import broadcast_if_small
 from parceltide.operators.events import stack_tables
-from parceltide.session import durable
 from parceltide.sources.datasets import StaleOutput
 from parceltide.sources.files import Folder
 from parceltide.sources.streams import batch_bytes, file_stream
@@ -79,14 +77,13 @@ class Replay:
         self._tick = F.unix_micros(floor_to(arrival, slicing.tick))
         ticked = log.withColumn("_tick", F.coalesce(self._tick, untimed))
         sizes = ticked.groupBy("_tick").agg(*named(size=f"sum({_row_bytes(log)})", digest=content_digest(log.columns)))
-        ticks = _plan_releases(durable(sizes), slicing, self.max_bytes)
+        ticks = _plan_releases(sizes, log.select(F.min(self._tick)).scalar(), slicing, self.max_bytes)
         planned = sorted(ticks.groupBy("release").sum("size", "digest").collect())
         state = {"releases": [row[:2] for row in planned], "digest": sum(int(row[2]) for row in planned)}
-        self._ticks = ticks.select("_tick", "release")
+        self.plan = [Release(*release) for release in (staging.state() or state)["releases"]]
         staged = staging.committed(0) or staging.append(self._placed(ticked), 0, state=state)
         if staged.state["digest"] != state["digest"]:
             raise StaleOutput(f"{self.folder.path} replays other rows than these. Use a new folder.")
-        self.plan = [Release(*release) for release in staged.state["releases"]]
         self._staged = f"staged/{staged.folder}"
         self._schema = StructType([column for column in staged.schema if column.name != "release"])
         self.folder.create("inbox")
@@ -114,10 +111,11 @@ class Replay:
 
     def with_release(self, rows: DataFrame) -> DataFrame:
         """Those of the replayed rows that have an arrival time, with the first tick of their ``release``."""
-        return self._placed(rows.withColumn("_tick", self._tick))
+        return self._placed(rows.withColumn("_tick", self._tick).where("_tick IS NOT NULL"))
 
     def _placed(self, ticked: DataFrame) -> DataFrame:
-        return ticked.join(broadcast_if_small(self._ticks), "_tick").drop("_tick")
+        starts = [release.first_tick for release in self.plan] or [_FIRST_TICK]
+        return ticked.selectExpr("* EXCEPT (_tick)", f"{_last_reached(starts)} AS release")
 
     def _inbox(self) -> DataFrame:
         return file_stream(self.spark, f"{self.folder.path}/inbox", self._schema, max_bytes=None)
@@ -128,9 +126,16 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join([f"{8 * len(rows.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)])
 
 
-def _plan_releases(ticks: DataFrame, slicing: Slicing, max_bytes: int) -> DataFrame:
+def _last_reached(starts: Sequence[int]) -> str:
+    """SQL for the last of the sorted ``starts`` that is not after ``_tick``, by bisection."""
+    if len(starts) == 1:
+        return f"{starts[0]}L"
+    half = len(starts) // 2
+    return f"IF(_tick < {starts[half]}L, {_last_reached(starts[:half])}, {_last_reached(starts[half:])})"
+
+
+def _plan_releases(ticks: DataFrame, first_timed: Column, slicing: Slicing, max_bytes: int) -> DataFrame:
     """Add to each tick its ``release``, named by the first tick in it."""
-    first_timed = ticks.where(f"_tick >= {_FIRST_TICK + _UNTIMED_TICKS}L").selectExpr("min(_tick)").scalar()
     span = f"_at - pmod(_at - {_FIRST_SPAN}L, {to_micros(slicing.span)}L)"
     stretch = ", ".join([f"PARTITION BY {span}", *(f"_at >= {to_micros(cut)}L" for cut in slicing.cuts)])
     return (

@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, edited copies included.
 
 The rare word n-grams of the items are seeds. Every n-gram of every document is joined to them,
-and the passage around each hit is aligned with its item. Items are broadcast in blocks of a
-checked size, so the documents are never shuffled.
+and the passage around each hit is aligned with its item. Items of a checked size are broadcast,
+so the documents are not shuffled. A larger benchmark meets them in a shuffle join on the seed.
 """
 
 import math
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parceltide.llm.alignment import MATCH, align
@@ -25,6 +25,9 @@ from parceltide.operators.joins import lookup
 _COUNTERS = 1 << 16
 _FILTER_BITS = 22
 _ALIGNED_CELLS = 1 << 18
+# A document with more candidate items than this is aligned with them in several lots.
+_ITEMS_PER_LOT = 256
+_ITEM_BYTES = "coalesce(sum(octet_length(text) + 8), 0)"
 _MATCHES = "doc_id long, item_id long, score double, first_word long, last_word long"
 
 
@@ -101,7 +104,7 @@ def _passages(
 ) -> np.ndarray:
     """Rows of item, text, first word and end: the stretches around seed hits, merged where they overlap."""
     grams, gram_bounds = gram_hashes(words, bounds, size)
-    likely = np.flatnonzero(maybe_seed[grams >> (64 - _FILTER_BITS)])
+    likely = np.flatnonzero(maybe_seed[grams & (len(maybe_seed) - 1)])
     low, high = (np.searchsorted(index.seeds, grams[likely], side) for side in ("left", "right"))
     gram, item = np.repeat(likely, high - low), index.seed_items[np.repeat(low, high - low) + places(high - low)]
     order = np.lexsort((gram, item))
@@ -126,8 +129,8 @@ def _alike(passages: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], index: _SeedIndex, rule: LeakRule) -> Iterator[pa.RecordBatch]:
-    maybe_seed = np.zeros(1 << _FILTER_BITS, bool)
-    maybe_seed[index.seeds >> (64 - _FILTER_BITS)] = True
+    maybe_seed = np.zeros(1 << min(len(index.seeds).bit_length() + 8, _FILTER_BITS), bool)
+    maybe_seed[index.seeds & (len(maybe_seed) - 1)] = True
     for batch in slices(batches, size=2 * SLICE_BYTES):
         found = find_words(batch["text"], LETTERS_AND_DIGITS)
         words = found.hashes()
@@ -150,7 +153,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: _SeedIndex, rule: LeakRule)
 
 def _blocks(items: DataFrame, block_bytes: int, salt: int = 0) -> Iterator[pa.Table]:
     """The items in blocks of at most ``block_bytes``, or of one item that is larger."""
-    count, size = items.selectExpr("count(*)", "sum(octet_length(text) + 8)").first()
+    count, size = items.selectExpr("count(*)", _ITEM_BYTES).first()
     if count > 1 and size > block_bytes:
         parts = math.ceil(1.25 * size / block_bytes)
         for part in range(parts):
@@ -160,10 +163,56 @@ def _blocks(items: DataFrame, block_bytes: int, salt: int = 0) -> Iterator[pa.Ta
         yield items.toArrow()
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 1 << 24) -> DataFrame:
+def _candidates(docs: DataFrame, items: DataFrame, shares: np.ndarray, rule: LeakRule) -> DataFrame:
+    """The keys of each ``doc`` and ``item`` that share a seed. Only hashes are shuffled."""
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            index = _index(pa.table(batch), shares, rule)
+            yield pa.record_batch({"item": batch["item"].take(index.seed_items), "seed": index.seeds.view(np.int64)})
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = find_words(batch["text"], LETTERS_AND_DIGITS)
+            grams, bounds = gram_hashes(found.hashes(), found.bounds, rule.seed_words)
+            yield pa.record_batch({"doc": batch["doc"].take(owners(bounds)), "seed": grams.view(np.int64)})
+
+    wanted = items.mapInArrow(seeds, "item long, seed long").hint("shuffle_merge")
+    return docs.mapInArrow(runs, "doc long, seed long").join(wanted, "seed").select("doc", "item").distinct()
+
+
+def _joined_leaks(docs: DataFrame, items: DataFrame, shares: np.ndarray, rule: LeakRule) -> DataFrame:
+    """The leaks of a benchmark of any size: each document is brought together with just its candidate items."""
+    docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    lot = F.floor(F.row_number().over(Window.partitionBy("doc").orderBy("item")) / _ITEMS_PER_LOT)
+    lots = (
+        lookup(_candidates(docs, items, shares, rule).withColumn("lot", lot), items, ["item"], "inner")
+        .groupBy("doc", "lot")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, own in enumerate(batch["items"]):
+                index = _index(pa.Table.from_struct_array(own.values), shares, rule)
+                yield from _leaks(iter([batch.slice(row, 1)]), index, rule)
+
+    return lookup(docs, lots, ["doc"], "inner").mapInArrow(aligned, _MATCHES)
+
+
+def find_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    block_bytes: int = 1 << 24,
+    broadcast_bytes: int = 1 << 26,
+) -> DataFrame:
     """One row per leaked passage: ``doc_id``, ``item_id``, ``score``, ``first_word`` and ``last_word``.
 
-    ``items`` has ``item_id`` and ``text``; each ``block_bytes`` of it cost one scan of the documents.
+    ``items`` has ``item_id`` and ``text``. Up to ``broadcast_bytes``, each ``block_bytes`` of it cost one
+    scan of the documents. More than that stay on the executors and are joined, with the same result.
+
     Words are runs of letters and digits, counted from 0, with A-Z lower-cased. Of copies that lie
     close together only the best is given, and the earliest on a tie. An item shorter than a seed
     matches only a document that is nothing else. Null and empty texts match nothing, null ids are
@@ -173,6 +222,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), b
     docs = id_and_text(docs)
     items = items.selectExpr("cast(item_id AS long)", "cast(text AS string)").where("text <> ''").distinct()
     shares = _word_shares(docs)
+    if items.selectExpr(_ITEM_BYTES).first()[0] > broadcast_bytes:
+        return _joined_leaks(docs, items, shares, rule).distinct()
 
     def scan(block: pa.Table) -> DataFrame:
         index = spark.sparkContext.broadcast(tuple(_index(block, shares, rule)))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from parceltide.llm.alignment import GAP, MATCH, MISMATCH, align
 from parceltide.llm.decontamination import LeakRule, contamination, drop_contaminated, find_leaks
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, table, words
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, records, table, words
 
 _RNG = random.Random(5)
 _ITEMS = [*(prose(_RNG, 4) for _ in range(6)), prose(_RNG, 20), "Yes", "", None]
@@ -85,3 +85,17 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns and by_id(kept, "text") == {2: "Clean.", 3: None, None: "No id."}
     assert drop_contaminated(docs, benchmark(spark).where("false")).count() == 5
+
+
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark):
+    rng = random.Random(11)
+    questions = [prose(rng, 3) for _ in range(300)]
+    items = table(spark, "item_id long, text string", [*enumerate([*questions, *ODD_TEXTS]), (None, questions[1])])
+    texts = [f"{prose(rng, 5)} {edited(rng, questions[0], edits)} {prose(rng, 5)}" for edits in range(20)]
+    rows = [*enumerate([" ".join(questions), prose(rng, 50), *texts, *ODD_TEXTS]), (None, texts[0]), (2, texts[0])]
+    docs = documents(spark, rows)
+    broadcast, joined = (records(find_leaks(docs, items, broadcast_bytes=bound)) for bound in (10**9, 0))
+    assert sorted(joined, key=str) == sorted(broadcast, key=str)
+    assert {leak["item_id"] for leak in joined if leak["doc_id"] == 0} == {None, *range(300)}
+    assert 1 not in {leak["doc_id"] for leak in joined}
+    assert find_leaks(documents(spark, []), items, broadcast_bytes=0).isEmpty()

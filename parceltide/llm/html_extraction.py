@@ -23,6 +23,8 @@ _CONTAINERS = frozenset("article center div form main section table tbody td tr"
 # The share of its parent's slot text that makes a container the article, and the share that does with a title or mark.
 _MAIN_SHARE, _MARKED_SHARE = 0.5, 0.2
 _MENU_LINK_SHARE = 0.7
+# With more constant text than this share of their host's average article, pages are copies of one article.
+_COPIED_SHARE = 0.75
 _LONGS = pa.list_(pa.int64())
 _TOKENS = pa.schema({"host": pa.string(), "page": pa.int64(), "tokens": _LONGS, "times": _LONGS, "chars": _LONGS})
 _TEXT = -1
@@ -156,16 +158,26 @@ def _article(page: Page, slots: list[Block], weights: dict[Element, float]) -> E
     return current
 
 
+def _is_copy(page: Page, template: dict[int, float], varying: dict[Element, int], total: dict[Element, int]) -> bool:
+    """Whether the page has no prose of its own, or is mostly an article element that hardly varies on its host."""
+    body = page.elements[0]
+    return not varying[body] or any(
+        total[element] - varying[element] > _COPIED_SHARE * template[element.role]
+        for element in page.elements
+        if element.tag == "article" and element.role in template and total[element] > _MAIN_SHARE * total[body]
+    )
+
+
 def main_text(html: str, template: dict[int, float]) -> str:
     """The slots under one page's article, without lists of links, parted by empty lines."""
     page = Page(html)
     blocks, nested = _unmarked_blocks(page), _nest(page, template)
     is_constant = [block.element in nested and block.token in template for block in blocks]
     slots = [block for block, constant in zip(blocks, is_constant) if not constant]
-    if not any(len(block.text) > block.linked for block in slots):
-        # Where pages are copies of each other, nothing tells their template from their article.
-        slots, nested = blocks, set()
     varying, total = _prose(page, slots), _prose(page, blocks)
+    if _is_copy(page, template, varying, total):
+        # Where pages are copies of each other, nothing tells their template from their article.
+        slots, varying, nested = blocks, total, set()
     weights = dict(varying)
     for element in nested:
         weights[element] += max(template.get(element.role, 0) - (total[element] - varying[element]), 0)

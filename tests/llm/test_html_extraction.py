@@ -67,6 +67,17 @@ def test_copies_odd_rows_and_hosts_without_a_template(spark):
     assert sorted(row["text"] for row in records(extract_main_text(pages(spark, rows)))) == ["", "", *[article] * 8]
 
 
+def test_a_host_of_near_copies_keeps_the_paragraphs_that_they_share(spark):
+    rng = random.Random(4)
+    shared = [prose(rng, 4) for _ in range(5)]
+    articles = [[*shared[:2], prose(rng, 1), *shared[2:]] for _ in range(8)]
+    rows = [
+        (number, f"https://a.test/{number}", f"<article><p>{'<p>'.join(blocks)}</article><div>{prose(rng, 1)}</div>")
+        for number, blocks in enumerate(articles)
+    ]
+    assert by_id(extract_main_text(pages(spark, rows)), "text") == dict(enumerate(map("\n\n".join, articles)))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +40,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert by_id(connected_components(table(spark, "a long, b long", edges)), "root") == expected
 
 
+def test_the_estimated_size_of_components_does_not_grow_with_the_steps(spark):
+    found = connected_components(table(spark, "a long, b long", [(node, node + 1) for node in range(12)]))
+    assert by_id(found, "root") == dict.fromkeys(range(1, 13), 0)
+    bits = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length()
+    assert bits <= 64
+
+
 def test_rows_are_numbered_without_gaps_even_when_they_repeat(spark):
     rows = [(1, number % 300) for number in range(900)] + [(2, None), (2, None), (3, 5)]
     counts = Counter(key for key, _ in rows)
@@ -53,3 +61,23 @@ def test_too_many_ids_are_joined_without_a_broadcast(spark, settings, monkeypatc
     left = frames.without(docs, docs.where("doc_id < 3"))
     assert by_id(left, "text") == {3: "c", None: "d"}
     assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_broadcast_of_ids_is_hardly_larger_than_the_ids(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"})
+    docs = spark.range(frames.BROADCAST_IDS + 3).selectExpr("xxhash64(id) AS doc_id", "id")
+    left = frames.without(docs, docs.where("id >= 3"))
+    assert sorted(row["id"] for row in left.collect()) == [0, 1, 2]
+    sent = left._jdf.queryExecution().executedPlan().right().metrics().apply("dataSize").value()
+    assert 0 < sent < 10 * frames.BROADCAST_IDS
+
+
+@pytest.mark.parametrize(("most", "kind"), [(1, "long"), (100, "long"), (100, "int"), (100, "string")])
+def test_listed_ids_split_the_rows_even_when_they_repeat_or_are_null(spark, monkeypatch, most, kind):
+    monkeypatch.setattr(frames, "BROADCAST_IDS", most)
+    docs = documents(spark, [(-1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, "d"), (None, "e")])
+    docs = docs.withColumn("doc_id", docs["doc_id"].cast(kind))
+    ids = table(spark, "doc_id long", [(-1,), (2,), (2,), (None,), (9,)])
+    for choose, texts in ((frames.only, "abc"), (frames.without, "dde")):
+        chosen = choose(docs, ids)
+        assert chosen.schema == docs.schema and sorted(row["text"] for row in records(chosen)) == list(texts)

@@ -15,6 +15,7 @@ from parceltide.operators.fault_schedule import FaultSchedule
 from parceltide.operators.faults import DEFAULT_SEED, apply_faults, blackout_of
 from parceltide.operators.messages import encode
 from parceltide.schemas import MESSAGES, TABLE_SCHEMAS
+from parceltide.session import cached
 from parceltide.sources.files import Folder
 from parceltide.sources.tables import AppendTable
 from parceltide.streaming.job import StreamingJob
@@ -127,10 +128,15 @@ class ScheduledFaults(StreamingJob):
         self.writes(self.feed.outbox, merged=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside.append(batch.where("produced_at IS NULL"), batch_id)
-        if not self.feed.outbox.committed(batch_id):
-            sent = batch.where(filled("produced_at")).withColumn("_appended_at", F.col("produced_at"))
-            tables = {name: of_topic(sent, name).select(*TABLE_SCHEMAS[name].names, "_appended_at") for name in TOPICS}
-            damaged, dark_since = self.schedule.apply(tables, self.feed.outbox.state().get("dark_since"))
-            self.feed.stage(damaged, batch_id, {"dark_since": dark_since})
+        # Spark pushes no filter or projection into a micro-batch, so each use would read all of its files again.
+        with cached(batch):
+            self.set_aside.append(batch.where("produced_at IS NULL"), batch_id)
+            if not self.feed.outbox.committed(batch_id):
+                self._stage_damaged(batch, batch_id)
         self.feed.publish(batch_id)
+
+    def _stage_damaged(self, batch: DataFrame, batch_id: int) -> None:
+        sent = batch.where(filled("produced_at")).withColumn("_appended_at", F.col("produced_at"))
+        tables = {name: of_topic(sent, name).select(*TABLE_SCHEMAS[name].names, "_appended_at") for name in TOPICS}
+        damaged, dark_since = self.schedule.apply(tables, self.feed.outbox.state().get("dark_since"))
+        self.feed.stage(damaged, batch_id, {"dark_since": dark_since})

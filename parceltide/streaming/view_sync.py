Work out each shipment alert once per sync

Symptom: scheduled_view_sync spent most of its shuffle and CPU recomputing shipment alerts.
Evidence: Each sync regrouped the same orders and shipments for every use, settled ones included, then shuffled up to eight rows per order twice to find when its alert came and went; recording those changes took 531 of 654 MB of shuffle on 0.09 GB of input.
Fix: ViewSync groups the unsettled orders and their shipments once, and keeps one row per alert with the times at which it is raised, withdrawn and renewed, so each window's changes follow without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2281 -> 2217 s, shuffle 8.06 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 5.42 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 344 -> 185 MB; at 6 GB of input CPU 5920 -> 4294 s, shuffle 48.25 -> 14.27 GB, spill 3.30 -> 0.00 GB, read 52.71 -> 32.01 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 1 GB of input CPU 2247 -> 2146 s, shuffle 7.85 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 5.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 344 -> 185 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parceltide.domain import ORDERS, SHIPMENTS, SYNC_EVERY
-from parceltide.functions.expressions import filled, named
+from parceltide.functions.expressions import named
 from parceltide.functions.times import DAY, floor_moment, floor_to, moved, to_micros
 from parceltide.operators import views
 from parceltide.operators.broadcast import earliest
@@ -39,6 +39,13 @@ _AGGREGATES = {
 }
 _BEGINNING, _END = -(2**62), 2**62
 
+# The turns that an alert can take, in order, and what they change. Two that fall to the same sync cancel out.
+_TURNS = ("raised", "withdrawn", "renewed")
+_TURN_CHANGES = """stack(3,
+    nullif(raised, withdrawn), 'added',
+    IF(withdrawn IN (raised, renewed), NULL, withdrawn), 'removed',
+    IF(raised < withdrawn AND withdrawn = renewed, NULL, renewed), 'added') AS (sync, change)"""
+
 
 class ViewSync(StreamingJob):
     """Follows the commits of an event log. A write's id is the time of the last sync in it, and so its progress."""
@@ -78,9 +85,13 @@ class ViewSync(StreamingJob):
 
         concurrently(self.spark, catch_up, SERVED_VIEWS)
 
+    def _horizon(self, view: View, start: int) -> int:
+        """An event that had both happened and arrived by this time takes no effect after the sync at ``start``."""
+        return moved(start, -(view.span + self.grace + self.every))
+
     def _recent(self, view: View, start: int) -> tuple[DataFrame, int]:
         """The admitted events that may take effect after the sync at ``start``, and how many they are at most."""
-        horizon = moved(start, -(view.span + self.grace + self.every))
+        horizon = self._horizon(view, start)
         marks = [f"{topic}_{mark}" for topic in view.reads for mark in ("arrival", "time")]
         writes = (commit for commit in self.log.table.commits() if commit.merged_from is None)
         recent = list(takewhile(lambda write: any(write.marks.get(name, horizon) > horizon for name in marks), writes))
@@ -116,42 +127,61 @@ class ViewSync(StreamingJob):
             totals = steps.groupBy(*view.keys).agg(*named(**{name: f"sum({name})" for name in sums}))
             table.upsert(finish(totals), end)
 
-    def _sync_alerts(self, view: View, start: int, end: int) -> None:
+    def _alert_inputs(self, view: View, start: int) -> DataFrame:
+        """The distinct orders and shipments whose alerts may change after ``start``, as each first ``arrived``."""
         recent, at_most = self._recent(view, start)
-        mentioned = of_orders([of_topic(recent, topic) for topic in view.reads], at_most)
-        events = union_all([mentioned(admitted(self.log.table.read())), recent.where("order_id IS NULL")])
-        with cached(events.where(F.col("topic").isin(*view.reads))) as known:
-            grounds = views.in_alert_windows(_alert_grounds(known, self.log.arrival))
-            alert = [*view.keys, "alert_status"]
+        is_pending = f"unix_micros(greatest({self.log.arrival}, event_time)) > {self._horizon(view, start)}L"
+        mentioned = of_orders([recent.where(F.col("topic").isin(*view.reads)).where(is_pending)], at_most)
+        anonymous = of_topic(recent, ORDERS).where("order_hash IS NULL")
+        events = union_all([mentioned(admitted(self.log.table.read())), anonymous])
+        return stack_tables(
+            {
+                topic: of_topic(events, topic).groupBy(*columns).agg(F.min(self.log.arrival).alias("arrived"))
+                for topic, columns in zip((ORDERS, SHIPMENTS), views.ALERT_INPUTS)
+            }
+        )
+
+    def _sync_alerts(self, view: View, start: int, end: int) -> None:
+        with cached(self._alert_inputs(view, start)) as known:
+            syncs = {turn: F.when(F.col(turn).isNotNull(), self._takes_effect(turn)) for turn in _TURNS}
             changes = (
-                grounds.groupBy(*alert, self._takes_effect("arrived"))
-                .agg(*named(weight="sum(weight)"))
-                .selectExpr("*", f"sum(weight) OVER (PARTITION BY {', '.join(alert)} ORDER BY sync) AS grounds")
-                .where(f"(grounds > 0) <> (grounds - weight > 0) AND sync > {start} AND sync <= {end}")
-                .selectExpr(*alert, "sync", "IF(grounds > 0, 'added', 'removed') AS change")
+                views.in_alert_windows(_alert_grounds(known))
+                .withColumns(syncs)
+                .selectExpr("*", _TURN_CHANGES)
+                .where(f"sync > {start} AND sync <= {end}")
+                .drop(*_TURNS)
             )
             with cached(changes):
                 self._record(view, changes, "IF(alert_status = 'late_pickup', 1L, 0L)", end)
                 final = last_per_key(changes, view.keys, ["sync"]).withColumn("_deleted", F.expr("change = 'removed'"))
-                self.tables[view].upsert(final.select(*grounds.drop("arrived", "weight").columns, "_deleted"), end)
+                self.tables[view].upsert(final.drop("sync", "change"), end)
 
 
-def _alert_grounds(events: DataFrame, arrival: str) -> DataFrame:
-    """When a ground for an alert ``arrived``, with a ``weight`` of 1, or went away again, with -1.
+def _alert_grounds(known: DataFrame) -> DataFrame:
+    """Each alert once, with the arrivals by which it was ``raised`` and, if ever, ``withdrawn`` and ``renewed``.
 
     An order is a ground for a no-shipment alert until its first shipment arrives. A pair of an
-    order and a shipment that alerts is one for good, once both have arrived.
+    order and a shipment that alerts is one for good, once both have arrived. The two are the same
+    alert only for a blank shipment, one with neither id nor pickup, which therefore renews it.
     """
+
+    def once_ordered(arrival: str) -> str:
+        return f"IF({arrival} IS NULL, NULL, greatest(ordered, {arrival}))"
+
     orders, shipments = (
-        of_topic(events, topic).groupBy(*columns).agg(F.min(arrival).alias(name))
+        of_topic(known, topic).selectExpr(*columns, f"arrived AS {name}")
         for topic, columns, name in zip((ORDERS, SHIPMENTS), views.ALERT_INPUTS, ("ordered", "shipped"))
     )
-    first_shipments = shipments.groupBy("order_id").agg(*named(shipped="min(shipped)"))
-    waiting = views.missing_shipment_alerts(lookup(orders, first_shipments, ["order_id"]), "ordered", "shipped")
-    paired = views.shipment_alerts(orders, shipments, kept=["ordered", "shipped"])
-    alert, both = "* EXCEPT (ordered, shipped)", "IF(shipped IS NULL, NULL, greatest(ordered, shipped))"
-    return (
-        waiting.selectExpr(alert, f"stack(2, ordered, 1, {both}, -1) AS (arrived, weight)")
-        .union(paired.selectExpr(alert, both, "1"))
-        .where(filled("arrived"))
+    first_shipments = shipments.groupBy("order_id").agg(
+        *named(shipped="min(shipped)", blank="min(IF(shipment_id IS NULL AND actual_pickup_at IS NULL, shipped, NULL))")
+    )
+    arrivals = ("ordered", "shipped", "blank")
+    waiting = views.missing_shipment_alerts(lookup(orders, first_shipments, ["order_id"]), *arrivals).selectExpr(
+        "*", "ordered AS raised", f"{once_ordered('shipped')} AS withdrawn", f"{once_ordered('blank')} AS renewed"
+    )
+    paired = (
+        views.shipment_alerts(orders, shipments, kept=["ordered", "shipped"])
+        .where("shipment_id IS NOT NULL OR pickup_at IS NOT NULL")
+        .selectExpr("*", f"{once_ordered('shipped')} AS raised")
     )
+    return union_all([waiting, paired]).drop(*arrivals)

@@ -36,6 +36,11 @@ def read_view(table: KeyedTable) -> DataFrame:
     return table.read().drop(*HEALTH_HELPERS)
 
 
+def _written(table: KeyedTable, write_id: int) -> DataFrame:
+    """The rows that one write stored, without its deletions."""
+    return table.changes(write_id, write_id).where("NOT _deleted").drop("_deleted")
+
+
 def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None, replace: bool = False) -> int:
     """Upsert all of a view and return how many rows that was. An empty view writes nothing.
 
@@ -43,7 +48,7 @@ def sync_view(rows: DataFrame, table: KeyedTable, write_id: int | None = None, r
     used before must have been used for the same rows, or :class:`StaleOutput` is raised.
     """
     if write_id is not None and table.committed(write_id):
-        written = table.changes(write_id, write_id).where("NOT _deleted").drop("_deleted")
+        written = _written(table, write_id)
         require_same(written, rows, f"Write {write_id} of {table.folder.path}")
         return written.count()
     with cached(rows):
@@ -149,10 +154,17 @@ class ResultStore:
         write_id: int | None = None,
         blame: DataFrame | None = None,
         keys: DataFrame | None = None,
+        replaced: bool = False,
     ) -> DataFrame:
-        """Compare the tables as stored up to ``write_id``, on all or some ``keys``; append, report and return that."""
+        """Compare the tables as stored up to ``write_id``, on all or some ``keys``; append, report and return that.
+
+        If that write ``replaced`` both tables whole, a check of all keys opens none of the writes before it.
+        """
         since = None if keys is None else earliest(keys, "window_start")
-        streamed, recomputed = (table.read(write_id, since, keys) for table in (self.streamed, self.recomputed))
+        streamed, recomputed = (
+            _written(table, write_id) if replaced and keys is None else table.read(write_id, since, keys)
+            for table in (self.streamed, self.recomputed)
+        )
         diverged = self.audit.last_diverged(checked_at if write_id is None else write_id)
         verdicts = reconcile(streamed, recomputed, self.check, diverged)
         recorded = self.audit.record(verdicts, checked_at, write_id, blame)

@@ -53,7 +53,7 @@ class LiveSystem:
         if not self.store.audit.table.committed(check_id):
             self.store.sync(live.read(FULFILLMENT_SLA), check_id, replace=True)
             self.store.recompute(of_topic(events, ORDERS), of_topic(events, SCANS), check_id, replace=True)
-            self.store.reconcile(checked_at, check_id)
+            self.store.reconcile(checked_at, check_id, replaced=True)
 
     def _current(self) -> int:
         return max(map(int, self.folder.names("lags")), default=-1)
